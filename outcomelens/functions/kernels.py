@@ -53,3 +53,34 @@ def largest_columns(strength: np.ndarray, count: int) -> np.ndarray:
         columns[:, place] = remaining.argmax(axis=1)
         remaining[rows, columns[:, place]] = -np.inf
     return columns
+
+
+def add_logistic_sums(
+    sums: np.ndarray,
+    weights: np.ndarray,
+    dense: np.ndarray,
+    indicators: np.ndarray,
+    labels: np.ndarray,
+    row_weights: np.ndarray,
+) -> None:
+    """Add some rows' log loss and its derivatives to a square matrix that is one larger than the weights.
+
+    The Hessian goes to the lower triangle, and the gradient followed by the loss to the last row.
+    ``dense`` holds the leading features, and ``indicators`` the positions of the others that are 1.
+    """
+    width = dense.shape[1]
+    log_odds = dense @ weights[:width] + weights[indicators].sum(axis=1)
+    softplus = np.logaddexp(0, log_odds)
+    residual = row_weights * (np.exp(log_odds - softplus) - labels)
+    curvature = row_weights * np.exp(log_odds - 2 * softplus)
+    sums[-1, -1] += row_weights @ (softplus - labels * log_odds)
+    sums[-1, :width] += residual @ dense
+    rooted = dense * np.sqrt(curvature)[:, None]
+    sums[:width, :width] += rooted.T @ rooted
+    for column in indicators.T:
+        positions, groups = np.unique(column, return_inverse=True)
+        members = np.zeros((len(positions), len(column)))
+        members[groups, np.arange(len(column))] = curvature
+        sums[positions, :width] += members @ dense
+        sums[-1, positions] += np.bincount(groups, residual)
+        np.add.at(sums, (column[:, None], indicators), curvature[:, None])

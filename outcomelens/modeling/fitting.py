@@ -1,29 +1,22 @@
-"""Fitting the class-balanced logistic regression with Spark ML."""
+"""Fitting the class-balanced logistic regression together with its preprocessing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.sql import identifier, string, with_columns
-from outcomelens.functions.vectors import zero_filled
+from outcomelens.functions.sql import identifier, string
 from outcomelens.modeling import preprocessing
 from outcomelens.modeling.feature_sets import FeatureSet
 from outcomelens.modeling.linear_model import MAX_TERMS, LinearModel, Term
 from outcomelens.modeling.scoring import feature_value
+from outcomelens.modeling.solvers import Design, Solution, solve
 from outcomelens.operators.joins import with_lookup
 from outcomelens.schema import VECTOR, VECTOR_PREFIX, require_columns
 from outcomelens.session import concurrently
 
-_TOLERANCE = 1e-7
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -45,7 +38,7 @@ class Fit:
         }
 
 
-def fit_model(rows: DataFrame, features: FeatureSet) -> Fit:
+def fit_model(rows: DataFrame, features: FeatureSet, solver: Callable[[Design, int], Solution] = solve) -> Fit:
     """Learn preprocessing and weights from rows with a ``true_label``, and from nothing else.
 
     The weights minimise the summed class-balanced log loss plus half the sum of their squares;
@@ -63,22 +56,12 @@ def fit_model(rows: DataFrame, features: FeatureSet) -> Fit:
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
     terms = [Term(0, "intercept", "intercept", fill_value=1.0), *(term for block in blocks for term in block)]
     unweighted = LinearModel(features.mode, tuple(term._replace(term_no=number) for number, term in enumerate(terms)))
-
-    # Spark ML minimises the weighted mean loss, so the penalty is divided by the total weight.
-    regression = LogisticRegression(
-        labelCol="true_label",
-        weightCol="class_weight",
-        regParam=1 / sum(sizes),
-        standardization=False,
-        maxIter=features.max_iterations,
-        tol=_TOLERANCE,
-    )
-    fitted = regression.fit(with_columns(_assembled(rows, unweighted), class_weight=preprocessing.class_weight(sizes)))
+    solution = solver(_design(rows, unweighted, sizes), features.max_iterations)
     used = set(unweighted.columns())
     return Fit(
-        _with_weights(unweighted, fitted.intercept, fitted.coefficients.toArray().tolist()),
+        _with_weights(unweighted, solution.weights),
         train_count=sum(sizes),
-        iterations=fitted.summary.totalIterations,
+        iterations=solution.iterations,
         dropped_numbers=[column for column in features.numbers if column not in used],
         dropped_categories=[column for column in features.categories if column not in used],
     )
@@ -111,52 +94,36 @@ def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
     return [Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread) for s in scalings]
 
 
-def _assembled(rows: DataFrame, model: LinearModel) -> DataFrame:
-    """``true_label`` and ``features`` in term order, with sparse indicators and scaled but uncentred vectors."""
-    blocks = []
-
-    def sized(table: DataFrame, block: str, size: int) -> DataFrame:
-        blocks.append(block)
-        return table.withMetadata(block, {"ml_attr": {"num_attrs": size}})
-
-    if numbers := model.terms_reading("num"):
-        values = F.expr(f"array({', '.join(map(feature_value, numbers))})")
-        rows = sized(rows.withColumn("_numbers", array_to_vector(values)), "_numbers", len(numbers))
-
-    if categories := model.columns("cat"):
-        slot_columns = [f"_slot_{number}" for number in range(len(categories))]
-        for column, slot_column in zip(categories, slot_columns):
-            rows = _with_slot(rows, slot_column, model.indicators(column))
-        indicator_columns = [f"{column}_indicators" for column in slot_columns]
-        rows = OneHotEncoder(inputCols=slot_columns, outputCols=indicator_columns, dropLast=False).fit(rows).transform(rows)
-        blocks += indicator_columns
-
-    if elements := model.terms_reading("emb"):
-        rows = rows.withColumn("_vector", array_to_vector(F.expr(zero_filled(VECTOR, len(elements)))))
-        scales = Vectors.dense([1 / term.scale for term in elements])
-        scaled = ElementwiseProduct(scalingVec=scales, inputCol="_vector", outputCol="_elements").transform(rows)
-        rows = sized(scaled, "_elements", len(elements))
-
-    return VectorAssembler(inputCols=blocks, outputCol="features").transform(rows).select("true_label", "features")
-
-
-def _with_slot(rows: DataFrame, name: str, indicators: Sequence[Term]) -> DataFrame:
-    """Number a category column's values. Stating how many there are saves the encoder a pass."""
-    usual = next(term.category for term in indicators if term.fill_value)
-    value = f"coalesce(string({identifier(indicators[0].source_column)}), {string(usual)})"
-    slots = {term.category: slot for slot, term in enumerate(indicators)}
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(slots)}}
-    return with_lookup(rows, name, value, slots, "int").withMetadata(name, nominal)
+def _design(rows: DataFrame, model: LinearModel, class_sizes: Sequence[int]) -> Design:
+    numbers, elements = model.terms_reading("num"), model.terms_reading("emb")
+    sizes = {}
+    for number, column in enumerate(model.columns("cat")):
+        indicators = model.indicators(column)
+        usual = next(term.category for term in indicators if term.fill_value)
+        value = f"coalesce(string({identifier(column)}), {string(usual)})"
+        slots = {term.category: slot for slot, term in enumerate(indicators)}
+        rows = with_lookup(rows, f"_slot_{number}", value, slots, "int")
+        sizes[f"_slot_{number}"] = len(slots)
+    compact = rows.selectExpr(
+        "true_label",
+        f"{preprocessing.class_weight(class_sizes)} AS class_weight",
+        f"CAST(array({', '.join(map(feature_value, numbers))}) AS array<double>) AS numbers",
+        f"CAST(array({', '.join(sizes)}) AS array<int>) AS slots",
+        f"CAST({VECTOR if elements else 'array()'} AS array<float>) AS vector",
+    )
+    return Design(compact, sum(class_sizes), len(numbers), list(sizes.values()), [term.scale for term in elements])
 
 
-def _with_weights(model: LinearModel, intercept: float, coefficients: Sequence[float]) -> LinearModel:
+def _with_weights(model: LinearModel, solved: Sequence[float]) -> LinearModel:
     """Put the fitted weights into the terms, with two corrections that leave every prediction as it is.
 
     Vector elements were fitted uncentred, so their centres move into the intercept. And exactly one
     indicator of a column is ever 1, so their common level belongs in the unpenalised intercept too;
-    the optimiser converges slowest in just that direction.
+    L-BFGS converges slowest in just that direction.
     """
-    weights = {term.term_no: weight for term, weight in zip(model.features, coefficients, strict=True)}
+    intercept, *coefficients = solved
+    in_design_order = [term for kind in ("num", "emb", "cat") for term in model.terms_reading(kind)]
+    weights = {term.term_no: weight for term, weight in zip(in_design_order, coefficients, strict=True)}
     intercept += sum(weights[term.term_no] * term.center / term.scale for term in model.terms_reading("emb"))
     for column in model.columns("cat"):
         indicators = model.indicators(column)
