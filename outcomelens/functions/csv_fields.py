@@ -25,4 +25,4 @@ def split_fields(line: str) -> str:
 
 def cell_value(field: str) -> str:
     """The field, or null if it is one of the usual spellings of "no value"."""
-    return f"CASE WHEN {field} NOT IN ({strings(MISSING_CELLS)}) THEN {field} END"
+    return f"IF(array_contains(array({strings(MISSING_CELLS)}), {field}), NULL, {field})"

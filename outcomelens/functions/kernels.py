@@ -5,6 +5,7 @@ batches instead. The module travels with the tasks, and executors need not have
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,15 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SLICE_VALUES = 1 << 17
+_MIN_SLICE_ROWS = 8
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array], rows: pa.Array, width: int) -> pa.Array:
+    """Apply a function to slices of the rows that, at ``width`` values per row, stay in the processor's cache."""
+    step = max(_MIN_SLICE_ROWS, _SLICE_VALUES // max(width, 1))
+    return pa.concat_arrays([function(rows.slice(start, step)) for start in range(0, len(rows) or 1, step)])
+
 
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """A list column as a ``rows x width`` matrix, with NaN for null and absent elements."""

@@ -76,8 +76,9 @@ def tokens(text: str) -> str:
 
 def mentions(text: str, words: Iterable[str]) -> str:
     """Whether any of the words occurs in the text, also inside a longer word, ignoring ASCII case."""
-    alternatives = "|".join(map(re.escape, words))
-    return f"coalesce({text} RLIKE {string('(?i)' + alternatives)}, false)" if alternatives else "false"
+    # The plain search is much faster and rules most texts out; the pattern then keeps to ASCII case.
+    tests = [f"contains(lower({text}), {string(w.lower())}) AND {text} RLIKE {string('(?i)' + re.escape(w))}" for w in words]
+    return f"coalesce({' OR '.join(tests) or 'false'}, false)"
 
 
 def _slug(text: str, separators: str) -> str:

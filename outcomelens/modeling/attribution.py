@@ -11,18 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outcomelens.functions.kernels import filled, largest_columns, to_lists, to_matrix
-from outcomelens.functions.numbers import finite
-from outcomelens.functions.sql import aggregate, constant, double, identifier, string, with_columns
+from outcomelens.functions.kernels import in_slices, largest_columns, to_lists
+from outcomelens.functions.sql import aggregate, constant, double, string, with_columns
+from outcomelens.modeling.features import feature_matrix, feature_rows
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import TEXT_SOURCE, with_source_effects
 from outcomelens.operators.ordering import numbered
 from outcomelens.operators.profiling import QUANTILE_ACCURACY
-from outcomelens.schema import NAME, VECTOR, require_columns, row_key
+from outcomelens.schema import NAME, row_key
 from outcomelens.sources.scratch import materialize
 
 CHART_ENTRIES = 15
@@ -33,8 +32,6 @@ NEGLIGIBLE = 1e-12
 
 _RANKINGS = {"strongest": np.abs, "raising": np.positive, "lowering": np.negative}
 _PERCENTILES = (5, 25, 50, 75, 95)
-# Dense work is done on slices of about this many values, which stay in the processor's cache.
-_SLICE_VALUES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -50,12 +47,11 @@ class Explainer:
     @classmethod
     def against(cls, background: DataFrame, model: LinearModel) -> "Explainer":
         """Take the feature means over the whole background, in one pass."""
-        features = range(len(model.features))
-        values = cls(model, (0.0,) * len(features))._long_form(background)
+        values = feature_rows(background, model)
         # Averaging a constant adds rounding noise, which would then pass for a contribution.
         mean = "IF(min(feature_value) = max(feature_value), min(feature_value), avg(feature_value))"
         means = dict(aggregate(values, ["position"], mean=mean).collect())
-        return cls(model, tuple(means.get(position, 0.0) for position in features))
+        return cls(model, tuple(means.get(position, 0.0) for position in range(len(model.features))))
 
     @property
     def base_value(self) -> float:
@@ -99,15 +95,15 @@ class Explainer:
         'strongest' ranks contributions by magnitude, 'raising' from the largest and 'lowering' from
         the smallest; ties go by term order. The choice is made within the row, so nothing is shuffled.
         """
-        contributions = self._dense_form()
+        row_inputs, to_features = feature_matrix(table, self.model)
+        weights, means = np.array([term.weight for term in self.model.features]), np.array(self.means)
         names = pa.array([term.feature for term in self.model.features], pa.string())
         count = min(count, len(names))
-        step = max(1, _SLICE_VALUES // max(1, len(names)))
         strengths = {ranking: _RANKINGS[ranking] for ranking in rankings}
         base_value = self.base_value
 
         def rank(inputs: pa.StructArray) -> pa.StructArray:
-            shap = contributions(inputs)
+            shap = weights * (to_features(inputs) - means)
             fields = {"log_odds": pa.array(base_value + shap.sum(axis=1))}
             for ranking, strength in strengths.items():
                 leading = largest_columns(strength(shap), count)
@@ -120,10 +116,9 @@ class Explainer:
 
         @F.arrow_udf(f"struct<log_odds: double{lists}>")
         def rank_contributions(inputs: pa.Array) -> pa.Array:
-            return pa.concat_arrays([rank(inputs.slice(start, step)) for start in range(0, len(inputs) or 1, step)])
+            return in_slices(rank, inputs, len(names))
 
-        inputs = F.expr(f"struct({', '.join(['true AS is_row', *self._inputs(table)])})")
-        ranked = table.drop("log_odds").withColumn("_ranked", rank_contributions(inputs))
+        ranked = table.drop("log_odds").withColumn("_ranked", rank_contributions(F.expr(row_inputs)))
         return ranked.selectExpr("* EXCEPT (_ranked)", f"{double(base_value)} AS base_value", "_ranked.*")
 
     def waterfall(self, ranked: DataFrame, steps: int = CHART_ENTRIES) -> DataFrame:
@@ -148,84 +143,12 @@ class Explainer:
     def _feature_name(self) -> str:
         return f"{constant([term.feature for term in self.model.features], 'array<string>')}[position] AS feature"
 
-    def _inputs(self, table: DataFrame) -> list[str]:
-        """SQL for the model's inputs under the names ``num_<n>``, ``cat_<n>`` and ``emb_0``."""
-        model = self.model
-        require_columns(table, [*model.columns(), *([VECTOR] if model.reads_vector else [])])
-        return [
-            *(f"{finite(identifier(column))} AS num_{number}" for number, column in enumerate(model.columns("num"))),
-            *(f"string({identifier(column)}) AS cat_{number}" for number, column in enumerate(model.columns("cat"))),
-            *([f"{VECTOR} AS emb_0"] if model.reads_vector else []),
-        ]
-
     def _long_form(self, table: DataFrame, keep: Sequence[str] = (), positions: Sequence[int] | None = None) -> DataFrame:
-        """Rows of ``position``, ``feature_value`` and ``shap_value``.
-
-        The terms are one array literal that generated code loops over, so the plan is as small for
-        a thousand features as for ten, and an aggregate on top never stores the long rows.
-        """
-        model = self.model
-        readers = {("emb", None): finite("get(emb_0, element)")} if model.reads_vector else {}
-        for number, column in enumerate(model.columns("cat")):
-            readers["cat", column] = f"IF(cat_{number} IS NULL, NULL, double(cat_{number} <=> category))"
-        for number, column in enumerate(model.columns("num")):
-            readers["num", column] = f"num_{number}"
-        reader_nos = {source: number for number, source in enumerate(readers)}
-        terms = [
-            {
-                "position": position,
-                "reader": reader_nos.get((term.input_kind, None if term.kind == "emb" else term.source_column), -1),
-                "element": term.element if term.input_kind == "emb" else -1,
-                "category": term.category,
-                "fill": term.fill_value,
-                "center": term.center,
-                "scale": term.scale,
-                "weight": term.weight,
-                "mean": self.means[position],
-            }
-            for position, term in enumerate(model.features)
-            if positions is None or position in positions
-        ]
-        schema = (
-            "array<struct<position: int, reader: int, element: int, category: string, "
-            "fill: double, center: double, scale: double, weight: double, mean: double>>"
-        )
-        branches = "".join(f" WHEN {number} THEN {reader}" for number, reader in enumerate(readers.values()))
-        cells = table.selectExpr(*keep, *self._inputs(table)).selectExpr("*", f"inline({constant(terms, schema)})")
-        values = with_columns(cells, feature_value=f"(coalesce(CASE reader{branches} WHEN -1 THEN fill END, fill) - center) / scale")
-        return values.selectExpr(*keep, "position", "feature_value", "weight * (feature_value - mean) AS shap_value")
-
-    def _dense_form(self):
-        """A function from a batch of ``_inputs`` to the matrix of its contributions."""
-        features = self.model.features
-        fill, center, scale, weight = (
-            np.array([getattr(term, name) for term in features]) for name in ("fill_value", "center", "scale", "weight")
-        )
-        means = np.array(self.means)
-
-        def positions(kind: str, column: str | None = None) -> list[int]:
-            return [p for p, term in enumerate(features) if term.input_kind == kind and column in (None, term.source_column)]
-
-        numbers = [positions("num", column) for column in self.model.columns("num")]
-        categories = [positions("cat", column) for column in self.model.columns("cat")]
-        vocabularies = [pa.array([features[p].category for p in places], pa.string()) for places in categories]
-        vector_places = positions("emb")
-        elements = [features[p].element for p in vector_places]
-
-        def contributions(inputs: pa.StructArray) -> np.ndarray:
-            values = np.full((len(fill), len(inputs)), np.nan)
-            for number, places in enumerate(numbers):
-                values[places] = inputs.field(f"num_{number}").to_numpy(zero_copy_only=False)
-            for number, (places, vocabulary) in enumerate(zip(categories, vocabularies)):
-                encoded = inputs.field(f"cat_{number}").dictionary_encode()
-                codes = encoded.indices.fill_null(-1).to_numpy()
-                wanted = pc.index_in(vocabulary, encoded.dictionary).fill_null(-2).to_numpy()
-                values[places] = np.where(codes < 0, np.nan, codes == wanted[:, None])
-            if elements:
-                values[vector_places] = to_matrix(inputs.field("emb_0"), max(elements) + 1).T[elements]
-            return weight * ((filled(values.T, fill) - center) / scale - means)
-
-        return contributions
+        """``feature_rows`` with their ``shap_value``."""
+        weights = constant([term.weight for term in self.model.features], "array<double>")
+        means = constant(self.means, "array<double>")
+        rows = feature_rows(table, self.model, keep, positions)
+        return with_columns(rows, shap_value=f"{weights}[position] * (feature_value - {means}[position])")
 
 
 def explanations(ranked: DataFrame, count: int = TOP_CONTRIBUTORS) -> DataFrame:

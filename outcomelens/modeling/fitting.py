@@ -7,13 +7,14 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.sql import identifier, string
+from outcomelens.functions.sql import double, identifier, string
 from outcomelens.modeling import preprocessing
 from outcomelens.modeling.feature_sets import FeatureSet
 from outcomelens.modeling.linear_model import MAX_TERMS, LinearModel, Term
-from outcomelens.modeling.scoring import feature_value
+from outcomelens.modeling.scoring import centered_number
 from outcomelens.modeling.solvers import Design, Solution, solve
 from outcomelens.operators.joins import with_lookup
+from outcomelens.operators.vectors import with_vectors
 from outcomelens.schema import VECTOR, VECTOR_PREFIX, require_columns
 from outcomelens.session import concurrently
 
@@ -38,25 +39,32 @@ class Fit:
         }
 
 
-def fit_model(rows: DataFrame, features: FeatureSet, solver: Callable[[Design, int], Solution] = solve) -> Fit:
+def fit_model(
+    rows: DataFrame,
+    features: FeatureSet,
+    vectors: DataFrame | None = None,
+    solver: Callable[[Design, int], Solution] = solve,
+) -> Fit:
     """Learn preprocessing and weights from rows with a ``true_label``, and from nothing else.
 
     The weights minimise the summed class-balanced log loss plus half the sum of their squares;
-    the intercept is not penalised. Columns without any value are dropped.
+    the intercept is not penalised. Columns without any value are dropped. Text vectors come from
+    the rows themselves or from ``vectors``.
     """
-    require_columns(rows, [*features.columns, "true_label", *([VECTOR] if features.vector_dimensions else [])])
+    require_columns(rows, [*features.columns, "true_label"])
+    full_rows = with_vectors(rows, vectors) if features.vector_dimensions else rows
     sizes, *blocks = concurrently(
         rows.sparkSession,
         lambda: preprocessing.class_sizes(rows),
         lambda: _number_terms(rows, features.numbers),
         lambda: _category_terms(rows, features.categories),
-        lambda: _vector_terms(rows, features.vector_dimensions),
+        lambda: _vector_terms(full_rows, features.vector_dimensions),
     )
     if not all(sizes):
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
     terms = [Term(0, "intercept", "intercept", fill_value=1.0), *(term for block in blocks for term in block)]
     unweighted = LinearModel(features.mode, tuple(term._replace(term_no=number) for number, term in enumerate(terms)))
-    solution = solver(_design(rows, unweighted, sizes), features.max_iterations)
+    solution = solver(_design(full_rows, unweighted, sizes), features.max_iterations)
     used = set(unweighted.columns())
     return Fit(
         _with_weights(unweighted, solution.weights),
@@ -104,10 +112,11 @@ def _design(rows: DataFrame, model: LinearModel, class_sizes: Sequence[int]) ->
         slots = {term.category: slot for slot, term in enumerate(indicators)}
         rows = with_lookup(rows, f"_slot_{number}", value, slots, "int")
         sizes[f"_slot_{number}"] = len(slots)
+    standardised = (f"{centered_number(term)} / {double(term.scale)}" for term in numbers)
     compact = rows.selectExpr(
         "true_label",
         f"{preprocessing.class_weight(class_sizes)} AS class_weight",
-        f"CAST(array({', '.join(map(feature_value, numbers))}) AS array<double>) AS numbers",
+        f"CAST(array({', '.join(standardised)}) AS array<double>) AS numbers",
         f"CAST(array({', '.join(sizes)}) AS array<int>) AS slots",
         f"CAST({VECTOR if elements else 'array()'} AS array<float>) AS vector",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outcomelens.functions import risk
 from outcomelens.functions.kernels import filled, to_matrix
 from outcomelens.functions.numbers import finite_or
-from outcomelens.functions.sql import double, identifier, string, with_columns
+from outcomelens.functions.sql import double, identifier, with_columns
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.operators.joins import with_lookup
 from outcomelens.operators.vectors import with_vectors
@@ -19,35 +19,9 @@ from outcomelens.schema import VECTOR, require_columns, row_key
 TEXT_SOURCE = "text_vector"
 
 
-def term_input(term: Term) -> str:
-    """SQL for a term's input, with its fill value where there is none."""
-    default = double(term.default_input)
-    if term.input_kind == "fixed":
-        return default
-    if term.kind == "emb":
-        return finite_or(f"get({VECTOR}, {term.element})", default)
-    column = identifier(term.source_column)
-    if term.kind == "num":
-        return finite_or(column, default)
-    matches = "false" if term.category is None else f"{column} = {string(term.category)}"
-    return f"IF({column} IS NULL, {default}, double({matches}))"
-
-
-def feature_value(term: Term) -> str:
-    """SQL for the imputed and standardised value that the model sees for a term."""
-    return f"({term_input(term)} - {double(term.center)}) / {double(term.scale)}"
-
-
-def with_named_features(table: DataFrame, model: LinearModel) -> DataFrame:
-    """Add ``feature_values`` in term order, their names in its metadata, and the ``active_categories``."""
-    require_columns(table, model.columns())
-    values = F.expr(f"CAST(array({', '.join(map(feature_value, model.features))}) AS array<double>)")
-    active = (f"IF({term_input(term)} = 1, {string(term.feature)}, '')" for term in model.terms if term.kind == "cat")
-    return table.select(
-        "*",
-        values.alias("feature_values", metadata={"feature_names": [term.feature for term in model.features]}),
-        F.expr(f"array_remove(array({', '.join([string(''), *active])}), '') AS active_categories"),
-    )
+def centered_number(term: Term) -> str:
+    """SQL for the input of a 'num' term, imputed, less its center."""
+    return f"({finite_or(identifier(term.source_column), double(term.fill_value))} - {double(term.center)})"
 
 
 def with_source_effects(
@@ -63,7 +37,7 @@ def with_source_effects(
     summands: dict[str, list[str]] = {column: [] for column in names}
     for term in model.terms_reading("num"):
         slope = double(term.weight / term.scale)
-        summands[term.source_column].append(f"{slope} * ({term_input(term)} - {double(term.center)})")
+        summands[term.source_column].append(f"{slope} * {centered_number(term)}")
     for column in model.columns("cat"):
         indicators = model.indicators(column)
         steps: dict[str, float] = {}

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix
 from outcomelens.functions.vectors import zero_filled
+from outcomelens.sources.scratch import cached
 
 MAX_NEWTON_FEATURES = 2_000
 
@@ -70,8 +71,7 @@ def newton(design: Design, max_iterations: int) -> Solution:
     penalty = np.diag([0.0] + [1.0] * (design.width - 1))
     weights = step = np.zeros(design.width)
     best_loss = math.inf
-    design.rows.persist()
-    try:
+    with cached(design.rows):
         tasks = design.rows.rdd.getNumPartitions()
         for iteration in range(1, max_iterations + 1):
             trial = weights + step
@@ -86,9 +86,7 @@ def newton(design: Design, max_iterations: int) -> Solution:
             step = -np.linalg.solve(lower + np.tril(lower, -1).T + penalty, gradient)
             if -gradient @ step / 2 <= _NEWTON_TOLERANCE * loss:
                 return Solution((weights + step).tolist(), iteration)
-        return Solution(weights.tolist(), max_iterations)
-    finally:
-        design.rows.unpersist()
+    return Solution(weights.tolist(), max_iterations)
 
 
 def lbfgs(design: Design, max_iterations: int) -> Solution:

@@ -131,8 +131,9 @@ class Exports:
         )
         records = with_columns(self._split(layouts).where(IS_RECORD), source_cell=_cell("source_at"))
         kept = _with_source_label(records, status_labels).where("source_label IS NOT NULL")
-        fields = (f"{_cell(f'positions[{number}]')} AS {field}" for number, field in enumerate(RAW_FIELDS))
-        return kept.selectExpr("file_id", "line_no", *fields, f"source_label AS {TARGET}", "stage_dropped")
+        picked = with_costly_column(kept, "cells", f"transform(positions, position -> {_cell('position')})")
+        fields = (f"get(cells, {number}) AS {field}" for number, field in enumerate(RAW_FIELDS))
+        return picked.selectExpr("file_id", "line_no", *fields, f"source_label AS {TARGET}", "stage_dropped")
 
     def _layouts(self, **columns: str) -> DataFrame:
         return with_columns(self.headers, width="size(clean_names)", **columns).drop("clean_names")
@@ -142,7 +143,7 @@ class Exports:
         lines = with_costly_column(join_small(self.lines, layouts, "file_id"), "fields", split_fields("line_text"))
         state = f"""CASE
             WHEN line_no = 0 THEN 'header'
-            WHEN {is_blank("line_text")} THEN 'blank'
+            WHEN array_size(fields) = 1 AND {is_blank("line_text")} THEN 'blank'
             WHEN array_size(fields) = width THEN 'ok'
             WHEN array_size(fields) < width THEN 'short'
             ELSE 'malformed'

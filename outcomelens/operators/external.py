@@ -19,41 +19,45 @@ from outcomelens.schema import AS_OF_YEAR, EXTERNAL_CATEGORIES, EXTERNAL_NUMBERS
 HAS_NAME = is_usable_name("company_name")
 WINNER_COLUMNS = ("record_id", *EXTERNAL_NUMBERS, *EXTERNAL_CATEGORIES)
 
+_UNPARSED_COLUMNS = ("record_id", "source_name", "founded_year", "funding_rounds", "market", "state_code")
 
-def keyed_records(records: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """The records with a usable name, typed, with the ``name_key`` of their company."""
-    typed = records.where(HAS_NAME).selectExpr(
+
+def keyed_records(records: DataFrame) -> DataFrame:
+    """The records with a usable name, with their company's ``name_key`` and the funding total that ranks them."""
+    return records.where(HAS_NAME).selectExpr(
         f"{name_key('company_name')} AS name_key",
-        "source_name",
+        f"{readable_number('funding_total_usd')} AS external_funding_total_usd",
+        *_UNPARSED_COLUMNS,
+    )
+
+
+def best_records(keyed: DataFrame, as_of_year: int = AS_OF_YEAR, **company_aggregates: str) -> DataFrame:
+    """Per company, the keyed record with the largest funding total, then the lowest id. Only winners are parsed."""
+    return keep_first(keyed, "name_key", _precedence(), **company_aggregates).selectExpr(
+        "name_key",
         "record_id",
         f"{readable_number('founded_year')} AS external_founded_year",
-        f"{readable_number('funding_total_usd')} AS external_funding_total_usd",
+        "external_funding_total_usd",
         f"{readable_number('funding_rounds')} AS external_funding_rounds",
+        f"{int(as_of_year)} - {readable_number('founded_year')} AS external_startup_age_years",
         f"{or_unknown('market')} AS external_sector",
         f"{or_unknown('state_code')} AS external_region",
+        *company_aggregates,
     )
-    aged = with_columns(typed, external_startup_age_years=f"{int(as_of_year)} - external_founded_year")
-    return aged.selectExpr("name_key", "source_name", *WINNER_COLUMNS)
-
-
-def best_records(keyed: DataFrame, **company_aggregates: str) -> DataFrame:
-    """Per company, the keyed record with the largest funding total, then the lowest id."""
-    winners = keep_first(keyed, "name_key", _precedence(), **company_aggregates)
-    return winners.selectExpr("name_key", *WINNER_COLUMNS, *company_aggregates)
 
 
 def merged_companies(records: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """One row per company: its best record, and how many distinct records and sources describe it."""
-    distinct = keyed_records(records, as_of_year).distinct()
-    return best_records(distinct, record_count="count(*)", source_count="count(DISTINCT source_name)")
+    distinct = keyed_records(records).distinct()
+    return best_records(distinct, as_of_year, record_count="count(*)", source_count="count(DISTINCT source_name)")
 
 
-def changed_companies(stored: DataFrame | None, new_records: DataFrame) -> DataFrame:
+def changed_companies(stored: DataFrame | None, new_records: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The new state of every company that the keyed records mention; each record must be new and distinct.
 
     ``previous_record_id`` is the winner in ``stored``, and null for a company that it lacks.
     """
-    delivered = best_records(new_records, record_count="count(*)")
+    delivered = best_records(new_records, as_of_year, record_count="count(*)")
     if stored is None:
         return with_columns(delivered, previous_record_id="bigint(NULL)")
     winner = f"struct({', '.join(WINNER_COLUMNS)})"

@@ -153,7 +153,7 @@ def leak_findings(column: str, words: Sequence[str] = LEAK_WORDS) -> str:
     """SQL aggregate that audits one text column: its texts, those that mention a word, and which words."""
     text = identifier(column)
     hit = mentions(text, words)
-    found = (f"IF(bool_or({hit} AND {mentions(text, [w])}), {string(w.lower())}, NULL)" for w in words)
+    found = (f"IF(bool_or({mentions(text, [w])}), {string(w.lower())}, NULL)" for w in words)
     return f"""named_struct(
         'column_name', {string(column)},
         'text_count', count({text}),

@@ -39,7 +39,7 @@ def read_external_companies(spark: SparkSession, location: str, as_of_year: int
     table = read_table(spark, location)
     if "name_key" in table.columns:
         return table
-    return external.best_records(external.keyed_records(read_external_records(spark, location), as_of_year))
+    return external.best_records(external.keyed_records(read_external_records(spark, location)), as_of_year)
 
 
 def enrich_companies(spark: SparkSession, table: str, external_companies: str, output: str) -> JobResult:
@@ -68,10 +68,11 @@ def refresh_external_companies(delivery: DataFrame, store: str, *, as_of_year: i
     counted = VersionedTable(spark, files.join(store, "records"))
     version = companies.next_version()
 
-    records = external.keyed_records(delivery, as_of_year).distinct()
+    records = external.keyed_records(delivery).distinct()
     if version:
         records = records.join(counted.read(before=version).select("record_id"), "record_id", "left_anti")
-    changes = external.changed_companies(companies.read() if version else None, counted.append(version, records))
+    stored = companies.read() if version else None
+    changes = external.changed_companies(stored, counted.append(version, records), as_of_year)
     companies.upsert(version, with_columns(changes, delivery_no=str(version)))
 
     current = with_columns(

@@ -12,7 +12,7 @@ from outcomelens.schema import NAME, VECTOR, row_key
 from outcomelens.session import concurrently
 from outcomelens.sources import files
 from outcomelens.sources.inputs import read_companies, read_vectors
-from outcomelens.sources.scratch import materialize
+from outcomelens.sources.scratch import cached
 from outcomelens.sources.tables import write_table
 
 
@@ -38,31 +38,38 @@ def explain_companies(
     identity = [*row_key(companies), *([NAME] if NAME in companies.columns else [])]
     if saved.reads_vector:
         companies = with_vectors(companies, read_vectors(spark, vectors)).select(*identity, *saved.columns(), VECTOR)
-        # Four passes follow, so a join with the vectors is stored once.
-        companies = materialize(companies) if vectors else companies
-    background = uniform_sample(companies, background_size, seed) if background_size else companies
-    explainer = Explainer.against(background, saved)
 
-    def store(name: str, content: DataFrame) -> DataFrame:
-        return write_table(content, files.join(output, name))
-
-    def explain_each() -> DataFrame:
-        leading = explainer.with_ranked(companies, CHART_ENTRIES)
-        ranked = store("ranked", leading.select(*identity, "base_value", "log_odds", "strongest_features", "strongest_values"))
-        concurrently(
+    # Four passes follow, so a join with the vectors is done only once.
+    with cached(companies, when=saved.reads_vector and vectors is not None):
+        background = uniform_sample(companies, background_size, seed) if background_size else companies
+        explainer = Explainer.against(background, saved)
+        explanations, _ = concurrently(
             spark,
-            lambda: store("documents.json", attribution.explanations(ranked)),
-            lambda: store("waterfall_chart", explainer.waterfall(ranked)),
+            lambda: _explain_each(companies, identity, explainer, output),
+            lambda: _explain_overall(companies, explainer, output),
         )
-        return attribution.explanations(ranked)
+    return JobResult(explanations, {"model_mode": saved.mode, "base_value": explainer.base_value})
 
-    def explain_overall() -> None:
-        importance = store("importance", explainer.importance(companies))
-        concurrently(
-            spark,
-            lambda: store("importance_chart", attribution.importance_chart(importance, saved)),
-            lambda: store("distribution_chart", explainer.distribution(companies, attribution.leading_positions(importance))),
-        )
 
-    explanations, _ = concurrently(spark, explain_each, explain_overall)
-    return JobResult(explanations, {"model_mode": saved.mode, "base_value": explainer.base_value})
+def _explain_each(companies: DataFrame, identity: list[str], explainer: Explainer, output: str) -> DataFrame:
+    leading = explainer.with_ranked(companies, CHART_ENTRIES).select(
+        *identity, "base_value", "log_odds", "strongest_features", "strongest_values"
+    )
+    ranked = write_table(leading, files.join(output, "ranked"))
+    explanations = attribution.explanations(ranked)
+    concurrently(
+        companies.sparkSession,
+        lambda: write_table(explanations, files.join(output, "documents.json")),
+        lambda: write_table(explainer.waterfall(ranked), files.join(output, "waterfall_chart")),
+    )
+    return explanations
+
+
+def _explain_overall(companies: DataFrame, explainer: Explainer, output: str) -> None:
+    importance = write_table(explainer.importance(companies), files.join(output, "importance"))
+    distribution = explainer.distribution(companies, attribution.leading_positions(importance))
+    concurrently(
+        companies.sparkSession,
+        lambda: write_table(attribution.importance_chart(importance, explainer.model), files.join(output, "importance_chart")),
+        lambda: write_table(distribution, files.join(output, "distribution_chart")),
+    )

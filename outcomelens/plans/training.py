@@ -14,11 +14,10 @@ from outcomelens.operators.evaluation import METRICS, classification_metrics
 from outcomelens.operators.external import with_external_features
 from outcomelens.operators.labels import labelled
 from outcomelens.operators.splits import SEED, TEST_SHARE, with_folds, with_stratified_holdout
-from outcomelens.operators.vectors import with_vectors
 from outcomelens.plans.enrichment import read_external_companies
 from outcomelens.plans.evaluation import collect_documents, comparison
 from outcomelens.plans.result import JobResult, reported
-from outcomelens.schema import NAME, TARGET, VECTOR, row_key
+from outcomelens.schema import NAME, TARGET, row_key
 from outcomelens.session import concurrently
 from outcomelens.sources import files
 from outcomelens.sources.inputs import read_companies, read_vectors
@@ -54,12 +53,12 @@ def train_model(
     """
     companies = read_companies(spark, table, [*features.columns, TARGET])
     vector_table = read_vectors(spark, vectors)
-    rows = _model_inputs(with_stratified_holdout(labelled(companies), test_share, seed), "is_test", features, vector_table)
-    fit = fit_model(rows.where("NOT is_test"), features)
+    rows = with_stratified_holdout(labelled(companies), test_share, seed)
+    fit = fit_model(rows.where("NOT is_test"), features, vector_table)
 
     def measure() -> tuple[DataFrame, dict]:
         shown = [column for column in ("has_external_match",) if column in features.columns]
-        scored = with_risk(rows, fit.model).select(
+        scored = with_risk(rows, fit.model, vector_table).select(
             *row_key(rows), "true_label", *shown, "is_test", "failure_probability", "predicted_label"
         )
         stored = _store_by_split(scored, files.join(output, "predictions"))
@@ -79,7 +78,7 @@ def fit_final_model(
 ) -> JobResult:
     """Fit on all labelled companies, with no holdout; write ``model`` and its ``feature_importance``."""
     companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
-    fit = fit_model(_model_inputs(companies, TARGET, features, read_vectors(spark, vectors)), features)
+    fit = fit_model(companies, features, read_vectors(spark, vectors))
     return reported(_store_model(spark, fit.model, output), fit.summary(), output)
 
 
@@ -98,11 +97,12 @@ def cross_validate(
     Writes ``predictions`` and the metrics of every fold in ``metrics.json``.
     """
     companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
-    rows = _model_inputs(with_folds(companies, folds, seed), "fold_no", features, read_vectors(spark, vectors))
+    vector_table = read_vectors(spark, vectors)
+    rows = with_folds(companies, folds, seed)
 
     def out_of_sample(fold: int) -> DataFrame:
-        model = fit_model(rows.where(f"fold_no != {fold}"), features).model
-        scored = with_risk(rows.where(f"fold_no = {fold}"), model)
+        model = fit_model(rows.where(f"fold_no != {fold}"), features, vector_table).model
+        scored = with_risk(rows.where(f"fold_no = {fold}"), model, vector_table)
         return scored.select(*row_key(rows), "true_label", "fold_no", "failure_probability")
 
     scores = concurrently(spark, *(partial(out_of_sample, fold) for fold in range(folds)))
@@ -124,15 +124,15 @@ def compare_feature_sets(
 ) -> JobResult:
     """Fit the baseline, enriched and text-vector models on one split; write ``metrics`` and ``comparison.json``."""
     split = with_stratified_holdout(labelled(read_companies(spark, table, [NAME, TARGET])), test_share, seed)
+    vector_table = read_vectors(spark, vectors)
 
     def holdout_scores(features: FeatureSet) -> DataFrame:
         rows = split
         if "has_external_match" in features.columns:
             enriched = with_external_features(split, read_external_companies(spark, external_companies))
             rows = materialize(enriched.selectExpr(*row_key(split), "true_label", "is_test", *features.columns))
-        rows = _model_inputs(rows, "is_test", features, read_vectors(spark, vectors))
-        fit = fit_model(rows.where("NOT is_test"), features)
-        return with_risk(rows.where("is_test"), fit.model).selectExpr(
+        fit = fit_model(rows.where("NOT is_test"), features, vector_table)
+        return with_risk(rows.where("is_test"), fit.model, vector_table).selectExpr(
             f"{string(features.mode)} AS model_mode", f"{fit.train_count}L AS train_count", "true_label", "failure_probability"
         )
 
@@ -146,15 +146,6 @@ def compare_feature_sets(
     return reported(table_of_models, comparison(collect_documents(metrics, "model_mode")), output, "comparison.json")
 
 
-def _model_inputs(rows: DataFrame, split_column: str, features: FeatureSet, vectors: DataFrame | None) -> DataFrame:
-    """Only what a fit may see. Training reads it several times, so a join with vectors is stored once."""
-    columns = [*row_key(rows), "true_label", split_column, *features.columns]
-    if not features.vector_dimensions:
-        return rows.selectExpr(*columns)
-    inputs = with_vectors(rows, vectors).selectExpr(*columns, VECTOR)
-    return inputs if vectors is None else materialize(inputs)
-
-
 def _store_by_split(rows: DataFrame, location: str) -> DataFrame:
     return write_table(with_columns(rows, split="IF(is_test, 'test', 'train')"), location, partition_by="split")
 

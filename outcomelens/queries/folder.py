@@ -26,9 +26,13 @@ class DataFolder:
         """A table as it is stored."""
         return read_table(self.spark, self.path(table), spread=spread)
 
-    def raw_companies(self) -> DataFrame:
+    def raw_companies(self, *, spread: bool = False) -> DataFrame:
         """The raw company list under canonical column names."""
-        return inputs.read_raw_companies(self.spark, self.path("raw_companies"))
+        return inputs.read_raw_companies(self.spark, self.path("raw_companies"), spread=spread)
+
+    def export_lines(self) -> DataFrame:
+        """The lines of the CSV exports."""
+        return inputs.read_export_lines(self.spark, self.path("export_lines"))
 
     def profiles(self, *, spread: bool = False) -> DataFrame:
         """The model-ready company table."""

@@ -97,13 +97,13 @@ def csv_header_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_required_columns_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which exports could feed baseline training directly, and what the others lack."""
-    return exports.Exports.of(DataFolder(spark, sf_dir).table("export_lines")).missing_columns()
+    return exports.Exports.of(DataFolder(spark, sf_dir).export_lines()).missing_columns()
 
 
 def csv_label_and_leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per export, its label column, its label counts and the columns that must go as leaks."""
     data = DataFolder(spark, sf_dir)
-    return exports.Exports.of(data.table("export_lines")).label_report(data.status_labels())
+    return exports.Exports.of(data.export_lines()).label_report(data.status_labels())
 
 
 def model_table_csv_handoff(spark: SparkSession, sf_dir: str) -> DataFrame:

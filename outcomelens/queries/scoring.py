@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.modeling import portfolio
-from outcomelens.modeling.scoring import with_named_features, with_risk
+from outcomelens.modeling.features import with_named_features
+from outcomelens.modeling.scoring import with_risk
 from outcomelens.operators.rules import rule_outcomes
 from outcomelens.plans.scoring import score_companies
 from outcomelens.queries.folder import DataFolder
@@ -27,7 +28,7 @@ def score_profiles_with_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transform_named_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature values that the saved baseline model sees for every company; their names are column metadata."""
     data = DataFolder(spark, sf_dir)
-    return with_named_features(data.profiles(), data.model()).select("profile_id", "feature_values", "active_categories")
+    return with_named_features(data.profiles(spread=True), data.model()).select("profile_id", "feature_values", "active_categories")
 
 
 def risk_rule_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:

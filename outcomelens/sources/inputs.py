@@ -25,7 +25,7 @@ _EXTERNAL_ALIASES = {
 }
 
 
-def read_raw_companies(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
+def read_raw_companies(spark: SparkSession, location: str, *, multiline: bool = True, spread: bool = False) -> DataFrame:
     """A raw company list with any header style, as text cells under canonical names and with a ``row_id``.
 
     CSV files must share one header; ``read_export_lines`` is for those that do not. Turn
@@ -33,12 +33,11 @@ def read_raw_companies(spark: SparkSession, location: str, *, multiline: bool =
     """
     if table_format(location) == "csv":
         return canonical_columns(_read_raw_csv(spark, location, multiline))
-    raw = read_table(spark, location)
-    return canonical_columns(raw if has_row_key(raw) else _with_row_id(raw))
+    return canonical_columns(read_companies(spark, location, spread=spread))
 
 
 def read_companies(spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False) -> DataFrame:
-    """A model-ready table with a row key."""
+    """A company table with a row key."""
     companies = read_table(spark, location, required, spread=spread)
     return companies if has_row_key(companies) else _with_row_id(read_table(spark, location))
 
@@ -51,7 +50,7 @@ def read_vectors(spark: SparkSession, location: str | None) -> DataFrame | None:
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """CSV exports as ``file_id``, ``line_no`` and ``line_text``: from the files themselves, or from such a table."""
     if table_format(location) != "csv":
-        return read_table(spark, location, ("file_id", "line_no", "line_text"))
+        return read_table(spark, location, ("file_id", "line_no", "line_text"), spread=True)
     files.require(spark, location, "CSV exports")
     return _in_source_order(spark.read.text(str(location))).selectExpr(
         "file_id", "line_no", "value AS line_text", "file_path"

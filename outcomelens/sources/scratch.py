@@ -1,7 +1,9 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that survive the loss of any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage. The copy lasts until the application ends."""
+    """Cut a table's lineage by writing it to the shared folder. The copy lasts until the application ends."""
     spark = table.sparkSession
     location = new_folder(spark, "intermediate")
     files.create_temporary_folder(spark, location)
@@ -22,6 +24,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(location)
 
 
+@contextmanager
+def cached(table: DataFrame, when: bool = True) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the actions inside the block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield table.persist() if when else table
+    finally:
+        if when:
+            table.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

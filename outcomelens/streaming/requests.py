@@ -14,9 +14,9 @@ from outcomelens.operators.external import WINNER_COLUMNS, with_external_feature
 from outcomelens.operators.requests import request_fields
 from outcomelens.schema import NAME, SCORE_REQUESTS
 from outcomelens.sources import files
-from outcomelens.sources.scratch import materialize
+from outcomelens.sources.scratch import cached, materialize
 from outcomelens.sources.versioned import VersionedTable
-from outcomelens.streaming.runner import Arrivals, Sink, cached, first_arrivals
+from outcomelens.streaming.runner import Arrivals, Sink, first_arrivals
 
 # A scored request, as a value that sorts by time and then by id.
 _REQUEST = "struct(requested_at, request_id, failure_probability)"

@@ -87,15 +87,6 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_local_copies, stream.schema.toNullable()).dropDuplicates(key)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch that is computed once for several uses."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a starting query copies, for those that the session leaves open.
