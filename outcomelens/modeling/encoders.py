@@ -17,12 +17,12 @@ from outcomelens.functions.kernels import to_lists, to_matrix, unit_rows
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import tokens
 from outcomelens.functions.vectors import euclidean_length, zero_filled
+from outcomelens.modeling.sentence_network import BATCH_SIZE, SentenceNetwork
 from outcomelens.operators.joins import join_salted
 from outcomelens.schema import VECTOR, VECTOR_DIMENSIONS, row_key
 from outcomelens.sources import files
 from outcomelens.sources.tables import read_table
 
-BATCH_SIZE = 32
 MAX_BROADCAST_VALUES = 40_000_000
 MAX_NETWORK_BYTES = 1024**3
 _POOLED_TEXTS = 256
@@ -142,50 +142,13 @@ class NeuralEncoder:
 def load_onnx_encoder(
     spark: SparkSession, folder: str, dimensions: int = VECTOR_DIMENSIONS, window_tokens: int = 256
 ) -> NeuralEncoder:
-    """A pretrained sentence encoder exported as ``model.onnx`` and ``tokenizer.json``.
-
-    A text's vector is the mean of its tokens' output states. A text longer than the network's
-    window is run window by window, so all of it counts. Executors need ``onnxruntime`` and ``tokenizers``.
-    """
-    shared = spark.sparkContext.broadcast([_read_model_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json")])
+    """A pretrained sentence encoder exported as ``model.onnx`` and ``tokenizer.json``, with mean pooling."""
+    export = [_read_model_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json")]
+    shared = spark.sparkContext.broadcast(export)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
-
-    def load_model() -> Callable[[list[str]], np.ndarray]:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        network_bytes, tokenizer_json = shared.value
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = threads
-        network = onnxruntime.InferenceSession(network_bytes, options, providers=["CPUExecutionProvider"])
-        tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        text_tokens = window_tokens - tokenizer.num_special_tokens_to_add(False)
-
-        def windows_of(text: str) -> list[list[int]]:
-            whole = tokenizer.encode(text, add_special_tokens=False)
-            whole.truncate(text_tokens)
-            framed = tokenizer.post_process(whole)
-            return [window.ids for window in (framed, *framed.overflowing) if window.ids]
-
-        def model(texts: list[str]) -> np.ndarray:
-            windows = [(row, ids) for row, text in enumerate(texts) for ids in windows_of(text)]
-            sums = np.zeros((len(texts), dimensions))
-            for start in range(0, len(windows), BATCH_SIZE):
-                rows, id_lists = zip(*windows[start : start + BATCH_SIZE])
-                lengths = np.array([len(ids) for ids in id_lists])
-                mask = np.arange(lengths.max()) < lengths[:, None]
-                ids = np.zeros(mask.shape, np.int64)
-                ids[mask] = np.concatenate(id_lists)
-                feed = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-                states = network.run(None, {wanted.name: feed[wanted.name] for wanted in network.get_inputs()})[0]
-                np.add.at(sums, list(rows), (states * mask[:, :, None]).sum(axis=1, dtype=float))
-            return sums
-
-        return model
-
-    return NeuralEncoder(str(folder), load_model, dimensions)
+    return NeuralEncoder(
+        str(folder), lambda: SentenceNetwork.from_onnx(*shared.value, dimensions, window_tokens, threads), dimensions
+    )
 
 
 def load_encoder(spark: SparkSession, location: str, dimensions: int = VECTOR_DIMENSIONS) -> TextEncoder:

@@ -55,7 +55,9 @@ def enrich_companies(spark: SparkSession, table: str, external_companies: str, o
     return reported(written, totals.asDict(), output)
 
 
-def refresh_external_companies(delivery: DataFrame, store: str, *, as_of_year: int = AS_OF_YEAR) -> JobResult:
+def refresh_external_companies(
+    spark: SparkSession, delivery: DataFrame, store: str, *, as_of_year: int = AS_OF_YEAR
+) -> JobResult:
     """Upsert a delivery of external records into the versioned table ``companies``; the first one creates it.
 
     ``records`` lists every record that has been counted, so a delivery may repeat or overlap earlier
@@ -63,7 +65,6 @@ def refresh_external_companies(delivery: DataFrame, store: str, *, as_of_year: i
     commits the upsert: after a stop before that, the previous table stands and the delivery can be
     applied again. The result has every company with what this delivery changed about it.
     """
-    spark = delivery.sparkSession
     companies = VersionedTable(spark, files.join(store, COMPANIES), ["name_key"])
     counted = VersionedTable(spark, files.join(store, "records"))
     version = companies.next_version()

@@ -19,10 +19,9 @@ from outcomelens.sources.tables import write_table
 def explain_companies(
     spark: SparkSession,
     table: str,
-    model: str,
+    model: LinearModel,
     output: str,
     *,
-    mode: str | None = None,
     vectors: str | None = None,
     background_size: int | None = None,
     seed: int = SEED,
@@ -33,22 +32,21 @@ def explain_companies(
     or against a uniform sample of ``background_size`` companies. The tables ``importance_chart``,
     ``distribution_chart`` and ``waterfall_chart`` hold the charts' data, and ``importance`` all features.
     """
-    saved = LinearModel.load(spark, model, mode)
-    companies = read_companies(spark, table, saved.columns(), spread=True)
+    companies = read_companies(spark, table, model.columns(), spread=True)
     identity = [*row_key(companies), *([NAME] if NAME in companies.columns else [])]
-    if saved.reads_vector:
-        companies = with_vectors(companies, read_vectors(spark, vectors)).select(*identity, *saved.columns(), VECTOR)
+    if model.reads_vector:
+        companies = with_vectors(companies, read_vectors(spark, vectors)).select(*identity, *model.columns(), VECTOR)
 
     # Four passes follow, so a join with the vectors is done only once.
-    with cached(companies, when=saved.reads_vector and vectors is not None):
+    with cached(companies, when=model.reads_vector and vectors is not None):
         background = uniform_sample(companies, background_size, seed) if background_size else companies
-        explainer = Explainer.against(background, saved)
+        explainer = Explainer.against(background, model)
         explanations, _ = concurrently(
             spark,
             lambda: _explain_each(companies, identity, explainer, output),
             lambda: _explain_overall(companies, explainer, output),
         )
-    return JobResult(explanations, {"model_mode": saved.mode, "base_value": explainer.base_value})
+    return JobResult(explanations, {"model_mode": model.mode, "base_value": explainer.base_value})
 
 
 def _explain_each(companies: DataFrame, identity: list[str], explainer: Explainer, output: str) -> DataFrame:

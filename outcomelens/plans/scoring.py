@@ -16,13 +16,12 @@ from outcomelens.sources.tables import write_table
 
 
 def score_companies(
-    spark: SparkSession, table: str, model: str, output: str, *, mode: str | None = None, vectors: str | None = None
+    spark: SparkSession, table: str, model: LinearModel, output: str, *, vectors: str | None = None
 ) -> JobResult:
     """Write ``scores`` for every company, filling gaps as in training."""
-    saved = LinearModel.load(spark, model, mode)
-    companies = read_companies(spark, table, saved.columns())
-    log_odds = ("has_vector", "log_odds", "text_log_odds") if saved.reads_vector else ("log_odds",)
-    scores = with_risk(companies, saved, read_vectors(spark, vectors)).selectExpr(
+    companies = read_companies(spark, table, model.columns())
+    log_odds = ("has_vector", "log_odds", "text_log_odds") if model.reads_vector else ("log_odds",)
+    scores = with_risk(companies, model, read_vectors(spark, vectors)).selectExpr(
         *row_key(companies), *log_odds, "failure_probability", "predicted_label", "risk_band"
     )
     return JobResult(write_table(scores, files.join(output, "scores")))
@@ -31,10 +30,9 @@ def score_companies(
 def score_requests(
     spark: SparkSession,
     requests: str,
-    model: str,
+    model: LinearModel,
     output: str,
     *,
-    mode: str | None = None,
     encoder: TextEncoder | None = None,
     impute_gaps: bool = False,
     stored_names: bool = False,
@@ -45,9 +43,9 @@ def score_requests(
     go to ``requests/kind=quarantine``. Gaps count as zeros, or with ``impute_gaps`` as in training.
     ``stored_names`` is for records that spell their flags ``has_roundA`` to ``has_roundD``.
     """
-    saved = LinearModel.load(spark, model, mode)
-    served = saved if impute_gaps else saved.for_serving()
-    scored = _store_requests(serving.predictions(read_requests(spark, requests), served, encoder, stored_names=stored_names), output)
+    served = model if impute_gaps else model.for_serving()
+    predictions = serving.predictions(read_requests(spark, requests), served, encoder, stored_names=stored_names)
+    scored = _store_requests(predictions, output)
     write_table(serving.prediction_documents(scored), files.join(output, "documents.json"))
     return JobResult(scored.where("kind = 'accepted'").select("request_id", "prediction.*"))
 

@@ -29,8 +29,8 @@ def refresh_external_table(spark: SparkSession, sf_dir: str, delivered_from: str
     records = DataFolder(spark, sf_dir).external_records()
     is_new = (records.updated_at >= delivered_from).eqNullSafe(True)
     store = new_folder(spark, "refresh")
-    enrichment.refresh_external_companies(records.where(~is_new), store)
-    return enrichment.refresh_external_companies(records.where(is_new), store).table.select(
+    enrichment.refresh_external_companies(spark, records.where(~is_new), store)
+    return enrichment.refresh_external_companies(spark, records.where(is_new), store).table.select(
         "name_key", "record_id", "external_funding_total_usd", "record_count", "previous_record_id", "change_type"
     )
 

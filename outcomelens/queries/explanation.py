@@ -18,15 +18,14 @@ from outcomelens.sources.tables import write_table
 def explain_baseline_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company's baseline score with its ten strongest contributions."""
     data = DataFolder(spark, sf_dir)
-    table, model = data.path("startup_profiles"), data.path("model_terms")
-    return explain_companies(spark, table, model, new_folder(spark, "explain"), mode="baseline").table
+    return explain_companies(spark, data.path("startup_profiles"), data.model(), new_folder(spark, "explain")).table
 
 
 def explain_embedding_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company's text-vector score with its ten strongest contributions."""
     data = DataFolder(spark, sf_dir)
-    table, model, vectors = data.path("startup_profiles"), data.path("model_terms"), data.path("profile_vectors")
-    return explain_companies(spark, table, model, new_folder(spark, "explain"), mode="embedding", vectors=vectors).table
+    table, vectors = data.path("startup_profiles"), data.path("profile_vectors")
+    return explain_companies(spark, table, data.model("embedding"), new_folder(spark, "explain"), vectors=vectors).table
 
 
 def explanation_sample(spark: SparkSession, sf_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:

@@ -23,15 +23,15 @@ def request_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_requests_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid request's prediction under the saved baseline model, with risk band and reason codes."""
     data = DataFolder(spark, sf_dir)
-    requests, model = data.path("score_requests"), data.path("model_terms")
-    return score_requests(spark, requests, model, new_folder(spark, "predictions"), mode="baseline").table.drop("input_summary")
+    job = score_requests(spark, data.path("score_requests"), data.model(), new_folder(spark, "predictions"))
+    return job.table.drop("input_summary")
 
 
 def score_requests_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid request's prediction and risk band under the saved text-vector model."""
     data = DataFolder(spark, sf_dir)
-    requests, model = data.path("score_requests"), data.path("model_terms")
-    job = score_requests(spark, requests, model, new_folder(spark, "predictions"), mode="embedding", encoder=data.encoder())
+    model, encoder = data.model("embedding"), data.encoder()
+    job = score_requests(spark, data.path("score_requests"), model, new_folder(spark, "predictions"), encoder=encoder)
     return job.table.select("request_id", *serving.VERDICT_COLUMNS, "risk_band")
 
 

@@ -14,15 +14,14 @@ from outcomelens.sources.scratch import new_folder
 def score_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company's score, label and risk band under the saved baseline model."""
     data = DataFolder(spark, sf_dir)
-    table, model = data.path("startup_profiles"), data.path("model_terms")
-    return score_companies(spark, table, model, new_folder(spark, "scores"), mode="baseline").table
+    return score_companies(spark, data.path("startup_profiles"), data.model(), new_folder(spark, "scores")).table
 
 
 def score_profiles_with_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company's score under the saved text-vector model, and how much of it comes from the text."""
     data = DataFolder(spark, sf_dir)
-    table, model, vectors = data.path("startup_profiles"), data.path("model_terms"), data.path("profile_vectors")
-    return score_companies(spark, table, model, new_folder(spark, "scores"), mode="embedding", vectors=vectors).table
+    table, vectors = data.path("startup_profiles"), data.path("profile_vectors")
+    return score_companies(spark, table, data.model("embedding"), new_folder(spark, "scores"), vectors=vectors).table
 
 
 def transform_named_features(spark: SparkSession, sf_dir: str) -> DataFrame:

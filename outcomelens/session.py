@@ -13,6 +13,11 @@ _DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, which wide projections would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs add no classes of their own, and with one class loader generated code is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
