@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SLICE_VALUES = 1 << 17
 _MIN_SLICE_ROWS = 8
+_POOLED_GROUPS = 256
 
 
 def in_slices(function: Callable[[pa.Array], pa.Array], rows: pa.Array, width: int) -> pa.Array:
@@ -54,6 +55,21 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
+def pooled_rows(table: np.ndarray, groups: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
+    """For each group, the sum of the table's ``rows`` that are listed for it; ``groups`` must ascend.
+
+    A few hundred groups at a time, the counts of the rows that they use are multiplied by these rows.
+    """
+    sums = np.zeros((group_count, table.shape[1]))
+    for start in range(0, group_count, _POOLED_GROUPS):
+        size = min(_POOLED_GROUPS, group_count - start)
+        part = slice(*np.searchsorted(groups, [start, start + size]))
+        used, columns = np.unique(rows[part], return_inverse=True)
+        counts = np.bincount((groups[part] - start) * len(used) + columns, minlength=size * len(used))
+        sums[start : start + size] = counts.reshape(size, len(used)).astype(float) @ table[used].astype(float)
+    return sums
+
+
 def largest_columns(strength: np.ndarray, count: int) -> np.ndarray:
     """Per row, the ``count`` columns with the largest values, descending; the first wins a tie."""
     remaining = np.array(strength, order="C")

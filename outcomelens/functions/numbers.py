@@ -1,6 +1,6 @@
 """Numbers and dates from untrusted text. Nothing here raises, even in ANSI mode."""
 
-from outcomelens.functions.sql import string
+from outcomelens.functions.sql import double, string
 from outcomelens.functions.text import trimmed
 
 INFINITY = "double('inf')"
@@ -56,8 +56,12 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
 
 def whole_number_text(number: str) -> str:
     """The number truncated toward zero in plain digits, however large; 'unknown' if null."""
+    # Casts and formats round a double to 17 digits, so one beyond BIGINT is rebuilt from two exact halves.
+    unit = double(2**62)
+    high, low = f"try_cast({number} / {unit} AS BIGINT)", f"try_cast({number} % {unit} AS BIGINT)"
     return f"""CASE
         WHEN {number} IS NULL THEN 'unknown'
-        WHEN abs({number}) < 9e18D THEN string(try_cast({number} AS BIGINT))
+        WHEN abs({number}) < {unit} THEN string(try_cast({number} AS BIGINT))
+        WHEN abs({number}) < {unit} * {unit} THEN string({high} * {2**62}BD + {low})
         ELSE format_string('%.0f', {number})
     END"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.kernels import to_lists, to_matrix, unit_rows
+from outcomelens.functions.kernels import pooled_rows, to_lists, to_matrix, unit_rows
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import tokens
 from outcomelens.functions.vectors import euclidean_length, zero_filled
@@ -25,7 +25,6 @@ from outcomelens.sources.tables import read_table
 
 MAX_BROADCAST_VALUES = 40_000_000
 MAX_NETWORK_BYTES = 1024**3
-_POOLED_TEXTS = 256
 
 
 class TextEncoder(Protocol):
@@ -62,8 +61,9 @@ class TokenTableEncoder:
         vector = zero_filled(f"CAST({VECTOR} AS array<float>)", self.dimensions)
         vocabulary = self.token_vectors.selectExpr("token", f"{vector} AS token_vector")
         max_tokens = self.max_broadcast_values // self.dimensions
-        if vocabulary.count() <= max_tokens:
-            return self._encode_in_place(table, text, element_type, vocabulary.toArrow())
+        fetched = vocabulary.limit(max_tokens + 1).toArrow()
+        if len(fetched) <= max_tokens:
+            return self._encode_in_place(table, text, element_type, fetched)
         return self._encode_by_join(table, text, element_type, vocabulary)
 
     def _encode_in_place(self, table: DataFrame, text: str, element_type: str, vocabulary: pa.Table) -> DataFrame:
@@ -71,25 +71,22 @@ class TokenTableEncoder:
         shared = table.sparkSession.sparkContext.broadcast((vocabulary["token"].combine_chunks(), matrix))
         precision = _precision(element_type)
 
-        @F.arrow_udf(f"struct<known_tokens: int, {VECTOR}: array<{element_type}>>")
+        def known_uses(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            """For every use of a known word, the number of its text and its row in the table."""
+            ids = pc.index_in(words.flatten(), shared.value[0]).fill_null(-1).to_numpy()
+            return np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())[ids >= 0], ids[ids >= 0]
+
+        @F.arrow_udf("int")
+        def count_known(words: pa.Array) -> pa.Array:
+            return pa.array(np.bincount(known_uses(words)[0], minlength=len(words)), pa.int32())
+
+        # As a function of its own, Spark can chain this with the scoring of the vector inside one worker.
+        @F.arrow_udf(f"array<{element_type}>")
         def pool_tokens(words: pa.Array) -> pa.Array:
-            known_words, vectors = shared.value
-            ids = pc.index_in(words.flatten(), known_words).fill_null(-1).to_numpy()
-            texts = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())[ids >= 0]
-            ids = ids[ids >= 0]
-            sums = np.zeros((len(words), vectors.shape[1]))
-            # A few hundred texts at a time: their word counts times the vectors of the words they use.
-            for start in range(0, len(words), _POOLED_TEXTS):
-                size = min(_POOLED_TEXTS, len(words) - start)
-                part = slice(*np.searchsorted(texts, [start, start + size]))
-                used, columns = np.unique(ids[part], return_inverse=True)
-                counts = np.bincount((texts[part] - start) * len(used) + columns, minlength=size * len(used))
-                sums[start : start + size] = counts.reshape(size, len(used)).astype(float) @ vectors[used].astype(float)
-            known = pa.array(np.bincount(texts, minlength=len(words)), pa.int32())
-            return pa.StructArray.from_arrays([known, to_lists(unit_rows(sums).astype(precision))], ["known_tokens", VECTOR])
-
-        pooled = table.drop(VECTOR, "known_tokens").withColumn("_pooled", pool_tokens(F.expr(tokens(text))))
-        return pooled.selectExpr("* EXCEPT (_pooled)", "_pooled.*")
+            return to_lists(unit_rows(pooled_rows(shared.value[1], *known_uses(words), len(words))).astype(precision))
+
+        words = F.expr(tokens(text))
+        return table.withColumns({"known_tokens": count_known(words), VECTOR: pool_tokens(words)})
 
     def _encode_by_join(self, table: DataFrame, text: str, element_type: str, vocabulary: DataFrame) -> DataFrame:
         key = row_key(table)

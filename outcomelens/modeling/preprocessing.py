@@ -116,7 +116,7 @@ def class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 def class_weight(sizes: Sequence[int]) -> str:
     """SQL for the row weight under which both classes weigh the same, and all rows as much as before."""
-    return f"{double(sum(sizes))} / (2 * IF(true_label = 1, {double(sizes[1])}, {double(sizes[0])}))"
+    return f"try_divide({sum(sizes)}L, 2 * IF(true_label = 1, {sizes[1]}L, {sizes[0]}L))"
 
 
 def training_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:

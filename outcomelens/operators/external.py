@@ -5,7 +5,6 @@ aggregation before they are joined, and the join spreads frequent names over all
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outcomelens.functions.numbers import readable_number
 from outcomelens.functions.sql import aggregate, with_columns
@@ -107,8 +106,8 @@ def duplicate_estimates(records: DataFrame) -> DataFrame:
         companies=f"hll_sketch_agg({name_key('company_name')}, {SKETCH_BITS})",
     )
     # An empty seed row keeps the overall row present when no record has a name.
-    seed = records.sparkSession.range(1).selectExpr("string(NULL)", "0L", "binary(NULL)")
-    levels = sources.withColumn("source_name", F.expr("explode(array(source_name, NULL))")).union(seed)
+    seed = records.sparkSession.range(0, 1, 1, 1).selectExpr("string(NULL)", "0L", "binary(NULL)")
+    levels = with_columns(sources, source_name="explode(array(source_name, NULL))").union(seed)
     estimates = aggregate(
         levels,
         ["source_name"],

@@ -39,13 +39,27 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str, *, hot_key_rows:
 
 def join_small(facts: DataFrame, lookup: DataFrame, key: str, *, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join a stored lookup that is usually small: broadcast if it measures small, else salted."""
-    size = lookup.limit(max_rows + 1).selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)")
-    rows, text_bytes = size.first()
-    if rows <= max_rows and text_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup, max_rows):
         return facts.join(F.broadcast(lookup), key, "left")
     return join_salted(facts, lookup, key)
 
 
+def rows_touched_by(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """The rows of a large one-row-per-key table whose key occurs in an increment, such as a micro-batch.
+
+    If the increment's keys measure small they are broadcast, and the large table is only scanned.
+    """
+    keys = increment.select(key)
+    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
+
+
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Measure a table's rows and uncompressed bytes, reading no further than the row limit."""
+    size = table.limit(max_rows + 1).selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)")
+    rows, text_bytes = size.first()
+    return rows <= max_rows and text_bytes <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(table: DataFrame) -> Lookup:
     """A two-column table as a mapping if it is short enough to inline; otherwise unchanged."""
     rows = table.take(MAX_INLINE_ENTRIES + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.modeling.encoders import TextEncoder
 from outcomelens.modeling.stages import TextJoiner
-from outcomelens.operators.vectors import vector_states
+from outcomelens.operators.vectors import vector_states, widen_vectors
 from outcomelens.plans.result import COMPANIES, JobResult, reported
 from outcomelens.schema import TEXTS, VECTOR, VECTOR_DIMENSIONS, row_key
 from outcomelens.sources import files
@@ -16,12 +16,22 @@ from outcomelens.sources.tables import read_table, write_table
 
 
 def encode_companies(
-    spark: SparkSession, table: str, output: str, encoder: TextEncoder, *, text_columns: Sequence[str] = TEXTS
+    spark: SparkSession,
+    table: str,
+    output: str,
+    encoder: TextEncoder,
+    *,
+    text_columns: Sequence[str] = TEXTS,
+    wide: bool = False,
 ) -> JobResult:
-    """Write the table with its ``combined_text`` and ``embedding`` as ``companies``, with ``metadata.json``."""
+    """Write the table with its ``combined_text`` and ``embedding`` as ``companies``, with ``metadata.json``.
+
+    ``wide`` stores the vector as the columns ``emb_0``, ``emb_1`` and so on.
+    """
     companies = TextJoiner(inputCols=text_columns).transform(read_companies(spark, table, text_columns, spread=True))
+    vectors = encoder.encode(companies, "combined_text")
     location = files.join(output, COMPANIES)
-    encoded = write_table(encoder.encode(companies, "combined_text"), location)
+    encoded = write_table(widen_vectors(vectors, encoder.dimensions) if wide else vectors, location)
     metadata = {
         "encoder": encoder.name,
         "rows": encoded.count(),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outcomelens.errors import UnusableDataError
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.operators import external
+from outcomelens.operators.joins import rows_touched_by
 from outcomelens.plans.result import COMPANIES, JobResult, reported
 from outcomelens.schema import AS_OF_YEAR, NAME
 from outcomelens.session import concurrently
@@ -71,9 +72,11 @@ def refresh_external_companies(
 
     records = external.keyed_records(delivery).distinct()
     if version:
-        records = records.join(counted.read(before=version).select("record_id"), "record_id", "left_anti")
-    stored = companies.read() if version else None
-    changes = external.changed_companies(stored, counted.append(version, records), as_of_year)
+        repeats = rows_touched_by(counted.read(before=version).select("record_id"), delivery, "record_id")
+        records = records.join(repeats, "record_id", "left_anti")
+    new_records = counted.append(version, records)
+    stored = rows_touched_by(companies.read(), new_records, "name_key") if version else None
+    changes = external.changed_companies(stored, new_records, as_of_year)
     companies.upsert(version, with_columns(changes, delivery_no=str(version)))
 
     current = with_columns(

@@ -11,7 +11,7 @@ from outcomelens.plans.explanation import explain_companies
 from outcomelens.queries.folder import DataFolder
 from outcomelens.schema import NAME, TARGET
 from outcomelens.session import concurrently
-from outcomelens.sources.scratch import new_folder
+from outcomelens.sources.scratch import materialize, new_folder
 from outcomelens.sources.tables import write_table
 
 
@@ -34,6 +34,20 @@ def explanation_sample(spark: SparkSession, sf_dir: str, size: int = SAMPLE_SIZE
     return uniform_sample(profiles, size, seed)
 
 
+def sample_contribution_points(
+    spark: SparkSession, sf_dir: str, size: int = SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
+    """The dots of a beeswarm chart: the sample's contributions of its 15 most important baseline features.
+
+    The sample is its own background, so that the chart costs a single pass over the table.
+    """
+    data = DataFolder(spark, sf_dir)
+    model = data.model()
+    sample = materialize(uniform_sample(data.profiles().select("profile_id", *model.columns()), size, seed))
+    explainer = Explainer.against(sample, model)
+    return explainer.contributions(sample, attribution.leading_positions(explainer.importance(sample)))
+
+
 def feature_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every company's contribution of every baseline feature, as a long table."""
     profiles, explainer = _baseline_explainer(spark, sf_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outcomelens.modeling.encoders import TokenTableEncoder
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.operators.joins import Lookup
+from outcomelens.session import concurrently
 from outcomelens.sources import files, inputs
 from outcomelens.sources.tables import read_table
 
@@ -56,7 +57,8 @@ class DataFolder:
 
     def lookups(self) -> dict[str, Lookup]:
         """Both lookups, as keyword arguments for the preparation jobs."""
-        return {"status_labels": self.status_labels(), "state_regions": self.state_regions()}
+        status_labels, state_regions = concurrently(self.spark, self.status_labels, self.state_regions)
+        return {"status_labels": status_labels, "state_regions": state_regions}
 
     def model(self, mode: str = "baseline") -> LinearModel:
         """One of the saved models."""

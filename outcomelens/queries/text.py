@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.modeling.stages import TextJoiner
+from outcomelens.operators.vectors import widen_vectors
 from outcomelens.plans import encoding
 from outcomelens.queries.folder import DataFolder
 from outcomelens.schema import NAME, VECTOR
@@ -29,6 +30,11 @@ def encode_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.table.select("profile_id", "combined_text", "known_tokens", VECTOR)
 
 
+def vectors_to_wide_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The delivered vectors as one numbered column per element, for tools without arrays."""
+    return widen_vectors(DataFolder(spark, sf_dir).table("profile_vectors"))
+
+
 def attach_profile_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered vectors next to their companies, showing which are absent, damaged or orphaned."""
     data = DataFolder(spark, sf_dir)

@@ -32,6 +32,9 @@ ENCODED_PROFILES = f"""
 SELECT profile_id, collapsed_text AS combined_text, known_tokens, unit_vector::FLOAT[] AS embedding
 FROM ({with_token_vectors("startup_profiles", "profile_id")}) JOIN ({COMBINED_TEXTS}) USING (profile_id)"""
 
+WIDE_VECTORS = f"""
+SELECT profile_id, {", ".join(f"embedding[{i + 1}] AS emb_{i}" for i in range(384))} FROM profile_vectors"""
+
 VECTOR_STATES = f"""
 SELECT profile_id, {NAME}, vector_state, repaired AS embedding, sqrt(list_sum([e::DOUBLE * e FOR e IN repaired])) AS vector_length
 FROM (

@@ -1,6 +1,7 @@
 """Typed tables as Parquet, CSV or JSON lines; a location's suffix picks the format."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,7 @@ def read_table(spark: SparkSession, location: str, required: Iterable[str] = (),
     """
     files.require(spark, location, "table")
     file_format = table_format(location)
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
-    table = reader.load(str(location))
-    if file_format == "csv":
-        declared = (f"{identifier(name)} {DECLARED_TYPES.get(name.lower(), 'string')}" for name in table.columns)
-        table = reader.schema(", ".join(declared)).load(str(location))
+    table = _read_csv(spark, location) if file_format == "csv" else spark.read.load(str(location), file_format)
     if capitalised := set(table.columns).intersection(STORED_NAMES.values()):
         table = table.withColumnsRenamed({name: name.lower() for name in capitalised})
     require_columns(table, required, str(location))
@@ -64,7 +61,7 @@ def write_table(table: DataFrame, location: str, *, partition_by: str | None = N
     so one pass over the input can fill, say, both a result and a quarantine.
     """
     spark = table.sparkSession
-    _refuse_foreign_content(spark, location)
+    _check_replaceable(location, table)
     file_format = table_format(location)
     if file_format == "csv":
         table = _nan_as_null(table)
@@ -80,6 +77,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _read_csv(spark: SparkSession, location: str) -> DataFrame:
+    reader = spark.read.options(**_READ_OPTIONS["csv"])
+    header = reader.csv(str(location)).columns
+    if header and header[-1].endswith("\r"):
+        header[-1] = header[-1].removesuffix("\r")
+        reader = reader.option("lineSep", "\r\n")
+    declared = (f"{identifier(name)} {DECLARED_TYPES.get(name.lower(), 'string')}" for name in header)
+    return reader.schema(", ".join(declared)).csv(str(location))
+
+
 def _shared_among_cores(table: DataFrame, location: str) -> DataFrame:
     spark = table.sparkSession
     size = files.file_size(spark, location) or 0
@@ -94,9 +101,15 @@ def _nan_as_null(table: DataFrame) -> DataFrame:
     )
 
 
-def _refuse_foreign_content(spark: SparkSession, location: str) -> None:
-    """Only an earlier table may be replaced, so that a mistyped location cannot cost anyone their files."""
-    names = (path.rpartition("/")[2] for path in files.matching(spark, files.join(location, "*")))
+def _check_replaceable(location: str, replacement: DataFrame) -> None:
+    """Only an earlier output may be replaced, so that a mistyped location cannot cost anyone their files."""
+    spark = replacement.sparkSession
+    paths = list(files.matching(spark, files.join(location, "*")))
+    names = (path.rpartition("/")[2] for path in paths)
     is_foreign = any(not name.startswith(("part-", "_", ".")) and "=" not in name for name in names)
     if is_foreign or files.file_size(spark, location) is not None:
         raise FileExistsError(f"{location} holds something other than a table written by Spark; it is left as it is")
+    if paths:
+        folder = urlsplit(paths[0]).path.rpartition("/")[0] + "/"
+        if any(unquote(urlsplit(source).path).startswith(folder) for source in replacement.inputFiles()):
+            raise FileExistsError(f"{location} is an input of the table that would replace it; choose another output")

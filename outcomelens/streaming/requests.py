@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.functions.risk import band_level, risk_band
 from outcomelens.functions.sql import aggregate, with_columns
-from outcomelens.functions.text import is_blank, trimmed
+from outcomelens.functions.text import is_blank, name_key, trimmed
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import with_risk
 from outcomelens.modeling.serving import DISPLAY_NAME, PROBABILITY_DECIMALS
 from outcomelens.operators.external import WINNER_COLUMNS, with_external_features
+from outcomelens.operators.joins import rows_touched_by
 from outcomelens.operators.requests import request_fields
 from outcomelens.schema import NAME, SCORE_REQUESTS
 from outcomelens.sources import files
@@ -78,7 +79,7 @@ def watch_companies(spark: SparkSession, arrivals: Arrivals, model: LinearModel,
         with cached(batch):
             candidates = batch.selectExpr(NAME, f"{_REQUEST} AS request", "1L AS request_count")
             if batch_no:
-                known = table.read(before=batch_no).join(batch.select(NAME).distinct(), NAME, "left_semi")
+                known = rows_touched_by(table.read(before=batch_no), batch, NAME)
                 remembered = known.selectExpr(NAME, f"stack(2, {_REQUEST}, request_count, previous_request, 0L)")
                 candidates = candidates.union(remembered).where("request IS NOT NULL")
             table.upsert(batch_no, _watch_rows(candidates))
@@ -97,7 +98,8 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
-            table.append(batch_no, with_external_features(batch, winners))
+            asked_for = rows_touched_by(winners, batch.selectExpr(f"{name_key(NAME)} AS name_key"), "name_key")
+            table.append(batch_no, with_external_features(batch, asked_for))
 
     arrivals.run(output, enriched=Sink(first_arrivals(requests, ["request_id"]), write_batch))
     return table

@@ -55,7 +55,7 @@ def test_only_real_dates_in_two_forms_are_readable(spark):
 
 
 def test_whole_numbers_are_truncated_and_written_in_plain_digits(spark):
-    cases = {2.9: "2", -2.9: "-2", -0.4: "0", 1e7: "10000000", 1e20: "1" + "0" * 20, None: "unknown"}
+    cases = {2.9: "2", -2.9: "-2", -0.4: "0", 1e7: "10000000", -1e30: str(int(-1e30)), 1e40: "1" + "0" * 40, None: "unknown"}
     check(spark, numbers.whole_number_text("v"), cases, "double")
 
 

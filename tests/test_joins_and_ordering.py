@@ -6,7 +6,14 @@ import random
 import pytest
 
 from outcomelens.functions.sql import aggregate
-from outcomelens.operators.joins import MAX_INLINE_ENTRIES, as_lookup, join_salted, join_small, with_lookup
+from outcomelens.operators.joins import (
+    MAX_INLINE_ENTRIES,
+    as_lookup,
+    join_salted,
+    join_small,
+    rows_touched_by,
+    with_lookup,
+)
 from outcomelens.operators.ordering import RANGE, keep_first, with_running_totals
 from outcomelens.sources.tables import small_table
 from tests.support import by_key, physical_plan
@@ -40,6 +47,12 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(facts, lookup, capsys)
     assert by_key(within, "row_id", "value") == by_key(beyond, "row_id", "value")
 
 
+def test_an_increment_selects_its_rows_without_shuffling_the_stored_table(facts, lookup, capsys):
+    touched = rows_touched_by(lookup, facts.where("row_id < 12"), "key")
+    assert "hashpartitioning" not in physical_plan(touched, capsys)
+    assert by_key(touched, "key", "value") == {"key 0": 0, "key 4": 4, "key 10": 10}
+
+
 @pytest.mark.parametrize("entries", [0, 3, MAX_INLINE_ENTRIES + 1])
 def test_lookups_of_any_length_give_their_values(spark, facts, entries):
     mapping = {f"key {number}": number for number in range(entries)}

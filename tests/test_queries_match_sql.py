@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state returns exactly what DuckDB computes from the same tables."""
+"""Every query whose result SQL can state returns exactly what DuckDB computes from the same rough tables."""
 
 import pytest
 
@@ -24,6 +24,7 @@ from outcomelens.queries import (
     training,
     training_sql,
 )
+from tests.rough_tables import write_rough_copy
 from tests.support import assert_same_rows, data_folder, duckdb_over
 
 STATEMENTS = {
@@ -54,6 +55,7 @@ STATEMENTS = {
     enrichment.external_match_coverage: enrichment_sql.MATCH_COVERAGE,
     text.combine_profile_texts: text_sql.COMBINED_TEXTS,
     text.encode_profiles: text_sql.ENCODED_PROFILES,
+    text.vectors_to_wide_columns: text_sql.WIDE_VECTORS,
     text.attach_profile_vectors: text_sql.VECTOR_STATES,
     training.fit_numeric_preprocessing: training_sql.NUMERIC_SCALING,
     training.fit_category_encoding: training_sql.CATEGORY_ENCODING,
@@ -99,9 +101,13 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    return write_rough_copy(data_folder("sf0.01"), tmp_path_factory.mktemp("rough"))
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    folder = data_folder("sf0.01")
+def test_query_matches_its_sql(spark, folder, query):
     expected = duckdb_over(folder).sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_rows(query(spark, folder).toArrow(), expected)

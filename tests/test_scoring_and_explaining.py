@@ -4,6 +4,7 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError
@@ -16,7 +17,12 @@ from outcomelens.operators.rules import RULE_NUMBERS, SENTENCES, with_reasons
 from outcomelens.plans.explanation import explain_companies
 from outcomelens.plans.preparation import convert_table
 from outcomelens.plans.scoring import score_companies, score_requests
-from outcomelens.queries.explanation import contribution_distribution, feature_contributions
+from outcomelens.queries.explanation import (
+    contribution_distribution,
+    explanation_sample,
+    feature_contributions,
+    sample_contribution_points,
+)
 from outcomelens.sources.tables import small_table
 from tests.brute_force import rank_error
 from tests.support import by_key, physical_plan
@@ -139,6 +145,17 @@ def test_the_distribution_summarises_the_long_contributions(spark, small):
             assert rank_error(values, row[f"shap_p{percentile:02d}"], percentile / 100) <= 0.002 * len(values) + 1
 
 
+def test_chart_points_are_the_contributions_within_the_sample(spark, small):
+    model = small.model()
+    sample = small.profiles().join(explanation_sample(spark, small.location), "profile_id", "left_semi")
+    values = pd.DataFrame(by_key(with_named_features(sample, model), "profile_id", "feature_values")).T
+    values.columns = [term.feature for term in model.features]
+    contributions = (values - values.mean()) * [term.weight for term in model.features]
+    expected = contributions[contributions.abs().mean().nlargest(15).index].stack().to_dict()
+    points = sample_contribution_points(spark, small.location).collect()
+    assert {(point.profile_id, point.feature): point.shap_value for point in points} == pytest.approx(expected)
+
+
 def test_a_csv_table_without_ids_is_explained_with_all_chart_data(spark, tiny, stored, output, tmp_path):
     table = str(tmp_path / "companies.csv")
     rows = convert_table(spark, stored(tiny.profiles().drop("profile_id")), table).table.count()

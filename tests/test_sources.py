@@ -48,6 +48,20 @@ def test_a_table_replaces_an_earlier_one_but_never_other_files(spark, output, tm
     assert notes.read_text() == "keep me"
 
 
+def test_a_table_cannot_replace_its_own_input(spark, tmp_path):
+    location = str(tmp_path / "with space")
+    table = write_table(spark.range(5), location)
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(table.where("id > 1"), location)
+    assert table.count() == 5
+
+
+def test_csv_with_windows_line_ends_and_stored_flag_names_is_read_with_its_types(spark, tmp_path):
+    location = tmp_path / "companies.csv"
+    location.write_bytes(b'description,has_roundA\r\n"two\r\nlines",1.0\r\nplain,\r\n')
+    assert by_key(read_table(spark, str(location)), "description", "has_rounda") == {"two\r\nlines": 1.0, "plain": None}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     copy = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
