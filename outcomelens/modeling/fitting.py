@@ -7,7 +7,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.sql import double, identifier, string
+from outcomelens.functions.sql import double, identifier, string, with_columns
 from outcomelens.modeling import preprocessing
 from outcomelens.modeling.feature_sets import FeatureSet
 from outcomelens.modeling.linear_model import MAX_TERMS, LinearModel, Term
@@ -17,6 +17,10 @@ from outcomelens.operators.joins import with_lookup
 from outcomelens.operators.vectors import with_vectors
 from outcomelens.schema import VECTOR, VECTOR_PREFIX, require_columns
 from outcomelens.session import concurrently
+from outcomelens.sources.scratch import cached
+
+_VALUES_PER_TASK = 1_000_000
+_MAX_MOVED_VALUES = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -52,22 +56,25 @@ def fit_model(
     the rows themselves or from ``vectors``.
     """
     require_columns(rows, [*features.columns, "true_label"])
-    full_rows = with_vectors(rows, vectors) if features.vector_dimensions else rows
-    sizes, *blocks = concurrently(
+    full_rows = with_vectors(rows, vectors) if features.vector_dimensions else with_columns(rows, **{VECTOR: "array()"})
+    sizes, numbers, categories = concurrently(
         rows.sparkSession,
         lambda: preprocessing.class_sizes(rows),
         lambda: _number_terms(rows, features.numbers),
         lambda: _category_terms(rows, features.categories),
-        lambda: _vector_terms(full_rows, features.vector_dimensions),
     )
     if not all(sizes):
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
-    terms = [Term(0, "intercept", "intercept", fill_value=1.0), *(term for block in blocks for term in block)]
-    unweighted = LinearModel(features.mode, tuple(term._replace(term_no=number) for number, term in enumerate(terms)))
-    solution = solver(_design(full_rows, unweighted, sizes), features.max_iterations)
-    used = set(unweighted.columns())
+
+    compact = _compact_rows(full_rows, numbers, categories, sizes)
+    with cached(_sized_for_passes(compact, sum(sizes) * (len(numbers) + features.vector_dimensions))) as compact:
+        elements = _vector_terms(compact, features.vector_dimensions)
+        design = Design(compact, sum(sizes), len(numbers), list(map(len, categories)), [t.scale for t in elements])
+        solution = solver(design, features.max_iterations)
+    model = LinearModel(features.mode, _weighted_terms(numbers, categories, elements, solution.weights))
+    used = set(model.columns())
     return Fit(
-        _with_weights(unweighted, solution.weights),
+        model,
         train_count=sum(sizes),
         iterations=solution.iterations,
         dropped_numbers=[column for column in features.numbers if column not in used],
@@ -83,18 +90,19 @@ def _number_terms(rows: DataFrame, columns: Sequence[str]) -> list[Term]:
     ]
 
 
-def _category_terms(rows: DataFrame, columns: Sequence[str]) -> list[Term]:
+def _category_terms(rows: DataFrame, columns: Sequence[str]) -> list[list[Term]]:
+    """The indicators of each column that has any value."""
     if not columns:
         return []
     counts = preprocessing.category_counts(rows, columns).where("category_value IS NOT NULL").take(MAX_TERMS + 1)
     if len(counts) > MAX_TERMS:
         raise UnusableDataError(f"{', '.join(columns)} have over {MAX_TERMS} distinct values; map them to coarser ones")
-    terms = []
+    blocks = []
     for column in columns:
-        seen = {value: count for name, value, count in counts if name == column}
-        usual = min(seen, key=lambda value: (-seen[value], value), default=None)
-        terms += [Term(0, f"cat__{column}_{value}", "cat", column, value, float(value == usual)) for value in sorted(seen)]
-    return terms
+        if seen := {value: count for name, value, count in counts if name == column}:
+            usual = min(seen, key=lambda value: (-seen[value], value))
+            blocks.append([Term(0, f"cat__{column}_{v}", "cat", column, v, float(v == usual)) for v in sorted(seen)])
+    return blocks
 
 
 def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
@@ -102,42 +110,48 @@ def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
     return [Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread) for s in scalings]
 
 
-def _design(rows: DataFrame, model: LinearModel, class_sizes: Sequence[int]) -> Design:
-    numbers, elements = model.terms_reading("num"), model.terms_reading("emb")
-    sizes = {}
-    for number, column in enumerate(model.columns("cat")):
-        indicators = model.indicators(column)
-        usual = next(term.category for term in indicators if term.fill_value)
-        value = f"coalesce(string({identifier(column)}), {string(usual)})"
-        slots = {term.category: slot for slot, term in enumerate(indicators)}
-        rows = with_lookup(rows, f"_slot_{number}", value, slots, "int")
-        sizes[f"_slot_{number}"] = len(slots)
+def _compact_rows(
+    rows: DataFrame, numbers: Sequence[Term], categories: Sequence[Sequence[Term]], class_sizes: Sequence[int]
+) -> DataFrame:
+    """The rows in the form that ``Design`` describes."""
+    slot_columns = [f"_slot_{number}" for number in range(len(categories))]
+    for name, indicators in zip(slot_columns, categories):
+        usual = next(term for term in indicators if term.fill_value)
+        value = f"coalesce(string({identifier(usual.source_column)}), {string(usual.category)})"
+        rows = with_lookup(rows, name, value, {term.category: slot for slot, term in enumerate(indicators)}, "int")
     standardised = (f"{centered_number(term)} / {double(term.scale)}" for term in numbers)
-    compact = rows.selectExpr(
+    return rows.selectExpr(
         "true_label",
         f"{preprocessing.class_weight(class_sizes)} AS class_weight",
         f"CAST(array({', '.join(standardised)}) AS array<double>) AS numbers",
-        f"CAST(array({', '.join(sizes)}) AS array<int>) AS slots",
-        f"CAST({VECTOR if elements else 'array()'} AS array<float>) AS vector",
+        f"CAST(array({', '.join(slot_columns)}) AS array<int>) AS slots",
+        f"CAST({VECTOR} AS array<float>) AS {VECTOR}",
     )
-    return Design(compact, sum(class_sizes), len(numbers), list(sizes.values()), [term.scale for term in elements])
 
 
-def _with_weights(model: LinearModel, solved: Sequence[float]) -> LinearModel:
-    """Put the fitted weights into the terms, with two corrections that leave every prediction as it is.
+def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
+    """Give a small training set as many partitions as its work is worth; a large one stays where it is."""
+    tasks = 1 + values // _VALUES_PER_TASK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(tasks, cores)) if values <= _MAX_MOVED_VALUES else rows
+
+
+def _weighted_terms(
+    numbers: Sequence[Term], categories: Sequence[Sequence[Term]], elements: Sequence[Term], solved: Sequence[float]
+) -> tuple[Term, ...]:
+    """All terms, numbered and with their weights, after two corrections that change no prediction.
 
     Vector elements were fitted uncentred, so their centres move into the intercept. And exactly one
     indicator of a column is ever 1, so their common level belongs in the unpenalised intercept too;
     L-BFGS converges slowest in just that direction.
     """
-    intercept, *coefficients = solved
-    in_design_order = [term for kind in ("num", "emb", "cat") for term in model.terms_reading(kind)]
-    weights = {term.term_no: weight for term, weight in zip(in_design_order, coefficients, strict=True)}
-    intercept += sum(weights[term.term_no] * term.center / term.scale for term in model.terms_reading("emb"))
-    for column in model.columns("cat"):
-        indicators = model.indicators(column)
-        level = fmean(weights[term.term_no] for term in indicators)
-        intercept += level
-        for term in indicators:
-            weights[term.term_no] -= level
-    return LinearModel(model.mode, tuple(term._replace(weight=weights.get(term.term_no, intercept)) for term in model.terms))
+    weights = iter(solved)
+    intercept = next(weights)
+    numbers, elements, *categories = (
+        [term._replace(weight=next(weights)) for term in block] for block in (numbers, elements, *categories)
+    )
+    levels = [fmean(term.weight for term in block) for block in categories]
+    indicators = [t._replace(weight=t.weight - level) for block, level in zip(categories, levels) for t in block]
+    intercept += sum(levels) + sum(term.weight * term.center / term.scale for term in elements)
+    terms = [Term(0, "intercept", "intercept", fill_value=1.0, weight=intercept), *numbers, *indicators, *elements]
+    return tuple(term._replace(term_no=number) for number, term in enumerate(terms))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix
 from outcomelens.functions.vectors import zero_filled
-from outcomelens.sources.scratch import cached
+from outcomelens.schema import VECTOR
 
 MAX_NEWTON_FEATURES = 2_000
 
@@ -35,10 +35,10 @@ _SUMS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Design:
-    """Training rows in compact form.
+    """Cached training rows in compact form.
 
     ``rows`` has ``true_label``, ``class_weight``, the standardised ``numbers``, each category
-    column's value as its index in ``slots``, and the raw ``vector``, whose elements are to be divided
+    column's value as its index in ``slots``, and the raw ``embedding``, whose elements are to be divided
     by ``vector_scales``. Weights are ordered: intercept, numbers, vector elements, indicators.
     """
 
@@ -71,21 +71,20 @@ def newton(design: Design, max_iterations: int) -> Solution:
     penalty = np.diag([0.0] + [1.0] * (design.width - 1))
     weights = step = np.zeros(design.width)
     best_loss = math.inf
-    with cached(design.rows):
-        tasks = design.rows.rdd.getNumPartitions()
-        for iteration in range(1, max_iterations + 1):
-            trial = weights + step
-            sums = _logistic_sums(design, trial, tasks)
-            loss = sums[-1, -1] + trial @ penalty @ trial / 2
-            if not loss <= best_loss:
-                step = step / 2
-                continue
-            weights, best_loss = trial, loss
-            gradient = sums[-1, :-1] + penalty @ weights
-            lower = np.tril(sums[:-1, :-1])
-            step = -np.linalg.solve(lower + np.tril(lower, -1).T + penalty, gradient)
-            if -gradient @ step / 2 <= _NEWTON_TOLERANCE * loss:
-                return Solution((weights + step).tolist(), iteration)
+    tasks = design.rows.rdd.getNumPartitions()
+    for iteration in range(1, max_iterations + 1):
+        trial = weights + step
+        sums = _logistic_sums(design, trial, tasks)
+        loss = sums[-1, -1] + trial @ penalty @ trial / 2
+        if not loss <= best_loss:
+            step = step / 2
+            continue
+        weights, best_loss = trial, loss
+        gradient = sums[-1, :-1] + penalty @ weights
+        lower = np.tril(sums[:-1, :-1])
+        step = -np.linalg.solve(lower + np.tril(lower, -1).T + penalty, gradient)
+        if -gradient @ step / 2 <= _NEWTON_TOLERANCE * loss:
+            return Solution((weights + step).tolist(), iteration)
     return Solution(weights.tolist(), max_iterations)
 
 
@@ -96,7 +95,7 @@ def lbfgs(design: Design, max_iterations: int) -> Solution:
         columns.append(_as_vector("numbers", "numbers", design.number_count))
         blocks.append("numbers")
     if design.vector_scales:
-        columns.append(_as_vector("vector", zero_filled("vector", len(design.vector_scales)), len(design.vector_scales)))
+        columns.append(_as_vector("vector", zero_filled(VECTOR, len(design.vector_scales)), len(design.vector_scales)))
         factors = Vectors.dense([1 / scale for scale in design.vector_scales])
         stages.append(ElementwiseProduct(scalingVec=factors, inputCol="vector", outputCol="elements"))
         blocks.append("elements")
@@ -132,7 +131,7 @@ def _logistic_sums(design: Design, weights: np.ndarray, tasks: int) -> np.ndarra
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for rows in (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS)):
-            elements = filled(to_matrix(rows["vector"], len(scales)), 0.0) / scales
+            elements = filled(to_matrix(rows[VECTOR], len(scales)), 0.0) / scales
             dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
             indicators = to_matrix(rows["slots"], len(first_slots)) + first_slots
             add_logistic_sums(sums, weights, dense, indicators, rows["true_label"].to_numpy(), rows["class_weight"].to_numpy())

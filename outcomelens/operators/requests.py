@@ -1,6 +1,6 @@
 """Scoring requests: from JSON payloads to typed fields, and the quality of these fields."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +22,18 @@ def request_fields(
     Keys are case-sensitive; ``stored_names`` expects ``has_roundA`` in place of ``has_rounda``.
     Works on streams. Repeated rows stay: callers drop them afterwards, when rows are much smaller.
     """
-    readers = {**dict.fromkeys(numbers, number_value), **dict.fromkeys(texts, text_value)}
-    keys = {field: STORED_NAMES.get(field, field) if stored_names else field for field in readers}
-    return _with_variants(requests, keys).selectExpr(
+    fields = {"numbers": list(dict.fromkeys(numbers)), "texts": list(dict.fromkeys(texts))}
+    spelling = STORED_NAMES if stored_names else {}
+    keys = {kind: [spelling.get(name, name) for name in names] for kind, names in fields.items()}
+    values = f"""named_struct(
+        'numbers', transform(numbers, field -> {number_value("field")}),
+        'texts', transform(texts, field -> {text_value("field")}))"""
+    return with_costly_column(_with_variants(requests, **keys), "typed", values).selectExpr(
         "request_id",
         "requested_at",
         "is_valid",
         "rejected_payload",
-        *(f"{read(identifier(field))} AS {identifier(field)}" for field, read in readers.items()),
+        *(f"get(typed.{kind}, {n}) AS {identifier(name)}" for kind in fields for n, name in enumerate(fields[kind])),
     )
 
 
@@ -53,20 +57,22 @@ def serving_form(requests: DataFrame) -> DataFrame:
 def field_quality(requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
     """Per field, in how many valid requests it is absent, null, readable or unreadable."""
 
-    def state_letter(field: str) -> str:
-        value = (number_value if field in NUMBERS else text_value)(identifier(field))
-        return f"""CASE
-            WHEN {identifier(field)} IS NULL THEN 'a'
-            WHEN is_variant_null({identifier(field)}) THEN 'n'
-            WHEN {value} IS NOT NULL THEN 'r'
+    def letters(variants: str, read: Callable[[str], str]) -> str:
+        return f"""transform({variants}, field -> CASE
+            WHEN field IS NULL THEN 'a'
+            WHEN is_variant_null(field) THEN 'n'
+            WHEN {read("field")} IS NOT NULL THEN 'r'
             ELSE 'u'
-        END"""
+        END)"""
 
+    numbers, texts = [name for name in fields if name in NUMBERS], [name for name in fields if name not in NUMBERS]
+    valid = _with_variants(requests, numbers, texts).where("is_valid")
     # Only one letter per field is shuffled to drop repeats. The empty seed keeps every field in the report.
-    valid = _with_variants(requests, {field: field for field in fields}).where("is_valid")
-    states = valid.selectExpr("request_id", f"concat({', '.join(map(state_letter, fields))}) AS letters").distinct()
+    all_letters = f"concat_ws('', {letters('numbers', number_value)}, {letters('texts', text_value)})"
+    states = valid.selectExpr("request_id", f"{all_letters} AS letters").distinct()
     seed = requests.sparkSession.range(0, 1, 1, 1).selectExpr("id", "''")
-    cells = states.union(seed).selectExpr("letters", f"posexplode(array({strings(fields)})) AS (position, field_name)")
+    names = f"posexplode(array({strings(numbers + texts)})) AS (position, field_name)"
+    cells = states.union(seed).selectExpr("letters", names)
     counts = {f"{state}_count": f"count_if(letter = '{state[0]}')" for state in _FIELD_STATES}
     return aggregate(
         with_columns(cells, letter="substr(letters, position + 1, 1)"),
@@ -76,13 +82,23 @@ def field_quality(requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS) -
     )
 
 
-def _with_variants(requests: DataFrame, keys: dict[str, str]) -> DataFrame:
-    """One variant column per field, read from its JSON key; all null for an invalid payload."""
-    parsed = with_costly_column(requests, "envelope", parsed_envelope("payload", keys.values()))
+def _with_variants(requests: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The given JSON keys as two arrays of variants, which are null for an invalid payload.
+
+    One lambda then reads all fields of a kind. Written out per field, the generated code would be
+    too long for the JVM to compile.
+    """
+
+    def variants(keys: Sequence[str]) -> str:
+        fields = ", ".join(field_of("envelope", key) for key in keys)
+        return f"IF(is_valid, CAST(array({fields}) AS array<variant>), NULL)"
+
+    parsed = with_costly_column(requests, "envelope", parsed_envelope("payload", [*numbers, *texts]))
     return with_columns(parsed, is_valid=is_one_object("envelope", "payload")).selectExpr(
         "request_id",
         "requested_at",
         "is_valid",
         "IF(is_valid, NULL, payload) AS rejected_payload",
-        *(f"IF(is_valid, {field_of('envelope', key)}, NULL) AS {identifier(field)}" for field, key in keys.items()),
+        f"{variants(numbers)} AS numbers",
+        f"{variants(texts)} AS texts",
     )

@@ -77,16 +77,19 @@ def refresh_external_companies(
     new_records = counted.append(version, records)
     stored = rows_touched_by(companies.read(), new_records, "name_key") if version else None
     changes = external.changed_companies(stored, new_records, as_of_year)
-    companies.upsert(version, with_columns(changes, delivery_no=str(version)))
+    written = companies.upsert(version, with_columns(changes, delivery_no=str(version)))
 
-    current = with_columns(
-        companies.read(), previous_record_id=f"IF(delivery_no = {version}, previous_record_id, record_id)"
-    )
-    change_type = """CASE
-        WHEN previous_record_id IS NULL THEN 'inserted'
-        WHEN previous_record_id != record_id THEN 'updated'
+    counts = {kind: f"count_if(change_type = '{kind}')" for kind in ("inserted", "updated")}
+    report = {"delivery_no": version, **aggregate(_changes_in(written, version), [], **counts).first().asDict()}
+    return reported(_changes_in(companies.read(), version), report, store)
+
+
+def _changes_in(companies: DataFrame, delivery_no: int) -> DataFrame:
+    """Say for each company what the given delivery did to its winner."""
+    previous = f"IF(delivery_no = {delivery_no}, previous_record_id, record_id)"
+    change_type = f"""CASE
+        WHEN {previous} IS NULL THEN 'inserted'
+        WHEN {previous} != record_id THEN 'updated'
         ELSE 'unchanged'
     END"""
-    result = with_columns(current, change_type=change_type)
-    counts = {kind: f"count_if(change_type = '{kind}')" for kind in ("inserted", "updated", "unchanged")}
-    return reported(result, {"delivery_no": version, **aggregate(result, [], **counts).first().asDict()}, store)
+    return with_columns(companies, previous_record_id=previous, change_type=change_type)

@@ -16,6 +16,7 @@ VECTOR = "embedding"
 CATEGORIES = ("sector", "stage", "region", "business_model")
 TEXTS = ("description", "founder_bios", "recent_update")
 
+# The numeric columns of a model-ready table, in table order, grouped as the jobs use them.
 OPERATING_NUMBERS = (
     "founded_year",
     "team_size",

@@ -38,6 +38,15 @@ def file_size(spark: SparkSession, location: str) -> int | None:
     return system.getFileStatus(path).getLen() if system.isFile(path) else None
 
 
+def size_if_few_files(spark: SparkSession, location: str, max_files: int) -> int | None:
+    """The size in bytes of a file, or of a flat folder with at most ``max_files`` entries; otherwise None."""
+    system, path = _resolve(spark, location)
+    entries = system.listStatus(path) if system.exists(path) else []
+    if not 0 < len(entries) <= max_files or any(entry.isDirectory() for entry in entries):
+        return None
+    return sum(entry.getLen() for entry in entries)
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a file that is known to be small."""
     system, path = _resolve(spark, location)

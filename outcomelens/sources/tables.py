@@ -28,8 +28,9 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
 
+_FEW_FILES = 4
 _SMALLEST_SHARE_BYTES = 256 * 1024
-_SPLIT_BYTES = 128 * 1024 * 1024
+_LARGEST_SPREAD_BYTES = 128 * 1024 * 1024
 
 
 def table_format(location: str) -> str:
@@ -42,8 +43,8 @@ def read_table(spark: SparkSession, location: str, required: Iterable[str] = (),
     """Read a table, failing clearly if it or any ``required`` column is absent.
 
     CSV columns get their declared types by name, without an inference pass. ``spread`` is for
-    jobs with heavy work per row: it shares a small single file among the cores, where one task
-    would otherwise process it all. Folders and large files are never shuffled for it.
+    jobs with heavy work per row: it shares a table of a few small files among the cores, most of
+    which would otherwise idle. Large tables are never shuffled for it.
     """
     files.require(spark, location, "table")
     file_format = table_format(location)
@@ -89,9 +90,10 @@ def _read_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def _shared_among_cores(table: DataFrame, location: str) -> DataFrame:
     spark = table.sparkSession
-    size = files.file_size(spark, location) or 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size <= 2 * _SPLIT_BYTES else table
+    cores = spark.sparkContext.defaultParallelism
+    size = files.size_if_few_files(spark, location, _FEW_FILES) or 0
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return table.repartition(tasks) if tasks > 1 and size <= _LARGEST_SPREAD_BYTES else table
 
 
 def _nan_as_null(table: DataFrame) -> DataFrame:

@@ -48,19 +48,18 @@ class VersionedTable:
         """Add rows, and return them as stored."""
         return write_table(rows, files.join(self.location, f"{version:012d}-changes"))
 
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        write_table(rows, files.join(self.location, f"{version:012d}-snapshot"))
+    def replace(self, version: int, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        return write_table(rows, files.join(self.location, f"{version:012d}-snapshot"))
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace rows by key, writing only them except when a snapshot is due."""
+    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows by key. Returns what was written: only them, unless a snapshot was due."""
         earlier = self._live_folders(version)
         if not earlier:
-            self.replace(version, rows)
-        elif len(earlier) < self.snapshot_interval:
-            self.append(version, rows)
-        else:
-            self.replace(version, self._overlay(self.read(version), rows))
+            return self.replace(version, rows)
+        if len(earlier) < self.snapshot_interval:
+            return self.append(version, rows)
+        return self.replace(version, self._overlay(self.read(version), rows))
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer.select(*self.keys), list(self.keys), "left_anti"))

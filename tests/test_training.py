@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
-from outcomelens.modeling import solvers
+from outcomelens.modeling import fitting, solvers
 from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, FeatureSet
 from outcomelens.modeling.fitting import fit_model
 from outcomelens.modeling.linear_model import LinearModel
@@ -74,7 +74,8 @@ def test_medians_are_exact_where_the_sketch_is_not(spark, monkeypatch, one_task_
     ("solver", "towns", "tasks", "tolerance"),
     [(solvers.newton, 6, 20, 1e-4), (solvers.newton, 300, 1, 1e-4), (solvers.lbfgs, 300, 1, 5e-3)],
 )
-def test_both_solvers_find_the_exact_optimum_on_odd_rows(spark, solver, towns, tasks, tolerance):
+def test_both_solvers_find_the_exact_optimum_on_odd_rows(spark, monkeypatch, solver, towns, tasks, tolerance):
+    monkeypatch.setattr(fitting, "_MAX_MOVED_VALUES", 0)
     rows = odd_rows(spark, towns)
     fit = fit_model(rows.repartition(tasks), ODD_FEATURES, solver=solver)
     frame = rows.toPandas()
