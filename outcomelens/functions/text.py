@@ -6,9 +6,10 @@ from collections.abc import Iterable
 from outcomelens.functions.sql import string
 
 # The Unicode white space characters, which ``(?U)\s`` also matches. SQL's plain trim knows only the space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_CONTROL_SPACES = [*range(0x09, 0x0E), 0x85]
+_SEPARATORS = [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _CONTROL_SPACES + _SEPARATORS))
+
 NOT_ASCII_WORD = "[^a-z0-9]+"
 
 _WHITE_SPACE_RUN = r"(?U)\s+"
@@ -77,7 +78,9 @@ def tokens(text: str) -> str:
 def mentions(text: str, words: Iterable[str]) -> str:
     """Whether any of the words occurs in the text, also inside a longer word, ignoring ASCII case."""
     # The plain search is much faster and rules most texts out; the pattern then keeps to ASCII case.
-    tests = [f"contains(lower({text}), {string(w.lower())}) AND {text} RLIKE {string('(?i)' + re.escape(w))}" for w in words]
+    tests = [
+        f"contains(lower({text}), {string(w.lower())}) AND {text} RLIKE {string('(?i)' + re.escape(w))}" for w in words
+    ]
     return f"coalesce({' OR '.join(tests) or 'false'}, false)"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import in_slices, largest_columns, to_lists
 from outcomelens.functions.sql import aggregate, constant, double, string, with_columns
-from outcomelens.modeling.features import feature_matrix, feature_rows
+from outcomelens.modeling.features import feature_matrix, feature_rows, feature_tallies
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import TEXT_SOURCE, with_source_effects
 from outcomelens.operators.ordering import numbered
@@ -47,9 +47,9 @@ class Explainer:
     @classmethod
     def against(cls, background: DataFrame, model: LinearModel) -> "Explainer":
         """Take the feature means over the whole background, in one pass."""
-        values = feature_rows(background, model)
+        values = feature_tallies(background, model)
         # Averaging a constant adds rounding noise, which would then pass for a contribution.
-        mean = "IF(min(feature_value) = max(feature_value), min(feature_value), avg(feature_value))"
+        mean = f"IF(min(feature_value) = max(feature_value), min(feature_value), {_mean('feature_value')})"
         means = dict(aggregate(values, ["position"], mean=mean).collect())
         return cls(model, tuple(means.get(position, 0.0) for position in range(len(model.features))))
 
@@ -63,18 +63,20 @@ class Explainer:
         """One row per company and feature, or per feature at the given positions, with value and contribution."""
         key = row_key(table)
         shap_value = f"IF(abs(shap_value) < {double(NEGLIGIBLE)}, 0D, shap_value) AS shap_value"
-        return self._long_form(table, key, positions).selectExpr(*key, self._feature_name(), "feature_value", shap_value)
+        rows = self._with_shap(feature_rows(table, self.model, key, positions))
+        return rows.selectExpr(*key, self._feature_name(), "feature_value", shap_value)
 
     def importance(self, table: DataFrame) -> DataFrame:
         """Every feature's ``position`` in the model, its mean absolute contribution and its ``rank_no`` by that."""
-        means = aggregate(self._long_form(table), ["position"], mean_abs_shap="avg(abs(shap_value))")
+        tallies = self._with_shap(feature_tallies(table, self.model))
+        means = aggregate(tallies, ["position"], mean_abs_shap=_mean("abs(shap_value)"))
         return numbered(means.selectExpr("*", self._feature_name()), "rank_no", "mean_abs_shap DESC, position")
 
     def distribution(self, table: DataFrame, positions: Sequence[int]) -> DataFrame:
         """Range, direction and percentiles of the contributions of some features, ranked as they are given."""
         levels = constant([percentile / 100 for percentile in _PERCENTILES], "array<double>")
         spread = aggregate(
-            self._long_form(table, positions=positions),
+            self._with_shap(feature_rows(table, self.model, positions=positions)),
             ["position"],
             min_shap="min(shap_value)",
             max_shap="max(shap_value)",
@@ -143,11 +145,9 @@ class Explainer:
     def _feature_name(self) -> str:
         return f"{constant([term.feature for term in self.model.features], 'array<string>')}[position] AS feature"
 
-    def _long_form(self, table: DataFrame, keep: Sequence[str] = (), positions: Sequence[int] | None = None) -> DataFrame:
-        """``feature_rows`` with their ``shap_value``."""
+    def _with_shap(self, rows: DataFrame) -> DataFrame:
         weights = constant([term.weight for term in self.model.features], "array<double>")
         means = constant(self.means, "array<double>")
-        rows = feature_rows(table, self.model, keep, positions)
         return with_columns(rows, shap_value=f"{weights}[position] * (feature_value - {means}[position])")
 
 
@@ -168,7 +168,8 @@ def explanations(ranked: DataFrame, count: int = TOP_CONTRIBUTORS) -> DataFrame:
 
 def leading_positions(importance: DataFrame, count: int = CHART_ENTRIES) -> list[int]:
     """The positions of the most important features in ``Explainer.importance``, by rank."""
-    return [row.position for row in sorted(importance.where(f"rank_no <= {count}").select("rank_no", "position").collect())]
+    leading = importance.where(f"rank_no <= {count}").select("rank_no", "position")
+    return [row.position for row in sorted(leading.collect())]
 
 
 def importance_chart(importance: DataFrame, model: LinearModel, entries: int = CHART_ENTRIES) -> DataFrame:
@@ -197,4 +198,10 @@ def source_importance(table: DataFrame, model: LinearModel, vectors: DataFrame |
         f"{constant(list(term_counts.values()), 'array<int>')}[position] AS term_count",
         "IF(deviation < 1e-9D, 0D, deviation) AS mean_abs_shap",
     )
-    return numbered(sources, "rank_no", "mean_abs_shap DESC, source_name NULLS LAST").select(*sources.columns, "rank_no")
+    ranked = numbered(sources, "rank_no", "mean_abs_shap DESC, source_name NULLS LAST")
+    return ranked.select(*sources.columns, "rank_no")
+
+
+def _mean(value: str) -> str:
+    """SQL for the mean over all companies of a value in ``feature_tallies``."""
+    return f"sum(companies * {value}) / sum(companies)"

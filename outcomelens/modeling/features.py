@@ -3,7 +3,8 @@
 A feature's *position* is its index in ``LinearModel.features``.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import filled, in_slices, to_lists, to_matrix
 from outcomelens.functions.numbers import finite
-from outcomelens.functions.sql import constant, identifier
+from outcomelens.functions.sql import aggregate, constant, identifier
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.schema import VECTOR, require_columns
 
+# What a term reads: its kind, and the table column.
+_Source = tuple[str, str]
+
 _TERMS_TYPE = (
-    "array<struct<position: int, feature: string, reader: int, element: int, category: string, "
+    "array<struct<position: int, reader: int, element: int, category: string, "
     "fill: double, center: double, scale: double>>"
 )
 
@@ -27,7 +31,9 @@ def with_named_features(table: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``feature_values`` in term order, with their names as its metadata, and the ``active_categories``."""
     row_inputs, to_features = feature_matrix(table, model)
     names = [term.feature for term in model.features]
-    when_active = np.array([(1 - term.center) / term.scale if term.kind == "cat" else np.nan for term in model.features])
+    when_active = np.array(
+        [(1 - term.center) / term.scale if term.kind == "cat" else np.nan for term in model.features]
+    )
 
     def name_features(inputs: pa.StructArray) -> pa.StructArray:
         values = to_features(inputs)
@@ -52,10 +58,29 @@ def feature_rows(
     The terms are one array literal that generated code loops over. The plan is thus as small for
     a thousand features as for ten, and an aggregate on top never stores these rows.
     """
+    features = model.features
+    chosen = dict(enumerate(features)) if positions is None else {place: features[place] for place in positions}
+    sources = _sources(chosen.values())
+    require_columns(table, (column for _, column in sources))
+    cells = table.withColumn("term", F.expr(f"explode({_terms_literal(chosen, sources)})"))
+    value = f"({_term_input(sources)} - term.center) / term.scale"
+    return cells.selectExpr(*keep, "term.position", f"{value} AS feature_value")
+
+
+def feature_tallies(table: DataFrame, model: LinearModel) -> DataFrame:
+    """``feature_rows`` for statistics, where one row may stand for several ``companies``.
+
+    Indicators are most of a model's features, but depend on the categories alone. They are worked
+    out once per combination of categories, and not once per company.
+    """
     _require_inputs(table, model)
-    terms = _terms(model, range(len(model.features)) if positions is None else positions)
-    cells = table.withColumn("term", F.expr(f"explode({terms})"))
-    return cells.selectExpr(*keep, "term.position", f"{_term_value(model)} AS feature_value")
+    indicators = {position for position, term in enumerate(model.features) if term.input_kind == "cat"}
+    others = [position for position in range(len(model.features)) if position not in indicators]
+    tallies = feature_rows(table, model, ["1L AS companies"], others)
+    if not indicators:
+        return tallies
+    combinations = aggregate(table, model.columns("cat"), companies="count(*)")
+    return tallies.union(feature_rows(combinations, model, ["companies"], sorted(indicators)))
 
 
 def feature_matrix(table: DataFrame, model: LinearModel) -> tuple[str, Callable[[pa.StructArray], np.ndarray]]:
@@ -65,7 +90,7 @@ def feature_matrix(table: DataFrame, model: LinearModel) -> tuple[str, Callable[
     fill = np.array([term.fill_value for term in features])
     center = np.array([term.center for term in features])
     scale = np.array([term.scale for term in features])
-    places: dict[tuple[str, str], list[int]] = {source: [] for source in _sources(model)}
+    places: dict[_Source, list[int]] = {source: [] for source in _sources(features)}
     for position, term in enumerate(features):
         if term.input_kind != "fixed":
             places[_source_of(term)].append(position)
@@ -92,50 +117,43 @@ def feature_matrix(table: DataFrame, model: LinearModel) -> tuple[str, Callable[
 
 
 def _require_inputs(table: DataFrame, model: LinearModel) -> None:
-    require_columns(table, (column for _, column in _sources(model)))
+    require_columns(table, (column for _, column in _sources(model.terms)))
 
 
-def _source_of(term: Term) -> tuple[str, str]:
+def _source_of(term: Term) -> _Source:
     return term.kind, VECTOR if term.kind == "emb" else term.source_column
 
 
-def _sources(model: LinearModel) -> list[tuple[str, str]]:
-    """The (kind, column) pairs that the model reads; those with many terms come first and are tested first."""
-    return list(dict.fromkeys(_source_of(term) for kind in ("emb", "cat", "num") for term in model.terms_reading(kind)))
+def _sources(terms: Iterable[Term]) -> list[_Source]:
+    """What the terms read, the sources of most terms first, since they are tested in this order."""
+    uses = Counter(_source_of(term) for term in terms if term.input_kind != "fixed")
+    return [source for source, _ in uses.most_common()]
 
 
-def _terms(model: LinearModel, positions: Iterable[int]) -> str:
-    """The array literal of some features' terms; ``reader`` is the index of a term's source."""
-    features = model.features
-    readers = {source: number for number, source in enumerate(_sources(model))}
-
-    def entry(position: int, term: Term) -> dict:
-        return {
+def _terms_literal(terms: Mapping[int, Term], sources: Sequence[_Source]) -> str:
+    """Terms by position as an array literal; ``reader`` is the index of a term's source."""
+    entries = [
+        {
             "position": position,
-            "feature": term.feature,
-            "reader": -1 if term.input_kind == "fixed" else readers[_source_of(term)],
+            "reader": -1 if term.input_kind == "fixed" else sources.index(_source_of(term)),
             "element": term.element if term.input_kind == "emb" else -1,
             "category": term.category,
             "fill": term.fill_value,
             "center": term.center,
             "scale": term.scale,
         }
-
-    return constant([entry(position, features[position]) for position in positions], _TERMS_TYPE)
+        for position, term in terms.items()
+    ]
+    return constant(entries, _TERMS_TYPE)
 
 
-def _term_input(model: LinearModel) -> str:
-    """SQL for the input of the entry ``term`` of ``_terms`` in the current row."""
+def _term_input(sources: Sequence[_Source]) -> str:
+    """SQL for the input, in the current row, of the entry ``term`` of such a literal."""
 
     def read(kind: str, column: str) -> str:
         if kind == "cat":
             return f"IF({column} IS NULL, NULL, double(string({column}) <=> term.category))"
         return finite(f"get({column}, term.element)" if kind == "emb" else column)
 
-    sources = enumerate(_sources(model))
-    branches = "".join(f"WHEN {number} THEN {read(kind, identifier(column))} " for number, (kind, column) in sources)
-    return f"coalesce(CASE term.reader {branches}WHEN -1 THEN NULL END, term.fill)"
-
-
-def _term_value(model: LinearModel) -> str:
-    return f"({_term_input(model)} - term.center) / term.scale"
+    branches = (f"WHEN {n} THEN {read(kind, identifier(column))}" for n, (kind, column) in enumerate(sources))
+    return f"coalesce(CASE term.reader {' '.join(branches)} WHEN -1 THEN NULL END, term.fill)"

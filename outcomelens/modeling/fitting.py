@@ -19,7 +19,7 @@ from outcomelens.schema import VECTOR, VECTOR_PREFIX, require_columns
 from outcomelens.session import concurrently
 from outcomelens.sources.scratch import cached
 
-_VALUES_PER_TASK = 1_000_000
+_VALUES_PER_TASK = 250_000
 _MAX_MOVED_VALUES = 50_000_000
 
 
@@ -107,7 +107,9 @@ def _category_terms(rows: DataFrame, columns: Sequence[str]) -> list[list[Term]]
 
 def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
     scalings = sorted(preprocessing.vector_scaling(rows, dimensions).collect()) if dimensions else []
-    return [Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread) for s in scalings]
+    return [
+        Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread) for s in scalings
+    ]
 
 
 def _compact_rows(
@@ -130,10 +132,9 @@ def _compact_rows(
 
 
 def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
-    """Give a small training set as many partitions as its work is worth; a large one stays where it is."""
-    tasks = 1 + values // _VALUES_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(tasks, cores)) if values <= _MAX_MOVED_VALUES else rows
+    """Share a small training set among the cores if its work is worth it; a large one stays where it is."""
+    tasks = min(values // _VALUES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and values <= _MAX_MOVED_VALUES else rows
 
 
 def _weighted_terms(

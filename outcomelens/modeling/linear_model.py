@@ -87,7 +87,8 @@ class LinearModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the terms table, replacing an earlier model."""
-        write_table(small_table(spark, ((self.mode, *term) for term in self.terms), _TERMS_SCHEMA).coalesce(1), location)
+        terms = small_table(spark, ((self.mode, *term) for term in self.terms), _TERMS_SCHEMA)
+        write_table(terms.coalesce(1), location)
 
     @property
     def features(self) -> list[Term]:
@@ -121,5 +122,7 @@ class LinearModel:
         """The weights, with the features ranked by magnitude; the intercept has no rank."""
         ranked = sorted(self.features, key=lambda term: (-abs(term.weight), term.feature))
         ranks = {term.feature: rank for rank, term in enumerate(ranked, 1)}
-        rows = ((term.feature, term.kind, term.weight, abs(term.weight), ranks.get(term.feature)) for term in self.terms)
+        rows = (
+            (term.feature, term.kind, term.weight, abs(term.weight), ranks.get(term.feature)) for term in self.terms
+        )
         return small_table(spark, rows, "feature string, kind string, weight double, abs_weight double, rank_no int")

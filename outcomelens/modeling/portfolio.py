@@ -20,7 +20,9 @@ def riskiest_per_sector(companies: DataFrame, model: LinearModel, count: int = 1
     key = row_key(companies)
     order = ", ".join(["round(log_odds, 9) DESC", *key])
     candidates = with_risk(companies.where(f"({TARGET} = 1) IS NOT TRUE"), model)
-    ranked = with_columns(candidates, rank_no=f"row_number() OVER (PARTITION BY coalesce(sector, 'unknown') ORDER BY {order})")
+    ranked = with_columns(
+        candidates, rank_no=f"row_number() OVER (PARTITION BY coalesce(sector, 'unknown') ORDER BY {order})"
+    )
     explained = Explainer.against(companies, model).with_ranked(ranked.where(f"rank_no <= {count}"), 1, ["raising"])
     return explained.selectExpr(
         "coalesce(sector, 'unknown') AS sector",

@@ -152,23 +152,22 @@ def _exact_medians(rows: DataFrame, summaries: Mapping[str, Row]) -> dict[str, f
     brackets = {name: summary.bracket for name, summary in summaries.items() if summary.bracket[0] < summary.bracket[1]}
     if not brackets:
         return medians
-    # Values outside a bracket collapse into one count on either side before the shuffle.
-    clamped = (
-        f"CASE WHEN {value} < {double(low)} THEN -{INFINITY} WHEN {value} > {double(high)} THEN {INFINITY} ELSE {value} END"
-        for name, (low, high) in brackets.items()
-        for value in [finite(identifier(name))]
-    )
-    values = rows.selectExpr(f"posexplode(array({', '.join(clamped)})) AS (column_no, value)").where("value IS NOT NULL")
+    clamped = ", ".join(_clamped(finite(identifier(name)), *bracket) for name, bracket in brackets.items())
+    values = rows.selectExpr(f"posexplode(array({clamped})) AS (column_no, value)").where("value IS NOT NULL")
+    counts = aggregate(values, ["column_no", "value"], n="count(*)")
     most_values = 4 + math.ceil(3 * _BRACKET_MARGIN * max(summary.observed for summary in summaries.values()))
-    ranked = with_running_totals(
-        aggregate(values, ["column_no", "value"], n="count(*)"), ["column_no"], "value", ["n"], max_group_rows=most_values
-    )
+    ranked = with_running_totals(counts, ["column_no"], "value", ["n"], max_group_rows=most_values)
     middle = ranked.where("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
     name = f"{constant(list(brackets), 'array<string>')}[column_no]"
     found = aggregate(middle, ["column_no"], median="min(value) / 2 + max(value) / 2").selectExpr(name, "median")
     return medians | dict(found.collect())
 
 
+def _clamped(value: str, low: float, high: float) -> str:
+    """Values outside the bracket become infinite, and so collapse into one count per side before the shuffle."""
+    return f"IF({value} < {double(low)}, -{INFINITY}, IF({value} > {double(high)}, {INFINITY}, {value}))"
+
+
 def _scaling(summary: Row, median: float | None) -> NumericScaling:
     """Pool the observed values with the imputed ones, which all equal the median."""
     if median is None:

@@ -122,13 +122,12 @@ def unseen_categories(requests: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def request_explanations(requests: DataFrame, explainer: Explainer, count: int = 5) -> DataFrame:
-    """Per valid request, the features that raise its served score most against the background, and those that lower it."""
+    """Per valid request, the features that raise and those that lower its served score most."""
     served = replace(explainer, model=explainer.model.for_serving())
     fields = valid_requests(requests, served.model.columns("num"), served.model.columns("cat"))
-    return served.with_ranked(fields, count, ("raising", "lowering")).selectExpr(
-        "request_id",
-        "base_value",
-        "log_odds",
-        f"filter(raising_features, (name, place) -> raising_values[place] > {double(NEGLIGIBLE)}) AS raising_features",
-        f"filter(lowering_features, (name, place) -> lowering_values[place] < {double(-NEGLIGIBLE)}) AS lowering_features",
+    limits = {"raising": f"> {double(NEGLIGIBLE)}", "lowering": f"< {double(-NEGLIGIBLE)}"}
+    lists = (
+        f"filter({way}_features, (name, place) -> {way}_values[place] {limit}) AS {way}_features"
+        for way, limit in limits.items()
     )
+    return served.with_ranked(fields, count, list(limits)).selectExpr("request_id", "base_value", "log_odds", *lists)

@@ -130,11 +130,13 @@ def _logistic_sums(design: Design, weights: np.ndarray, tasks: int) -> np.ndarra
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for rows in (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS)):
+        slices = (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS))
+        for rows in slices:
             elements = filled(to_matrix(rows[VECTOR], len(scales)), 0.0) / scales
             dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
             indicators = to_matrix(rows["slots"], len(first_slots)) + first_slots
-            add_logistic_sums(sums, weights, dense, indicators, rows["true_label"].to_numpy(), rows["class_weight"].to_numpy())
+            labels, row_weights = rows["true_label"].to_numpy(), rows["class_weight"].to_numpy()
+            add_logistic_sums(sums, weights, dense, indicators, labels, row_weights)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

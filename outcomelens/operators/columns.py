@@ -18,7 +18,9 @@ def clean_headers(table: DataFrame) -> DataFrame:
     if list(positions) == table.columns:
         return table
     by_position = table.toDF(*(f"c{position}" for position in range(len(table.columns))))
-    return by_position.selectExpr(*(f"c{position} AS {identifier(name)}" for name, position in positions.items() if name))
+    return by_position.selectExpr(
+        *(f"c{position} AS {identifier(name)}" for name, position in positions.items() if name)
+    )
 
 
 def canonical_columns(raw: DataFrame) -> DataFrame:

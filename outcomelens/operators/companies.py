@@ -76,7 +76,11 @@ def with_region(raw: DataFrame, state_regions: Lookup = STATE_REGIONS) -> DataFr
     """Keep a stated region, or else find one in the free-text location; ``region_source`` says which."""
     places = with_columns(raw, region=or_unknown("region"), _place=f"lower({or_unknown('location')})")
     last_piece = trimmed("substring_index(_place, ',', -1)")
-    state = f"CASE WHEN region != 'unknown' THEN NULL WHEN contains(_place, ',') THEN {last_piece} ELSE {last_word('_place')} END"
+    state = f"""CASE
+        WHEN region != 'unknown' THEN NULL
+        WHEN contains(_place, ',') THEN {last_piece}
+        ELSE {last_word("_place")}
+    END"""
     resolved = with_columns(
         with_lookup(places, "_state_region", state, state_regions, "string"),
         region="IF(region != 'unknown', region, coalesce(_state_region, _place))",

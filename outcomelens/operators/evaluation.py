@@ -109,7 +109,9 @@ def approximate_roc_auc(predictions: DataFrame, groups: Sequence[str] = RUN_AND_
         class_rows="count(*)",
         quantiles=f"approx_percentile({PROBABILITY}, {levels}, {_SKETCH_ACCURACY})",
     )
-    points = sketches.repartition(*groups).selectExpr(*groups, "true_label", "class_rows", "explode(quantiles) AS score")
+    points = sketches.repartition(*groups).selectExpr(
+        *groups, "true_label", "class_rows", "explode(quantiles) AS score"
+    )
     counts = _score_counts(
         points,
         groups,
@@ -141,7 +143,7 @@ def classification_report(counts: DataFrame, groups: Sequence[str] = RUN_AND_MOD
 
 def metrics_documents(metrics: DataFrame, groups: Sequence[str] = RUN_AND_MODE) -> DataFrame:
     """The result of ``classification_metrics`` as nested documents with matrix and per-class report."""
-    scores = "named_struct('precision', r.precision_score, 'recall', r.recall_score, 'f1-score', r.f1_score, 'support', r.support)"
+    scores = "struct(r.precision_score AS precision, r.recall_score AS recall, r.f1_score AS `f1-score`, r.support)"
     return metrics.selectExpr(
         *groups,
         "row_count",
@@ -187,7 +189,9 @@ def recall_thresholds(
     predictions: DataFrame, groups: Sequence[str] = RUN_AND_MODE, targets_pct: Sequence[int] = (80, 90, 95)
 ) -> DataFrame:
     """Per group and target, the highest cut-off that flags that percentage of failures, and what it costs."""
-    curve = with_running_totals(_score_counts(predictions, groups, PROBABILITY), groups, "score", ["failed", "survived"])
+    curve = with_running_totals(
+        _score_counts(predictions, groups, PROBABILITY), groups, "score", ["failed", "survived"]
+    )
     cutoffs = with_columns(
         curve.where("failed > 0"),
         caught="failed_total - failed_so_far + failed",
@@ -229,11 +233,8 @@ def baseline_disagreement(logged: DataFrame) -> DataFrame:
     A company has one prediction per mode in a run, so one shuffle both drops repeated rows and
     brings these few predictions together.
     """
-    companies = aggregate(
-        logged.where(IS_USABLE),
-        ["run_name", "profile_id"],
-        modes=f"collect_set(struct(model_mode, {PROBABILITY} AS p, {predicted_label(PROBABILITY)} = true_label AS correct))",
-    )
+    prediction = f"struct(model_mode, {PROBABILITY} AS p, {predicted_label(PROBABILITY)} = true_label AS correct)"
+    companies = aggregate(logged.where(IS_USABLE), ["run_name", "profile_id"], modes=f"collect_set({prediction})")
     pairs = companies.selectExpr(
         "run_name", "get(filter(modes, m -> m.model_mode = 'baseline'), 0) AS baseline", "inline(modes)"
     ).where("baseline IS NOT NULL AND model_mode != 'baseline'")

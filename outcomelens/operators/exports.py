@@ -35,7 +35,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
 def header_mapping(lines: DataFrame) -> DataFrame:
     """Every header field with its clean name and the canonical column that it supplies, if any."""
     winners = " ".join(
-        f"WHEN clean_name IN ({strings(aliases)}) THEN IF(clean_name = {_first_present(aliases)}, {string(column)}, NULL)"
+        f"WHEN clean_name = {_first_present(aliases)} THEN {string(column)} "
+        f"WHEN clean_name IN ({strings(aliases)}) THEN NULL"
         for column, aliases in COLUMN_ALIASES.items()
     )
     fields = read_headers(lines).selectExpr("*", "posexplode(clean_names) AS (position, clean_name)")
@@ -72,8 +73,12 @@ class Exports:
         """Per file, the required columns that its header lacks under every alias, and its record count."""
         counts = aggregate(self._split(self._layouts()), ["file_id"], record_count=f"count_if({IS_RECORD})")
         absent = ", ".join(f"IF({_first_present(_aliases(name))} IS NULL, {string(name)}, NULL)" for name in required)
-        files = with_columns(counts.join(self.headers, "file_id", "left"), missing_columns=f"array_compact(array({absent}))")
-        return files.selectExpr("file_id", "missing_columns", "size(missing_columns) = 0 AS is_complete", "record_count")
+        files = with_columns(
+            counts.join(self.headers, "file_id", "left"), missing_columns=f"array_compact(array({absent}))"
+        )
+        return files.selectExpr(
+            "file_id", "missing_columns", "size(missing_columns) = 0 AS is_complete", "record_count"
+        )
 
     def label_report(self, status_labels: Lookup = STATUS_LABELS) -> DataFrame:
         """Per file: the column that gives the label, the label counts, and what must go as a leak.
@@ -106,9 +111,12 @@ class Exports:
                 'stage_leaks', bool_or(stage_leaks AND {source}_label IS NOT NULL))"""
             for source in ("target", "source")
         }
-        files = aggregate(labels, ["file_id"], records="count_if(is_record)", has_target="count(target_cell) > 0", **tallies)
+        files = aggregate(
+            labels, ["file_id"], records="count_if(is_record)", has_target="count(target_cell) > 0", **tallies
+        )
         leaky = f"filter(array({strings(sorted(LABEL_COLUMNS))}), name -> array_contains(clean_names, name))"
-        return with_columns(files.join(self.headers, "file_id", "left"), tally="IF(has_target, target, source)").selectExpr(
+        decided = with_columns(files.join(self.headers, "file_id", "left"), tally="IF(has_target, target, source)")
+        return decided.selectExpr(
             "file_id",
             f"IF(has_target, {string(TARGET)}, {_first_present(LABEL_COLUMNS)}) AS label_source",
             "tally.failed AS failed_count",

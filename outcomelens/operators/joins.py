@@ -54,9 +54,8 @@ def rows_touched_by(stored: DataFrame, increment: DataFrame, key: str) -> DataFr
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Measure a table's rows and uncompressed bytes, reading no further than the row limit."""
-    size = table.limit(max_rows + 1).selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)")
-    rows, text_bytes = size.first()
+    """Measure a table's rows and uncompressed bytes; file sizes can understate these many times over."""
+    rows, text_bytes = table.selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)").first()
     return rows <= max_rows and text_bytes <= MAX_BROADCAST_BYTES
 
 

@@ -55,7 +55,9 @@ def labelled(companies: DataFrame) -> DataFrame:
 
 def label_states(raw: DataFrame, status_labels: Lookup = STATUS_LABELS) -> DataFrame:
     """Every raw row's status word and label, and whether it is 'labelled', 'blank' or 'unmapped'."""
-    words = with_label(raw, status_labels).selectExpr("row_id", f"coalesce({folded('status')}, '') AS status_word", TARGET)
+    words = with_label(raw, status_labels).selectExpr(
+        "row_id", f"coalesce({folded('status')}, '') AS status_word", TARGET
+    )
     state = f"CASE WHEN {TARGET} IS NOT NULL THEN 'labelled' WHEN status_word = '' THEN 'blank' ELSE 'unmapped' END"
     return with_columns(words, label_state=state)
 

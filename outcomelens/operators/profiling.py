@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outcomelens.functions.numbers import finite, ratio, readable_number
 from outcomelens.functions.sql import aggregate, identifier, string, strings, with_columns
@@ -101,8 +102,8 @@ def category_failure_rates(companies: DataFrame, columns: Sequence[str] = CATEGO
         failed_count=LABEL_COUNTS["failed_count"],
     )
     overall_rate = companies.where(IS_LABELLED).selectExpr(f"avg({TARGET})").scalar()
-    rates = with_columns(values, failure_rate=ratio("failed_count", "labelled_count")).withColumn("overall", overall_rate)
-    return with_columns(rates, lift=ratio("failure_rate", "overall")).drop("overall")
+    rates = with_columns(values, failure_rate=ratio("failed_count", "labelled_count"))
+    return rates.withColumn("lift", F.try_divide("failure_rate", overall_rate))
 
 
 def approximate_profile(table: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:

@@ -25,7 +25,9 @@ class Rule(NamedTuple):
 # Rules are listed in the order in which they are reported.
 RISK_RULES = (
     Rule("no_funding", "{funding_total_usd} <= 0", "No money raised is on file."),
-    Rule("low_funding", "{funding_total_usd} > 0 AND {funding_total_usd} < 500000", "Less than USD 500,000 was raised."),
+    Rule(
+        "low_funding", "{funding_total_usd} > 0 AND {funding_total_usd} < 500000", "Less than USD 500,000 was raised."
+    ),
     Rule("no_rounds", "{funding_rounds} <= 0", "No financing has been completed."),
     Rule("no_milestones", "{milestones} <= 0", "There is no milestone to point to."),
     Rule(

@@ -47,12 +47,16 @@ def enrich_companies(spark: SparkSession, table: str, external_companies: str, o
     """Write the table with its external features as ``companies``, and report the match rate."""
     companies = read_companies(spark, table, [NAME])
     enriched = external.with_external_features(companies, read_external_companies(spark, external_companies))
-    written, expected = concurrently(spark, lambda: write_table(enriched, files.join(output, COMPANIES)), companies.count)
+    written, expected = concurrently(
+        spark, lambda: write_table(enriched, files.join(output, COMPANIES)), companies.count
+    )
     totals = aggregate(
         written, [], rows="count(*)", matched="count_if(has_external_match = 1)", match_rate="avg(has_external_match)"
     ).first()
     if totals.rows != expected:
-        raise UnusableDataError(f"Enrichment made {totals.rows} rows of {expected}: {external_companies} repeats a name key")
+        raise UnusableDataError(
+            f"Enrichment made {totals.rows} rows of {expected}: {external_companies} repeats a name key"
+        )
     return reported(written, totals.asDict(), output)
 
 

@@ -47,7 +47,9 @@ def evaluate_models(
     companies = labelled(read_companies(spark, table, [TARGET, *(c for model in models for c in model.columns())]))
     vector_table = read_vectors(spark, vectors)
     scores = (
-        with_log_odds(companies, model, vector_table).selectExpr(f"{string(model.mode)} AS model_mode", "true_label", "log_odds")
+        with_log_odds(companies, model, vector_table).selectExpr(
+            f"{string(model.mode)} AS model_mode", "true_label", "log_odds"
+        )
         for model in models
     )
     measured = evaluation.classification_metrics(reduce(DataFrame.union, scores), ["model_mode"], "log_odds", 0.0)

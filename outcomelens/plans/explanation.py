@@ -68,6 +68,8 @@ def _explain_overall(companies: DataFrame, explainer: Explainer, output: str) ->
     distribution = explainer.distribution(companies, attribution.leading_positions(importance))
     concurrently(
         companies.sparkSession,
-        lambda: write_table(attribution.importance_chart(importance, explainer.model), files.join(output, "importance_chart")),
+        lambda: write_table(
+            attribution.importance_chart(importance, explainer.model), files.join(output, "importance_chart")
+        ),
         lambda: write_table(distribution, files.join(output, "distribution_chart")),
     )

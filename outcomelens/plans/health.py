@@ -36,7 +36,9 @@ def check_health(spark: SparkSession, table: str, output: str) -> JobResult:
             for c in numeric[:_SPARSEST_LISTED]
         ],
         **{
-            f"all_null_{role}_columns": sorted(name for name, c in columns.items() if c.all_null and c.column_role == role)
+            f"all_null_{role}_columns": sorted(
+                name for name, c in columns.items() if c.all_null and c.column_role == role
+            )
             for role in ("numeric", "categorical")
         },
         "operating_non_null_counts": {name: columns[name].non_null_count for name in _OFTEN_EMPTY if name in columns},

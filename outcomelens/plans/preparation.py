@@ -43,7 +43,9 @@ def prepare_companies(
 
     kept = rows.where(IS_LABELLED).selectExpr(*row_key(raw), *RAW_FIELDS, TARGET)
     distinct = first_per_name(kept, keep_unknown=keep_unknown_names)
-    companies = _store(model_ready(distinct, state_regions, drop_stage=str(stage_dropped), as_of_year=as_of_year), output)
+    companies = _store(
+        model_ready(distinct, state_regions, drop_stage=str(stage_dropped), as_of_year=as_of_year), output
+    )
     report = {
         "label_source": source_column,
         "dropped_leaky_columns": [column for column in LABEL_COLUMNS if column in raw.columns],
@@ -87,7 +89,9 @@ def prepare_exports(
         "files_without_labelled_record": "count_if(problem = 'no_labelled_record')",
         "files_with_stage_dropped": "count_if(stage_dropped)",
     }
-    totals = aggregate(per_file, [], **file_counts, **{name: f"coalesce(sum({name}), 0)" for name in LABEL_COUNTS}).first()
+    totals = aggregate(
+        per_file, [], **file_counts, **{name: f"coalesce(sum({name}), 0)" for name in LABEL_COUNTS}
+    ).first()
     counts = {name: totals[name] for name in LABEL_COUNTS}
     _require_labelled_rows(counts, source)
 

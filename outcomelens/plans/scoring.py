@@ -51,7 +51,7 @@ def score_requests(
 
 
 def normalize_requests(spark: SparkSession, requests: str, output: str) -> JobResult:
-    """Write typed serving records to ``requests/kind=accepted`` and invalid payloads to ``requests/kind=quarantine``."""
+    """Write typed records to ``requests/kind=accepted`` and invalid payloads to ``requests/kind=quarantine``."""
     stored = _store_requests(serving_form(read_requests(spark, requests)), output)
     return JobResult(stored.drop("rejected_payload", "kind"))
 

@@ -28,7 +28,7 @@ from outcomelens.sources.tables import write_table
 def split_companies(
     spark: SparkSession, table: str, output: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> JobResult:
-    """Write the labelled companies, stratified, as the tables ``companies/split=train`` and ``companies/split=test``."""
+    """Write the labelled companies, stratified, to ``companies/split=train`` and ``companies/split=test``."""
     rows = with_stratified_holdout(labelled(read_companies(spark, table, [TARGET])), test_share, seed)
     return JobResult(_store_by_split(rows, files.join(output, "companies")))
 
@@ -133,7 +133,10 @@ def compare_feature_sets(
             rows = materialize(enriched.selectExpr(*row_key(split), "true_label", "is_test", *features.columns))
         fit = fit_model(rows.where("NOT is_test"), features, vector_table)
         return with_risk(rows.where("is_test"), fit.model, vector_table).selectExpr(
-            f"{string(features.mode)} AS model_mode", f"{fit.train_count}L AS train_count", "true_label", "failure_probability"
+            f"{string(features.mode)} AS model_mode",
+            f"{fit.train_count}L AS train_count",
+            "true_label",
+            "failure_probability",
         )
 
     scores = concurrently(spark, *(partial(holdout_scores, features) for features in feature_sets.values()))
@@ -141,7 +144,11 @@ def compare_feature_sets(
     metrics = write_table(measured, files.join(output, "metrics"))
     baseline_auc = metrics.where(f"model_mode = {string(BASELINE.mode)}").selectExpr("max(roc_auc)").scalar()
     table_of_models = metrics.withColumn("baseline_auc", baseline_auc).selectExpr(
-        "model_mode", "train_count", "row_count AS test_count", *METRICS.values(), "roc_auc - baseline_auc AS roc_auc_delta"
+        "model_mode",
+        "train_count",
+        "row_count AS test_count",
+        *METRICS.values(),
+        "roc_auc - baseline_auc AS roc_auc_delta",
     )
     return reported(table_of_models, comparison(collect_documents(metrics, "model_mode")), output, "comparison.json")
 

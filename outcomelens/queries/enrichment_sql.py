@@ -16,10 +16,12 @@ FROM startup_profiles LEFT JOIN winners ON name_key = {name_key(NAME)}"""
 
 REFRESH_CHANGES = f"""
 WITH {EXTERNAL}, first_load AS (
-    SELECT name_key, first(record_id ORDER BY external_funding_total_usd DESC NULLS LAST, record_id) AS previous_record_id
+    SELECT name_key, first(record_id ORDER BY external_funding_total_usd DESC NULLS LAST, record_id)
+        AS previous_record_id
     FROM external_records WHERE updated_at IS NULL OR updated_at < TIMESTAMP '2026-03-01' GROUP BY name_key)
 SELECT name_key, record_id, external_funding_total_usd, record_count, previous_record_id,
-    CASE previous_record_id = record_id WHEN true THEN 'unchanged' WHEN false THEN 'updated' ELSE 'inserted' END AS change_type
+    CASE previous_record_id = record_id WHEN true THEN 'unchanged' WHEN false THEN 'updated'
+        ELSE 'inserted' END AS change_type
 FROM winners JOIN {_COUNTS} USING (name_key) LEFT JOIN first_load USING (name_key)"""
 
 MATCH_COVERAGE = f"""

@@ -18,7 +18,8 @@ def _metrics(source: str, groups: str, counts: str) -> str:
     """ROC-AUC by the rank-sum formula, with tied scores sharing their mean rank."""
     return f"""
         SELECT {groups}, {counts}, {CLASS_SCORES},
-            (avg(mean_rank) FILTER (true_label = 1) - (sum(true_label) + 1) / 2) / nullif(sum(1 - true_label), 0) AS roc_auc
+            (avg(mean_rank) FILTER (true_label = 1) - (sum(true_label) + 1) / 2) / nullif(sum(1 - true_label), 0)
+                AS roc_auc
         FROM (
             SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY score)
                 + (count(*) OVER (PARTITION BY {groups}, score) - 1) / 2 AS mean_rank
@@ -30,7 +31,8 @@ HOLDOUT_METRICS = f"WITH {PREDICTIONS} {_metrics('predictions', _RUN, 'count(*)
 
 SECTOR_METRICS = f"""
 WITH {PREDICTIONS}, by_sector AS (
-    SELECT p.*, coalesce(s.sector, 'unknown') AS sector FROM predictions p LEFT JOIN startup_profiles s USING (profile_id))
+    SELECT p.*, coalesce(s.sector, 'unknown') AS sector
+    FROM predictions p LEFT JOIN startup_profiles s USING (profile_id))
 {_metrics("by_sector", f"{_RUN}, sector", "count(*) AS row_count, sum(true_label)::BIGINT AS failed_count")}"""
 
 SAVED_MODEL_METRICS = f"""
@@ -58,7 +60,8 @@ classes AS (
 SELECT * EXCLUDE (accuracy) FROM classes
 UNION ALL SELECT {_RUN}, 'macro avg', avg(precision_score), avg(recall_score), avg(f1_score), sum(support)::BIGINT
     FROM classes GROUP BY {_RUN}
-UNION ALL SELECT {_RUN}, 'weighted avg', wavg(precision_score, support), wavg(recall_score, support), wavg(f1_score, support),
+UNION ALL SELECT {_RUN}, 'weighted avg', wavg(precision_score, support), wavg(recall_score, support),
+    wavg(f1_score, support),
     sum(support)::BIGINT FROM classes GROUP BY {_RUN}"""
 
 BASELINE_DELTAS = f"""
@@ -85,8 +88,10 @@ QUALIFY score = max(score) OVER (PARTITION BY {_RUN}, target_recall_pct)"""
 BAND_OUTCOMES = f"""
 WITH {PREDICTIONS}
 SELECT {_RUN}, risk_band, count(*) FILTER (own_band = risk_band) AS row_count,
-    count(*) FILTER (own_band = risk_band AND true_label = 1) AS failed_count, failed_count / nullif(row_count, 0) AS failure_rate,
-    avg(score) FILTER (own_band = risk_band) AS mean_probability, failed_count / nullif(sum(true_label), 0) AS share_of_failures
+    count(*) FILTER (own_band = risk_band AND true_label = 1) AS failed_count,
+    failed_count / nullif(row_count, 0) AS failure_rate,
+    avg(score) FILTER (own_band = risk_band) AS mean_probability,
+    failed_count / nullif(sum(true_label), 0) AS share_of_failures
 FROM (SELECT *, {band("score")} AS own_band, unnest(['low', 'medium', 'high']) AS risk_band FROM predictions)
 GROUP BY {_RUN}, risk_band"""
 

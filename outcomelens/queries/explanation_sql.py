@@ -7,7 +7,8 @@ from outcomelens.schema import NAME
 def contributions(modes: str = "'baseline'") -> str:
     """Common table expressions: ``shap`` per profile and feature, the features' ``means``, and ``scored`` profiles."""
     return f"""terms AS ({profile_terms(modes)}),
-    scored AS (SELECT *, avg(z) OVER (PARTITION BY model_mode) AS base_value FROM ({scores("FROM terms", "profile_id")})),
+    scored AS (SELECT *, avg(z) OVER (PARTITION BY model_mode) AS base_value
+        FROM ({scores("FROM terms", "profile_id")})),
     means AS (SELECT model_mode, feature, favg(x) AS mean_x FROM terms WHERE kind <> 'intercept' GROUP BY 1, 2),
     shap AS (SELECT *, weight * (x - mean_x) AS phi FROM terms JOIN means USING (model_mode, feature))"""
 
@@ -18,7 +19,8 @@ def _explanations(mode: str) -> str:
             SELECT profile_id, list(
                 struct_pack(feature, shap_value := phi, abs_shap_value := abs(phi)) ORDER BY abs(phi) DESC, term_no
             )[:10] AS top_contributors FROM shap GROUP BY profile_id)
-        SELECT profile_id, coalesce({NAME}, 'row_' || profile_id) AS {NAME}, base_value, z AS approx_model_output, top_contributors
+        SELECT profile_id, coalesce({NAME}, 'row_' || profile_id) AS {NAME}, base_value, z AS approx_model_output,
+            top_contributors
         FROM startup_profiles JOIN scored USING (profile_id) JOIN strongest USING (profile_id)"""
 
 
@@ -34,7 +36,8 @@ WITH {contributions(BOTH_MODES)}, ranked AS (
     SELECT model_mode, feature, avg(abs(phi)) AS importance, count(*) OVER (PARTITION BY model_mode) AS features,
         row_number() OVER (PARTITION BY model_mode ORDER BY importance DESC, term_no) AS place
     FROM shap GROUP BY model_mode, feature, term_no)
-SELECT model_mode, least(place, 15)::INT AS rank_no, if(place >= 15 AND features > 15, 'other_features', feature) AS feature,
+SELECT model_mode, least(place, 15)::INT AS rank_no,
+    if(place >= 15 AND features > 15, 'other_features', feature) AS feature,
     sum(importance) AS mean_abs_shap, count(*)::INT AS feature_count
 FROM ranked GROUP BY 1, 2, 3"""
 
@@ -62,7 +65,8 @@ WITH {SERVED}, {contributions()}, directions AS (
     SELECT request_id,
         coalesce(list(feature ORDER BY phi DESC, term_no) FILTER (phi > 1e-12), [])[:5] AS raising_features,
         coalesce(list(feature ORDER BY phi, term_no) FILTER (phi < -1e-12), [])[:5] AS lowering_features
-    FROM (SELECT *, weight * (x - mean_x) AS phi FROM ({term_rows("requests", "request_id", gap="0")}) JOIN means USING (feature))
+    FROM (SELECT *, weight * (x - mean_x) AS phi
+        FROM ({term_rows("requests", "request_id", gap="0")}) JOIN means USING (feature))
     GROUP BY request_id)
 SELECT request_id, (SELECT avg(z) FROM scored) AS base_value, z AS log_odds, raising_features, lowering_features
 FROM served JOIN directions USING (request_id)"""

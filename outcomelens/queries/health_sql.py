@@ -14,7 +14,8 @@ _PRESENT_COUNTS = " UNION ALL ".join(
 
 COLUMN_HEALTH = f"""
 SELECT *, 1 - non_null_count / nullif(row_count, 0) AS missing_rate, non_null_count = 0 AS all_null,
-    if(column_role = 'numeric', row_number() OVER (PARTITION BY column_role ORDER BY non_null_count, column_name), NULL)::INT
+    if(column_role = 'numeric',
+        row_number() OVER (PARTITION BY column_role ORDER BY non_null_count, column_name), NULL)::INT
         AS sparsity_rank,
     if(column_role = 'id', row_count - (SELECT count(DISTINCT [{NAME}]) FROM startup_profiles), NULL) AS duplicate_rows
 FROM ({_PRESENT_COUNTS})"""
@@ -36,7 +37,8 @@ LEAK_AUDIT = " UNION ALL ".join(
 )
 
 DUPLICATE_NAMES = f"""
-SELECT min(profile_id) AS first_profile_id, {NAME}, count(*) AS row_count, count(*) FILTER ({TARGET} = 1) AS failed_count,
+SELECT min(profile_id) AS first_profile_id, {NAME}, count(*) AS row_count,
+    count(*) FILTER ({TARGET} = 1) AS failed_count,
     count(*) FILTER ({TARGET} = 0) AS survived_count, least(failed_count, survived_count) > 0 AS labels_conflict
 FROM startup_profiles GROUP BY {NAME} HAVING row_count >= 2"""
 

@@ -15,7 +15,9 @@ from outcomelens.sources.scratch import new_folder
 def prepare_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw company list as the labelled, leak-free, de-duplicated model-ready table."""
     data = DataFolder(spark, sf_dir)
-    return preparation.prepare_companies(spark, data.path("raw_companies"), new_folder(spark, "prepare"), **data.lookups()).table
+    return preparation.prepare_companies(
+        spark, data.path("raw_companies"), new_folder(spark, "prepare"), **data.lookups()
+    ).table
 
 
 def failure_rate_by_sector(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def resolve_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def derive_funding_features(spark: SparkSession, sf_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Age, funding per round, milestone speed and years to funding of every raw row."""
-    return companies.with_numbers(DataFolder(spark, sf_dir).raw_companies(), as_of_year).select("row_id", *DERIVED_NUMBERS)
+    return companies.with_numbers(DataFolder(spark, sf_dir).raw_companies(), as_of_year).select(
+        "row_id", *DERIVED_NUMBERS
+    )
 
 
 def build_neutral_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,21 +53,26 @@ SELECT row_id, if(stated <> 'unknown', stated, coalesce(s.region, place)) AS reg
          WHEN s.region IS NULL THEN 'location_text' ELSE 'location_state' END AS region_source
 FROM (SELECT row_id, {known("state_code")} AS stated, lower({known("location")}) AS place FROM raw_companies)
 LEFT JOIN state_regions s
-    ON s.state_code = if(place LIKE '%,%', {trim("split(place, ',')[-1]")}, regexp_split_to_array(place, '{SPACE}+')[-1])"""
+    ON s.state_code = if(place LIKE '%,%', {trim("split(place, ',')[-1]")},
+        regexp_split_to_array(place, '{SPACE}+')[-1])"""
 
 
 def _prepared_number(column: str) -> str:
-    return f"f.{column}" if column in DERIVED_NUMBERS else number(column) if column in RAW_NUMBER_COLUMNS else "NULL::DOUBLE"
+    return f"f.{column}" if column in DERIVED_NUMBERS else number(
+        column
+    ) if column in RAW_NUMBER_COLUMNS else "NULL::DOUBLE"
 
 
 PREPARED_COMPANIES = f"""
 WITH {RAW}, {_KEPT}
 SELECT row_id, {NAME}, {known("category_code")} AS sector,
-    CASE WHEN NOT EXISTS (FROM raw WHERE {TARGET} IS NOT NULL AND lower({trim("funding_round_code")}) IN {_OUTCOME_STAGES})
+    CASE WHEN NOT EXISTS (FROM raw WHERE {TARGET} IS NOT NULL
+        AND lower({trim("funding_round_code")}) IN {_OUTCOME_STAGES})
          THEN {known("funding_round_code")} END AS stage,
     region, {known("business_model")} AS business_model, {each(NUMBERS, _prepared_number)},
     t.description, founder_bios, recent_update, {TARGET}
-FROM kept JOIN ({FUNDING_FEATURES}) f USING (row_id) JOIN ({NEUTRAL_TEXTS}) t USING (row_id) JOIN ({REGIONS}) USING (row_id)"""
+FROM kept JOIN ({FUNDING_FEATURES}) f USING (row_id) JOIN ({NEUTRAL_TEXTS}) t USING (row_id)
+JOIN ({REGIONS}) USING (row_id)"""
 
 SECTOR_FAILURE_RATES = f"""
 WITH {RAW}, {_KEPT}
@@ -102,7 +107,8 @@ losses AS (
     SELECT column_name, cell AS top_lost_value FROM cells WHERE cell <> '' AND parsed IS NULL GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, cell) = 1)
 SELECT column_name, count(*) FILTER (cell = '') AS blank_count, count(parsed) AS readable_count,
-    count(*) - blank_count - readable_count AS lost_count, min(parsed) AS min_value, max(parsed) AS max_value, top_lost_value
+    count(*) - blank_count - readable_count AS lost_count, min(parsed) AS min_value, max(parsed) AS max_value,
+    top_lost_value
 FROM cells LEFT JOIN losses USING (column_name) GROUP BY column_name, top_lost_value"""
 
 FIRST_COMPANY_ROWS = f"""
@@ -124,7 +130,8 @@ _EXPORTS = f"""split_lines AS (
         if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
     ] END AS fields FROM export_lines),
 headers AS (
-    SELECT file_id, fields AS raw_headers, [trim(regexp_replace(lower(f), '[^a-z0-9]+', '_', 'g'), '_') FOR f IN fields] AS slugs
+    SELECT file_id, fields AS raw_headers,
+        [trim(regexp_replace(lower(f), '[^a-z0-9]+', '_', 'g'), '_') FOR f IN fields] AS slugs
     FROM split_lines WHERE line_no = 0 AND fields IS NOT NULL),
 all_files AS (
     SELECT file_id, coalesce(slugs, []) AS slugs
@@ -160,17 +167,20 @@ _LABEL_CELL = "cells[list_position(slugs, label_source)]"
 _EXPORT_LABELS = f"""{_EXPORTS},
 label_sources AS (
     SELECT file_id, list_sort({_present(_FALLBACKS)}) AS leaky_columns,
-        if(file_id IN (SELECT file_id FROM records WHERE {_cell(TARGET)} IS NOT NULL), '{TARGET}', {_present(_FALLBACKS)}[1])
+        if(file_id IN (SELECT file_id FROM records WHERE {_cell(TARGET)} IS NOT NULL), '{TARGET}',
+            {_present(_FALLBACKS)}[1])
             AS label_source
     FROM all_files),
 labelled_records AS (
     SELECT records.*, if(label_source IN {_FALLBACKS[:4]}, failure_label, {number(_LABEL_CELL)}) AS {TARGET}
-    FROM records JOIN label_sources USING (file_id) LEFT JOIN status_labels ON status_word = lower({trim(_LABEL_CELL)}))"""
+    FROM records JOIN label_sources USING (file_id) LEFT JOIN status_labels
+        ON status_word = lower({trim(_LABEL_CELL)}))"""
 
 EXPORT_CELLS = f"WITH {_EXPORTS} SELECT file_id, line_no, line_state, cells FROM body"
 
 _CANONICAL_NAMES = " ".join(
-    f"WHEN clean_name = {_present(names)}[1] THEN '{name}' WHEN clean_name IN {names} THEN NULL" for name, names in _ALIASES.items()
+    f"WHEN clean_name = {_present(names)}[1] THEN '{name}' WHEN clean_name IN {names} THEN NULL"
+    for name, names in _ALIASES.items()
 )
 HEADER_MAPPING = f"""
 WITH {_EXPORTS}
@@ -183,14 +193,17 @@ _REQUIRED = [_ALIASES.get(column, [column]) for column in (*BASELINE_NUMBERS, *C
 MISSING_EXPORT_COLUMNS = f"""
 WITH {_EXPORTS}
 SELECT file_id, [a[1] FOR a IN {_REQUIRED} IF NOT list_has_any(slugs, a)] AS missing_columns,
-    len(missing_columns) = 0 AS is_complete, (SELECT count(*) FROM records r WHERE r.file_id = f.file_id) AS record_count
+    len(missing_columns) = 0 AS is_complete,
+        (SELECT count(*) FROM records r WHERE r.file_id = f.file_id) AS record_count
 FROM all_files f"""
 
 EXPORT_LABEL_REPORT = f"""
 WITH {_EXPORT_LABELS}
-SELECT file_id, label_source, count(*) FILTER ({TARGET} = 1) AS failed_count, count(*) FILTER ({TARGET} = 0) AS survived_count,
+SELECT file_id, label_source, count(*) FILTER ({TARGET} = 1) AS failed_count,
+    count(*) FILTER ({TARGET} = 0) AS survived_count,
     count(line_no) - failed_count - survived_count AS unlabelled_count, leaky_columns,
-    count(*) FILTER ({TARGET} IN (0, 1) AND lower({trim(_cell(*_ALIASES["stage"]))}) IN {_OUTCOME_STAGES}) > 0 AS stage_dropped
+    count(*) FILTER ({TARGET} IN (0, 1) AND lower({trim(_cell(*_ALIASES["stage"]))}) IN {_OUTCOME_STAGES}) > 0
+        AS stage_dropped
 FROM label_sources LEFT JOIN labelled_records USING (file_id) GROUP BY file_id, label_source, leaky_columns"""
 
 PREPARED_EXPORTS = f"""

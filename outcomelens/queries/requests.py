@@ -12,7 +12,9 @@ from outcomelens.sources.scratch import new_folder
 
 def normalize_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every request in the typed form that the baseline model is served."""
-    return normalize_requests(spark, DataFolder(spark, sf_dir).path("score_requests"), new_folder(spark, "requests")).table
+    return normalize_requests(
+        spark, DataFolder(spark, sf_dir).path("score_requests"), new_folder(spark, "requests")
+    ).table
 
 
 def request_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

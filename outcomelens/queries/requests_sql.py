@@ -71,10 +71,12 @@ WITH {REQUESTS}, typed AS (
 FROM (SELECT request_id, is_valid FROM payloads) LEFT JOIN typed USING (request_id)"""
 
 FIELD_QUALITY = f"""
-WITH {REQUESTS}, fields AS (SELECT unnest({list(COMPANY_FIELDS)}) AS field, (SELECT count(*) FROM payloads WHERE is_valid) AS n)
+WITH {REQUESTS}, fields AS (SELECT unnest({list(COMPANY_FIELDS)}) AS field,
+    (SELECT count(*) FROM payloads WHERE is_valid) AS n)
 SELECT field AS field_name, n - count(request_id) AS absent_count, count(*) FILTER (is_null) AS null_count,
     if(field IN {NUMBERS}, count(as_number), count(as_text)) AS readable_count,
-    n - absent_count - null_count - readable_count AS unreadable_count, 1 - readable_count / nullif(n, 0) AS default_rate
+    n - absent_count - null_count - readable_count AS unreadable_count,
+    1 - readable_count / nullif(n, 0) AS default_rate
 FROM fields LEFT JOIN entries USING (field) GROUP BY field, n"""
 
 _VERDICT = f"""request_id, coalesce({NAME}, 'Unknown Startup') AS {NAME}, model_mode, (p > 0.5)::INT AS predicted_label,
@@ -102,7 +104,9 @@ FROM gaps JOIN served s USING (request_id) JOIN imputed t USING (request_id)"""
 UNSEEN_CATEGORIES = f"""
 WITH {REQUESTS}, seen AS (FROM model_terms WHERE model_mode = 'baseline' AND kind = 'cat'), unseen AS (
     SELECT column_name, v AS category_value, count(*) AS request_count, min(requested_at) AS first_requested_at
-    FROM ({stacked(CATEGORIES, "requests", "requested_at")}) ANTI JOIN seen ON source_column = column_name AND category = v
+    FROM ({stacked(CATEGORIES, "requests", "requested_at")}) ANTI JOIN seen ON source_column = column_name
+        AND category = v
     WHERE v IS NOT NULL GROUP BY 1, 2)
 SELECT unseen.*, min(category) AS known_spelling FROM unseen
-LEFT JOIN seen ON source_column = column_name AND lower({trim("category")}) = lower({trim("category_value")}) GROUP BY ALL"""
+LEFT JOIN seen ON source_column = column_name AND lower({trim("category")}) = lower({trim("category_value")})
+GROUP BY ALL"""

@@ -27,7 +27,9 @@ def score_profiles_with_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transform_named_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature values that the saved baseline model sees for every company; their names are column metadata."""
     data = DataFolder(spark, sf_dir)
-    return with_named_features(data.profiles(spread=True), data.model()).select("profile_id", "feature_values", "active_categories")
+    return with_named_features(data.profiles(spread=True), data.model()).select(
+        "profile_id", "feature_values", "active_categories"
+    )
 
 
 def risk_rule_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:

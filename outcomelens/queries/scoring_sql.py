@@ -23,7 +23,8 @@ FROM ({profile_terms()}) WHERE kind <> 'intercept' GROUP BY profile_id"""
 
 _ZERO_FILLED = f"filled AS (SELECT * REPLACE ({each(NUMBERS, lambda c: f'coalesce({finite(c)}, 0)')}) FROM labelled)"
 RULE_OUTCOMES = f"WITH {LABELLED}, {_ZERO_FILLED} " + " UNION ALL ".join(
-    f"SELECT '{code}' AS rule_code, count(*) AS hit_count, avg(true_label) AS failure_rate FROM filled WHERE {condition}"
+    f"""SELECT '{code}' AS rule_code, count(*) AS hit_count, avg(true_label) AS failure_rate
+    FROM filled WHERE {condition}"""
     for code, condition in RISK_CONDITIONS.items()
 )
 
@@ -31,7 +32,8 @@ SHORTLIST = f"""
 WITH {contributions()}, main_risks AS (
     SELECT profile_id, first(feature ORDER BY phi DESC, term_no) AS main_driver FROM shap GROUP BY profile_id)
 SELECT coalesce(c.sector, 'unknown') AS sector,
-    row_number() OVER (PARTITION BY coalesce(c.sector, 'unknown') ORDER BY round(z, 9) DESC, profile_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY coalesce(c.sector, 'unknown') ORDER BY round(z, 9) DESC, profile_id)::INT
+        AS rank_no,
     profile_id, {NAME}, p AS failure_probability, main_driver
 FROM startup_profiles c JOIN scored USING (profile_id) JOIN main_risks USING (profile_id)
 WHERE {TARGET} IS DISTINCT FROM 1 QUALIFY rank_no <= 10"""

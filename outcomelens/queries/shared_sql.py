@@ -14,7 +14,9 @@ def each(columns: Iterable[str], expression: Callable[[str], str]) -> str:
 
 def stacked(columns: Iterable[str], source: str, keep: str = "1 AS one") -> str:
     """The cells of some columns as rows of ``column_name`` and ``v``."""
-    return " UNION ALL ".join(f"SELECT {keep}, '{column}' AS column_name, {column} AS v FROM {source}" for column in columns)
+    return " UNION ALL ".join(
+        f"SELECT {keep}, '{column}' AS column_name, {column} AS v FROM {source}" for column in columns
+    )
 
 
 def trim(text: str) -> str:
@@ -43,13 +45,14 @@ def name_key(name: str) -> str:
     return rf"nullif(nullif(trim(regexp_replace(lower({name}), '[^\p{{L}}\p{{N}}]+', '_', 'g'), '_'), ''), 'unknown')"
 
 
-def band(probability: str) -> str:
+def band(p: str) -> str:
     """The risk band of a probability."""
-    return f"CASE WHEN {probability} < 0.4 THEN 'low' WHEN {probability} < 0.7 THEN 'medium' WHEN {probability} <= 1 THEN 'high' END"
+    return f"CASE WHEN {p} < 0.4 THEN 'low' WHEN {p} < 0.7 THEN 'medium' WHEN {p} <= 1 THEN 'high' END"
 
 
 RAW = f"""raw AS (
-    SELECT r.*, {known("company_name")} AS {NAME}, CASE WHEN failure_label IN (0, 1) THEN failure_label::DOUBLE END AS {TARGET}
+    SELECT r.*, {known("company_name")} AS {NAME}, CASE
+        WHEN failure_label IN (0, 1) THEN failure_label::DOUBLE END AS {TARGET}
     FROM raw_companies r LEFT JOIN status_labels ON status_word = lower({trim("status")}))"""
 
 LABELLED = f"labelled AS (SELECT *, {TARGET}::INT AS true_label FROM startup_profiles WHERE {TARGET} IN (0, 1))"
@@ -64,7 +67,8 @@ EXTERNAL = f"""external_records AS (
     FROM external_companies WHERE {name_key("company_name")} IS NOT NULL),
 winners AS (
     SELECT * EXCLUDE (source_name, updated_at) FROM external_records
-    QUALIFY row_number() OVER (PARTITION BY name_key ORDER BY external_funding_total_usd DESC NULLS LAST, record_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY name_key ORDER BY external_funding_total_usd DESC NULLS LAST, record_id) = 1)"""
 
 # ``entries`` has the last value of each top-level key of a valid request; ``requests`` its readable fields.
 REQUESTS = f"""payloads AS (
@@ -84,7 +88,9 @@ requests AS (
     FROM payloads LEFT JOIN entries USING (request_id) WHERE is_valid GROUP BY request_id, requested_at)"""
 
 
-def term_rows(source: str, key: str, modes: str = "'baseline'", gap: str = "fill_value", vector: str = "[0.0][2:]") -> str:
+def term_rows(
+    source: str, key: str, modes: str = "'baseline'", gap: str = "fill_value", vector: str = "[]::DOUBLE[]"
+) -> str:
     """One row per row of the source and per model term, with its input ``v`` and its feature value ``x``."""
 
     def cell(columns: Iterable[str]) -> str:

@@ -33,7 +33,8 @@ WITH {SERVED}, named AS (
     SELECT {trim(NAME)} AS {NAME}, request_id, requested_at, p AS failure_probability, {band("p")} AS risk_band
     FROM requests JOIN served USING (request_id) WHERE {trim(NAME)} <> '')
 SELECT *, lag(risk_band) OVER history AS previous_band,
-    coalesce(risk_band <> previous_band AND failure_probability > lag(failure_probability) OVER history, false) AS band_rose,
+    coalesce(risk_band <> previous_band AND failure_probability > lag(failure_probability) OVER history, false)
+        AS band_rose,
     row_number() OVER history AS request_count
 FROM named WINDOW history AS (PARTITION BY {NAME} ORDER BY requested_at, request_id)
 QUALIFY lead(request_id) OVER history IS NULL"""
@@ -44,7 +45,8 @@ SELECT request_id, (name_key IS NOT NULL)::INT AS has_external_match, winners.*
 FROM requests LEFT JOIN winners ON name_key = {name_key(NAME)}"""
 
 CURRENT_COMPANIES = f"""
-SELECT {NAME}, row_id, sector, funding_total_usd, funding_rounds, funding_per_round_usd, company_age_years, {TARGET}, labelled_rows
+SELECT {NAME}, row_id, sector, funding_total_usd, funding_rounds, funding_per_round_usd, company_age_years, {TARGET},
+    labelled_rows
 FROM ({PREPARED_COMPANIES})
 JOIN (WITH {RAW} SELECT {NAME}, count({TARGET}) AS labelled_rows FROM raw GROUP BY 1) USING ({NAME})"""
 
@@ -54,7 +56,8 @@ SELECT ingested_at::DATE AS ingest_day, count(*) AS row_count, count(*) FILTER (
     count(*) FILTER ({TARGET} = 0) AS survived_count, count(*) - count({TARGET}) AS unlabelled_count,
     count(*) - count(nullif({trim("company_name")}, '')) AS missing_name_count,
     count(nullif({trim("funding_total_usd")}, '')) - count({number("funding_total_usd")}) AS unreadable_funding_count,
-    count(*) FILTER (regexp_matches(description, 'acquired|closed|failed|bankrupt|ipo|shutdown', 'i')) AS leaky_text_count
+    count(*) FILTER (regexp_matches(description, 'acquired|closed|failed|bankrupt|ipo|shutdown', 'i'))
+        AS leaky_text_count
 FROM raw GROUP BY 1"""
 
 RUNNING_METRICS = f"""

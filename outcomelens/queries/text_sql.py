@@ -6,7 +6,8 @@ from outcomelens.schema import NAME, TEXTS
 _JOINED = "concat(description, ' ', founder_bios, ' ', recent_update)"
 
 COMBINED_TEXTS = f"""
-SELECT profile_id, {trim(_JOINED)} AS serving_text, regexp_replace(serving_text, '{SPACE}+', ' ', 'g') AS collapsed_text,
+SELECT profile_id, {trim(_JOINED)} AS serving_text,
+    regexp_replace(serving_text, '{SPACE}+', ' ', 'g') AS collapsed_text,
     {trim(f"concat_ws(' ', {', '.join(TEXTS)})")} AS skip_null_text
 FROM startup_profiles"""
 
@@ -14,11 +15,13 @@ FROM startup_profiles"""
 def with_token_vectors(source: str, key: str) -> str:
     """The source's rows with the ``known_tokens`` and the double-precision ``unit_vector`` of their texts."""
     return f"""
-        WITH words AS (SELECT {key}, unnest(regexp_split_to_array(lower({_JOINED}), '[^a-z0-9]+')) AS token FROM {source}),
+        WITH words AS (SELECT {key}, unnest(regexp_split_to_array(lower({_JOINED}), '[^a-z0-9]+')) AS token
+            FROM {source}),
         elements AS (SELECT token, unnest(range(1, 385)) AS i, embedding FROM token_vectors WHERE token <> ''),
         sums AS (
             SELECT {key}, i, count(*) AS uses, sum(e) AS total
-            FROM words JOIN (SELECT token, i, coalesce({finite("embedding[i]")}, 0)::DOUBLE AS e FROM elements) USING (token)
+            FROM words JOIN (SELECT token, i, coalesce({finite("embedding[i]")}, 0)::DOUBLE AS e
+                FROM elements) USING (token)
             GROUP BY {key}, i),
         vectors AS (
             SELECT {key}, max(uses) AS uses, list(total ORDER BY i) AS totals, sqrt(sum(total * total)) AS norm
@@ -36,11 +39,13 @@ WIDE_VECTORS = f"""
 SELECT profile_id, {", ".join(f"embedding[{i + 1}] AS emb_{i}" for i in range(384))} FROM profile_vectors"""
 
 VECTOR_STATES = f"""
-SELECT profile_id, {NAME}, vector_state, repaired AS embedding, sqrt(list_sum([e::DOUBLE * e FOR e IN repaired])) AS vector_length
+SELECT profile_id, {NAME}, vector_state, repaired AS embedding,
+    sqrt(list_sum([e::DOUBLE * e FOR e IN repaired])) AS vector_length
 FROM (
     SELECT profile_id, {NAME},
         CASE WHEN p.profile_id IS NULL THEN 'orphan' WHEN embedding IS NULL THEN 'absent'
-             WHEN len(embedding) <> 384 THEN 'wrong_length' WHEN len([e FOR e IN embedding IF isfinite(e)]) < 384 THEN 'damaged'
+             WHEN len(embedding) <> 384 THEN 'wrong_length'
+                 WHEN len([e FOR e IN embedding IF isfinite(e)]) < 384 THEN 'damaged'
              WHEN len([e FOR e IN embedding IF e <> 0]) = 0 THEN 'zero' ELSE 'ok' END AS vector_state,
         [coalesce({finite("e")}, 0)::FLOAT FOR e IN list_resize(coalesce(embedding, []), 384)] AS repaired
     FROM startup_profiles p FULL JOIN profile_vectors USING (profile_id))"""

@@ -17,14 +17,18 @@ from outcomelens.sources.scratch import new_folder
 BASELINE_METRICS = "baseline_metrics.json"
 
 
-def stratified_holdout_split(spark: SparkSession, sf_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def stratified_holdout_split(
+    spark: SparkSession, sf_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """The labelled companies split into training and test rows with exact class proportions."""
     table = DataFolder(spark, sf_dir).path("startup_profiles")
     job = training.split_companies(spark, table, new_folder(spark, "split"), test_share=test_share, seed=seed)
     return job.table.select("profile_id", "true_label", "is_test")
 
 
-def stable_holdout_split(spark: SparkSession, sf_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def stable_holdout_split(
+    spark: SparkSession, sf_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """The labelled companies with a test set that stays the same as the table grows."""
     rows = with_stable_holdout(labelled(DataFolder(spark, sf_dir).profiles()), test_share, seed)
     return rows.select("profile_id", "true_label", "is_test")

@@ -4,7 +4,8 @@ from outcomelens.queries.shared_sql import LABELLED, finite, stacked
 from outcomelens.schema import BASELINE_NUMBERS, CATEGORIES, NUMBERS
 
 _SCALING = f"""{LABELLED},
-cells AS (SELECT profile_id, column_name, {finite("v")} AS observed FROM ({stacked(NUMBERS, "labelled", "profile_id")})),
+cells AS (SELECT profile_id, column_name, {finite("v")} AS observed
+    FROM ({stacked(NUMBERS, "labelled", "profile_id")})),
 imputed AS (
     SELECT *, coalesce(observed, fill_value) AS filled
     FROM cells JOIN (SELECT column_name, median(observed) AS fill_value FROM cells GROUP BY 1) USING (column_name)),
@@ -19,7 +20,8 @@ _ENCODING = f"""category_cells AS ({stacked(CATEGORIES, "labelled", "profile_id"
 encoding AS (
     SELECT column_name, v AS category_value, 'cat__' || column_name || '_' || v AS feature,
         (row_number() OVER (ORDER BY list_position({list(CATEGORIES)}, column_name), v) - 1)::INT AS slot_no,
-        count(*) AS observed_count, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, v) = 1 AS is_fill_value
+        count(*) AS observed_count,
+        row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, v) = 1 AS is_fill_value
     FROM category_cells WHERE v IS NOT NULL GROUP BY column_name, v),
 encoded AS (
     SELECT profile_id, e.* FROM category_cells c JOIN encoding e
@@ -34,13 +36,16 @@ WITH {LABELLED}, elements AS (
     SELECT unnest(range(384)) AS i, unnest(list_resize(coalesce(embedding, []), 384))::DOUBLE AS e
     FROM labelled LEFT JOIN profile_vectors USING (profile_id))
 SELECT i::INT AS dimension_no, 'emb__emb_' || i AS feature, count(*) FILTER (isfinite(e) IS NOT TRUE) AS filled_count,
-    if(abs(avg(filled)) < 1e-12, 0, avg(filled)) AS center, if(count(DISTINCT filled) = 1, 1, stddev_pop(filled)) AS spread
+    if(abs(avg(filled)) < 1e-12, 0, avg(filled)) AS center,
+    if(count(DISTINCT filled) = 1, 1, stddev_pop(filled)) AS spread
 FROM (SELECT *, coalesce({finite("e")}, 0) AS filled FROM elements) GROUP BY i"""
 
 TRAINING_MATRIX = f"""
 WITH {_SCALING}, {_ENCODING}, numbers AS (
-    SELECT profile_id, list((filled - center) / spread ORDER BY list_position({list(BASELINE_NUMBERS)}, column_name)) AS xs
-    FROM imputed JOIN scaling USING (column_name) WHERE column_name IN {BASELINE_NUMBERS} AND NOT is_dropped GROUP BY 1),
+    SELECT profile_id, list((filled - center) / spread ORDER BY list_position({list(BASELINE_NUMBERS)}, column_name))
+        AS xs
+    FROM imputed JOIN scaling USING (column_name) WHERE column_name IN {BASELINE_NUMBERS} AND NOT is_dropped
+    GROUP BY 1),
 indicators AS (SELECT profile_id, list(feature ORDER BY slot_no) AS features FROM encoded GROUP BY 1)
 SELECT profile_id, true_label, count(*) OVER () / (2 * count(*) OVER (PARTITION BY true_label)) AS class_weight,
     coalesce(xs, []) AS numeric_features, coalesce(features, []) AS active_categories

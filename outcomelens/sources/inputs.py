@@ -25,7 +25,9 @@ _EXTERNAL_ALIASES = {
 }
 
 
-def read_raw_companies(spark: SparkSession, location: str, *, multiline: bool = True, spread: bool = False) -> DataFrame:
+def read_raw_companies(
+    spark: SparkSession, location: str, *, multiline: bool = True, spread: bool = False
+) -> DataFrame:
     """A raw company list with any header style, as text cells under canonical names and with a ``row_id``.
 
     CSV files must share one header; ``read_export_lines`` is for those that do not. Turn
@@ -36,7 +38,9 @@ def read_raw_companies(spark: SparkSession, location: str, *, multiline: bool =
     return canonical_columns(read_companies(spark, location, spread=spread))
 
 
-def read_companies(spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False) -> DataFrame:
+def read_companies(
+    spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False
+) -> DataFrame:
     """A company table with a row key."""
     companies = read_table(spark, location, required, spread=spread)
     return companies if has_row_key(companies) else _with_row_id(read_table(spark, location))
@@ -73,7 +77,10 @@ def read_external_records(spark: SparkSession, locations: str | Sequence[str]) -
         if "company_name" not in values:
             raise UnusableDataError(f"{location} has no column with company names")
         return source.selectExpr(
-            *(f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in EXTERNAL_RECORD_TYPES.items())
+            *(
+                f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}"
+                for column, kind in EXTERNAL_RECORD_TYPES.items()
+            )
         )
 
     return reduce(DataFrame.union, map(conformed, [locations] if isinstance(locations, str) else locations))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outcomelens.session import is_local
 from outcomelens.sources import files
 
 
@@ -26,7 +27,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame, when: bool = True) -> Iterator[DataFrame]:
-    """Keep a table on the executors for the actions inside the block. Its lineage stays, so lost parts are recomputed."""
+    """Keep a table on the executors during the block. Its lineage stays, so lost parts are recomputed."""
     try:
         yield table.persist() if when else table
     finally:
@@ -39,7 +40,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="outcomelens-"))
     return context.getCheckpointDir()

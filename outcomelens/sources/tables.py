@@ -99,7 +99,10 @@ def _shared_among_cores(table: DataFrame, location: str) -> DataFrame:
 def _nan_as_null(table: DataFrame) -> DataFrame:
     columns = ((identifier(name), kind) for name, kind in table.dtypes)
     return table.selectExpr(
-        *(f"IF(isnan({name}), NULL, {name}) AS {name}" if kind in ("double", "float") else name for name, kind in columns)
+        *(
+            f"IF(isnan({name}), NULL, {name}) AS {name}" if kind in ("double", "float") else name
+            for name, kind in columns
+        )
     )
 
 

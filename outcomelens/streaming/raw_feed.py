@@ -33,7 +33,9 @@ def prepare_arrivals(
     companies = VersionedTable(spark, files.join(output, "companies"), [NAME])
     unlabelled = VersionedTable(spark, files.join(output, "unlabelled"))
     rows = _labelled_feed(spark, arrivals, status_labels)
-    winners = first_per_name(rows.where(IS_LABELLED).selectExpr("row_id", *RAW_FIELDS, TARGET), labelled_rows="count(*)")
+    winners = first_per_name(
+        rows.where(IS_LABELLED).selectExpr("row_id", *RAW_FIELDS, TARGET), labelled_rows="count(*)"
+    )
 
     def upsert(batch_no: int, changed: DataFrame) -> None:
         ready = model_ready(changed, state_regions, drop_stage="true", as_of_year=as_of_year, keep=["labelled_rows"])

@@ -41,7 +41,9 @@ def score_arrivals(spark: SparkSession, arrivals: Arrivals, model: LinearModel,
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
             predictions.append(batch_no, batch.where("is_valid").drop("is_valid", "rejected_payload"))
-            quarantine.append(batch_no, batch.where("NOT is_valid").select("request_id", "requested_at", "rejected_payload"))
+            quarantine.append(
+                batch_no, batch.where("NOT is_valid").select("request_id", "requested_at", "rejected_payload")
+            )
 
     arrivals.run(output, predictions=Sink(first_arrivals(scores, ["request_id"]), write_batch))
     return predictions

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from outcomelens.session import is_local
 from outcomelens.sources import files
 from outcomelens.sources.versioned import VersionedTable
 
@@ -82,7 +83,8 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
-            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("place", "min")])["place_min"].to_numpy())
+            firsts = keys.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
 
     return stream.mapInArrow(without_local_copies, stream.schema.toNullable()).dropDuplicates(key)
 
@@ -96,8 +98,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        # Stateful queries cannot merge small partitions, and each one opens a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

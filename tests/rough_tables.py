@@ -10,7 +10,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_ODD_TEXTS = [None, "", " \t", "unknown", "NA", "it's \\ \"q\", ${x}\r\n", "ÉCOLE ж 🚀", "-0", "-0.7", "1e19", "2/29/2023"]
+_ODD_TEXTS = [
+    None, "", " \t", "unknown", "NA", "it's \\ \"q\", ${x}\r\n", "ÉCOLE ж 🚀", "-0", "-0.7", "1e19", "2/29/2023"
+]
 _ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, -3.0, 0.5, 1.0]
 _ODD_VALUES = {
     "embedding": [None, [], [0.25] * 400, [None, math.nan, -math.inf, 0.5] * 96],

@@ -28,11 +28,15 @@ def deliver(spark, stored, output):
 
 
 def test_sources_of_different_shape_are_merged_and_matched(spark, stored, output):
-    registry = [(1, "Acme Labs", "junk"), (2, "ACME-labs", "-5"), (2, "ACME-labs", "-5"), (3, "?!", "9"), (4, "Bolt", "7")]
+    registry = [
+        (1, "Acme Labs", "junk"), (2, "ACME-labs", "-5"), (2, "ACME-labs", "-5"), (3, "?!", "9"), (4, "Bolt", "7")
+    ]
     press = [(5, "acme labs.", None, " web "), (6, "bolt", 7.0, "games"), (7, "Unknown", 1.0, "web")]
     sources = [
         stored(small_table(spark, registry, RECORDS)),
-        stored(small_table(spark, press, "record_id bigint, Name string, funding_total_usd double, category_code string")),
+        stored(
+            small_table(spark, press, "record_id bigint, Name string, funding_total_usd double, category_code string")
+        ),
     ]
     merged = enrichment.merge_external_sources(spark, sources, f"{output}/merge")
     assert by_key(merged.table, "name_key", "record_id", "record_count", "source_count") == {
@@ -74,7 +78,9 @@ def test_a_stopped_upsert_leaves_the_table_complete_and_can_be_repeated(spark, d
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(VersionedTable, "upsert", stop)
         deliver((2, "Acme", "6"))
-    assert by_key(enrichment.read_external_companies(spark, f"{output}/companies"), "name_key", "record_id") == {"acme": 1}
+    assert by_key(
+        enrichment.read_external_companies(spark, f"{output}/companies"), "name_key", "record_id"
+    ) == {"acme": 1}
     assert deliver((2, "Acme", "6")) == {"acme": (2, 2, "updated")}
 
 
@@ -84,7 +90,11 @@ def test_duplicate_estimates_are_close_to_exact_counts(spark, small):
     named = records[~records.key.isin(["", "unknown"])]
     groups = {None: named, **dict(list(named.groupby("source_name")))}
     estimates = by_key(
-        approx_external_duplicates(spark, small.location), "source_name", "row_count", "company_estimate", "duplicate_estimate"
+        approx_external_duplicates(spark, small.location),
+        "source_name",
+        "row_count",
+        "company_estimate",
+        "duplicate_estimate",
     )
     assert estimates.keys() == groups.keys()
     for source, (rows, companies, duplicates) in estimates.items():

@@ -23,7 +23,12 @@ def logged(spark, rows):
 
 def rows_of_matrix(run: str, mode: str, matrix) -> list[tuple]:
     """Predictions with the given confusion matrix; exactly 0.5 predicts survival."""
-    return [(run, mode, label, p) for label, counts in enumerate(matrix) for p, n in zip((0.5, 0.9), counts) for _ in range(n)]
+    return [
+        (run, mode, label, p)
+        for label, counts in enumerate(matrix)
+        for p, n in zip((0.5, 0.9), counts)
+        for _ in range(n)
+    ]
 
 
 def documents(spark, location: str) -> list[dict]:
@@ -43,7 +48,12 @@ def hard_scores(spark):
 
 
 def test_metric_documents_hold_the_known_values_of_a_confusion_matrix(spark, stored, output):
-    invalid = [("a", "baseline", None, 0.2), ("a", "baseline", 1, math.nan), ("a", "baseline", 2, 0.5), ("a", "baseline", 0, 1.1)]
+    invalid = [
+        ("a", "baseline", None, 0.2),
+        ("a", "baseline", 1, math.nan),
+        ("a", "baseline", 2, 0.5),
+        ("a", "baseline", 0, 1.1),
+    ]
     table = logged(spark, rows_of_matrix("a", "baseline", [[84, 36], [12, 53]]) + invalid)
     job = measure_holdouts(spark, stored(table.union(table)), output)
 
@@ -81,7 +91,9 @@ def test_deltas_follow_the_baseline_of_their_own_run(spark, stored, output):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_roc_auc_over_several_ranges_equals_pairwise_counting(hard_scores):
     predictions, expected = hard_scores
-    assert by_key(evaluation.classification_metrics(predictions), "model_mode", "roc_auc") == pytest.approx(expected, abs=1e-12)
+    assert by_key(
+        evaluation.classification_metrics(predictions), "model_mode", "roc_auc"
+    ) == pytest.approx(expected, abs=1e-12)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -92,7 +104,9 @@ def test_the_auc_estimate_keeps_its_bound_on_tied_and_crowded_scores(hard_scores
 
 
 def test_the_auc_estimate_counts_every_logged_prediction_once(spark, small):
-    groups = evaluation.usable_predictions(small.table("test_predictions")).toPandas().groupby(["run_name", "model_mode"])
+    groups = evaluation.usable_predictions(small.table("test_predictions")).toPandas().groupby(
+        ["run_name", "model_mode"]
+    )
     estimates = approx_roc_auc(spark, small.location).collect()
     assert len(estimates) == len(groups)
     for run, mode, failed, survived, estimate in estimates:

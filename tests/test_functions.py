@@ -44,7 +44,9 @@ def test_trimming_removes_exactly_the_unicode_white_space(spark):
 
 def test_only_plain_finite_numbers_are_readable(spark):
     readable = {"12": 12.0, f"{NBSP}12\t": 12.0, "+1e3": 1000.0, ".5": 0.5, "5.": 5.0, "-2.5E-1": -0.25, "1e-999": 0.0}
-    junk = ["", " ", "1,250", "$4", "2.5M", "12f", "1d", "1_000", "0x1A", "True", "nan", "inf", "1e999", ".", "1 2", "١٢"]
+    junk = [
+        "", " ", "1,250", "$4", "2.5M", "12f", "1d", "1_000", "0x1A", "True", "nan", "inf", "1e999", ".", "1 2", "١٢"
+    ]
     check(spark, numbers.readable_number("v"), {**readable, **dict.fromkeys([*junk, None])})
 
 
@@ -55,17 +57,23 @@ def test_only_real_dates_in_two_forms_are_readable(spark):
 
 
 def test_whole_numbers_are_truncated_and_written_in_plain_digits(spark):
-    cases = {2.9: "2", -2.9: "-2", -0.4: "0", 1e7: "10000000", -1e30: str(int(-1e30)), 1e40: "1" + "0" * 40, None: "unknown"}
+    cases = {
+        2.9: "2", -2.9: "-2", -0.4: "0", 1e7: "10000000", -1e30: str(int(-1e30)), 1e40: "1" + "0" * 40, None: "unknown"
+    }
     check(spark, numbers.whole_number_text("v"), cases, "double")
 
 
 def test_name_keys_ignore_case_and_separators(spark):
-    usable = {" Acme--Labs, Inc. ": "acme_labs_inc", "ÉCOLE_42": "école_42", "Жук Лаб": "жук_лаб", "Unknown 2": "unknown_2"}
+    usable = {
+        " Acme--Labs, Inc. ": "acme_labs_inc", "ÉCOLE_42": "école_42", "Жук Лаб": "жук_лаб", "Unknown 2": "unknown_2"
+    }
     check(spark, text.name_key("v"), {**usable, **dict.fromkeys(["", " ?! ", "(UNKNOWN)", None])})
 
 
 def test_words_are_found_inside_longer_ones_in_ascii_case_only(spark):
-    cases = {"a TRIPOD": True, "x\nBankrupt": True, "ban\N{KELVIN SIGN}rupt": False, "a.b": True, "axb": False, None: False}
+    cases = {
+        "a TRIPOD": True, "x\nBankrupt": True, "ban\N{KELVIN SIGN}rupt": False, "a.b": True, "axb": False, None: False
+    }
     check(spark, text.mentions("v", ["ipo", "bankrupt", "a.b"]), cases)
 
 
@@ -75,7 +83,16 @@ def test_risk_band_limits_belong_to_the_higher_band(spark):
 
 
 def test_vectors_are_padded_cut_and_repaired(spark):
-    given = [[1.0, 2.0, 3.0], [1.0], None, [], [1.0, 2.0, 3.0, math.nan], [None, 2.0, 3.0], [1.0, math.nan, 3.0], [-math.inf] * 3]
+    given = [
+        [1.0, 2.0, 3.0],
+        [1.0],
+        None,
+        [],
+        [1.0, 2.0, 3.0, math.nan],
+        [None, 2.0, 3.0],
+        [1.0, math.nan, 3.0],
+        [-math.inf] * 3,
+    ]
     repaired = [[1, 2, 3], [1, 0, 0], [0, 0, 0], [0, 0, 0], [1, 2, 3], [0, 2, 3], [1, 0, 3], [0, 0, 0]]
     assert evaluate(spark, vectors.zero_filled("v", 3), given, "array<float>") == repaired
     sliced = pa.array([[9.0], *given], pa.list_(pa.float32())).slice(1)
@@ -90,7 +107,11 @@ def test_largest_columns_equal_a_stable_sort():
 def test_every_short_csv_line_is_split_like_the_standard_parser_or_rejected(spark):
     lines = ["".join(chars) for length in range(1, 7) for chars in itertools.product('a,"\\', repeat=length)]
     well_formed = re.compile(r'("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*')
-    check(spark, csv_fields.split_fields("v"), {s: next(csv.reader([s])) if well_formed.fullmatch(s) else None for s in lines})
+    check(
+        spark,
+        csv_fields.split_fields("v"),
+        {s: next(csv.reader([s])) if well_formed.fullmatch(s) else None for s in lines},
+    )
 
 
 def test_very_long_csv_lines_are_split_whole(spark):
@@ -100,7 +121,9 @@ def test_very_long_csv_lines_are_split_whole(spark):
 
 def test_only_one_complete_json_object_is_a_valid_payload(spark):
     valid = ["{}", ' {\n "a": [1, {"b": null}]\n} ', '{"extra": {"k": 1, "k": 2}}', '{"sector": {"k": 1, "k": 2}}']
-    invalid = [None, "", "null", "42", "[]", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    invalid = [
+        None, "", "null", "42", "[]", "[{}]", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'
+    ]
     fields = request_fields(requests_of(spark, valid + invalid), texts=["sector"])
     expected = [(True, None)] * len(valid) + [(False, payload) for payload in invalid]
     assert by_key(fields, "request_id", "is_valid", "rejected_payload") == dict(enumerate(expected))
@@ -126,7 +149,9 @@ def test_json_fields_are_read_by_type(spark):
 def test_field_quality_tells_absent_from_null_and_counts_a_request_once(spark):
     requests = requests_of(spark, ["{}", '{"has_vc": null}', '{"has_vc": "1"}', '{"has_vc": "yes"}', "broken"])
     counts = ("absent_count", "null_count", "readable_count", "unreadable_count", "default_rate")
-    assert by_key(field_quality(requests.union(requests), ["has_vc"]), "field_name", *counts) == {"has_vc": (1, 1, 1, 1, 0.75)}
+    assert by_key(field_quality(requests.union(requests), ["has_vc"]), "field_name", *counts) == {
+        "has_vc": (1, 1, 1, 1, 0.75)
+    }
     assert by_key(field_quality(requests.limit(0), ["has_vc"]), "field_name", *counts) == {"has_vc": (0, 0, 0, 0, None)}
 
 

@@ -16,7 +16,9 @@ from tests.support import by_key
 
 
 def test_the_health_check_covers_the_columns_that_exist(spark, stored, output):
-    rows = [(1, None, None, math.nan, None, 1.0), (2, None, None, math.inf, None, None), (3, "A", None, 2.0, None, math.nan)]
+    rows = [
+        (1, None, None, math.nan, None, 1.0), (2, None, None, math.inf, None, None), (3, "A", None, 2.0, None, math.nan)
+    ]
     schema = f"profile_id bigint, {NAME} string, stage string, team_size double, latitude double, {TARGET} double"
     job = check_health(spark, stored(small_table(spark, rows, schema)), output)
 
@@ -41,7 +43,9 @@ def test_the_health_check_needs_the_target(spark, stored, output):
 
 def test_the_leak_audit_takes_other_words_and_finds_overlapping_ones(spark):
     texts = small_table(spark, [("SOLDOUT",), ("fine",), (None,)], "note string")
-    assert tuple(leak_audit(texts, ["note"], ["sold", "Dout", "gone"]).first()) == ("note", 2, 1, True, ["dout", "sold"])
+    assert tuple(leak_audit(texts, ["note"], ["sold", "Dout", "gone"]).first()) == (
+        "note", 2, 1, True, ["dout", "sold"]
+    )
 
 
 def test_the_approximate_profile_stays_within_its_bounds(spark, small):

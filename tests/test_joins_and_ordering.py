@@ -35,7 +35,9 @@ def lookup(spark):
 
 def test_salted_join_equals_a_plain_one_and_spreads_hot_keys(facts, lookup):
     joined = join_salted(facts, lookup, "key", hot_key_rows=500)
-    assert by_key(joined, "row_id", "key", "value") == by_key(facts.join(lookup, "key", "left"), "row_id", "key", "value")
+    assert by_key(joined, "row_id", "key", "value") == by_key(
+        facts.join(lookup, "key", "left"), "row_id", "key", "value"
+    )
     per_task = aggregate(joined.selectExpr("spark_partition_id() AS task", "value"), ["task"], rows="count(*)")
     assert max(by_key(per_task, "task", "rows").values()) < 6_000 / 4
 
@@ -73,7 +75,9 @@ def test_running_totals_over_several_ranges_equal_a_plain_cumulative_sum(spark):
     groups = {name: [chance.randrange(9) for _ in range(size)] for name, size in (("hot", 2_000), ("cold", 3))}
     rows = [(f"{name} {place}", name, place, n) for name, values in groups.items() for place, n in enumerate(values)]
     chance.shuffle(rows)
-    totals = with_running_totals(small_table(spark, rows, "id string, name string, place int, n int"), ["name"], "place", ["n"])
+    totals = with_running_totals(
+        small_table(spark, rows, "id string, name string, place int, n int"), ["name"], "place", ["n"]
+    )
     assert by_key(totals, "id", "n_so_far", "n_total") == {
         f"{name} {place}": (so_far, sum(values))
         for name, values in groups.items()

@@ -57,11 +57,15 @@ def test_a_raw_csv_file_becomes_the_model_ready_table(spark, tmp_path, output):
     assert report["labels_before_filter"] == {"failed_count": 1, "survived_count": 4, "unlabelled_count": 1}
     assert (report["duplicates_removed"], report["stage_dropped"]) == (2, False)
     assert [audit["words_found"] for audit in report["text_audit"]] == [["ipo"], [], []]
-    assert "milestones" in report["all_null_numeric_columns"] and "founded_year" not in report["all_null_numeric_columns"]
+    assert "milestones" in report["all_null_numeric_columns"] and "founded_year" not in report[
+        "all_null_numeric_columns"
+    ]
 
 
 def test_one_outcome_among_the_labelled_stages_drops_the_stage_even_from_a_duplicate(spark, stored, output):
-    raw = raw_table(spark, "name stage status", ("Acme", "seed", "closed"), ("Acme", " IPO", "ipo"), ("Bolt", "seed", "live"))
+    raw = raw_table(
+        spark, "name stage status", ("Acme", "seed", "closed"), ("Acme", " IPO", "ipo"), ("Bolt", "seed", "live")
+    )
     job = prepare_companies(spark, stored(raw), output)
     assert by_key(job.table, NAME, "stage") == {"Acme": None, "Bolt": None}
     assert job.report["stage_dropped"]
@@ -116,7 +120,9 @@ def test_nameless_rows_can_be_kept_apart(spark):
 
 
 def test_age_follows_the_given_year_and_reads_only_what_it_needs(spark, tiny, capsys):
-    assert by_key(with_numbers(raw_table(spark, "founded_year", ("2020",)), 2030), "row_id", "company_age_years") == {0: 10}
+    assert by_key(
+        with_numbers(raw_table(spark, "founded_year", ("2020",)), 2030), "row_id", "company_age_years"
+    ) == {0: 10}
     plan = physical_plan(with_numbers(tiny.raw_companies()).select("company_age_years"), capsys)
     assert "ReadSchema: struct<founded_year:string>" in plan and "Exchange" not in plan
 
@@ -125,7 +131,10 @@ def test_age_follows_the_given_year_and_reads_only_what_it_needs(spark, tiny, ca
 def exports(tmp_path) -> str:
     contents = {
         "a": 'Name,Stage,Status,Team Size\nAcme,seed,closed,4\n"Bo""lt",seed,live\n\nbro"ken,seed,live\nx,y,z,1,2\n',
-        "b": "Failed within 24 months?,COMPANY_NAME,funding_round_code,outcome\n0,Acme,ipo,dead\n1,Cog,seed,live\n,Dyn,seed,live\n",
+        "b": (
+            "Failed within 24 months?,COMPANY_NAME,funding_round_code,outcome\n"
+            "0,Acme,ipo,dead\n1,Cog,seed,live\n,Dyn,seed,live\n"
+        ),
         "c": "name,market\nEel,web\n",
         "d": "name,is_closed\nFig,maybe\n",
     }
@@ -154,6 +163,8 @@ def test_exports_are_each_read_by_their_own_header(spark, exports, output):
 def test_ingesting_keeps_records_and_malformed_lines_in_separate_tables(spark, exports, output):
     ingest_exports(spark, exports, output)
     records = spark.read.parquet(f"{output}/lines/kind=record").where("file_id = 1")
-    assert by_key(records, "line_no", "cells") == {1: ["Acme", "seed", "closed", "4"], 2: ['Bo"lt', "seed", "live", None]}
+    assert by_key(records, "line_no", "cells") == {
+        1: ["Acme", "seed", "closed", "4"], 2: ['Bo"lt', "seed", "live", None]
+    }
     quarantine = spark.read.parquet(f"{output}/lines/kind=quarantine")
     assert by_key(quarantine, "line_no", "line_text") == {4: 'bro"ken,seed,live', 5: "x,y,z,1,2"}

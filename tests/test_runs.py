@@ -16,10 +16,13 @@ from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    ("query", "single_signal"), [(run_raw_to_enriched_model, "relationships"), (run_raw_to_embedding_model, "funding_total_usd")]
+    ("query", "single_signal"),
+    [(run_raw_to_enriched_model, "relationships"), (run_raw_to_embedding_model, "funding_total_usd")],
 )
 def test_a_run_ranks_its_holdout_about_as_well_as_the_best_single_signal(spark, small, query, single_signal):
-    rows = query(spark, small.location).join(with_numbers(small.raw_companies()).select("row_id", single_signal), "row_id").toPandas()
+    rows = query(spark, small.location).join(
+        with_numbers(small.raw_companies()).select("row_id", single_signal), "row_id"
+    ).toPandas()
     holdout = rows[rows.is_test]
     assert rows.row_id.is_unique and len(holdout) == math.ceil(len(rows) / 5)
     simple = pairwise_auc(holdout.true_label, -holdout[single_signal].fillna(0))

@@ -161,7 +161,10 @@ def test_a_csv_table_without_ids_is_explained_with_all_chart_data(spark, tiny, s
     rows = convert_table(spark, stored(tiny.profiles().drop("profile_id")), table).table.count()
     job = explain_companies(spark, table, tiny.model(), output)
     assert job.report["base_value"] == pytest.approx(Explainer.against(tiny.profiles(), tiny.model()).base_value)
-    charts = {name: spark.read.parquet(f"{output}/{name}_chart").count() for name in ("importance", "distribution", "waterfall")}
+    charts = {
+        name: spark.read.parquet(f"{output}/{name}_chart").count()
+        for name in ("importance", "distribution", "waterfall")
+    }
     assert charts == {"importance": 15, "distribution": 15, "waterfall": 15 * rows}
     assert spark.read.json(f"{output}/documents.json").where("size(top_contributors) = 10").count() == rows
 
@@ -177,7 +180,9 @@ def test_json_files_become_nested_prediction_documents(spark, tiny, tmp_path, ou
     assert healthy["reasoning"] == {
         "risk_band": "low",
         "top_risk_factors": [SENTENCES["balanced"]],
-        "positive_signals": [SENTENCES[code] for code in ("strong_network", "quick_first_funding", "vc_backed", "angel_backed")],
+        "positive_signals": [
+            SENTENCES[code] for code in ("strong_network", "quick_first_funding", "vc_backed", "angel_backed")
+        ],
         "recommendations": [SENTENCES["keep_improving"]],
     }
     assert (healthy["predicted_outcome"], len(healthy["input_summary"])) == ("survive_24_months", 12)

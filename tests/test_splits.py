@@ -18,7 +18,13 @@ def companies(spark, survivors: int, failures: int):
 
 @pytest.mark.parametrize(
     ("sizes", "share", "quotas"),
-    [((597, 326), 0.2, (120, 65)), ((100, 0), 0.07, (7, 0)), ((9, 1), 0.2, (2, 0)), ((0, 1), 0.2, (0, 1)), ((0, 0), 0.2, (0, 0))],
+    [
+        ((597, 326), 0.2, (120, 65)),
+        ((100, 0), 0.07, (7, 0)),
+        ((9, 1), 0.2, (2, 0)),
+        ((0, 1), 0.2, (0, 1)),
+        ((0, 0), 0.2, (0, 0)),
+    ],
 )
 def test_the_stratified_holdout_has_exact_class_quotas(spark, sizes, share, quotas):
     rows = splits.with_stratified_holdout(companies(spark, *sizes), share).collect()

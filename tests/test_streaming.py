@@ -36,7 +36,9 @@ def run_roughly(small, tmp_path, monkeypatch):
 
     def run(table: str, job: Callable[[Arrivals], VersionedTable]) -> VersionedTable:
         rows = pq.read_table(small.path(table))
-        first, second, third = (rows.take(part) for part in np.array_split(np.random.default_rng(4).permutation(len(rows)), 3))
+        first, second, third = (
+            rows.take(part) for part in np.array_split(np.random.default_rng(4).permutation(len(rows)), 3)
+        )
         if table != "raw_companies":
             third = pa.concat_tables([third, first.slice(0, 50), first.take([0] * 500)])
         arrivals = Arrivals(str(inbox), files_per_batch=1)
@@ -63,19 +65,25 @@ def assert_holds(small):
 
 
 def test_each_request_is_scored_or_quarantined_once(spark, small, output, run_roughly, assert_holds):
-    table = run_roughly("score_requests", lambda arrivals: requests.score_arrivals(spark, arrivals, small.model(), output))
+    table = run_roughly(
+        "score_requests", lambda arrivals: requests.score_arrivals(spark, arrivals, small.model(), output)
+    )
     assert_holds(table, streams_sql.SCORED_REQUESTS)
     rejected = f"WITH {REQUESTS} SELECT request_id, payload AS rejected_payload FROM payloads WHERE NOT is_valid"
     assert_holds(VersionedTable(spark, f"{output}/quarantine"), rejected)
 
 
 def test_late_requests_correct_the_daily_bands(spark, small, output, run_roughly, assert_holds):
-    table = run_roughly("score_requests", lambda arrivals: requests.count_daily_bands(spark, arrivals, small.model(), output))
+    table = run_roughly(
+        "score_requests", lambda arrivals: requests.count_daily_bands(spark, arrivals, small.model(), output)
+    )
     assert_holds(table, streams_sql.DAILY_BANDS)
 
 
 def test_the_watch_list_follows_request_time_and_not_arrival(spark, small, output, run_roughly, assert_holds):
-    table = run_roughly("score_requests", lambda arrivals: requests.watch_companies(spark, arrivals, small.model(), output))
+    table = run_roughly(
+        "score_requests", lambda arrivals: requests.watch_companies(spark, arrivals, small.model(), output)
+    )
     assert_holds(table, streams_sql.WATCH_LIST)
 
 
@@ -89,12 +97,18 @@ def test_an_earlier_raw_row_replaces_a_later_one_that_arrived_first(spark, outpu
     table = run_roughly("raw_companies", lambda arrivals: raw_feed.prepare_arrivals(spark, arrivals, output))
     assert_holds(table, streams_sql.CURRENT_COMPANIES)
     assert "status" not in table.read().columns
-    assert_holds(VersionedTable(spark, f"{output}/unlabelled"), f"WITH {RAW} SELECT row_id, status FROM raw WHERE {TARGET} IS NULL")
+    assert_holds(
+        VersionedTable(spark, f"{output}/unlabelled"),
+        f"WITH {RAW} SELECT row_id, status FROM raw WHERE {TARGET} IS NULL",
+    )
     assert len(list(Path(table.location).glob("*-changes"))) == 2
 
 
 def test_feed_health_counts_rows_on_their_own_day(spark, output, run_roughly, assert_holds):
-    assert_holds(run_roughly("raw_companies", lambda arrivals: raw_feed.monitor_feed(spark, arrivals, output)), streams_sql.FEED_HEALTH)
+    assert_holds(
+        run_roughly("raw_companies", lambda arrivals: raw_feed.monitor_feed(spark, arrivals, output)),
+        streams_sql.FEED_HEALTH,
+    )
 
 
 def test_running_metrics_count_a_much_later_repeat_once(spark, output, run_roughly, assert_holds):

@@ -26,7 +26,9 @@ def texts_of(spark, texts):
 
 def test_the_text_stage_is_saved_with_its_pipeline_and_treats_absent_columns_as_empty(spark, output):
     table = small_table(spark, [(" a ", None, "b\n")], "first string, second string, third string")
-    stage = TextJoiner(inputCols=["first", "second", "absent", "third"], outputCol="text", collapse=False, skipNulls=True)
+    stage = TextJoiner(
+        inputCols=["first", "second", "absent", "third"], outputCol="text", collapse=False, skipNulls=True
+    )
     Pipeline(stages=[stage]).fit(table).save(output)
     assert PipelineModel.load(output).transform(table).first().text == "a   b"
 
@@ -34,7 +36,9 @@ def test_the_text_stage_is_saved_with_its_pipeline_and_treats_absent_columns_as_
 @pytest.mark.parametrize("broadcast_limit", [1_000, 2])
 def test_token_vectors_are_pooled_alike_when_broadcast_and_when_joined(spark, broadcast_limit, capsys):
     vocabulary = [("up", [3.0, math.nan]), ("right", [0.0, 1.0, 9.0]), ("down", [-3.0])]
-    encoder = TokenTableEncoder("test", small_table(spark, vocabulary, "token string, embedding array<float>"), 2, broadcast_limit)
+    encoder = TokenTableEncoder(
+        "test", small_table(spark, vocabulary, "token string, embedding array<float>"), 2, broadcast_limit
+    )
     cases = {
         "Up, RIGHT right;right\nright é": (5, [0.6, 0.8]),
         "filler " * 30_000 + "down": (1, [-1, 0]),
@@ -92,7 +96,9 @@ def test_a_missing_encoder_is_named(spark, output):
 
 
 def test_delivered_vectors_are_classified_and_orphans_kept_apart(spark, stored, output):
-    delivered = [(1, None), (2, [1.0, 0.0, 0.0]), (3, [math.inf, 1.0]), (4, [0.0, -0.0]), (5, [3.0, 4.0]), (9, [1.0, 0.0])]
+    delivered = [
+        (1, None), (2, [1.0, 0.0, 0.0]), (3, [math.inf, 1.0]), (4, [0.0, -0.0]), (5, [3.0, 4.0]), (9, [1.0, 0.0])
+    ]
     table, vectors = stored(texts_of(spark, "abcdef")), stored(small_table(spark, delivered, VECTORS))
     job = attach_vectors(spark, table, vectors, output, dimensions=2)
     assert by_key(job.table, "profile_id", "vector_state", "vector_length") == {
@@ -108,7 +114,9 @@ def test_delivered_vectors_are_classified_and_orphans_kept_apart(spark, stored,
 
 
 def test_numbered_columns_are_gathered_in_numeric_order(spark):
-    wide = small_table(spark, [(10.0, math.nan, 2.0, "kept")], "emb_10 double, emb_1 float, emb_2 float, emb_note string")
+    wide = small_table(
+        spark, [(10.0, math.nan, 2.0, "kept")], "emb_10 double, emb_1 float, emb_2 float, emb_note string"
+    )
     assert gather_columns(wide).first().asDict() == {"emb_note": "kept", "embedding": [0, 2, 10], "filled_count": 1}
     with pytest.raises(MissingColumnsError, match="vec_"):
         gather_columns(wide, "vec_")

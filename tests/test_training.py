@@ -85,14 +85,18 @@ def test_both_solvers_find_the_exact_optimum_on_odd_rows(spark, monkeypatch, sol
 
 
 def test_perfectly_separated_classes_still_give_finite_weights(spark):
-    rows = spark.range(0, 400, 1, 1).selectExpr("id AS profile_id", "int(id < 5) AS true_label", "double(id < 5) AS amount")
+    rows = spark.range(0, 400, 1, 1).selectExpr(
+        "id AS profile_id", "int(id < 5) AS true_label", "double(id < 5) AS amount"
+    )
     features = FeatureSet("separable", ("amount",), ())
     frame = rows.toPandas()
     expected = optimal_weights(feature_frame(frame, frame.profile_id >= 0, features), frame.true_label)
     assert [term.weight for term in fit_model(rows, features).model.terms] == pytest.approx(list(expected), abs=1e-4)
 
 
-@pytest.mark.parametrize(("query", "features"), [(queries.train_baseline_model, BASELINE), (queries.train_embedding_model, EMBEDDING)])
+@pytest.mark.parametrize(
+    ("query", "features"), [(queries.train_baseline_model, BASELINE), (queries.train_embedding_model, EMBEDDING)]
+)
 def test_trained_probabilities_are_those_of_the_exact_optimum(spark, small, query, features):
     rows = with_profiles(query(spark, small.location), small)
     assert len(rows) == labelled(small.profiles()).count()
@@ -128,7 +132,9 @@ def test_feature_sets_are_compared_on_one_split(spark, small):
     split = with_profiles(queries.stratified_holdout_split(spark, small.location), small)
     for features in (BASELINE, EMBEDDING):
         scores = optimal_probabilities(split, ~split.is_test, features)[split.is_test]
-        assert rows[features.mode].roc_auc == pytest.approx(pairwise_auc(split.true_label[split.is_test], scores), abs=1e-3)
+        assert rows[features.mode].roc_auc == pytest.approx(
+            pairwise_auc(split.true_label[split.is_test], scores), abs=1e-3
+        )
 
 
 def test_training_on_a_wide_table_saves_a_model_that_scores_alike_and_compares_it(spark, stored, output, tmp_path):
@@ -138,7 +144,9 @@ def test_training_on_a_wide_table_saves_a_model_that_scores_alike_and_compares_i
     job = train_model(spark, stored(widen_vectors(rows, 3)), output, ODD_FEATURES, baseline_metrics=str(baseline))
 
     reloaded = with_risk(rows, LinearModel.load(spark, f"{output}/model"))
-    assert by_key(reloaded, "profile_id", "failure_probability") == by_key(job.table, "profile_id", "failure_probability")
+    assert by_key(reloaded, "profile_id", "failure_probability") == by_key(
+        job.table, "profile_id", "failure_probability"
+    )
 
     holdout = spark.read.parquet(f"{output}/predictions/split=test").toPandas()
     metrics = json.loads(Path(output, "metrics.json").read_text())
