@@ -92,7 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **_loaded(spark, arguments))
     except (MissingInputError, MissingColumnsError, UnusableDataError, StepFailedError, FileExistsError) as error:
         raise SystemExit(f"error: {error}") from error
-    print(json.dumps(result.report if isinstance(result, JobResult) else {"table": result.location}, indent=2))
+    if isinstance(result, JobResult):
+        print(json.dumps(result.report or {"rows": result.table.count()}, indent=2))
+    else:
+        print(json.dumps({"table": result.location}, indent=2))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -44,6 +44,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_sparse_vectors(dense: np.ndarray, ones: np.ndarray, size: int) -> pa.StructArray:
+    """Spark ML sparse vectors that start with the dense values and hold 1 at the given later positions."""
+    rows, width = dense.shape
+    fields = {
+        "type": pa.array(np.zeros(rows, np.int8)),
+        "size": pa.array(np.full(rows, size, np.int32)),
+        "indices": to_lists(np.hstack([np.tile(np.arange(width), (rows, 1)), ones]).astype(np.int32)),
+        "values": to_lists(np.hstack([dense, np.ones(ones.shape)])),
+    }
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
 def filled(matrix: np.ndarray, fill: np.ndarray | float) -> np.ndarray:
     """The matrix in double precision, with ``fill`` in place of NaN and infinities."""
     return np.where(np.isfinite(matrix), matrix, np.asarray(fill, np.float64))

@@ -6,32 +6,28 @@ ordinary width, and Spark ML's L-BFGS those with thousands of category values.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix
-from outcomelens.functions.vectors import zero_filled
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+
+from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix, to_sparse_vectors
 from outcomelens.schema import VECTOR
 
 MAX_NEWTON_FEATURES = 2_000
 
 # Newton's method stops once a step promises less than this share of the loss, and still takes that step.
 _NEWTON_TOLERANCE = 1e-6
-_LBFGS_TOLERANCE = 1e-8
 _SLICE_ROWS = 2_048
 _SUMS_PER_TASK = 16
 
+_Slice = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Design:
@@ -89,21 +85,19 @@ def newton(design: Design, max_iterations: int) -> Solution:
 
 
 def lbfgs(design: Design, max_iterations: int) -> Solution:
-    """Spark ML's logistic regression on sparse indicators. Sizes are stated as metadata to save it passes."""
-    columns, stages, blocks = [], [], []
-    if design.number_count:
-        columns.append(_as_vector("numbers", "numbers", design.number_count))
-        blocks.append("numbers")
-    if design.vector_scales:
-        columns.append(_as_vector("vector", zero_filled(VECTOR, len(design.vector_scales)), len(design.vector_scales)))
-        factors = Vectors.dense([1 / scale for scale in design.vector_scales])
-        stages.append(ElementwiseProduct(scalingVec=factors, inputCol="vector", outputCol="elements"))
-        blocks.append("elements")
-    for number, size in enumerate(design.category_sizes):
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
-        columns.append(F.col("slots")[number].alias(f"slot_{number}", metadata=nominal))
-        stages.append(OneHotEncoder(inputCol=f"slot_{number}", outputCol=f"indicators_{number}", dropLast=False))
-        blocks.append(f"indicators_{number}")
+    """Spark ML's logistic regression on sparse vectors.
+
+    The vectors are built directly, because the assembling stages would attach a description of every
+    single feature to the plan, and so to each task of each pass.
+    """
+    unpack, size = _unpacker(design), design.width - 1
+    schema = design.rows.select("true_label", "class_weight").schema.add("features", VectorUDT())
+
+    def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, dense, indicators in unpack(batches):
+            features = to_sparse_vectors(dense[:, 1:], indicators - 1, size)
+            yield rows.select(["true_label", "class_weight"]).append_column("features", features)
+
     # Spark ML minimises the weighted mean loss, so the penalty is divided by the total weight.
     regression = LogisticRegression(
         labelCol="true_label",
@@ -111,30 +105,34 @@ def lbfgs(design: Design, max_iterations: int) -> Solution:
         regParam=1 / design.total_weight,
         standardization=False,
         maxIter=max_iterations,
-        tol=_LBFGS_TOLERANCE,
     )
-    pipeline = Pipeline(stages=[*stages, VectorAssembler(inputCols=blocks, outputCol="features"), regression])
-    fitted = pipeline.fit(design.rows.select("true_label", "class_weight", *columns)).stages[-1]
+    fitted = regression.fit(design.rows.mapInArrow(to_vectors, schema))
     return Solution([fitted.intercept, *fitted.coefficients.toArray().tolist()], fitted.summary.totalIterations)
 
 
-def _as_vector(name: str, array: str, size: int) -> Column:
-    return array_to_vector(F.expr(array)).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+def _unpacker(design: Design) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_Slice]]:
+    """A function that turns batches into slices of rows with their dense features and the positions of their 1s."""
+    number_count, scales = design.number_count, np.array(design.vector_scales)
+    first_slots = np.cumsum([1 + number_count + len(scales), *design.category_sizes])[:-1]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
+        for batch in batches:
+            for start in range(0, len(batch), _SLICE_ROWS):
+                rows = batch.slice(start, _SLICE_ROWS)
+                elements = filled(to_matrix(rows[VECTOR], len(scales)), 0.0) / scales
+                dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
+                yield rows, dense, to_matrix(rows["slots"], len(first_slots)) + first_slots
+
+    return unpack
 
 
 def _logistic_sums(design: Design, weights: np.ndarray, tasks: int) -> np.ndarray:
     """The sums of ``add_logistic_sums`` over all rows: one matrix per task, added up in a tree."""
-    shape = (design.width + 1, design.width + 1)
-    number_count, scales = design.number_count, np.array(design.vector_scales)
-    first_slots = np.cumsum([1 + number_count + len(scales), *design.category_sizes])[:-1]
+    unpack, shape = _unpacker(design), (design.width + 1, design.width + 1)
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        slices = (batch.slice(start, _SLICE_ROWS) for batch in batches for start in range(0, len(batch), _SLICE_ROWS))
-        for rows in slices:
-            elements = filled(to_matrix(rows[VECTOR], len(scales)), 0.0) / scales
-            dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
-            indicators = to_matrix(rows["slots"], len(first_slots)) + first_slots
+        for rows, dense, indicators in unpack(batches):
             labels, row_weights = rows["true_label"].to_numpy(), rows["class_weight"].to_numpy()
             add_logistic_sums(sums, weights, dense, indicators, labels, row_weights)
         yield pa.record_batch({"sums": [sums.tobytes()]})
