@@ -46,7 +46,7 @@ def template(text: str, values: Mapping[str, str]) -> str:
     return f"concat({', '.join(pieces)})"
 
 
-def with_columns(table: DataFrame, **expressions: str) -> DataFrame:
+def with_columns(table: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in a single projection."""
     return table.withColumns({name: F.expr(text) for name, text in expressions.items()})
 

@@ -46,7 +46,7 @@ class Explainer:
 
     @classmethod
     def against(cls, background: DataFrame, model: LinearModel) -> "Explainer":
-        """Take the feature means over the whole background, in one pass."""
+        """Take the feature means over the whole background."""
         values = feature_tallies(background, model)
         # Averaging a constant adds rounding noise, which would then pass for a contribution.
         mean = f"IF(min(feature_value) = max(feature_value), min(feature_value), {_mean('feature_value')})"

@@ -69,7 +69,14 @@ def fit_model(
     compact = _compact_rows(full_rows, numbers, categories, sizes)
     with cached(_sized_for_passes(compact, sum(sizes) * (len(numbers) + features.vector_dimensions))) as compact:
         elements = _vector_terms(compact, features.vector_dimensions)
-        design = Design(compact, sum(sizes), len(numbers), list(map(len, categories)), [t.scale for t in elements])
+        design = Design(
+            compact,
+            total_weight=sum(sizes),
+            number_count=len(numbers),
+            category_sizes=[len(indicators) for indicators in categories],
+            vector_centers=[term.center for term in elements],
+            vector_scales=[term.scale for term in elements],
+        )
         solution = solver(design, features.max_iterations)
     model = LinearModel(features.mode, _weighted_terms(numbers, categories, elements, solution.weights))
     used = set(model.columns())
@@ -140,11 +147,10 @@ def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
 def _weighted_terms(
     numbers: Sequence[Term], categories: Sequence[Sequence[Term]], elements: Sequence[Term], solved: Sequence[float]
 ) -> tuple[Term, ...]:
-    """All terms, numbered and with their weights, after two corrections that change no prediction.
+    """All terms, numbered and with their weights.
 
-    Vector elements were fitted uncentred, so their centres move into the intercept. And exactly one
-    indicator of a column is ever 1, so their common level belongs in the unpenalised intercept too;
-    L-BFGS converges slowest in just that direction.
+    Exactly one indicator of a column is 1 in every training row, so their common level belongs in the
+    unpenalised intercept. It is moved there, since L-BFGS converges slowest in just that direction.
     """
     weights = iter(solved)
     intercept = next(weights)
@@ -153,6 +159,6 @@ def _weighted_terms(
     )
     levels = [fmean(term.weight for term in block) for block in categories]
     indicators = [t._replace(weight=t.weight - level) for block, level in zip(categories, levels) for t in block]
-    intercept += sum(levels) + sum(term.weight * term.center / term.scale for term in elements)
+    intercept += sum(levels)
     terms = [Term(0, "intercept", "intercept", fill_value=1.0, weight=intercept), *numbers, *indicators, *elements]
     return tuple(term._replace(term_no=number) for number, term in enumerate(terms))

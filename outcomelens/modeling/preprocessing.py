@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from outcomelens.functions.numbers import INFINITY, finite, finite_or
+from outcomelens.functions.numbers import INFINITY, finite, finite_or, is_finite
 from outcomelens.functions.sql import aggregate, constant, double, identifier, string, strings, with_columns
 from outcomelens.operators.ordering import running_sum, with_running_totals
 from outcomelens.operators.profiling import QUANTILE_ACCURACY, column_cells
@@ -152,9 +152,12 @@ def _exact_medians(rows: DataFrame, summaries: Mapping[str, Row]) -> dict[str, f
     brackets = {name: summary.bracket for name, summary in summaries.items() if summary.bracket[0] < summary.bracket[1]}
     if not brackets:
         return medians
-    clamped = ", ".join(_clamped(finite(identifier(name)), *bracket) for name, bracket in brackets.items())
-    values = rows.selectExpr(f"posexplode(array({clamped})) AS (column_no, value)").where("value IS NOT NULL")
-    counts = aggregate(values, ["column_no", "value"], n="count(*)")
+    cells = ", ".join(f"double({identifier(name)})" for name in brackets)
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (column_no, value)").where(is_finite("value"))
+    # Values outside a bracket become infinite, and so collapse into one count per side before the shuffle.
+    low, high = (f"{constant(limits, 'array<double>')}[column_no]" for limits in zip(*brackets.values()))
+    clamped = f"CASE WHEN value < {low} THEN -{INFINITY} WHEN value > {high} THEN {INFINITY} ELSE value END"
+    counts = aggregate(with_columns(values, value=clamped), ["column_no", "value"], n="count(*)")
     most_values = 4 + math.ceil(3 * _BRACKET_MARGIN * max(summary.observed for summary in summaries.values()))
     ranked = with_running_totals(counts, ["column_no"], "value", ["n"], max_group_rows=most_values)
     middle = ranked.where("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
@@ -163,11 +166,6 @@ def _exact_medians(rows: DataFrame, summaries: Mapping[str, Row]) -> dict[str, f
     return medians | dict(found.collect())
 
 
-def _clamped(value: str, low: float, high: float) -> str:
-    """Values outside the bracket become infinite, and so collapse into one count per side before the shuffle."""
-    return f"IF({value} < {double(low)}, -{INFINITY}, IF({value} > {double(high)}, {INFINITY}, {value}))"
-
-
 def _scaling(summary: Row, median: float | None) -> NumericScaling:
     """Pool the observed values with the imputed ones, which all equal the median."""
     if median is None:

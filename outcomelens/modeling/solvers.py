@@ -34,14 +34,15 @@ class Design:
     """Cached training rows in compact form.
 
     ``rows`` has ``true_label``, ``class_weight``, the standardised ``numbers``, each category
-    column's value as its index in ``slots``, and the raw ``embedding``, whose elements are to be divided
-    by ``vector_scales``. Weights are ordered: intercept, numbers, vector elements, indicators.
+    column's value as its index in ``slots``, and the raw ``embedding``, which is standardised as it is
+    read. Weights are ordered: intercept, numbers, vector elements, indicators.
     """
 
     rows: DataFrame
     total_weight: float
     number_count: int
     category_sizes: Sequence[int]
+    vector_centers: Sequence[float]
     vector_scales: Sequence[float]
 
     @property
@@ -112,14 +113,14 @@ def lbfgs(design: Design, max_iterations: int) -> Solution:
 
 def _unpacker(design: Design) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_Slice]]:
     """A function that turns batches into slices of rows with their dense features and the positions of their 1s."""
-    number_count, scales = design.number_count, np.array(design.vector_scales)
+    number_count, centers, scales = design.number_count, np.array(design.vector_centers), np.array(design.vector_scales)
     first_slots = np.cumsum([1 + number_count + len(scales), *design.category_sizes])[:-1]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
         for batch in batches:
             for start in range(0, len(batch), _SLICE_ROWS):
                 rows = batch.slice(start, _SLICE_ROWS)
-                elements = filled(to_matrix(rows[VECTOR], len(scales)), 0.0) / scales
+                elements = (filled(to_matrix(rows[VECTOR], len(scales)), 0.0) - centers) / scales
                 dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
                 yield rows, dense, to_matrix(rows["slots"], len(first_slots)) + first_slots
 

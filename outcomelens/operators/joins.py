@@ -27,7 +27,7 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str, *, hot_key_rows:
     A sample finds the frequent keys, and only their lookup rows are replicated. It decides where
     rows are joined and never which, so the result is that of a plain left join.
     """
-    hot_hashes = _hot_key_hashes(facts, key, hot_key_rows)
+    hot_hashes = [] if facts.isStreaming else _hot_key_hashes(facts, key, hot_key_rows)
     if not hot_hashes:
         return facts.join(lookup, key, "left")
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -96,10 +96,10 @@ FROM (SELECT *, {band("score")} AS own_band, unnest(['low', 'medium', 'high']) A
 GROUP BY {_RUN}, risk_band"""
 
 DISAGREEMENT = f"""
-WITH {PREDICTIONS}, judged AS (SELECT *, predicted = true_label AS ok, {band("score")} AS band FROM predictions)
+WITH {PREDICTIONS}, marked AS (SELECT *, predicted = true_label AS ok, {band("score")} AS band FROM predictions)
 SELECT run_name, m.model_mode, count(*) AS pair_count, count(*) FILTER (m.ok AND b.ok) AS both_right,
     count(*) FILTER (m.ok > b.ok) AS only_model_right, count(*) FILTER (m.ok < b.ok) AS only_baseline_right,
     count(*) FILTER (NOT (m.ok OR b.ok)) AS both_wrong, count(*) FILTER (m.band <> b.band) AS band_changes,
     avg(abs(m.score - b.score)) AS mean_abs_difference
-FROM judged m JOIN judged b USING (run_name, profile_id)
+FROM marked m JOIN marked b USING (run_name, profile_id)
 WHERE m.model_mode <> 'baseline' AND b.model_mode = 'baseline' GROUP BY run_name, m.model_mode"""

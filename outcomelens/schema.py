@@ -101,7 +101,7 @@ EXTERNAL_RECORD_TYPES = {
     "funding_rounds": "string",
 }
 
-_ROW_KEYS = (("profile_id",), ("row_id",), ("file_id", "line_no"), ("request_id",))
+_ROW_KEYS = (("row_id",), ("profile_id",), ("file_id", "line_no"), ("request_id",))
 
 
 def has_row_key(table: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from outcomelens.functions.sql import identifier
+from outcomelens.functions.sql import identifier, with_columns
 from outcomelens.schema import DECLARED_TYPES, STORED_NAMES, require_columns
 from outcomelens.sources import files
 
@@ -26,11 +26,14 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": 250_000,
     },
 }
+# Whatever the cluster's defaults, a write replaces all earlier subfolders and marks its own completion.
+_COMMIT_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
 
 _FEW_FILES = 4
 _SMALLEST_SHARE_BYTES = 256 * 1024
-_LARGEST_SPREAD_BYTES = 128 * 1024 * 1024
+_UNSPLIT_BYTES = 16 * 1024 * 1024
+_LARGEST_SPREAD_BYTES = 512 * 1024 * 1024
 
 
 def table_format(location: str) -> str:
@@ -67,7 +70,7 @@ def write_table(table: DataFrame, location: str, *, partition_by: str | None = N
     if file_format == "csv":
         table = _nan_as_null(table)
     writer = table.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("overwrite")
-    writer.save(str(location), partitionBy=partition_by)
+    writer.save(str(location), partitionBy=partition_by, **_COMMIT_OPTIONS)
     return spark.read.format(file_format).options(**_READ_OPTIONS[file_format]).schema(table.schema).load(str(location))
 
 
@@ -90,20 +93,18 @@ def _read_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def _shared_among_cores(table: DataFrame, location: str) -> DataFrame:
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     size = files.size_if_few_files(spark, location, _FEW_FILES) or 0
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size <= _LARGEST_SPREAD_BYTES else table
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+    if tasks <= 1 or size > _LARGEST_SPREAD_BYTES:
+        return table
+    # Spark cuts larger files into blocks, but all rows of a Parquet row group fall into one of them.
+    blocks = table.select("_metadata.file_path", "_metadata.file_block_start").distinct()
+    return table if size > _UNSPLIT_BYTES and 2 * blocks.count() > tasks else table.repartition(tasks)
 
 
 def _nan_as_null(table: DataFrame) -> DataFrame:
-    columns = ((identifier(name), kind) for name, kind in table.dtypes)
-    return table.selectExpr(
-        *(
-            f"IF(isnan({name}), NULL, {name}) AS {name}" if kind in ("double", "float") else name
-            for name, kind in columns
-        )
-    )
+    floating = [name for name, kind in table.dtypes if kind in ("double", "float")]
+    return with_columns(table, **{name: f"nullif({identifier(name)}, float('nan'))" for name in floating})
 
 
 def _check_replaceable(location: str, replacement: DataFrame) -> None:

@@ -28,7 +28,7 @@ def prepare_arrivals(
     """Keep ``companies`` model-ready, one row per name, and append the rows without a label to ``unlabelled``.
 
     The labelled row that comes first in the source wins, even if it arrives last. The stage is
-    always null, because whether it leaks the outcome can only be judged on a complete list.
+    always null, because whether it leaks the outcome can only be told from a complete list.
     """
     companies = VersionedTable(spark, files.join(output, "companies"), [NAME])
     unlabelled = VersionedTable(spark, files.join(output, "unlabelled"))
