@@ -6,7 +6,7 @@ ordinary width, and Spark ML's L-BFGS those with thousands of category values.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -78,7 +78,7 @@ def newton(design: Design, max_iterations: int) -> Solution:
             continue
         weights, best_loss = trial, loss
         gradient = sums[-1, :-1] + penalty @ weights
-        lower = np.tril(sums[:-1, :-1])
+        lower = sums[:-1, :-1]
         step = -np.linalg.solve(lower + np.tril(lower, -1).T + penalty, gradient)
         if -gradient @ step / 2 <= _NEWTON_TOLERANCE * loss:
             return Solution((weights + step).tolist(), iteration)
@@ -128,22 +128,27 @@ def _unpacker(design: Design) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_
 
 
 def _logistic_sums(design: Design, weights: np.ndarray, tasks: int) -> np.ndarray:
-    """The sums of ``add_logistic_sums`` over all rows: one matrix per task, added up in a tree."""
-    unpack, shape = _unpacker(design), (design.width + 1, design.width + 1)
+    """The sums of ``add_logistic_sums`` over all rows: one lower triangle per task, added up in a tree."""
+    unpack, size = _unpacker(design), design.width + 1
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
+        sums = np.zeros((size, size))
         for rows, dense, indicators in unpack(batches):
             labels, row_weights = rows["true_label"].to_numpy(), rows["class_weight"].to_numpy()
             add_logistic_sums(sums, weights, dense, indicators, labels, row_weights)
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"sums": [sums[np.tri(size, dtype=bool)].tobytes()]})
+
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+        return sum(parts, np.zeros(size * (size + 1) // 2))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer()).reshape(shape) for batch in batches for part in batch["sums"])
-        yield pa.record_batch({"sums": [sum(parts, np.zeros(shape)).tobytes()]})
+        yield pa.record_batch({"sums": [total(batches).tobytes()]})
 
     partial_sums = design.rows.mapInArrow(sum_rows, "sums binary")
     while tasks > _SUMS_PER_TASK:
         tasks = math.ceil(tasks / _SUMS_PER_TASK)
         partial_sums = partial_sums.repartition(tasks).mapInArrow(add_up, "sums binary")
-    return sum(np.frombuffer(row.sums).reshape(shape) for row in partial_sums.collect())
+    matrix = np.zeros((size, size))
+    matrix[np.tri(size, dtype=bool)] = total(partial_sums.toArrow().to_batches())
+    return matrix

@@ -31,7 +31,7 @@ _COMMIT_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcomm
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
 
 _FEW_FILES = 4
-_SMALLEST_SHARE_BYTES = 256 * 1024
+_SMALLEST_SHARE_BYTES = 64 * 1024
 _UNSPLIT_BYTES = 16 * 1024 * 1024
 _LARGEST_SPREAD_BYTES = 512 * 1024 * 1024
 
@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, location: str, required: Iterable[str] = (),
     if capitalised := set(table.columns).intersection(STORED_NAMES.values()):
         table = table.withColumnsRenamed({name: name.lower() for name in capitalised})
     require_columns(table, required, str(location))
-    return _shared_among_cores(table, location) if spread else table
+    return shared_among_cores(table, location) if spread else table
 
 
 def write_table(table: DataFrame, location: str, *, partition_by: str | None = None) -> DataFrame:
@@ -81,6 +81,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shared_among_cores(table: DataFrame, location: str) -> DataFrame:
+    """Repartition what was read from a few small files, if it would otherwise keep only a few cores busy."""
+    spark = table.sparkSession
+    size = files.size_if_few_files(spark, location, _FEW_FILES) or 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+    if tasks <= 1 or size > _LARGEST_SPREAD_BYTES:
+        return table
+    if size > _UNSPLIT_BYTES and not table.isStreaming:
+        # Spark cuts larger files into blocks, but all rows of a Parquet row group fall into one of them.
+        filled_blocks = table.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+        if 2 * filled_blocks > tasks:
+            return table
+    return table.repartition(tasks)
+
+
 def _read_csv(spark: SparkSession, location: str) -> DataFrame:
     reader = spark.read.options(**_READ_OPTIONS["csv"])
     header = reader.csv(str(location)).columns
@@ -91,17 +106,6 @@ def _read_csv(spark: SparkSession, location: str) -> DataFrame:
     return reader.schema(", ".join(declared)).csv(str(location))
 
 
-def _shared_among_cores(table: DataFrame, location: str) -> DataFrame:
-    spark = table.sparkSession
-    size = files.size_if_few_files(spark, location, _FEW_FILES) or 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-    if tasks <= 1 or size > _LARGEST_SPREAD_BYTES:
-        return table
-    # Spark cuts larger files into blocks, but all rows of a Parquet row group fall into one of them.
-    blocks = table.select("_metadata.file_path", "_metadata.file_block_start").distinct()
-    return table if size > _UNSPLIT_BYTES and 2 * blocks.count() > tasks else table.repartition(tasks)
-
-
 def _nan_as_null(table: DataFrame) -> DataFrame:
     floating = [name for name, kind in table.dtypes if kind in ("double", "float")]
     return with_columns(table, **{name: f"nullif({identifier(name)}, float('nan'))" for name in floating})

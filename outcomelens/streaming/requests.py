@@ -95,7 +95,7 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
     table = VersionedTable(spark, files.join(output, "enriched"))
     # Every micro-batch reads this copy, so the source table can be rebuilt while the stream runs.
     winners = materialize(external.select("name_key", *WINNER_COLUMNS))
-    fields = request_fields(arrivals.read(spark, SCORE_REQUESTS), texts=[NAME])
+    fields = request_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), texts=[NAME])
     requests = fields.where("is_valid").select("request_id", "requested_at", NAME)
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
@@ -108,7 +108,8 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
 
 
 def _scored(spark: SparkSession, arrivals: Arrivals, model: LinearModel, texts: Sequence[str] = ()) -> DataFrame:
-    fields = request_fields(arrivals.read(spark, SCORE_REQUESTS), model.columns("num"), [*model.columns("cat"), *texts])
+    requests = arrivals.read(spark, SCORE_REQUESTS, spread=True)
+    fields = request_fields(requests, model.columns("num"), [*model.columns("cat"), *texts])
     return with_risk(fields, model.for_serving())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from outcomelens.session import is_local
 from outcomelens.sources import files
+from outcomelens.sources.tables import shared_among_cores
 from outcomelens.sources.versioned import VersionedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,15 +47,17 @@ class Arrivals:
     files_per_batch: int = 1_000
     poll_interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows as a stream with the declared schema."""
+    def read(self, spark: SparkSession, schema: str, *, spread: bool = False) -> DataFrame:
+        """The arriving rows as a stream with the declared schema; ``spread`` shares a single file among the cores."""
         location = str(self.location)
         files.require(spark, location, "stream input")
-        if files.file_size(spark, location) is not None:
-            # The file source watches folders and patterns, so a single file is given as a pattern.
-            folder, separator, name = location.rpartition("/")
-            location = f"{folder}{separator}{{{name}}}"
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(location)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        if files.file_size(spark, location) is None:
+            return reader.parquet(location)
+        # The file source watches folders and patterns, so a single file is given as a pattern.
+        folder, separator, name = location.rpartition("/")
+        rows = reader.parquet(f"{folder}{separator}{{{name}}}")
+        return shared_among_cores(rows, location) if spread else rows
 
     def run(self, output: str, **sinks: Sink) -> None:
         """Run one query per named sink until all have finished; if one fails, stop the others and raise."""
