@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,8 +73,6 @@ _LOADERS: dict[str, Callable[[SparkSession, Any], Any]] = {
     "state_regions": inputs.read_state_regions,
     "delivery": inputs.read_external_records,
     "external": enrichment.read_external_companies,
-    "encoder": load_encoder,
-    "features": lambda spark, mode: FEATURE_SETS[mode],
     "models": lambda spark, locations: [LinearModel.load(spark, location) for location in locations],
 }
 _ARGUMENT_OPTIONS: dict[str, dict[str, Any]] = {
@@ -121,6 +120,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(parameter.name if is_required else "--" + parameter.name.replace("_", "-"), **options)
     if parameter.name == "model":
         command.add_argument("--mode", help="which model to use, if the location holds several")
+    if parameter.name == "features":
+        command.set_defaults(features=parameter.default.mode)
+        command.add_argument("--vector-dimensions", type=int, help="the width of the text vectors, if it is not 384")
+        command.add_argument("--min-category-rows", type=int, help="pool the category values that are rarer than this")
+    if parameter.name == "encoder":
+        command.add_argument("--dimensions", type=int, help="the width of the encoder's vectors, if it is not 384")
     if parameter.name == "arrivals":
         command.add_argument("--poll-interval", help="keep running and look for files this often, e.g. '1 minute'")
         command.add_argument("--files-per-batch", type=int)
@@ -128,9 +133,17 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def _loaded(spark: SparkSession, arguments: dict[str, Any]) -> dict[str, Any]:
     loaded = {name: _LOADERS[name](spark, value) if name in _LOADERS else value for name, value in arguments.items()}
+
+    def taken(*names: str) -> dict[str, Any]:
+        return {name: loaded.pop(name) for name in names if name in loaded}
+
     if "model" in loaded:
-        loaded["model"] = LinearModel.load(spark, loaded["model"], loaded.pop("mode", None))
+        loaded["model"] = LinearModel.load(spark, loaded["model"], **taken("mode"))
+    if "encoder" in loaded:
+        loaded["encoder"] = load_encoder(spark, loaded["encoder"], **taken("dimensions"))
+    if "features" in loaded:
+        changes = taken("vector_dimensions", "min_category_rows")
+        loaded["features"] = replace(FEATURE_SETS[loaded["features"]], **changes)
     if "arrivals" in loaded:
-        pacing = {name: loaded.pop(name) for name in ("poll_interval", "files_per_batch") if name in loaded}
-        loaded["arrivals"] = Arrivals(loaded["arrivals"], **pacing)
+        loaded["arrivals"] = Arrivals(loaded["arrivals"], **taken("poll_interval", "files_per_batch"))
     return loaded

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from outcomelens.functions.numbers import finite, readable_number
 from outcomelens.functions.sql import identifier, string
 
+_IS_STRING = "schema_of_variant(field) = 'STRING'"
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -38,16 +39,12 @@ def field_of(envelope: str, field: str) -> str:
     return f"get({envelope}.records, 0).{identifier(field)}"
 
 
-def text_value(variant: str) -> str:
-    """The JSON string that the variant holds; null for any other type."""
-    return f"CASE WHEN {_is_string(variant)} THEN try_cast({variant} AS STRING) END"
+def text_values(variants: str) -> str:
+    """For each variant of an array, the JSON string that it holds; null for any other type."""
+    return f"transform({variants}, field -> IF({_IS_STRING}, try_cast(field AS STRING), NULL))"
 
 
-def number_value(variant: str) -> str:
-    """A finite JSON number, a boolean as 1 or 0, or readable number text; otherwise null."""
-    from_text = readable_number(f"try_cast({variant} AS STRING)")
-    return f"IF({_is_string(variant)}, {from_text}, {finite(f'try_cast({variant} AS DOUBLE)')})"
-
-
-def _is_string(variant: str) -> str:
-    return f"schema_of_variant({variant}) = 'STRING'"
+def number_values(variants: str) -> str:
+    """For each variant of an array: a finite JSON number, a boolean as 1 or 0, or readable number text; else null."""
+    number = f"IF({_IS_STRING}, {readable_number('try_cast(field AS STRING)')}, try_cast(field AS DOUBLE))"
+    return f"transform(transform({variants}, field -> {number}), number -> {finite('number')})"

@@ -14,13 +14,18 @@ from outcomelens.schema import (
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Numeric and category columns, and the width of the text vector if one is used."""
+    """Numeric and category columns, and the width of the text vector if one is used.
+
+    Category values with fewer than ``min_category_rows`` training rows share one weight with the unseen
+    values. That is for columns with millions of values; by default every value has its own.
+    """
 
     mode: str
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = CATEGORIES
     vector_dimensions: int = 0
     max_iterations: int = 2_000
+    min_category_rows: int = 1
 
     @property
     def columns(self) -> tuple[str, ...]:

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +45,33 @@ class Fit:
         }
 
 
+class _Vocabulary(NamedTuple):
+    """The values of a category column that get an indicator, in order; rarer ones may share one more slot."""
+
+    column: str
+    values: list[str]
+    usual: str
+    pools_rare_values: bool
+
+    @property
+    def slots(self) -> int:
+        return len(self.values) + self.pools_rare_values
+
+    def terms(self, weights: Sequence[float]) -> tuple[list[Term], float]:
+        """The indicators for the fitted weights of the slots, and the level that moves into the intercept.
+
+        Exactly one slot is 1 in every training row, so moving a common level changes no prediction.
+        It is the weight of the pooled slot, which then needs no term. Without one it is the mean,
+        which is 0 at the optimum and is where L-BFGS converges slowest.
+        """
+        level = weights[-1] if self.pools_rare_values else fmean(weights)
+        terms = [
+            Term(0, f"cat__{self.column}_{v}", "cat", self.column, v, float(v == self.usual), weight=weight - level)
+            for v, weight in zip(self.values, weights)
+        ]
+        return terms, level
+
+
 def fit_model(
     rows: DataFrame,
     features: FeatureSet,
@@ -61,7 +90,7 @@ def fit_model(
         rows.sparkSession,
         lambda: preprocessing.class_sizes(rows),
         lambda: _number_terms(rows, features.numbers),
-        lambda: _category_terms(rows, features.categories),
+        lambda: _vocabularies(rows, features.categories, features.min_category_rows),
     )
     if not all(sizes):
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
@@ -73,7 +102,7 @@ def fit_model(
             compact,
             total_weight=sum(sizes),
             number_count=len(numbers),
-            category_sizes=[len(indicators) for indicators in categories],
+            category_sizes=[vocabulary.slots for vocabulary in categories],
             vector_centers=[term.center for term in elements],
             vector_scales=[term.scale for term in elements],
         )
@@ -97,19 +126,19 @@ def _number_terms(rows: DataFrame, columns: Sequence[str]) -> list[Term]:
     ]
 
 
-def _category_terms(rows: DataFrame, columns: Sequence[str]) -> list[list[Term]]:
-    """The indicators of each column that has any value."""
+def _vocabularies(rows: DataFrame, columns: Sequence[str], min_rows: int) -> list[_Vocabulary]:
     if not columns:
         return []
-    counts = preprocessing.category_counts(rows, columns).where("category_value IS NOT NULL").take(MAX_TERMS + 1)
+    frequent = f"category_value IS NOT NULL AND observed_count >= {min_rows}"
+    counts = preprocessing.category_counts(rows, columns).where(frequent).take(MAX_TERMS + 1)
     if len(counts) > MAX_TERMS:
-        raise UnusableDataError(f"{', '.join(columns)} have over {MAX_TERMS} distinct values; map them to coarser ones")
-    blocks = []
+        raise UnusableDataError(f"{', '.join(columns)} have over {MAX_TERMS} values; raise min_category_rows")
+    vocabularies = []
     for column in columns:
         if seen := {value: count for name, value, count in counts if name == column}:
             usual = min(seen, key=lambda value: (-seen[value], value))
-            blocks.append([Term(0, f"cat__{column}_{v}", "cat", column, v, float(v == usual)) for v in sorted(seen)])
-    return blocks
+            vocabularies.append(_Vocabulary(column, sorted(seen), usual, pools_rare_values=min_rows > 1))
+    return vocabularies
 
 
 def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
@@ -120,20 +149,21 @@ def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
 
 
 def _compact_rows(
-    rows: DataFrame, numbers: Sequence[Term], categories: Sequence[Sequence[Term]], class_sizes: Sequence[int]
+    rows: DataFrame, numbers: Sequence[Term], categories: Sequence[_Vocabulary], class_sizes: Sequence[int]
 ) -> DataFrame:
     """The rows in the form that ``Design`` describes."""
-    slot_columns = [f"_slot_{number}" for number in range(len(categories))]
-    for name, indicators in zip(slot_columns, categories):
-        usual = next(term for term in indicators if term.fill_value)
-        value = f"coalesce(string({identifier(usual.source_column)}), {string(usual.category)})"
-        rows = with_lookup(rows, name, value, {term.category: slot for slot, term in enumerate(indicators)}, "int")
+    slots = []
+    for number, vocabulary in enumerate(categories):
+        filled = f"coalesce(string({identifier(vocabulary.column)}), {string(vocabulary.usual)})"
+        own_slots = {value: slot for slot, value in enumerate(vocabulary.values)}
+        rows = with_lookup(rows, f"_slot_{number}", filled, own_slots, "int")
+        slots.append(f"coalesce(_slot_{number}, {len(own_slots)})")
     standardised = (f"{centered_number(term)} / {double(term.scale)}" for term in numbers)
     return rows.selectExpr(
         "true_label",
         f"{preprocessing.class_weight(class_sizes)} AS class_weight",
         f"CAST(array({', '.join(standardised)}) AS array<double>) AS numbers",
-        f"CAST(array({', '.join(slot_columns)}) AS array<int>) AS slots",
+        f"CAST(array({', '.join(slots)}) AS array<int>) AS slots",
         f"CAST({VECTOR} AS array<float>) AS {VECTOR}",
     )
 
@@ -145,20 +175,17 @@ def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
 
 
 def _weighted_terms(
-    numbers: Sequence[Term], categories: Sequence[Sequence[Term]], elements: Sequence[Term], solved: Sequence[float]
+    numbers: Sequence[Term], categories: Sequence[_Vocabulary], elements: Sequence[Term], solved: Sequence[float]
 ) -> tuple[Term, ...]:
-    """All terms, numbered and with their weights.
-
-    Exactly one indicator of a column is 1 in every training row, so their common level belongs in the
-    unpenalised intercept. It is moved there, since L-BFGS converges slowest in just that direction.
-    """
+    """All terms, numbered and with their weights."""
     weights = iter(solved)
     intercept = next(weights)
-    numbers, elements, *categories = (
-        [term._replace(weight=next(weights)) for term in block] for block in (numbers, elements, *categories)
-    )
-    levels = [fmean(term.weight for term in block) for block in categories]
-    indicators = [t._replace(weight=t.weight - level) for block, level in zip(categories, levels) for t in block]
-    intercept += sum(levels)
+    numbers = [term._replace(weight=next(weights)) for term in numbers]
+    elements = [term._replace(weight=next(weights)) for term in elements]
+    indicators = []
+    for vocabulary in categories:
+        block, level = vocabulary.terms(list(islice(weights, vocabulary.slots)))
+        indicators += block
+        intercept += level
     terms = [Term(0, "intercept", "intercept", fill_value=1.0, weight=intercept), *numbers, *indicators, *elements]
     return tuple(term._replace(term_no=number) for number, term in enumerate(terms))

@@ -1,5 +1,6 @@
 """Scoring JSON requests, and watching how they differ from what a model was trained on."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,28 @@ SUMMARY_NUMBERS = (
 )
 
 
+def model_fields(
+    requests: DataFrame,
+    model: LinearModel,
+    numbers: Sequence[str] = (),
+    texts: Sequence[str] = (),
+    *,
+    stored_names: bool = False,
+) -> DataFrame:
+    """``request_fields`` with all that the model reads, and any further numbers and texts."""
+    all_texts = [*model.columns("cat"), *(TEXTS if model.reads_vector else ()), *texts]
+    return request_fields(requests, [*model.columns("num"), *numbers], all_texts, stored_names=stored_names)
+
+
+def with_request_risk(fields: DataFrame, model: LinearModel, encoder: TextEncoder | None = None) -> DataFrame:
+    """``with_risk`` for ``model_fields``, whose texts are encoded first if the model reads vectors."""
+    if model.reads_vector:
+        if encoder is None:
+            raise MissingInputError(f"The {model.mode} model reads text vectors, so it needs an encoder")
+        fields = encoder.encode(fields, combined(TEXTS, collapse=False), "double")
+    return with_risk(fields, model)
+
+
 def predictions(
     requests: DataFrame, model: LinearModel, encoder: TextEncoder | None = None, *, stored_names: bool = False
 ) -> DataFrame:
@@ -51,13 +74,8 @@ def predictions(
 
     Gaps are filled as the given model says; pass ``model.for_serving()`` to treat them as zeros.
     """
-    if model.reads_vector and encoder is None:
-        raise MissingInputError(f"The {model.mode} model reads text vectors, so it needs an encoder")
-    numbers = [*model.columns("num"), *RULE_NUMBERS, *SUMMARY_NUMBERS]
-    texts = [NAME, *model.columns("cat"), *RULE_CATEGORIES, *SUMMARY_CATEGORIES, *(TEXTS if model.reads_vector else ())]
-    fields = request_fields(requests, numbers, texts, stored_names=stored_names).distinct()
-    if model.reads_vector:
-        fields = encoder.encode(fields, combined(TEXTS, collapse=False), "double")
+    numbers, texts = [*RULE_NUMBERS, *SUMMARY_NUMBERS], [NAME, *RULE_CATEGORIES, *SUMMARY_CATEGORIES]
+    fields = model_fields(requests, model, numbers, texts, stored_names=stored_names).distinct()
     prediction = f"""struct(
         {DISPLAY_NAME} AS {NAME},
         {string(model.mode)} AS model_mode,
@@ -68,7 +86,7 @@ def predictions(
         risk_band,
         {", ".join(REASON_LISTS)},
         struct({", ".join((*SUMMARY_CATEGORIES, *SUMMARY_NUMBERS))}) AS input_summary)"""
-    return with_reasons(with_risk(fields, model)).selectExpr(
+    return with_reasons(with_request_risk(fields, model, encoder)).selectExpr(
         "request_id", "requested_at", "is_valid", f"IF(is_valid, {prediction}, NULL) AS prediction", "rejected_payload"
     )
 
@@ -86,7 +104,7 @@ def prediction_documents(scored: DataFrame) -> DataFrame:
 
 def serving_skew(requests: DataFrame, model: LinearModel) -> DataFrame:
     """The requests with gaps, scored both with zeros for them and with the fill values of training."""
-    fields = request_fields(requests, model.columns("num"), model.columns("cat")).where("is_valid")
+    fields = model_fields(requests, model).where("is_valid")
     gaps = (f"IF({identifier(column)} IS NULL, {string(column)}, '')" for column in sorted(model.columns()))
     scored = with_columns(fields, missing_fields=f"array_remove(array({', '.join([string(''), *gaps])}), '')")
     for side, variant in (("serving", model.for_serving()), ("training", model)):

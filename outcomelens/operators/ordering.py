@@ -52,15 +52,16 @@ def with_running_totals(
 
     # Range limits come from a sample, so the two uses below must read the same stored assignment.
     ranged = materialize(in_ranges(table, groups, order))
-    per_range = [*groups, RANGE]
-    range_sums = aggregate(ranged, per_range, **{value: f"sum({value})" for value in values})
+    range_sums = aggregate(ranged, [*groups, RANGE], **{value: f"sum({value})" for value in values})
+    # As one struct, the join key also matches groups whose value is null.
+    piece = f"struct({', '.join(groups)}, {RANGE})"
     offsets = with_columns(range_sums, **totals(RANGE)).selectExpr(
-        *per_range,
+        f"{piece} AS _piece",
         *(f"{value}_so_far - {value} AS {value}_so_far" for value in values),
         *(f"{value}_total" for value in values),
     )
-    lifted = {f"{value}_so_far": f"{value}_so_far + {running_sum(value, per_range, order)}" for value in values}
-    return with_columns(ranged.join(offsets, per_range), **lifted)
+    lifted = {f"{value}_so_far": f"{value}_so_far + {running_sum(value, ['_piece'], order)}" for value in values}
+    return with_columns(with_columns(ranged, _piece=piece).join(offsets, "_piece"), **lifted).drop("_piece")
 
 
 def numbered(bounded: DataFrame, name: str, order: str, first: int = 1) -> DataFrame:

@@ -1,10 +1,10 @@
 """Scoring requests: from JSON payloads to typed fields, and the quality of these fields."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from outcomelens.functions.json_fields import field_of, is_one_object, number_value, parsed_envelope, text_value
+from outcomelens.functions.json_fields import field_of, is_one_object, number_values, parsed_envelope, text_values
 from outcomelens.functions.numbers import ratio
 from outcomelens.functions.sql import aggregate, identifier, strings, with_columns, with_costly_column
 from outcomelens.functions.text import combined
@@ -25,9 +25,7 @@ def request_fields(
     fields = {"numbers": list(dict.fromkeys(numbers)), "texts": list(dict.fromkeys(texts))}
     spelling = STORED_NAMES if stored_names else {}
     keys = {kind: [spelling.get(name, name) for name in names] for kind, names in fields.items()}
-    values = f"""named_struct(
-        'numbers', transform(numbers, field -> {number_value("field")}),
-        'texts', transform(texts, field -> {text_value("field")}))"""
+    values = f"struct({number_values('numbers')} AS numbers, {text_values('texts')} AS texts)"
     return with_costly_column(_with_variants(requests, **keys), "typed", values).selectExpr(
         "request_id",
         "requested_at",
@@ -56,20 +54,18 @@ def serving_form(requests: DataFrame) -> DataFrame:
 
 def field_quality(requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
     """Per field, in how many valid requests it is absent, null, readable or unreadable."""
-
-    def letters(variants: str, read: Callable[[str], str]) -> str:
-        return f"""transform({variants}, field -> CASE
-            WHEN field IS NULL THEN 'a'
-            WHEN is_variant_null(field) THEN 'n'
-            WHEN {read("field")} IS NOT NULL THEN 'r'
-            ELSE 'u'
-        END)"""
-
     numbers, texts = [name for name in fields if name in NUMBERS], [name for name in fields if name not in NUMBERS]
     valid = _with_variants(requests, numbers, texts).where("is_valid")
     # Only one letter per field is shuffled to drop repeats. The empty seed keeps every field in the report.
-    all_letters = f"concat_ws('', {letters('numbers', number_value)}, {letters('texts', text_value)})"
-    states = valid.selectExpr("request_id", f"{all_letters} AS letters").distinct()
+    letter = """(field, value) -> CASE
+        WHEN field IS NULL THEN 'a'
+        WHEN is_variant_null(field) THEN 'n'
+        WHEN value IS NOT NULL THEN 'r'
+        ELSE 'u'
+    END"""
+    number_letters = f"zip_with(numbers, {number_values('numbers')}, {letter})"
+    text_letters = f"zip_with(texts, {text_values('texts')}, {letter})"
+    states = valid.selectExpr("request_id", f"concat_ws('', {number_letters}, {text_letters}) AS letters").distinct()
     seed = requests.sparkSession.range(0, 1, 1, 1).selectExpr("id", "''")
     names = f"posexplode(array({strings(numbers + texts)})) AS (position, field_name)"
     cells = states.union(seed).selectExpr("letters", names)

@@ -1,15 +1,13 @@
 """Streaming jobs over scoring requests. Payloads are parsed and scored before any shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.functions.risk import band_level, risk_band
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import is_blank, name_key, trimmed
+from outcomelens.modeling.encoders import TextEncoder
 from outcomelens.modeling.linear_model import LinearModel
-from outcomelens.modeling.scoring import with_risk
-from outcomelens.modeling.serving import DISPLAY_NAME, PROBABILITY_DECIMALS
+from outcomelens.modeling.serving import DISPLAY_NAME, PROBABILITY_DECIMALS, model_fields, with_request_risk
 from outcomelens.operators.external import WINNER_COLUMNS, with_external_features
 from outcomelens.operators.joins import rows_touched_by
 from outcomelens.operators.requests import request_fields
@@ -23,11 +21,13 @@ from outcomelens.streaming.runner import Arrivals, Sink, first_arrivals
 _REQUEST = "struct(requested_at, request_id, failure_probability)"
 
 
-def score_arrivals(spark: SparkSession, arrivals: Arrivals, model: LinearModel, output: str) -> VersionedTable:
+def score_arrivals(
+    spark: SparkSession, arrivals: Arrivals, model: LinearModel, output: str, *, encoder: TextEncoder | None = None
+) -> VersionedTable:
     """Append each request's score to ``predictions``, and payloads that are no JSON object to ``quarantine``."""
     predictions = VersionedTable(spark, files.join(output, "predictions"))
     quarantine = VersionedTable(spark, files.join(output, "quarantine"))
-    scores = _scored(spark, arrivals, model, [NAME]).selectExpr(
+    scores = _scored(spark, arrivals, model, encoder).selectExpr(
         "request_id",
         "requested_at",
         f"{DISPLAY_NAME} AS {NAME}",
@@ -74,7 +74,7 @@ def watch_companies(spark: SparkSession, arrivals: Arrivals, model: LinearModel,
     A row remembers the company's last two requests, which is all that a late one can displace.
     """
     table = VersionedTable(spark, files.join(output, "watch_list"), [NAME])
-    named = _scored(spark, arrivals, model, [NAME]).where(f"NOT {is_blank(NAME)}")
+    named = _scored(spark, arrivals, model).where(f"NOT {is_blank(NAME)}")
     requests = named.selectExpr(f"{trimmed(NAME)} AS {NAME}", "request_id", "requested_at", "failure_probability")
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
@@ -107,10 +107,11 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
     return table
 
 
-def _scored(spark: SparkSession, arrivals: Arrivals, model: LinearModel, texts: Sequence[str] = ()) -> DataFrame:
-    requests = arrivals.read(spark, SCORE_REQUESTS, spread=True)
-    fields = request_fields(requests, model.columns("num"), [*model.columns("cat"), *texts])
-    return with_risk(fields, model.for_serving())
+def _scored(
+    spark: SparkSession, arrivals: Arrivals, model: LinearModel, encoder: TextEncoder | None = None
+) -> DataFrame:
+    fields = model_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), model, texts=[NAME])
+    return with_request_risk(fields, model.for_serving(), encoder)
 
 
 def _watch_rows(candidates: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def test_keep_first_reduces_keys_before_the_shuffle_and_keeps_rows_whole(spark,
 
 def test_running_totals_over_several_ranges_equal_a_plain_cumulative_sum(spark):
     chance = random.Random(3)
-    groups = {name: [chance.randrange(9) for _ in range(size)] for name, size in (("hot", 2_000), ("cold", 3))}
+    groups = {name: [chance.randrange(9) for _ in range(size)] for name, size in (("hot", 2_000), (None, 3))}
     rows = [(f"{name} {place}", name, place, n) for name, values in groups.items() for place, n in enumerate(values)]
     chance.shuffle(rows)
     totals = with_running_totals(

@@ -9,15 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from outcomelens import cli
 from outcomelens.plans.enrichment import read_external_companies
 from outcomelens.queries import streams_sql
+from outcomelens.queries.requests import score_requests_embedding
 from outcomelens.queries.shared_sql import RAW, REQUESTS
 from outcomelens.schema import TARGET
 from outcomelens.sources import versioned
 from outcomelens.sources.versioned import VersionedTable
 from outcomelens.streaming import holdouts, raw_feed, requests
 from outcomelens.streaming.runner import Arrivals
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, by_key, duckdb_over
 
 
 @pytest.fixture
@@ -73,6 +75,14 @@ def test_each_request_is_scored_or_quarantined_once(spark, small, output, run_ro
     assert_holds(VersionedTable(spark, f"{output}/quarantine"), rejected)
 
 
+def test_a_stream_scores_with_text_vectors_as_the_batch_job_does(spark, tiny, output):
+    inputs = [tiny.path("score_requests"), tiny.path("model_terms")]
+    cli.main(["stream-scores", *inputs, output, "--mode", "embedding", "--encoder", tiny.path("token_vectors")])
+    streamed = VersionedTable(spark, f"{output}/predictions").read()
+    batch = score_requests_embedding(spark, tiny.location)
+    assert by_key(streamed, "request_id", "failure_probability") == by_key(batch, "request_id", "failure_probability")
+
+
 def test_late_requests_correct_the_daily_bands(spark, small, output, run_roughly, assert_holds):
     table = run_roughly(
         "score_requests", lambda arrivals: requests.count_daily_bands(spark, arrivals, small.model(), output)

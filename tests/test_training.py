@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
+from outcomelens.functions.sql import with_columns
 from outcomelens.modeling import fitting, solvers
 from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, FeatureSet
 from outcomelens.modeling.fitting import fit_model
@@ -84,6 +86,17 @@ def test_both_solvers_find_the_exact_optimum_on_odd_rows(spark, monkeypatch, sol
     assert (fit.dropped_numbers, fit.dropped_categories) == (["empty"], ["blank"])
 
 
+def test_pooled_rare_values_score_like_one_shared_value(spark):
+    town = "IF(profile_id % 4 = 0 OR town IS NULL AND profile_id % 2 = 0, {}, town)"
+    rare = with_columns(odd_rows(spark), town=town.format("string(profile_id)")).where("town IS NOT NULL")
+    shared = with_columns(odd_rows(spark), town=town.format("'rare'")).where("town IS NOT NULL").toPandas()
+    model = fit_model(rare, replace(ODD_FEATURES, min_category_rows=2)).model
+    expected = optimal_probabilities(shared, shared.profile_id >= 0, ODD_FEATURES)
+    assert len(model.indicators("town")) == 6
+    found = by_key(with_risk(rare, model), "profile_id", "failure_probability")
+    assert found == pytest.approx(dict(zip(shared.profile_id, expected)), abs=1e-4)
+
+
 def test_perfectly_separated_classes_still_give_finite_weights(spark):
     rows = spark.range(0, 400, 1, 1).selectExpr(
         "id AS profile_id", "int(id < 5) AS true_label", "double(id < 5) AS amount"
