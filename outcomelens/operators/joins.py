@@ -16,9 +16,9 @@ Lookup = Mapping[str, object] | DataFrame
 MAX_INLINE_ENTRIES = 256
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str, *, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -27,10 +27,10 @@ def join_salted(facts: DataFrame, lookup: DataFrame, key: str, *, hot_key_rows:
     A sample finds the frequent keys, and only their lookup rows are replicated. It decides where
     rows are joined and never which, so the result is that of a plain left join.
     """
-    hot_hashes = [] if facts.isStreaming else _hot_key_hashes(facts, key, hot_key_rows)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = [] if facts.isStreaming else _hot_key_hashes(facts, key, hot_key_rows, tasks)
     if not hot_hashes:
         return facts.join(lookup, key, "left")
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = f"IF(xxhash64({identifier(key)}) IN ({', '.join(map(str, hot_hashes))}), {4 * tasks}, 1)"
     salted = with_columns(facts, _salt=f"int(pmod(xxhash64({', '.join(row_key(facts))}), {salts}))")
     replicated = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
@@ -76,9 +76,14 @@ def with_lookup(table: DataFrame, name: str, key: str, lookup: Lookup, value_typ
     return with_columns(joined, **{name: f"CAST(_value AS {value_type})"}).drop("_key", "_value")
 
 
-def _hot_key_hashes(facts: DataFrame, key: str, hot_key_rows: int) -> list[int]:
-    """Hashes of the most frequent keys, null included. Any other key holds under 1/MAX_HOT_KEYS of the rows."""
+def _hot_key_hashes(facts: DataFrame, key: str, hot_key_rows: int, tasks: int) -> list[int]:
+    """Hashes of the keys, null included, that have ``hot_key_rows`` and would fill half a task on their own.
+
+    A key beyond the ``MAX_HOT_KEYS`` most frequent holds too small a share to matter, and is joined unsalted.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
     sampled = facts.sample(fraction, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
-    hot = sampled.groupBy("key_hash").count().where(f"count >= {hot_key_rows * fraction}")
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    frequent = sampled.rollup("key_hash").count().where(f"count >= {hot_key_rows * fraction}")
+    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if 2 * tasks * count >= total]

@@ -34,11 +34,12 @@ def explain_companies(
     """
     companies = read_companies(spark, table, model.columns(), spread=True)
     identity = [*row_key(companies), *([NAME] if NAME in companies.columns else [])]
+    inputs = model.columns()
     if model.reads_vector:
-        companies = with_vectors(companies, read_vectors(spark, vectors)).select(*identity, *model.columns(), VECTOR)
+        companies, inputs = with_vectors(companies, read_vectors(spark, vectors)), [*inputs, VECTOR]
 
-    # Four passes follow, so a join with the vectors is done only once.
-    with cached(companies, when=model.reads_vector and vectors is not None):
+    # Four passes follow, so the table is parsed and joined only once.
+    with cached(companies.select(*identity, *inputs)) as companies:
         background = uniform_sample(companies, background_size, seed) if background_size else companies
         explainer = Explainer.against(background, model)
         explanations, _ = concurrently(
@@ -66,10 +67,9 @@ def _explain_each(companies: DataFrame, identity: list[str], explainer: Explaine
 def _explain_overall(companies: DataFrame, explainer: Explainer, output: str) -> None:
     importance = write_table(explainer.importance(companies), files.join(output, "importance"))
     distribution = explainer.distribution(companies, attribution.leading_positions(importance))
+    bars = attribution.importance_chart(importance, explainer.model)
     concurrently(
         companies.sparkSession,
-        lambda: write_table(
-            attribution.importance_chart(importance, explainer.model), files.join(output, "importance_chart")
-        ),
+        lambda: write_table(bars, files.join(output, "importance_chart")),
         lambda: write_table(distribution, files.join(output, "distribution_chart")),
     )

@@ -27,13 +27,12 @@ def prepare_companies(
     state_regions: Lookup = STATE_REGIONS,
     as_of_year: int = AS_OF_YEAR,
     keep_unknown_names: bool = False,
-    multiline: bool = True,
 ) -> JobResult:
     """Label, de-leak and de-duplicate a raw list (CSV or Parquet) into ``companies``, with ``report.json``.
 
     Unlabelled rows go before duplicates do, so that one cannot hide a labelled row of its company.
     """
-    raw = read_raw_companies(spark, source, multiline=multiline)
+    raw = read_raw_companies(spark, source)
     source_column = label_source(raw)
     rows = with_label(raw, status_labels, source_column)
     stage_leaks = f"bool_or({IS_LABELLED} AND {is_outcome_stage('stage')})"

@@ -62,11 +62,10 @@ def global_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
         model = data.model(mode)
         return attribution.importance_chart(Explainer.against(companies, model).importance(companies), model)
 
-    profiles = data.profiles(spread=True)
     baseline, embedding = concurrently(
         spark,
-        lambda: chart("baseline", profiles),
-        lambda: chart("embedding", with_vectors(profiles, data.table("profile_vectors"))),
+        lambda: chart("baseline", data.profiles()),
+        lambda: chart("embedding", with_vectors(data.profiles(spread=True), data.table("profile_vectors"))),
     )
     return baseline.union(embedding)
 
@@ -97,11 +96,10 @@ def importance_by_source_column(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def explain_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What raised and what lowered each request's baseline risk, compared with the known companies."""
-    _, explainer = _baseline_explainer(spark, sf_dir)
-    return request_explanations(DataFolder(spark, sf_dir).requests(), explainer)
+    data = DataFolder(spark, sf_dir)
+    return request_explanations(data.requests(), Explainer.against(data.profiles(), data.model()))
 
 
 def _baseline_explainer(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Explainer]:
     data = DataFolder(spark, sf_dir)
-    profiles = data.profiles(spread=True)
-    return profiles, Explainer.against(profiles, data.model())
+    return data.profiles(spread=True), Explainer.against(data.profiles(), data.model())

@@ -15,7 +15,7 @@ from outcomelens.operators.ordering import running_sum, with_running_totals
 from outcomelens.schema import EXTERNAL_RECORD_TYPES, VECTOR, has_row_key
 from outcomelens.sources import files
 from outcomelens.sources.scratch import materialize
-from outcomelens.sources.tables import read_table, table_format
+from outcomelens.sources.tables import is_worth_splitting, read_table, table_format
 from outcomelens.vocabulary import COLUMN_ALIASES
 
 _EXTERNAL_ALIASES = {
@@ -25,17 +25,14 @@ _EXTERNAL_ALIASES = {
 }
 
 
-def read_raw_companies(
-    spark: SparkSession, location: str, *, multiline: bool = True, spread: bool = False
-) -> DataFrame:
+def read_raw_companies(spark: SparkSession, location: str) -> DataFrame:
     """A raw company list with any header style, as text cells under canonical names and with a ``row_id``.
 
-    CSV files must share one header; ``read_export_lines`` is for those that do not. Turn
-    ``multiline`` off if no value holds a line break, so that Spark can split a large file.
+    CSV files must share one header; ``read_export_lines`` is for those that do not.
     """
     if table_format(location) == "csv":
-        return canonical_columns(_read_raw_csv(spark, location, multiline))
-    return canonical_columns(read_companies(spark, location, spread=spread))
+        return canonical_columns(_read_raw_csv(spark, location))
+    return canonical_columns(read_companies(spark, location))
 
 
 def read_companies(
@@ -115,10 +112,10 @@ def _read_lookup(spark: SparkSession, location: str, key: str, value: str) -> Lo
     return as_lookup(read_table(spark, location, (key, value)).select(key, value))
 
 
-def _read_raw_csv(spark: SparkSession, location: str, multiline: bool) -> DataFrame:
+def _read_raw_csv(spark: SparkSession, location: str) -> DataFrame:
     """Headers are read as data, because Spark would rename empty and repeated ones."""
     files.require(spark, location, "raw company list")
-    cells = spark.read.csv(str(location), escape='"', multiLine=multiline)
+    cells = spark.read.csv(str(location), escape='"', multiLine=not is_worth_splitting(spark, location))
     numbered = _in_source_order(cells)
     headers = numbered.where("line_no = 0").select(*cells.columns).distinct().take(2)
     if len(headers) != 1:

@@ -26,13 +26,12 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(table: DataFrame, when: bool = True) -> Iterator[DataFrame]:
+def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors during the block. Its lineage stays, so lost parts are recomputed."""
     try:
-        yield table.persist() if when else table
+        yield table.persist()
     finally:
-        if when:
-            table.unpersist()
+        table.unpersist()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -30,6 +30,7 @@ _WRITE_OPTIONS = {
 _COMMIT_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}}
 
+# Sizes that decide whether an input is shared among more tasks than it has files.
 _FEW_FILES = 4
 _SMALLEST_SHARE_BYTES = 64 * 1024
 _UNSPLIT_BYTES = 16 * 1024 * 1024
@@ -96,8 +97,16 @@ def shared_among_cores(table: DataFrame, location: str) -> DataFrame:
     return table.repartition(tasks)
 
 
+def is_worth_splitting(spark: SparkSession, csv_location: str) -> bool:
+    """Whether a CSV file is too large for one task, and no value holds a line break that would forbid splitting it."""
+    lines = spark.read.text(str(csv_location))
+    if lines.where(f"_metadata.file_size > {_UNSPLIT_BYTES}").isEmpty():
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def _read_csv(spark: SparkSession, location: str) -> DataFrame:
-    reader = spark.read.options(**_READ_OPTIONS["csv"])
+    reader = spark.read.options(**_READ_OPTIONS["csv"]).option("multiLine", not is_worth_splitting(spark, location))
     header = reader.csv(str(location)).columns
     if header and header[-1].endswith("\r"):
         header[-1] = header[-1].removesuffix("\r")

@@ -1,5 +1,6 @@
 """Reading and writing tables. The awkward texts are made up for the tests."""
 
+import csv
 import itertools
 import math
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
 from outcomelens.plans.preparation import convert_table
-from outcomelens.sources import inputs
+from outcomelens.sources import inputs, tables
 from outcomelens.sources.scratch import materialize
 from outcomelens.sources.tables import read_table, small_table, write_table
 from outcomelens.sources.versioned import VersionedTable
@@ -80,6 +81,25 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path, co
     }
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last_name", ['a "b", c', "line\nbreak"])
+def test_a_large_csv_file_is_split_only_if_no_value_spans_lines(
+    spark, tmp_path, configure, monkeypatch, last_name, line_end
+):
+    monkeypatch.setattr(tables, "_UNSPLIT_BYTES", 1_000)
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    names = [*(f"company {number}" for number in range(300)), last_name]
+    location = tmp_path / "companies.csv"
+    with location.open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("profile_id", "startup_name"), *enumerate(names)])
+
+    table = read_table(spark, str(location))
+    assert by_key(table, "profile_id", "startup_name") == dict(enumerate(names))
+    assert (table.rdd.getNumPartitions() > 1) == ("\n" not in last_name)
+    raw = by_key(inputs.read_raw_companies(spark, str(location)), "row_id", "startup_name")
+    assert [raw[row_id] for row_id in sorted(raw)] == names
+
+
 def test_raw_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,status\nAcme,closed\n")
     (tmp_path / "b.csv").write_text("status,name\nclosed,Bolt\n")
