@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 
+from outcomelens.errors import UnusableDataError
 from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix, to_sparse_vectors
 from outcomelens.schema import VECTOR
 
@@ -73,7 +74,9 @@ def newton(design: Design, max_iterations: int) -> Solution:
         trial = weights + step
         sums = _logistic_sums(design, trial, tasks)
         loss = sums[-1, -1] + trial @ penalty @ trial / 2
-        if not loss <= best_loss:
+        if not np.isfinite(sums).all():
+            raise UnusableDataError("Some feature values are too large to be standardised")
+        if loss > best_loss:
             step = step / 2
             continue
         weights, best_loss = trial, loss

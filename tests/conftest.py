@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.queries.folder import DataFolder
 from outcomelens.session import build_session
+from tests.rough_tables import write_rough_copy
 from tests.support import data_folder
 
 
@@ -28,8 +29,9 @@ def tiny(spark) -> DataFolder:
 
 
 @pytest.fixture(scope="session")
-def small(spark) -> DataFolder:
-    return DataFolder(spark, data_folder("sf0.01"))
+def rough(spark, tmp_path_factory) -> DataFolder:
+    """Ten times the rows of ``tiny``, with odd values, repeats and hot keys added."""
+    return DataFolder(spark, write_rough_copy(data_folder("sf0.01"), tmp_path_factory.mktemp("rough")))
 
 
 @pytest.fixture

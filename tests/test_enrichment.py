@@ -84,13 +84,19 @@ def test_a_stopped_upsert_leaves_the_table_complete_and_can_be_repeated(spark, d
     assert deliver((2, "Acme", "6")) == {"acme": (2, 2, "updated")}
 
 
-def test_duplicate_estimates_are_close_to_exact_counts(spark, small):
-    records = small.external_records().toPandas()
+def test_a_company_of_several_sources_counts_once_overall(spark):
+    rows = [("a", "Acme"), ("a", "Acme"), ("a", "Bolt"), ("b", "ACME!"), ("b", None), ("c", "unknown"), ("c", "--")]
+    estimates = duplicate_estimates(small_table(spark, rows, "source_name string, company_name string"))
+    assert set(map(tuple, estimates.collect())) == {("a", 3, 2, 1), ("b", 1, 1, 0), (None, 4, 2, 2)}
+
+
+def test_duplicate_estimates_are_close_to_exact_counts(spark, rough):
+    records = rough.external_records().toPandas()
     records["key"] = [re.sub(r"[\W_]+", "_", (name or "").lower()).strip("_") for name in records.company_name]
     named = records[~records.key.isin(["", "unknown"])]
     groups = {None: named, **dict(list(named.groupby("source_name")))}
     estimates = by_key(
-        approx_external_duplicates(spark, small.location),
+        approx_external_duplicates(spark, rough.location),
         "source_name",
         "row_count",
         "company_estimate",
@@ -100,4 +106,4 @@ def test_duplicate_estimates_are_close_to_exact_counts(spark, small):
     for source, (rows, companies, duplicates) in estimates.items():
         assert rows == len(groups[source]) == companies + duplicates
         assert companies == pytest.approx(groups[source].key.nunique(), rel=0.03)
-    assert [tuple(row) for row in duplicate_estimates(small.external_records().limit(0)).collect()] == [(None, 0, 0, 0)]
+    assert [tuple(row) for row in duplicate_estimates(rough.external_records().limit(0)).collect()] == [(None, 0, 0, 0)]

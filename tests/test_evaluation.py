@@ -103,11 +103,11 @@ def test_the_auc_estimate_keeps_its_bound_on_tied_and_crowded_scores(hard_scores
     assert estimates == pytest.approx(expected, abs=0.0012)
 
 
-def test_the_auc_estimate_counts_every_logged_prediction_once(spark, small):
-    groups = evaluation.usable_predictions(small.table("test_predictions")).toPandas().groupby(
+def test_the_auc_estimate_counts_every_logged_prediction_once(spark, rough):
+    groups = evaluation.usable_predictions(rough.table("test_predictions")).toPandas().groupby(
         ["run_name", "model_mode"]
     )
-    estimates = approx_roc_auc(spark, small.location).collect()
+    estimates = approx_roc_auc(spark, rough.location).collect()
     assert len(estimates) == len(groups)
     for run, mode, failed, survived, estimate in estimates:
         rows = groups.get_group((run, mode))

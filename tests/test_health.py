@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from outcomelens.errors import MissingColumnsError
-from outcomelens.operators.profiling import leak_audit
+from outcomelens.operators.profiling import approximate_profile, leak_audit
 from outcomelens.plans.health import check_health
 from outcomelens.queries.health import approx_numeric_profile
 from outcomelens.schema import NAME, NUMBERS, TARGET
@@ -48,9 +48,18 @@ def test_the_leak_audit_takes_other_words_and_finds_overlapping_ones(spark):
     )
 
 
-def test_the_approximate_profile_stays_within_its_bounds(spark, small):
-    profiles = small.profiles().toPandas()
-    rows = approx_numeric_profile(spark, small.location).collect()
+def test_the_approximate_profile_counts_only_finite_values(spark):
+    values = [3.0, 0.0, -0.0, 1.0, 2.0, None, math.nan, math.inf, -math.inf]
+    table = small_table(spark, [(value, math.nan) for value in values], "mixed double, empty double")
+    assert sorted(map(tuple, approximate_profile(table, table.columns).collect())) == [
+        ("empty", 0, None, None, None, None, None, 0),
+        ("mixed", 5, 0.0, 3.0, 0.0, 1.0, 2.0, 4),
+    ]
+
+
+def test_the_approximate_profile_stays_within_its_bounds(spark, rough):
+    profiles = rough.profiles().toPandas()
+    rows = approx_numeric_profile(spark, rough.location).collect()
     assert sorted(row.column_name for row in rows) == sorted(NUMBERS)
     for row in rows:
         values = profiles[row.column_name][lambda column: np.isfinite(column)]

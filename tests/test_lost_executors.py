@@ -33,8 +33,8 @@ def test_a_fit_recomputes_its_cached_rows(spark, tiny):
 
 
 @pytest.mark.parametrize("measure", [evaluation.classification_metrics, evaluation.recall_thresholds])
-def test_sums_over_sampled_ranges_are_recomputed_alike(spark, small, measure):
-    table = measure(evaluation.usable_predictions(small.table("test_predictions")))
+def test_sums_over_sampled_ranges_are_recomputed_alike(spark, rough, measure):
+    table = measure(evaluation.usable_predictions(rough.table("test_predictions")))
     before = set(table.collect())
     lose_executors(spark)
     assert set(table.collect()) == before

@@ -24,8 +24,7 @@ from outcomelens.queries import (
     training,
     training_sql,
 )
-from tests.rough_tables import write_rough_copy
-from tests.support import assert_same_rows, data_folder, duckdb_over
+from tests.support import assert_same_rows, duckdb_over
 
 STATEMENTS = {
     preparation.prepare_companies: preparation_sql.PREPARED_COMPANIES,
@@ -101,13 +100,8 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory) -> str:
-    return write_rough_copy(data_folder("sf0.01"), tmp_path_factory.mktemp("rough"))
-
-
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query):
-    expected = duckdb_over(folder).sql(STATEMENTS[query]).to_arrow_table()
+def test_query_matches_its_sql(spark, rough, query):
+    expected = duckdb_over(rough.location).sql(STATEMENTS[query]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder).toArrow(), expected)
+    assert_same_rows(query(spark, rough.location).toArrow(), expected)

@@ -1,5 +1,6 @@
 """Whole runs from raw rows to a model, and the command line."""
 
+import itertools
 import json
 import math
 from pathlib import Path
@@ -9,8 +10,9 @@ import pytest
 from outcomelens import cli
 from outcomelens.errors import StepFailedError
 from outcomelens.operators.companies import with_numbers
-from outcomelens.plans.runs import run_enriched
+from outcomelens.plans.runs import run_embedding, run_enriched
 from outcomelens.queries.training import run_raw_to_embedding_model, run_raw_to_enriched_model
+from outcomelens.sources.tables import small_table
 from tests.brute_force import pairwise_auc
 from tests.support import assert_same_rows
 
@@ -19,9 +21,9 @@ from tests.support import assert_same_rows
     ("query", "single_signal"),
     [(run_raw_to_enriched_model, "relationships"), (run_raw_to_embedding_model, "funding_total_usd")],
 )
-def test_a_run_ranks_its_holdout_about_as_well_as_the_best_single_signal(spark, small, query, single_signal):
-    rows = query(spark, small.location).join(
-        with_numbers(small.raw_companies()).select("row_id", single_signal), "row_id"
+def test_a_run_ranks_its_holdout_about_as_well_as_the_best_single_signal(spark, rough, query, single_signal):
+    rows = query(spark, rough.location).join(
+        with_numbers(rough.raw_companies()).select("row_id", single_signal), "row_id"
     ).toPandas()
     holdout = rows[rows.is_test]
     assert rows.row_id.is_unique and len(holdout) == math.ceil(len(rows) / 5)
@@ -29,6 +31,24 @@ def test_a_run_ranks_its_holdout_about_as_well_as_the_best_single_signal(spark,
     assert pairwise_auc(holdout.true_label, holdout.failure_probability) >= simple - 0.05
 
 
+def test_neither_raw_text_nor_the_wording_of_the_status_reaches_the_model(spark, tiny, stored, output):
+    def run(name: str, statuses: list[str | None], describe: bool):
+        """Made-up companies, some repeated, nameless, unlabelled or with unreadable funding."""
+        rows = [
+            (n, f"Firm {n % 50}" if n % 9 else None, status, f"{n}e4" if n % 7 else "1,0", status if describe else None)
+            for n, status in zip(range(90), itertools.cycle(statuses))
+        ]
+        schema = "row_id bigint, name string, status string, funding_total_usd string, description string"
+        raw = small_table(spark, rows, schema)
+        return run_embedding(spark, stored(raw), tiny.encoder(), f"{output}/{name}").table.toArrow()
+
+    telling = run("telling", ["closed", "acquired", "stalled"], describe=True)
+    assert_same_rows(run("silent", ["dead", " LIVE", None], describe=False), telling)
+    comparison = json.loads(Path(output, "silent", "train", "comparison.json").read_text())
+    assert "runway_months" in comparison["dropped_all_null_numeric_columns"]
+    assert json.loads(Path(output, "silent", "encode", "metadata.json").read_text())["rows"] == telling.num_rows
+
+
 def test_a_failed_run_names_its_step_and_a_restart_gives_the_same_outputs(spark, tiny, output):
     raw, external = tiny.path("raw_companies"), tiny.path("external_companies")
     with pytest.raises(StepFailedError) as raised:

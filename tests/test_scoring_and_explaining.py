@@ -134,9 +134,17 @@ def test_charts_sum_up_the_features_that_do_not_fit(companies, steps):
     assert [chart[-1].feature == "other_features" for chart in (walk, bars)] == [steps < 6] * 2
 
 
-def test_the_distribution_summarises_the_long_contributions(spark, small):
-    long = feature_contributions(spark, small.location).toPandas().groupby("feature").shap_value
-    rows = sorted(contribution_distribution(spark, small.location).collect(), key=lambda row: row.rank_no)
+def test_the_distribution_of_a_constant_feature_raises_and_lowers_nothing(companies):
+    rows = Explainer.against(companies, MODEL).distribution(companies, [1, 5]).collect()
+    assert set(map(tuple, rows)) == {
+        ("num__team_size", 1, -1.25, 1.75, 1, 3, -1.25, -1.25, -0.25, -0.25, 1.75),
+        ("emb__lost", 2, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    }
+
+
+def test_the_distribution_summarises_the_long_contributions(spark, rough):
+    long = feature_contributions(spark, rough.location).toPandas().groupby("feature").shap_value
+    rows = sorted(contribution_distribution(spark, rough.location).collect(), key=lambda row: row.rank_no)
     assert [row.feature for row in rows] == list(long.apply(lambda values: values.abs().mean()).nlargest(15).index)
     for row in rows:
         values = long.get_group(row.feature)
@@ -145,14 +153,14 @@ def test_the_distribution_summarises_the_long_contributions(spark, small):
             assert rank_error(values, row[f"shap_p{percentile:02d}"], percentile / 100) <= 0.002 * len(values) + 1
 
 
-def test_chart_points_are_the_contributions_within_the_sample(spark, small):
-    model = small.model()
-    sample = small.profiles().join(explanation_sample(spark, small.location), "profile_id", "left_semi")
+def test_chart_points_are_the_contributions_within_the_sample(spark, rough):
+    model = rough.model()
+    sample = rough.profiles().join(explanation_sample(spark, rough.location), "profile_id", "left_semi")
     values = pd.DataFrame(by_key(with_named_features(sample, model), "profile_id", "feature_values")).T
     values.columns = [term.feature for term in model.features]
     contributions = (values - values.mean()) * [term.weight for term in model.features]
     expected = contributions[contributions.abs().mean().nlargest(15).index].stack().to_dict()
-    points = sample_contribution_points(spark, small.location).collect()
+    points = sample_contribution_points(spark, rough.location).collect()
     assert {(point.profile_id, point.feature): point.shap_value for point in points} == pytest.approx(expected)
 
 

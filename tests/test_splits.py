@@ -64,8 +64,8 @@ def test_the_stable_holdout_stays_as_the_table_grows(spark):
 
 
 @pytest.mark.parametrize("query", [stable_holdout_split, stratified_holdout_split])
-def test_a_fifth_of_each_class_and_of_each_half_of_the_ids_is_held_out(spark, small, query):
-    rows = query(spark, small.location).toPandas()
+def test_a_fifth_of_each_class_and_of_each_half_of_the_ids_is_held_out(spark, rough, query):
+    rows = query(spark, rough.location).toPandas()
     for grouping in (rows.true_label, rows.profile_id > rows.profile_id.median()):
         for _, part in rows.groupby(grouping):
             assert abs(part.is_test.sum() - 0.2 * len(part)) <= 1.6 * math.sqrt(len(part)) + 1
@@ -83,11 +83,11 @@ def test_a_share_outside_0_and_1_is_refused(spark):
         splits.with_stable_holdout(companies(spark, 1, 1), 20)
 
 
-def test_the_sample_is_numbered_by_id_and_spread_over_the_table(spark, small, tiny):
-    sample = by_key(explanation_sample(spark, small.location), "row_index", "profile_id")
+def test_the_sample_is_numbered_by_id_and_spread_over_the_table(spark, rough, tiny):
+    sample = by_key(explanation_sample(spark, rough.location), "row_index", "profile_id")
     ids = [sample[index] for index in range(250)]
     assert ids == sorted(set(sample.values()))
-    assert sample == by_key(splits.uniform_sample(small.profiles().repartition(5)), "row_index", "profile_id")
-    middle = small.profiles().selectExpr("median(profile_id)").first()[0]
+    assert sample == by_key(splits.uniform_sample(rough.profiles().repartition(5)), "row_index", "profile_id")
+    middle = rough.profiles().selectExpr("median(profile_id)").first()[0]
     assert 100 <= sum(profile_id > middle for profile_id in ids) <= 150
     assert explanation_sample(spark, tiny.location).count() == tiny.profiles().count()

@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, by_key, duckdb_over
 
 
 @pytest.fixture
-def run_roughly(small, tmp_path, monkeypatch):
+def run_roughly(rough, tmp_path, monkeypatch):
     """Feeds a table to a job in three shuffled files, with a restart and a crash right after a write.
 
     Tables that may repeat rows get copies of early rows in the last file.
@@ -37,7 +37,7 @@ def run_roughly(small, tmp_path, monkeypatch):
         raise InterruptedError("crashed after writing")
 
     def run(table: str, job: Callable[[Arrivals], VersionedTable]) -> VersionedTable:
-        rows = pq.read_table(small.path(table))
+        rows = pq.read_table(rough.path(table))
         first, second, third = (
             rows.take(part) for part in np.array_split(np.random.default_rng(4).permutation(len(rows)), 3)
         )
@@ -58,17 +58,17 @@ def run_roughly(small, tmp_path, monkeypatch):
 
 
 @pytest.fixture
-def assert_holds(small):
+def assert_holds(rough):
     def compare(table: VersionedTable, statement: str) -> None:
-        expected = duckdb_over(small.location).sql(statement).to_arrow_table()
+        expected = duckdb_over(rough.location).sql(statement).to_arrow_table()
         assert_same_rows(table.read().select(*expected.column_names).toArrow(), expected)
 
     return compare
 
 
-def test_each_request_is_scored_or_quarantined_once(spark, small, output, run_roughly, assert_holds):
+def test_each_request_is_scored_or_quarantined_once(spark, rough, output, run_roughly, assert_holds):
     table = run_roughly(
-        "score_requests", lambda arrivals: requests.score_arrivals(spark, arrivals, small.model(), output)
+        "score_requests", lambda arrivals: requests.score_arrivals(spark, arrivals, rough.model(), output)
     )
     assert_holds(table, streams_sql.SCORED_REQUESTS)
     rejected = f"WITH {REQUESTS} SELECT request_id, payload AS rejected_payload FROM payloads WHERE NOT is_valid"
@@ -83,22 +83,22 @@ def test_a_stream_scores_with_text_vectors_as_the_batch_job_does(spark, tiny, ou
     assert by_key(streamed, "request_id", "failure_probability") == by_key(batch, "request_id", "failure_probability")
 
 
-def test_late_requests_correct_the_daily_bands(spark, small, output, run_roughly, assert_holds):
+def test_late_requests_correct_the_daily_bands(spark, rough, output, run_roughly, assert_holds):
     table = run_roughly(
-        "score_requests", lambda arrivals: requests.count_daily_bands(spark, arrivals, small.model(), output)
+        "score_requests", lambda arrivals: requests.count_daily_bands(spark, arrivals, rough.model(), output)
     )
     assert_holds(table, streams_sql.DAILY_BANDS)
 
 
-def test_the_watch_list_follows_request_time_and_not_arrival(spark, small, output, run_roughly, assert_holds):
+def test_the_watch_list_follows_request_time_and_not_arrival(spark, rough, output, run_roughly, assert_holds):
     table = run_roughly(
-        "score_requests", lambda arrivals: requests.watch_companies(spark, arrivals, small.model(), output)
+        "score_requests", lambda arrivals: requests.watch_companies(spark, arrivals, rough.model(), output)
     )
     assert_holds(table, streams_sql.WATCH_LIST)
 
 
-def test_each_request_is_enriched_once(spark, small, output, run_roughly, assert_holds):
-    external = read_external_companies(spark, small.path("external_companies"))
+def test_each_request_is_enriched_once(spark, rough, output, run_roughly, assert_holds):
+    external = read_external_companies(spark, rough.path("external_companies"))
     table = run_roughly("score_requests", lambda arrivals: requests.enrich_arrivals(spark, arrivals, external, output))
     assert_holds(table, streams_sql.ENRICHED_REQUESTS)
 

@@ -110,39 +110,39 @@ def test_perfectly_separated_classes_still_give_finite_weights(spark):
 @pytest.mark.parametrize(
     ("query", "features"), [(queries.train_baseline_model, BASELINE), (queries.train_embedding_model, EMBEDDING)]
 )
-def test_trained_probabilities_are_those_of_the_exact_optimum(spark, small, query, features):
-    rows = with_profiles(query(spark, small.location), small)
-    assert len(rows) == labelled(small.profiles()).count()
+def test_trained_probabilities_are_those_of_the_exact_optimum(spark, rough, query, features):
+    rows = with_profiles(query(spark, rough.location), rough)
+    assert len(rows) == labelled(rough.profiles()).count()
     assert rows.is_test.sum() == math.ceil(len(rows) / 5)
     assert (rows.failure_probability - optimal_probabilities(rows, ~rows.is_test, features)).abs().max() < 1e-4
     assert (rows.predicted_label == (rows.failure_probability > 0.5)).all()
 
 
-def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, small):
-    rows = with_profiles(queries.cross_validate_baseline(spark, small.location), small)
+def test_each_fold_is_scored_by_the_optimum_of_the_others(spark, rough):
+    rows = with_profiles(queries.cross_validate_baseline(spark, rough.location), rough)
     assert sorted(set(rows.fold_no)) == [0, 1, 2, 3, 4] and rows.profile_id.is_unique
     for fold in range(5):
         errors = rows.failure_probability - optimal_probabilities(rows, rows.fold_no != fold, BASELINE)
         assert errors[rows.fold_no == fold].abs().max() < 1e-4
 
 
-def test_final_coefficients_are_exact_and_ranked(spark, small):
-    rows = labelled(small.profiles()).toPandas()
+def test_final_coefficients_are_exact_and_ranked(spark, rough):
+    rows = labelled(rough.profiles()).toPandas()
     expected = optimal_weights(feature_frame(rows, rows.profile_id.notna(), BASELINE), rows.true_label)
-    table = queries.fit_baseline_coefficients(spark, small.location).toPandas().set_index("feature")
+    table = queries.fit_baseline_coefficients(spark, rough.location).toPandas().set_index("feature")
     assert table.weight.to_dict() == pytest.approx(expected.to_dict(), abs=1e-4)
     ranked = table.drop("intercept").sort_values("rank_no")
     assert list(ranked.rank_no) == list(range(1, len(table))) and ranked.abs_weight.is_monotonic_decreasing
 
 
-def test_feature_sets_are_compared_on_one_split(spark, small):
-    rows = {row.model_mode: row for row in queries.compare_feature_sets(spark, small.location).collect()}
-    total = labelled(small.profiles()).count()
+def test_feature_sets_are_compared_on_one_split(spark, rough):
+    rows = {row.model_mode: row for row in queries.compare_feature_sets(spark, rough.location).collect()}
+    total = labelled(rough.profiles()).count()
     assert rows.keys() == {"baseline", "enriched", "embedding"}
     for row in rows.values():
         assert (row.train_count + row.test_count, row.test_count) == (total, math.ceil(total / 5))
         assert row.roc_auc_delta == pytest.approx(row.roc_auc - rows["baseline"].roc_auc)
-    split = with_profiles(queries.stratified_holdout_split(spark, small.location), small)
+    split = with_profiles(queries.stratified_holdout_split(spark, rough.location), rough)
     for features in (BASELINE, EMBEDDING):
         scores = optimal_probabilities(split, ~split.is_test, features)[split.is_test]
         assert rows[features.mode].roc_auc == pytest.approx(
