@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.errors import MissingInputError, UnusableDataError
 from outcomelens.functions.sql import string
-from outcomelens.schema import VECTOR_PREFIX
+from outcomelens.schema import EXTERNAL_CATEGORIES, EXTERNAL_NUMBERS, VECTOR_PREFIX
 from outcomelens.sources import files
 from outcomelens.sources.tables import read_table, small_table, write_table
 
@@ -114,8 +114,15 @@ class LinearModel:
         return bool(self.terms_reading("emb"))
 
     def for_serving(self) -> "LinearModel":
-        """The model as requests are served: a missing number is 0, and a missing category matches nothing."""
-        terms = (term._replace(fill_value=0.0) if term.kind in ("num", "cat") else term for term in self.terms)
+        """The model as requests are served: a missing number is 0, and a missing category matches nothing.
+
+        External features are no part of a request. They keep their fill values, as for any unmatched company.
+        """
+        external = (*EXTERNAL_NUMBERS, *EXTERNAL_CATEGORIES)
+        terms = (
+            t._replace(fill_value=0.0) if t.kind in ("num", "cat") and t.source_column not in external else t
+            for t in self.terms
+        )
         return replace(self, terms=tuple(terms))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:

@@ -12,10 +12,11 @@ from outcomelens.functions.text import is_blank
 from outcomelens.operators.columns import canonical_columns, clean_headers
 from outcomelens.operators.joins import Lookup, as_lookup, join_small
 from outcomelens.operators.ordering import running_sum, with_running_totals
-from outcomelens.schema import EXTERNAL_RECORD_TYPES, VECTOR, has_row_key
+from outcomelens.schema import EXTERNAL_RECORD_TYPES, NAME, VECTOR, has_row_key, require_columns
 from outcomelens.sources import files
 from outcomelens.sources.scratch import materialize
 from outcomelens.sources.tables import is_worth_splitting, read_table, table_format
+from outcomelens.sources.versioned import VersionedTable
 from outcomelens.vocabulary import COLUMN_ALIASES
 
 _EXTERNAL_ALIASES = {
@@ -38,7 +39,12 @@ def read_raw_companies(spark: SparkSession, location: str) -> DataFrame:
 def read_companies(
     spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False
 ) -> DataFrame:
-    """A company table with a row key."""
+    """A company table with a row key; of one that a stream maintains, its current state."""
+    streamed = VersionedTable(spark, location, [NAME])
+    if streamed.next_version():
+        current = streamed.read()
+        require_columns(current, required, str(location))
+        return current
     companies = read_table(spark, location, required, spread=spread)
     return companies if has_row_key(companies) else _with_row_id(read_table(spark, location))
 

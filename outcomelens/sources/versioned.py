@@ -17,8 +17,8 @@ class VersionedTable:
 
     A version counts once Spark has marked its folder with ``_SUCCESS``, so a stopped write leaves
     the table as it was, and writing a version again gives the same table. Readers apply the
-    changes that follow the last snapshot. Folders before that snapshot are no longer read and are
-    left to the storage's retention rules. There must be one writer at a time.
+    changes that follow the last snapshot. Once a version after a snapshot exists, the folders before
+    it are left to the storage's retention rules. There must be one writer at a time.
     """
 
     spark: SparkSession

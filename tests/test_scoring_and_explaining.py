@@ -101,6 +101,12 @@ def test_a_saved_model_comes_back_unchanged(spark, output):
         LinearModel.load(spark, output, "baseline")
 
 
+def test_an_enriched_model_serves_a_request_as_an_unmatched_company():
+    columns = ("milestones", "has_external_match", "external_founded_year")
+    model = LinearModel("enriched", tuple(Term(n, c, "num", c, fill_value=7.0) for n, c in enumerate(columns)))
+    assert [term.fill_value for term in model.for_serving().terms] == [0, 0, 7]
+
+
 def test_scoring_lists_the_columns_and_the_encoder_that_it_lacks(spark, tiny, stored, output):
     with pytest.raises(MissingColumnsError) as raised:
         score_companies(spark, stored(spark.range(1).toDF("profile_id")), MODEL, output)

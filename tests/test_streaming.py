@@ -1,6 +1,9 @@
 """Streams end with the tables that SQL gives for all rows, whatever the batches, the order and the stops."""
 
+import shutil
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +19,7 @@ from outcomelens.queries.requests import score_requests_embedding
 from outcomelens.queries.shared_sql import RAW, REQUESTS
 from outcomelens.schema import TARGET
 from outcomelens.sources import versioned
+from outcomelens.sources.inputs import read_companies
 from outcomelens.sources.versioned import VersionedTable
 from outcomelens.streaming import holdouts, raw_feed, requests
 from outcomelens.streaming.runner import Arrivals
@@ -112,6 +116,7 @@ def test_an_earlier_raw_row_replaces_a_later_one_that_arrived_first(spark, outpu
         f"WITH {RAW} SELECT row_id, status FROM raw WHERE {TARGET} IS NULL",
     )
     assert len(list(Path(table.location).glob("*-changes"))) == 2
+    assert_same_rows(read_companies(spark, table.location, [TARGET]).toArrow(), table.read().toArrow())
 
 
 def test_feed_health_counts_rows_on_their_own_day(spark, output, run_roughly, assert_holds):
@@ -121,6 +126,24 @@ def test_feed_health_counts_rows_on_their_own_day(spark, output, run_roughly, as
     )
 
 
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, rough, output, tmp_path, assert_holds):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    table = VersionedTable(spark, f"{output}/feed_health")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(raw_feed.monitor_feed, spark, Arrivals(str(inbox), poll_interval="1 second"), output)
+        shutil.copyfile(rough.path("raw_companies"), tmp_path / "upload").rename(inbox / "1.parquet")
+        deadline = time.monotonic() + 120
+        while not table.next_version() and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        still_running = not job.done()
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert still_running
+    assert_holds(job.result(), streams_sql.FEED_HEALTH)
+
+
 def test_running_metrics_count_a_much_later_repeat_once(spark, output, run_roughly, assert_holds):
     table = run_roughly("test_predictions", lambda arrivals: holdouts.track_metrics(spark, arrivals, output))
     assert_holds(table, streams_sql.RUNNING_METRICS)
