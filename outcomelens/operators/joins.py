@@ -1,6 +1,6 @@
 """Left joins against one-row-per-key tables that stay balanced when a single key holds most rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,27 +21,32 @@ MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str, *, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, key: str, *, spread_by: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Left-join a lookup of any size, spreading the rows of frequent keys over all tasks.
 
     A sample finds the frequent keys, and only their lookup rows are replicated. It decides where
-    rows are joined and never which, so the result is that of a plain left join.
+    rows are joined and never which, so the result is that of a plain left join. ``spread_by`` are
+    SQL expressions that differ among the rows of one key; by default the table's id columns.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_hashes = [] if facts.isStreaming else _hot_key_hashes(facts, key, hot_key_rows, tasks)
     if not hot_hashes:
         return facts.join(lookup, key, "left")
     salts = f"IF(xxhash64({identifier(key)}) IN ({', '.join(map(str, hot_hashes))}), {4 * tasks}, 1)"
-    salted = with_columns(facts, _salt=f"int(pmod(xxhash64({', '.join(row_key(facts))}), {salts}))")
+    salted = with_columns(facts, _salt=f"int(pmod(xxhash64({', '.join(spread_by or row_key(facts))}), {salts}))")
     replicated = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
     return salted.join(replicated, [key, "_salt"], "left").drop("_salt")
 
 
-def join_small(facts: DataFrame, lookup: DataFrame, key: str, *, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_small(
+    facts: DataFrame, lookup: DataFrame, key: str, *, spread_by: Sequence[str] = (), max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Left-join a stored lookup that is usually small: broadcast if it measures small, else salted."""
     if fits_broadcast(lookup, max_rows):
         return facts.join(F.broadcast(lookup), key, "left")
-    return join_salted(facts, lookup, key)
+    return join_salted(facts, lookup, key, spread_by=spread_by)
 
 
 def rows_touched_by(stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
