@@ -22,16 +22,24 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, key: str, *, spread_by: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str] = (),
+    like: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left-join a lookup of any size, spreading the rows of frequent keys over all tasks.
 
     A sample finds the frequent keys, and only their lookup rows are replicated. It decides where
     rows are joined and never which, so the result is that of a plain left join. ``spread_by`` are
     SQL expressions that differ among the rows of one key; by default the table's id columns.
+    ``like`` is sampled in place of the facts: a table with the same keys that is cheaper to read.
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = [] if facts.isStreaming else _hot_key_hashes(facts, key, hot_key_rows, tasks)
+    sampled = facts if like is None else like
+    hot_hashes = [] if sampled.isStreaming else _hot_key_hashes(sampled, key, hot_key_rows, tasks)
     if not hot_hashes:
         return facts.join(lookup, key, "left")
     salts = f"IF(xxhash64({identifier(key)}) IN ({', '.join(map(str, hot_hashes))}), {4 * tasks}, 1)"
