@@ -41,8 +41,8 @@ class TokenAutomaton:
     def matches(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The first and end places, as two rows, of the longest matches; none runs from one text into the next.
 
-        All attempts move through the states together. Those that meet in a state at the same word
-        go on as the earliest, so a state never holds more attempts than there are words.
+        All attempts move through the states together. Those that meet in a state at the same place
+        of a text go on as the earliest, so a state holds about as many attempts as words at most.
         """
         starts = np.concatenate([np.flatnonzero(hashes == word) for word in self.first_words])
         waiting = defaultdict(list, {0: [np.stack([starts, starts])]})
@@ -50,7 +50,7 @@ class TokenAutomaton:
             state = min(waiting)
             attempts = np.hstack(waiting.pop(state))
             attempts = attempts[:, np.lexsort(attempts)]
-            starts, places = attempts = attempts[:, run_starts(attempts[1])]
+            starts, places = attempts = attempts[:, run_starts(attempts[1]) | run_starts(words.owners[attempts[0]])]
             if state == len(self.edges) - 1:
                 longest_first = attempts[:, np.lexsort([-places, starts])]
                 return longest_first[:, run_starts(longest_first[0])]
