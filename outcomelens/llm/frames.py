@@ -9,7 +9,8 @@ from outcomelens.operators.joins import join_small
 from outcomelens.operators.ordering import running_sum
 from outcomelens.sources.scratch import materialize
 
-# A word is a run of anything but ASCII white space.
+# SQL for the words of the column ``text``: its runs of anything but ASCII white space.
+WORDS = f"array_remove(split(regexp_replace(text, {string(r'[\x09-\x0D]')}, ' '), ' '), '')"
 WORD_PATTERN = string(r"[^\x20\x09-\x0D]+")
 
 

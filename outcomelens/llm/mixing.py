@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from outcomelens.functions.sql import aggregate, constant, double, with_columns
-from outcomelens.llm.frames import WORD_PATTERN, packed, piece_bits, unpacked, with_sum_before
+from outcomelens.llm.frames import WORDS, packed, piece_bits, unpacked, with_sum_before
 from outcomelens.operators.joins import join_small
 from outcomelens.sources.scratch import materialize
 
-WORD_COUNT = f"regexp_count(text, {WORD_PATTERN})"
+WORD_COUNT = f"size({WORDS})"
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def quote_blocks(text: str) -> str:
     A line such as "Kim wrote:" right above a deeper level belongs to no block.
     """
     end = "coalesce(get(firsts, n + 1), size(kept))"
-    block = f"struct(kept[first].level AS level, slice(kept, first + 1, {end} - first).line AS lines)"
+    block = f"struct(kept[first].level AS level, transform(sequence(first, {end} - 1), i -> kept[i].line) AS lines)"
     marked = (
         f"struct(regexp_count(regexp_extract(line, {_QUOTE_MARKS}, 0), '>') AS level,"
         f" regexp_replace(line, {_QUOTE_MARKS}, '') AS line)"
