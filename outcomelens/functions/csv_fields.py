@@ -1,28 +1,47 @@
-"""Strict splitting of single CSV lines.
+"""Splitting CSV text by pattern.
 
-``from_csv`` needs one schema for all rows and repairs broken quoting silently. Exports differ
-in width and their broken lines must be set aside, so lines are split by pattern instead.
+``from_csv`` needs one schema for all rows and repairs broken quoting silently. Files differ in
+width and their broken records must be set aside, so records are matched against a grammar instead.
 """
 
 from outcomelens.functions.sql import string, strings
 from outcomelens.vocabulary import MISSING_CELLS
 
 # Possessive quantifiers keep matching linear and off the call stack, whatever the line's length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_FORMED_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
-_FIELD_AND_COMMA = rf"({_FIELD}),"
+_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+_STRICT_FIELD = rf'(?>"{_CONTENT}"|[^",]*+)'
+_FIELD = rf'(?>"{_CONTENT}"|(?!")[^,]*+)'
 
+_LEFT_OPEN = rf'(?:{_FIELD},)*+"{_CONTENT}\z'
+_OPENS = rf"\A{_LEFT_OPEN}"
+_CLOSES = rf'\A{_CONTENT}"(?:,{_FIELD})*+\r?\z'
+_REOPENS = rf'\A{_CONTENT}",{_LEFT_OPEN}'
 
-def split_fields(line: str) -> str:
-    """The line's fields, unquoted and untrimmed; null if its quoting is broken."""
+
+def split_fields(line: str, *, strict: bool = True) -> str:
+    """The line's fields, unquoted and untrimmed; null if its quoting is broken.
+
+    Unless ``strict``, a quote inside an unquoted field, as in ``5" disk``, is an ordinary character.
+    """
+    field = _STRICT_FIELD if strict else _FIELD
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE {string(_WELL_FORMED_LINE)} THEN transform(
-            regexp_extract_all(concat({line}, ','), {string(_FIELD_AND_COMMA)}, 1),
+        WHEN {line} RLIKE {string(rf"\A{field}(?:,{field})*+\z")} THEN transform(
+            regexp_extract_all(concat({line}, ','), {string(f"({field}),")}, 1),
             field -> IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
     END"""
 
 
+def quote_roles(line: str) -> dict[str, str]:
+    """How a line can take part in a record of several lines.
+
+    It ``opens`` one if it ends inside quotes. Read from inside quotes, it ``closes`` the record, or
+    ``reopens`` if it ends one value and ends inside the next.
+    """
+    patterns = {"opens": _OPENS, "closes": _CLOSES, "reopens": _REOPENS}
+    return {role: f"{line} RLIKE {string(pattern)}" for role, pattern in patterns.items()}
+
+
 def cell_value(field: str) -> str:
     """The field, or null if it is one of the usual spellings of "no value"."""
     return f"IF(array_contains(array({strings(MISSING_CELLS)}), {field}), NULL, {field})"

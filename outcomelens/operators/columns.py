@@ -26,7 +26,7 @@ def clean_headers(table: DataFrame) -> DataFrame:
 def canonical_columns(raw: DataFrame) -> DataFrame:
     """Clean the headers, resolve aliases and make sure that every raw field exists, as text.
 
-    Losing aliases are dropped. Label columns become text too; all other columns pass through.
+    Losing aliases are dropped. Label columns become text too, and NaN null; all other columns pass through.
     """
     table = clean_headers(raw)
     types = dict(table.dtypes)
@@ -34,6 +34,8 @@ def canonical_columns(raw: DataFrame) -> DataFrame:
     def as_text(column: str | None) -> str:
         if column is None:
             return "string(NULL)"
+        if types[column] in ("double", "float"):
+            return f"string(nanvl({column}, NULL))"
         via = {"timestamp": "date", "timestamp_ntz": "date", "boolean": "int"}.get(types[column], "string")
         return f"string({via}({column}))"
 

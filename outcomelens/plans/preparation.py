@@ -9,12 +9,13 @@ from outcomelens.operators.exports import IS_RECORD, Exports
 from outcomelens.operators.joins import Lookup
 from outcomelens.operators.labels import IS_LABELLED, LABEL_COUNTS, is_outcome_stage, label_source, with_label
 from outcomelens.operators.profiling import leak_findings
-from outcomelens.plans.result import COMPANIES, JobResult, reported
-from outcomelens.schema import AS_OF_YEAR, NUMBERS, RAW_FIELDS, STORED_NAMES, TARGET, TEXTS, row_key
+from outcomelens.plans.result import COMPANIES, COMPANIES_CSV, JobResult, reported
+from outcomelens.schema import AS_OF_YEAR, MODEL_COLUMNS, NUMBERS, RAW_FIELDS, STORED_NAMES, TARGET, TEXTS, row_key
 from outcomelens.session import concurrently
 from outcomelens.sources import files
-from outcomelens.sources.inputs import read_export_lines, read_raw_companies
-from outcomelens.sources.tables import read_table, write_table
+from outcomelens.sources.csv_files import CsvFiles
+from outcomelens.sources.inputs import raw_records, read_export_lines, read_raw_companies
+from outcomelens.sources.tables import read_table, table_format, write_table
 from outcomelens.vocabulary import LABEL_COLUMNS, STATE_REGIONS, STATUS_LABELS
 
 
@@ -27,12 +28,18 @@ def prepare_companies(
     state_regions: Lookup = STATE_REGIONS,
     as_of_year: int = AS_OF_YEAR,
     keep_unknown_names: bool = False,
+    multiline: bool = True,
+    to_csv: bool = False,
 ) -> JobResult:
     """Label, de-leak and de-duplicate a raw list (CSV or Parquet) into ``companies``, with ``report.json``.
 
     Unlabelled rows go before duplicates do, so that one cannot hide a labelled row of its company.
+    Broken CSV records go to ``quarantine``, and the report accounts for every line; without
+    ``multiline`` a quoted value that runs past its line is broken too. With ``to_csv`` the table is
+    written as ``companies.csv``, in the 40 model columns alone.
     """
-    raw = read_raw_companies(spark, source)
+    parsed = CsvFiles.read(spark, source, multiline=multiline) if table_format(source) == "csv" else None
+    raw = raw_records(parsed) if parsed else read_raw_companies(spark, source)
     source_column = label_source(raw)
     rows = with_label(raw, status_labels, source_column)
     stage_leaks = f"bool_or({IS_LABELLED} AND {is_outcome_stage('stage')})"
@@ -42,15 +49,17 @@ def prepare_companies(
 
     kept = rows.where(IS_LABELLED).selectExpr(*row_key(raw), *RAW_FIELDS, TARGET)
     distinct = first_per_name(kept, keep_unknown=keep_unknown_names)
-    companies = _store(
-        model_ready(distinct, state_regions, drop_stage=str(stage_dropped), as_of_year=as_of_year), output
-    )
+    ready = model_ready(distinct, state_regions, drop_stage=str(stage_dropped), as_of_year=as_of_year)
+    companies = _store(ready.select(*MODEL_COLUMNS), output, COMPANIES_CSV) if to_csv else _store(ready, output)
     report = {
         "label_source": source_column,
         "dropped_leaky_columns": [column for column in LABEL_COLUMNS if column in raw.columns],
         "stage_dropped": stage_dropped,
         **_audit(companies, counts),
     }
+    if parsed:
+        write_table(parsed.quarantined(), files.join(output, "quarantine"))
+        report["lines"] = parsed.line_counts()
     return reported(companies, report, output)
 
 
@@ -135,8 +144,8 @@ def _require_labelled_rows(counts: dict[str, int], source: str) -> None:
         raise UnusableDataError(f"No row of {source} has a label; check its label column against the status words")
 
 
-def _store(companies: DataFrame, output: str) -> DataFrame:
-    stored = write_table(companies.withColumnsRenamed(STORED_NAMES), files.join(output, COMPANIES))
+def _store(companies: DataFrame, output: str, name: str = COMPANIES) -> DataFrame:
+    stored = write_table(companies.withColumnsRenamed(STORED_NAMES), files.join(output, name))
     return stored.toDF(*companies.columns)
 
 

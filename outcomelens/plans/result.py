@@ -9,6 +9,7 @@ from outcomelens.sources import files
 
 # The subfolder in which a job leaves the company table for the next job.
 COMPANIES = "companies"
+COMPANIES_CSV = "companies.csv"
 
 _LOG = logging.getLogger("outcomelens")
 

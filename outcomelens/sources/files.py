@@ -47,6 +47,18 @@ def size_if_few_files(spark: SparkSession, location: str, max_files: int) -> int
     return sum(entry.getLen() for entry in entries)
 
 
+def signature(spark: SparkSession, location: str) -> list[int]:
+    """The number of files, their bytes and the latest change at a path or pattern; it tells rewritten inputs apart."""
+    system, path = _resolve(spark, location)
+    matches = list(system.globStatus(path) or [])
+    contents = [system.getContentSummary(status.getPath()) for status in matches]
+    return [
+        sum(content.getFileCount() for content in contents),
+        sum(content.getLength() for content in contents),
+        max((status.getModificationTime() for status in matches), default=0),
+    ]
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a file that is known to be small."""
     system, path = _resolve(spark, location)

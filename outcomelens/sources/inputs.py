@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.errors import UnusableDataError
 from outcomelens.functions.csv_fields import cell_value
-from outcomelens.functions.sql import aggregate, string, with_columns
+from outcomelens.functions.sql import string
 from outcomelens.functions.text import is_blank
 from outcomelens.operators.columns import canonical_columns, clean_headers
-from outcomelens.operators.joins import Lookup, as_lookup, join_small
-from outcomelens.operators.ordering import running_sum, with_running_totals
-from outcomelens.schema import EXTERNAL_RECORD_TYPES, NAME, VECTOR, has_row_key, require_columns
+from outcomelens.operators.joins import Lookup, as_lookup
+from outcomelens.schema import EXTERNAL_RECORD_TYPES, NAME, VECTOR, require_columns
 from outcomelens.sources import files
-from outcomelens.sources.scratch import materialize
-from outcomelens.sources.tables import is_worth_splitting, read_table, table_format
+from outcomelens.sources.csv_files import CsvFiles
+from outcomelens.sources.source_order import in_source_order
+from outcomelens.sources.tables import read_table, table_format
 from outcomelens.sources.versioned import VersionedTable
 from outcomelens.vocabulary import COLUMN_ALIASES
 
@@ -29,11 +29,20 @@ _EXTERNAL_ALIASES = {
 def read_raw_companies(spark: SparkSession, location: str) -> DataFrame:
     """A raw company list with any header style, as text cells under canonical names and with a ``row_id``.
 
-    CSV files must share one header; ``read_export_lines`` is for those that do not.
+    CSV files must share one header and have no broken record. ``read_export_lines`` is for files
+    with headers of their own, and ``raw_records`` for callers that keep a quarantine.
     """
-    if table_format(location) == "csv":
-        return canonical_columns(_read_raw_csv(spark, location))
-    return canonical_columns(read_companies(spark, location))
+    if table_format(location) != "csv":
+        return canonical_columns(read_companies(spark, location))
+    parsed = CsvFiles.read(spark, location)
+    parsed.require_intact()
+    return raw_records(parsed)
+
+
+def raw_records(parsed: CsvFiles) -> DataFrame:
+    """The records of a raw list in CSV, as ``read_raw_companies`` gives them."""
+    cells = (cell_value(f"get(fields, {place})") for place in range(len(parsed.header)))
+    return canonical_columns(parsed.records().selectExpr("row_id", *cells).toDF("row_id", *parsed.header))
 
 
 def read_companies(
@@ -45,8 +54,7 @@ def read_companies(
         current = streamed.read()
         require_columns(current, required, str(location))
         return current
-    companies = read_table(spark, location, required, spread=spread)
-    return companies if has_row_key(companies) else _with_row_id(read_table(spark, location))
+    return read_table(spark, location, required, spread=spread, keyed=True)
 
 
 def read_vectors(spark: SparkSession, location: str | None) -> DataFrame | None:
@@ -59,7 +67,7 @@ def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     if table_format(location) != "csv":
         return read_table(spark, location, ("file_id", "line_no", "line_text"), spread=True)
     files.require(spark, location, "CSV exports")
-    return _in_source_order(spark.read.text(str(location))).selectExpr(
+    return in_source_order(spark.read.text(str(location))).selectExpr(
         "file_id", "line_no", "value AS line_text", "file_path"
     )
 
@@ -89,10 +97,11 @@ def read_external_records(spark: SparkSession, locations: str | Sequence[str]) -
     return reduce(DataFrame.union, map(conformed, [locations] if isinstance(locations, str) else locations))
 
 
-def read_requests(spark: SparkSession, location: str) -> DataFrame:
+def read_requests(spark: SparkSession, location: str, *, id_field: str | None = None) -> DataFrame:
     """Scoring requests as ``request_id``, ``requested_at`` and ``payload``.
 
     The location is such a table, ``.jsonl`` files with a record per line, or ``.json`` files with one record each.
+    Records in files are numbered in source order, unless they carry their ids in the key ``id_field``.
     """
     if table_format(location) != "json":
         return read_table(spark, location, ("request_id", "requested_at", "payload"), spread=True)
@@ -101,7 +110,10 @@ def read_requests(spark: SparkSession, location: str) -> DataFrame:
     dated = records.where(f"NOT {is_blank('value')}").selectExpr(
         "value AS payload", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS requested_at"
     )
-    return _in_source_order(dated).selectExpr("row_id AS request_id", "requested_at", "payload")
+    if id_field:
+        own_id = f"bigint(get_json_object(payload, {string(f'$.{id_field}')}))"
+        return dated.selectExpr(f"{own_id} AS request_id", "requested_at", "payload")
+    return in_source_order(dated).selectExpr("row_id AS request_id", "requested_at", "payload")
 
 
 def read_status_labels(spark: SparkSession, location: str) -> Lookup:
@@ -116,47 +128,3 @@ def read_state_regions(spark: SparkSession, location: str) -> Lookup:
 
 def _read_lookup(spark: SparkSession, location: str, key: str, value: str) -> Lookup:
     return as_lookup(read_table(spark, location, (key, value)).select(key, value))
-
-
-def _read_raw_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Headers are read as data, because Spark would rename empty and repeated ones."""
-    files.require(spark, location, "raw company list")
-    cells = spark.read.csv(str(location), escape='"', multiLine=not is_worth_splitting(spark, location))
-    numbered = _in_source_order(cells)
-    headers = numbered.where("line_no = 0").select(*cells.columns).distinct().take(2)
-    if len(headers) != 1:
-        raise UnusableDataError(f"The CSV files at {location} do not share one header; prepare them as exports")
-    records = numbered.where("line_no > 0").selectExpr("row_id", *map(cell_value, cells.columns))
-    return records.toDF("row_id", *(header or "" for header in headers[0]))
-
-
-def _with_row_id(table: DataFrame) -> DataFrame:
-    return _in_source_order(table).drop("file_id", "line_no", "file_path")
-
-
-def _in_source_order(table: DataFrame) -> DataFrame:
-    """Add ``file_path``, ``file_id`` and ``row_id`` from 1 in path order, and ``line_no`` from 0 in each file.
-
-    A task reads a block of a file in order, so a row's number is its place in the block plus the
-    rows of all earlier blocks. Only one row per block is ever sorted.
-    """
-    block = "struct(_metadata.file_path, _metadata.file_block_start) AS _block"
-    rows = materialize(table.selectExpr("*", block, "monotonically_increasing_id() AS row_id"))
-    blocks = with_columns(
-        aggregate(rows, ["_block"], _rows="count(*)", _first_id="min(row_id)"),
-        _lines_before=f"{running_sum('_rows', ['_block.file_path'], '_block')} - _rows",
-    )
-    counted = with_columns(blocks, _source="0", _files="int(_lines_before = 0)")
-    offsets = with_running_totals(counted, ["_source"], "_block", ["_rows", "_files"]).selectExpr(
-        "_block",
-        "_files_so_far AS file_id",
-        "_lines_before - _first_id AS _line_shift",
-        "_rows_so_far - _rows + 1 - _first_id AS _row_shift",
-    )
-    numbered = with_columns(
-        join_small(rows, materialize(offsets), "_block"),
-        file_path="_block.file_path",
-        line_no="row_id + _line_shift",
-        row_id="row_id + _row_shift",
-    )
-    return numbered.drop("_block", "_line_shift", "_row_shift")

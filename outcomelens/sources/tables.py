@@ -9,8 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from outcomelens.functions.sql import identifier, with_columns
-from outcomelens.schema import DECLARED_TYPES, STORED_NAMES, require_columns
+from outcomelens.schema import DECLARED_TYPES, STORED_NAMES, has_row_key, require_columns
 from outcomelens.sources import files
+from outcomelens.sources.csv_files import CsvFiles
+from outcomelens.sources.source_order import in_source_order
 
 # Quoting every value and fixing the line separator lets any text survive, carriage returns included.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
@@ -22,7 +24,7 @@ _WRITE_OPTIONS = {
         "quoteAll": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        # A file with line breaks inside values is read by a single task, so files are kept small.
+        # Most readers cannot split a file with line breaks inside values, so files are kept small.
         "maxRecordsPerFile": 250_000,
     },
 }
@@ -43,20 +45,29 @@ def table_format(location: str) -> str:
     return {"csv": "csv", "json": "json", "jsonl": "json"}.get(suffix, "parquet")
 
 
-def read_table(spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False) -> DataFrame:
-    """Read a table, failing clearly if it or any ``required`` column is absent.
+def read_table(
+    spark: SparkSession, location: str, required: Iterable[str] = (), *, spread: bool = False, keyed: bool = False
+) -> DataFrame:
+    """Read a table, failing clearly if it or any ``required`` column is absent, or if a CSV record is broken.
 
     CSV columns get their declared types by name, without an inference pass. ``spread`` is for
     jobs with heavy work per row: it shares a table of a few small files among the cores, most of
-    which would otherwise idle. Large tables are never shuffled for it.
+    which would otherwise idle. Large tables are never shuffled for it. If ``keyed``, a table
+    without a row key gets a ``row_id`` in source order.
     """
     files.require(spark, location, "table")
-    file_format = table_format(location)
-    table = _read_csv(spark, location) if file_format == "csv" else spark.read.load(str(location), file_format)
+    if table_format(location) == "csv":
+        table = _read_csv(spark, location, keyed)
+    else:
+        table = spark.read.load(str(location), table_format(location))
+        if keyed and not has_row_key(table):
+            table = in_source_order(table).drop("file_id", "line_no", "file_path")
+        elif spread:
+            table = shared_among_cores(table, location)
     if capitalised := set(table.columns).intersection(STORED_NAMES.values()):
         table = table.withColumnsRenamed({name: name.lower() for name in capitalised})
     require_columns(table, required, str(location))
-    return shared_among_cores(table, location) if spread else table
+    return table
 
 
 def write_table(table: DataFrame, location: str, *, partition_by: str | None = None) -> DataFrame:
@@ -97,22 +108,17 @@ def shared_among_cores(table: DataFrame, location: str) -> DataFrame:
     return table.repartition(tasks)
 
 
-def is_worth_splitting(spark: SparkSession, csv_location: str) -> bool:
-    """Whether a CSV file is too large for one task, and no value holds a line break that would forbid splitting it."""
-    lines = spark.read.text(str(csv_location))
-    if lines.where(f"_metadata.file_size > {_UNSPLIT_BYTES}").isEmpty():
-        return False
-    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
-
-
-def _read_csv(spark: SparkSession, location: str) -> DataFrame:
-    reader = spark.read.options(**_READ_OPTIONS["csv"]).option("multiLine", not is_worth_splitting(spark, location))
-    header = reader.csv(str(location)).columns
-    if header and header[-1].endswith("\r"):
-        header[-1] = header[-1].removesuffix("\r")
-        reader = reader.option("lineSep", "\r\n")
-    declared = (f"{identifier(name)} {DECLARED_TYPES.get(name.lower(), 'string')}" for name in header)
-    return reader.schema(", ".join(declared)).csv(str(location))
+def _read_csv(spark: SparkSession, location: str, keyed: bool) -> DataFrame:
+    parsed = CsvFiles.read(spark, location)
+    parsed.require_intact()
+    types = [DECLARED_TYPES.get(name.lower(), "string") for name in parsed.header]
+    columns = [
+        f"try_cast(nullif(get(fields, {place}), '') AS {types[place]}) AS {identifier(name)}"
+        for place, name in enumerate(parsed.header)
+        if name
+    ]
+    table = parsed.records().selectExpr(*columns)
+    return parsed.records().selectExpr(*columns, "row_id") if keyed and not has_row_key(table) else table
 
 
 def _nan_as_null(table: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The preparation jobs on small CSV files. Companies and broken lines are made up for the tests."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from outcomelens.operators.companies import first_per_name, with_numbers, with_r
 from outcomelens.operators.labels import label_source, with_label
 from outcomelens.plans.preparation import ingest_exports, prepare_companies, prepare_exports
 from outcomelens.schema import MODEL_COLUMNS, NAME, TARGET
-from outcomelens.sources.tables import small_table
+from outcomelens.sources.tables import read_table, small_table
 from outcomelens.vocabulary import STATE_REGIONS, STATUS_LABELS
 from tests.support import by_key, physical_plan
 
@@ -168,3 +169,18 @@ def test_ingesting_keeps_records_and_malformed_lines_in_separate_tables(spark, e
     }
     quarantine = spark.read.parquet(f"{output}/lines/kind=quarantine")
     assert by_key(quarantine, "line_no", "line_text") == {4: 'bro"ken,seed,live', 5: "x,y,z,1,2"}
+
+
+def test_a_target_that_holds_only_nan_gives_way_to_the_status(spark):
+    table = small_table(spark, [(1, "closed", math.nan)], f"row_id bigint, status string, {TARGET} double")
+    assert label_source(canonical_columns(table)) == "status"
+
+
+def test_broken_records_are_set_aside_and_the_table_can_go_straight_to_csv(spark, tmp_path, output):
+    source = tmp_path / "raw.csv"
+    source.write_bytes(b'name,status\r\nAcme,closed\r\n"Bolt,closed\n\nCog,live\n')
+    job = prepare_companies(spark, str(source), output, to_csv=True)
+    assert job.report["lines"] == {"header": 1, "record": 2, "blank": 1, "quarantined": 1}
+    assert by_key(spark.read.parquet(f"{output}/quarantine"), "line_no", "text") == {2: '"Bolt,closed'}
+    written = read_table(spark, f"{output}/companies.csv")
+    assert (written.columns, by_key(written, NAME, TARGET)) == (list(MODEL_COLUMNS), {"Acme": 1, "Cog": 0})
