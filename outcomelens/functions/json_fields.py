@@ -48,3 +48,8 @@ def number_values(variants: str) -> str:
     """For each variant of an array: a finite JSON number, a boolean as 1 or 0, or readable number text; else null."""
     number = f"IF({_IS_STRING}, {readable_number('try_cast(field AS STRING)')}, try_cast(field AS DOUBLE))"
     return f"transform(transform({variants}, field -> {number}), number -> {finite('number')})"
+
+
+def as_json_value(source: str) -> str:
+    """JSON text as a variant, which a JSON file shows as that value. Text that no variant can hold stays a string."""
+    return f"coalesce(try_parse_json({source}), CAST({source} AS variant))"

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outcomelens.functions.json_fields import field_of, is_one_object, number_values, parsed_envelope, text_values
-from outcomelens.functions.numbers import ratio
+from outcomelens.functions.json_reparse import REPARSED_TYPE, reparse
+from outcomelens.functions.numbers import ratio, readable_number
 from outcomelens.functions.sql import aggregate, identifier, strings, with_columns, with_costly_column
 from outcomelens.functions.text import combined
 from outcomelens.schema import BASELINE_NUMBERS, CATEGORIES, COMPANY_FIELDS, NUMBERS, STORED_NAMES, TEXTS
@@ -14,35 +17,42 @@ _FIELD_STATES = ("absent", "null", "readable", "unreadable")
 
 
 def request_fields(
-    requests: DataFrame, numbers: Iterable[str] = (), texts: Iterable[str] = (), *, stored_names: bool = False
+    requests: DataFrame,
+    numbers: Iterable[str] = (),
+    texts: Iterable[str] = (),
+    *,
+    echoed: Sequence[str] = (),
+    stored_names: bool = False,
 ) -> DataFrame:
     """Parse each payload once and return the named fields, null where absent or unreadable.
 
     ``is_valid`` says whether the payload is a JSON object; ``rejected_payload`` keeps it if not.
+    The struct ``as_sent`` has the JSON text of the ``echoed`` fields, readable or not.
     Keys are case-sensitive; ``stored_names`` expects ``has_roundA`` in place of ``has_rounda``.
     Works on streams. Repeated rows stay: callers drop them afterwards, when rows are much smaller.
     """
-    fields = {"numbers": list(dict.fromkeys(numbers)), "texts": list(dict.fromkeys(texts))}
-    spelling = STORED_NAMES if stored_names else {}
-    keys = {kind: [spelling.get(name, name) for name in names] for kind, names in fields.items()}
-    values = f"struct({number_values('numbers')} AS numbers, {text_values('texts')} AS texts)"
-    return with_costly_column(_with_variants(requests, **keys), "typed", values).selectExpr(
-        "request_id",
-        "requested_at",
-        "is_valid",
-        "rejected_payload",
-        *(f"get(typed.{kind}, {n}) AS {identifier(name)}" for kind in fields for n, name in enumerate(fields[kind])),
+    fields = {"numbers": list(dict.fromkeys(numbers)), "texts": list(dict.fromkeys(texts)), "sources": echoed}
+    columns = {
+        kind: [f"get(typed.{kind}, {n}) AS {identifier(name)}" for n, name in enumerate(names)]
+        for kind, names in fields.items()
+    }
+    as_sent = [f"struct({', '.join(columns['sources'])}) AS as_sent"] if echoed else []
+    return _with_typed_values(requests, **fields, stored_names=stored_names).selectExpr(
+        "request_id", "requested_at", "is_valid", "rejected_payload", *columns["numbers"], *columns["texts"], *as_sent
     )
 
 
-def valid_requests(requests: DataFrame, numbers: Iterable[str] = (), texts: Iterable[str] = ()) -> DataFrame:
+def valid_requests(
+    requests: DataFrame, numbers: Iterable[str] = (), texts: Iterable[str] = (), *, stored_names: bool = False
+) -> DataFrame:
     """The named fields of every request whose payload is a JSON object, each request once."""
-    return request_fields(requests, numbers, texts).where("is_valid").drop("is_valid", "rejected_payload").distinct()
+    fields = request_fields(requests, numbers, texts, stored_names=stored_names)
+    return fields.where("is_valid").drop("is_valid", "rejected_payload").distinct()
 
 
-def serving_form(requests: DataFrame) -> DataFrame:
+def serving_form(requests: DataFrame, *, stored_names: bool = False) -> DataFrame:
     """Each request once, as the baseline model is served it: gaps are 0 or empty, and the texts are combined."""
-    fields = request_fields(requests, BASELINE_NUMBERS, (*CATEGORIES, *TEXTS))
+    fields = request_fields(requests, BASELINE_NUMBERS, (*CATEGORIES, *TEXTS), stored_names=stored_names)
     values = {
         **{column: f"coalesce({column}, 0D)" for column in BASELINE_NUMBERS},
         **{column: f"coalesce({column}, '')" for column in CATEGORIES},
@@ -52,20 +62,22 @@ def serving_form(requests: DataFrame) -> DataFrame:
     return fields.selectExpr("request_id", "is_valid", *typed, "rejected_payload").distinct()
 
 
-def field_quality(requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS) -> DataFrame:
+def field_quality(
+    requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS, *, stored_names: bool = False
+) -> DataFrame:
     """Per field, in how many valid requests it is absent, null, readable or unreadable."""
     numbers, texts = [name for name in fields if name in NUMBERS], [name for name in fields if name not in NUMBERS]
-    valid = _with_variants(requests, numbers, texts).where("is_valid")
+    valid = _with_typed_values(requests, numbers, texts, numbers + texts, stored_names).where("is_valid")
     # Only one letter per field is shuffled to drop repeats. The empty seed keeps every field in the report.
-    letter = """(field, value) -> CASE
-        WHEN field IS NULL THEN 'a'
-        WHEN is_variant_null(field) THEN 'n'
-        WHEN value IS NOT NULL THEN 'r'
+    letter = """(source, is_readable) -> CASE
+        WHEN source IS NULL THEN 'a'
+        WHEN source = 'null' THEN 'n'
+        WHEN is_readable THEN 'r'
         ELSE 'u'
     END"""
-    number_letters = f"zip_with(numbers, {number_values('numbers')}, {letter})"
-    text_letters = f"zip_with(texts, {text_values('texts')}, {letter})"
-    states = valid.selectExpr("request_id", f"concat_ws('', {number_letters}, {text_letters}) AS letters").distinct()
+    readable = ", ".join(f"transform(typed.{kind}, value -> value IS NOT NULL)" for kind in ("numbers", "texts"))
+    letters = f"array_join(zip_with(typed.sources, concat({readable}), {letter}), '')"
+    states = valid.selectExpr("request_id", f"{letters} AS letters").distinct()
     seed = requests.sparkSession.range(0, 1, 1, 1).selectExpr("id", "''")
     names = f"posexplode(array({strings(numbers + texts)})) AS (position, field_name)"
     cells = states.union(seed).selectExpr("letters", names)
@@ -78,23 +90,49 @@ def field_quality(requests: DataFrame, fields: Sequence[str] = COMPANY_FIELDS) -
     )
 
 
-def _with_variants(requests: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    """The given JSON keys as two arrays of variants, which are null for an invalid payload.
+def _with_typed_values(
+    requests: DataFrame, numbers: Sequence[str], texts: Sequence[str], sources: Sequence[str], stored_names: bool
+) -> DataFrame:
+    """Add the struct ``typed``, with arrays of the given fields as ``numbers``, as ``texts`` and as JSON ``sources``.
 
-    One lambda then reads all fields of a kind. Written out per field, the generated code would be
-    too long for the JVM to compile.
+    One lambda reads all fields of a kind. Written out per field, the generated code would be too
+    long for the JVM to compile. Only payloads that Spark's parser rejects are passed to Python.
     """
-
-    def variants(keys: Sequence[str]) -> str:
-        fields = ", ".join(field_of("envelope", key) for key in keys)
-        return f"IF(is_valid, CAST(array({fields}) AS array<variant>), NULL)"
-
-    parsed = with_costly_column(requests, "envelope", parsed_envelope("payload", [*numbers, *texts]))
-    return with_columns(parsed, is_valid=is_one_object("envelope", "payload")).selectExpr(
+    spelling = STORED_NAMES if stored_names else {}
+    names = list(dict.fromkeys([*numbers, *texts, *sources]))
+    keys = [spelling.get(name, name) for name in names]
+
+    def variants(wanted: Sequence[str]) -> str:
+        fields = ", ".join(field_of("envelope", spelling.get(name, name)) for name in wanted)
+        return f"CAST(array({fields}) AS array<variant>)"
+
+    def reread(wanted: Sequence[str], value: str) -> str:
+        fields = ", ".join(f"reparsed[{names.index(name)}]" for name in wanted)
+        return f"transform(CAST(array({fields}) AS {REPARSED_TYPE}), field -> {value})"
+
+    @F.arrow_udf(REPARSED_TYPE)
+    def second_reading(payloads: pa.Array) -> pa.Array:
+        return reparse(payloads, keys)
+
+    first = f"""struct(
+        {number_values(variants(numbers))} AS numbers,
+        {text_values(variants(texts))} AS texts,
+        transform({variants(sources)}, field -> to_json(field)) AS sources)"""
+    written_number = readable_number("coalesce(field.text, field.source)")
+    number = f"CASE field.source WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {written_number} END"
+    second = f"""struct(
+        {reread(numbers, number)} AS numbers,
+        {reread(texts, "field.text")} AS texts,
+        {reread(sources, "field.source")} AS sources)"""
+
+    parsed = with_costly_column(requests, "envelope", parsed_envelope("payload", keys))
+    read = with_costly_column(parsed, "typed", f"IF({is_one_object('envelope', 'payload')}, {first}, NULL)")
+    doubtful = read.selectExpr("request_id", "requested_at", "typed", "IF(typed IS NULL, payload, NULL) AS payload")
+    both = doubtful.withColumn("reparsed", second_reading("payload"))
+    return with_costly_column(both, "either", f"IF(reparsed IS NULL, typed, {second})").selectExpr(
         "request_id",
         "requested_at",
-        "is_valid",
-        "IF(is_valid, NULL, payload) AS rejected_payload",
-        f"{variants(numbers)} AS numbers",
-        f"{variants(texts)} AS texts",
+        "either IS NOT NULL AS is_valid",
+        "IF(either IS NULL, payload, NULL) AS rejected_payload",
+        "either AS typed",
     )

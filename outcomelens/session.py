@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lets a key repeat inside a nested value of a scoring record, as JSON permits.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods, which wide projections would otherwise produce.

@@ -129,7 +129,8 @@ def test_only_one_complete_json_object_is_a_valid_payload(spark):
     assert by_key(fields, "request_id", "is_valid", "rejected_payload") == dict(enumerate(expected))
 
 
-def test_json_fields_are_read_by_type(spark):
+@pytest.mark.parametrize("extra", ["0", "9" * 1100], ids=["by_spark", "read_again"])
+def test_json_fields_are_read_by_type(spark, extra):
     cases = {
         "2.5": (2.5, None),
         "1e999": (None, None),
@@ -141,11 +142,19 @@ def test_json_fields_are_read_by_type(spark):
         json.dumps("é🚀"): (None, "é🚀"),
         **dict.fromkeys(["null", "[1]", '{"has_vc": 1}'], (None, None)),
     }
-    payloads = [f'{{"has_vc": 7, "sector": "first", "has_vc": {v}, "sector": {v}, "Sector": "other"}}' for v in cases]
+    payloads = [f'{{"has_vc": 7, "sector": "first", "has_vc": {v}, "sector": {v}, "Sector": {extra}}}' for v in cases]
     fields = request_fields(requests_of(spark, payloads), ["has_vc"], ["sector"])
     assert by_key(fields, "request_id", "has_vc", "sector") == dict(enumerate(cases.values()))
 
 
+def test_nesting_of_any_depth_is_checked_to_its_core(spark):
+    deep = '{"sector": "web", "extra": ' + "[" * 50_000 + "%s" + "]" * 50_000 + "}"
+    cores = {'{"a": "]"}': "web", "1 2": None, "NaN": None, "[": None, "]": None, "[}": None}
+    fields = request_fields(requests_of(spark, [deep % core for core in cores]), texts=["sector"])
+    expected = [(sector is not None, sector) for sector in cores.values()]
+    assert by_key(fields, "request_id", "is_valid", "sector") == dict(enumerate(expected))
+
+
 def test_field_quality_tells_absent_from_null_and_counts_a_request_once(spark):
     requests = requests_of(spark, ["{}", '{"has_vc": null}', '{"has_vc": "1"}', '{"has_vc": "yes"}', "broken"])
     counts = ("absent_count", "null_count", "readable_count", "unreadable_count", "default_rate")
