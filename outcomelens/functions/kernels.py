@@ -6,6 +6,7 @@ batches instead. The module travels with the tasks, and executors need not have
 
 import sys
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +45,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_sparse_vectors(dense: np.ndarray, ones: np.ndarray, size: int) -> pa.StructArray:
-    """Spark ML sparse vectors that start with the dense values and hold 1 at the given later positions."""
-    rows, width = dense.shape
-    fields = {
-        "type": pa.array(np.zeros(rows, np.int8)),
-        "size": pa.array(np.full(rows, size, np.int32)),
-        "indices": to_lists(np.hstack([np.tile(np.arange(width), (rows, 1)), ones]).astype(np.int32)),
-        "values": to_lists(np.hstack([dense, np.ones(ones.shape)])),
-    }
-    return pa.StructArray.from_arrays(fields.values(), list(fields))
-
-
 def filled(matrix: np.ndarray, fill: np.ndarray | float) -> np.ndarray:
     """The matrix in double precision, with ``fill`` in place of NaN and infinities."""
     return np.where(np.isfinite(matrix), matrix, np.asarray(fill, np.float64))
@@ -93,32 +82,44 @@ def largest_columns(strength: np.ndarray, count: int) -> np.ndarray:
     return columns
 
 
-def add_logistic_sums(
-    sums: np.ndarray,
-    weights: np.ndarray,
-    dense: np.ndarray,
-    indicators: np.ndarray,
-    labels: np.ndarray,
-    row_weights: np.ndarray,
-) -> None:
-    """Add some rows' log loss and its derivatives to a square matrix that is one larger than the weights.
-
-    The Hessian goes to the lower triangle, and the gradient followed by the loss to the last row.
-    ``dense`` holds the leading features, and ``indicators`` the positions of the others that are 1.
-    """
-    width = dense.shape[1]
-    log_odds = dense @ weights[:width] + weights[indicators].sum(axis=1)
-    softplus = np.logaddexp(0, log_odds)
-    residual = row_weights * (np.exp(log_odds - softplus) - labels)
-    curvature = row_weights * np.exp(log_odds - 2 * softplus)
-    sums[-1, -1] += row_weights @ (softplus - labels * log_odds)
-    sums[-1, :width] += residual @ dense
-    rooted = dense * np.sqrt(curvature)[:, None]
-    sums[:width, :width] += rooted.T @ rooted
-    for column in indicators.T:
-        positions, groups = np.unique(column, return_inverse=True)
-        members = np.zeros((len(positions), len(column)))
-        members[groups, np.arange(len(column))] = curvature
-        sums[positions, :width] += members @ dense
-        sums[-1, positions] += np.bincount(groups, residual)
-        np.add.at(sums, (column[:, None], indicators), curvature[:, None])
+class LogisticRows(NamedTuple):
+    """Training rows: the leading features as ``dense``, and as ``indicators`` the positions of others that are 1."""
+
+    dense: np.ndarray
+    indicators: np.ndarray
+    labels: np.ndarray
+    row_weights: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """Each row's product with a vector over all features."""
+        return self.dense @ vector[: self.dense.shape[1]] + vector[self.indicators].sum(axis=1)
+
+    def derivatives(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The summed log loss, and each row's first and second derivative by its log-odds."""
+        log_odds = self.times(weights)
+        softplus = np.logaddexp(0, log_odds)
+        residuals = self.row_weights * (np.exp(log_odds - softplus) - self.labels)
+        curvatures = self.row_weights * np.exp(log_odds - 2 * softplus)
+        return self.row_weights @ (softplus - self.labels * log_odds), residuals, curvatures
+
+    def add_weighted(self, vector: np.ndarray, factors: np.ndarray) -> None:
+        """Add each row's features, times its factor, to the vector."""
+        vector[: self.dense.shape[1]] += factors @ self.dense
+        np.add.at(vector, self.indicators, factors[:, None])
+
+    def add_outer_products(self, block: np.ndarray, core: np.ndarray, factors: np.ndarray) -> None:
+        """Add each row's outer product, times its factor, to the lower triangle of a block for the ``core`` features.
+
+        ``core`` ascends and begins with the dense features. The block has one more row and column, for all others.
+        """
+        width = self.dense.shape[1]
+        places = np.searchsorted(core, self.indicators)
+        places[core.take(places, mode="clip") != self.indicators] = len(core)
+        rooted = self.dense * np.sqrt(factors)[:, None]
+        block[:width, :width] += rooted.T @ rooted
+        for column in places.T:
+            positions, groups = np.unique(column, return_inverse=True)
+            members = np.zeros((len(positions), len(column)))
+            members[groups, np.arange(len(column))] = factors
+            block[positions, :width] += members @ self.dense
+            np.add.at(block, (column[:, None], places), factors[:, None])

@@ -8,18 +8,22 @@ log-odds, the *base value*, add up to the company's own log-odds.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outcomelens.errors import UnusableDataError
 from outcomelens.functions.kernels import in_slices, largest_columns, to_lists
 from outcomelens.functions.sql import aggregate, constant, double, string, with_columns
+from outcomelens.modeling import indicator_attribution
 from outcomelens.modeling.features import feature_matrix, feature_rows, feature_tallies
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import TEXT_SOURCE, with_source_effects
-from outcomelens.operators.ordering import numbered
+from outcomelens.operators.ordering import numbered, with_ranks
 from outcomelens.operators.profiling import QUANTILE_ACCURACY
 from outcomelens.schema import NAME, row_key
 from outcomelens.sources.scratch import materialize
@@ -30,19 +34,19 @@ OTHER_FEATURES = "other_features"
 # Contributions smaller than this are rounding noise.
 NEGLIGIBLE = 1e-12
 
-_RANKINGS = {"strongest": np.abs, "raising": np.positive, "lowering": np.negative}
+# How strong a contribution is under each ranking, in NumPy and as a SQL template.
+_RANKINGS = {"strongest": (np.abs, "abs({})"), "raising": (np.positive, "({})"), "lowering": (np.negative, "-({})")}
 _PERCENTILES = (5, 25, 50, 75, 95)
 
 
 @dataclass(frozen=True)
 class Explainer:
-    """A model with the mean of each of its features over a background table.
+    """A model whose terms have their ``mean`` over a background table.
 
     Tables passed to it need the model's columns and, if it reads text vectors, an ``embedding``.
     """
 
     model: LinearModel
-    means: tuple[float, ...]
 
     @classmethod
     def against(cls, background: DataFrame, model: LinearModel) -> "Explainer":
@@ -50,33 +54,51 @@ class Explainer:
         values = feature_tallies(background, model)
         # Averaging a constant adds rounding noise, which would then pass for a contribution.
         mean = f"IF(min(feature_value) = max(feature_value), min(feature_value), {_mean('feature_value')})"
-        means = dict(aggregate(values, ["position"], mean=mean).collect())
-        return cls(model, tuple(means.get(position, 0.0) for position in range(len(model.features))))
+        by_position = dict(aggregate(values, ["position"], mean=mean).collect())
+        means = {term: by_position.get(position, 0.0) for position, term in enumerate(model.features)}
+        terms = tuple(term._replace(mean=means.get(term)) for term in model.terms)
+        table = indicator_attribution.with_means(model, background) if model.table_totals else None
+        return cls(LinearModel(model.mode, terms, table))
 
-    @property
+    @classmethod
+    def against_training(cls, model: LinearModel) -> "Explainer":
+        """Use the means over the training rows, which are saved with a model."""
+        if any(term.mean is None for term in model.features):
+            raise UnusableDataError(f"The {model.mode} model was saved without its training means; train it again")
+        return cls(model)
+
+    @cached_property
     def base_value(self) -> float:
         """The mean log-odds of the background."""
-        intercept = sum(term.effect(1.0) for term in self.model.terms if term.kind == "intercept")
-        return intercept + sum(term.weight * mean for term, mean in zip(self.model.features, self.means))
+        held = sum(t.effect(1.0) if t.kind == "intercept" else t.weight * t.mean for t in self.model.terms)
+        table = self.model.indicator_table
+        return held if table is None else held + (table.selectExpr("sum(weight * mean)").first()[0] or 0.0)
 
-    def contributions(self, table: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
-        """One row per company and feature, or per feature at the given positions, with value and contribution."""
+    def contributions(self, table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+        """One row per company and feature, or per named feature, with value and contribution."""
         key = row_key(table)
         shap_value = f"IF(abs(shap_value) < {double(NEGLIGIBLE)}, 0D, shap_value) AS shap_value"
-        rows = self._with_shap(feature_rows(table, self.model, key, positions))
-        return rows.selectExpr(*key, self._feature_name(), "feature_value", shap_value)
+        held = Explainer(self.model.holding(features))
+        rows = held._with_shap(feature_rows(table, held.model, key, held._positions(features)))
+        return rows.selectExpr(*key, held._feature_name(), "feature_value", shap_value)
 
     def importance(self, table: DataFrame) -> DataFrame:
-        """Every feature's ``position`` in the model, its mean absolute contribution and its ``rank_no`` by that."""
+        """Every feature with its ``term_no``, its mean absolute contribution and its ``rank_no`` by that."""
         tallies = self._with_shap(feature_tallies(table, self.model))
+        term_no = f"{constant([term.term_no for term in self.model.features], 'array<int>')}[position] AS term_no"
         means = aggregate(tallies, ["position"], mean_abs_shap=_mean("abs(shap_value)"))
-        return numbered(means.selectExpr("*", self._feature_name()), "rank_no", "mean_abs_shap DESC, position")
+        means = means.selectExpr(term_no, self._feature_name(), "mean_abs_shap")
+        if self.model.table_totals:
+            means = means.union(indicator_attribution.importance(self.model, table))
+        return with_ranks(means, "rank_no", ["0 - mean_abs_shap", "term_no", "feature"], rows=self.model.feature_count)
 
-    def distribution(self, table: DataFrame, positions: Sequence[int]) -> DataFrame:
+    def distribution(self, table: DataFrame, features: Sequence[str]) -> DataFrame:
         """Range, direction and percentiles of the contributions of some features, ranked as they are given."""
         levels = constant([percentile / 100 for percentile in _PERCENTILES], "array<double>")
+        held = Explainer(self.model.holding(features))
+        positions = held._positions(features)
         spread = aggregate(
-            self._with_shap(feature_rows(table, self.model, positions=positions)),
+            held._with_shap(feature_rows(table, held.model, positions=positions)),
             ["position"],
             min_shap="min(shap_value)",
             max_shap="max(shap_value)",
@@ -85,43 +107,36 @@ class Explainer:
             percentiles=f"approx_percentile(shap_value, {levels}, {QUANTILE_ACCURACY})",
         )
         return spread.selectExpr(
-            self._feature_name(),
-            f"int(array_position({constant(list(positions), 'array<int>')}, position)) AS rank_no",
+            held._feature_name(),
+            f"int(array_position({constant(positions, 'array<int>')}, position)) AS rank_no",
             "* EXCEPT (position, percentiles)",
             *(f"percentiles[{number}] AS shap_p{percentile:02d}" for number, percentile in enumerate(_PERCENTILES)),
         )
 
-    def with_ranked(self, table: DataFrame, count: int, rankings: Sequence[str] = ("strongest",)) -> DataFrame:
+    def with_ranked(
+        self, table: DataFrame, count: int, rankings: Sequence[str] = ("strongest",), tie: str = "term_no"
+    ) -> DataFrame:
         """Add ``base_value``, ``log_odds`` and each row's leading ``<ranking>_features`` and ``<ranking>_values``.
 
         'strongest' ranks contributions by magnitude, 'raising' from the largest and 'lowering' from
-        the smallest; ties go by term order. The choice is made within the row, so nothing is shuffled.
+        the smallest; ties go by 'term_no' or by 'feature'. The choice is made within the row. Of a
+        table of indicators only the few that can lead take part, so their number costs a row nothing.
         """
-        row_inputs, to_features = feature_matrix(table, self.model)
-        weights, means = np.array([term.weight for term in self.model.features]), np.array(self.means)
-        names = pa.array([term.feature for term in self.model.features], pa.string())
-        count = min(count, len(names))
-        strengths = {ranking: _RANKINGS[ranking] for ranking in rankings}
-        base_value = self.base_value
-
-        def rank(inputs: pa.StructArray) -> pa.StructArray:
-            shap = weights * (to_features(inputs) - means)
-            fields = {"log_odds": pa.array(base_value + shap.sum(axis=1))}
-            for ranking, strength in strengths.items():
-                leading = largest_columns(strength(shap), count)
-                values = to_lists(np.take_along_axis(shap, leading, axis=1))
-                fields[f"{ranking}_features"] = pa.ListArray.from_arrays(values.offsets, names.take(leading.ravel()))
-                fields[f"{ranking}_values"] = values
-            return pa.StructArray.from_arrays(fields.values(), list(fields))
-
-        lists = "".join(f", {r}_features: array<string>, {r}_values: array<double>" for r in rankings)
-
-        @F.arrow_udf(f"struct<log_odds: double{lists}>")
-        def rank_contributions(inputs: pa.Array) -> pa.Array:
-            return in_slices(rank, inputs, len(names))
-
-        ranked = table.drop("log_odds").withColumn("_ranked", rank_contributions(F.expr(row_inputs)))
-        return ranked.selectExpr("* EXCEPT (_ranked)", f"{double(base_value)} AS base_value", "_ranked.*")
+        if not self.model.table_totals:
+            return _with_leading(table, self.model, self.base_value, count, rankings, tie)
+        strengths = {ranking: _RANKINGS[ranking][1] for ranking in rankings}
+        model = self.model.holding(indicator_attribution.possible_leaders(self.model, strengths.values(), count, tie))
+        ranked = _with_leading(table, model, self.base_value, count, rankings, tie)
+        ranked = with_columns(indicator_attribution.with_active(ranked, model), log_odds="log_odds + _indicator_shap")
+        term_nos = constant({term.feature: term.term_no for term in model.features}, "map<string, int>")
+        held = f"(name, shap) -> struct({term_nos}[name] AS term_no, name AS feature, shap AS shap_value, 0D AS change)"
+        for ranking, strength in strengths.items():
+            features, values = f"{ranking}_features", f"{ranking}_values"
+            keyed = f"struct(0 - {strength.format('term.shap_value')} AS weakness, term.{tie} AS tie, term AS term)"
+            merged = f"sort_array(transform(concat(zip_with({features}, {values}, {held}), _active), term -> {keyed}))"
+            ranked = with_columns(ranked, _leading=f"slice({merged}, 1, {count}).term")
+            ranked = with_columns(ranked, **{features: "_leading.feature", values: "_leading.shap_value"})
+        return ranked.drop("_leading", "_active", "_indicator_shap")
 
     def waterfall(self, ranked: DataFrame, steps: int = CHART_ENTRIES) -> DataFrame:
         """Each company's steps from the base value to its log-odds, from rows ranked to at least that depth.
@@ -129,7 +144,7 @@ class Explainer:
         If the model has more features than steps, the last step sums up the rest.
         """
         features, values = "strongest_features", "strongest_values"
-        if len(self.model.features) > steps:
+        if self.model.feature_count > steps:
             shown = f"slice({values}, 1, {steps - 1})"
             features = f"concat(slice({features}, 1, {steps - 1}), array({string(OTHER_FEATURES)}))"
             values = f"concat({shown}, array(aggregate({shown}, log_odds - base_value, (rest, value) -> rest - value)))"
@@ -142,39 +157,47 @@ class Explainer:
         lists = ranked.selectExpr(*key, "base_value", f"{features} AS features", f"{values} AS amounts")
         return with_columns(lists.selectExpr(*key, f"inline({rows})"), end_value="start_value + shap_value")
 
+    def _positions(self, features: Sequence[str] | None) -> list[int]:
+        positions = {term.feature: position for position, term in enumerate(self.model.features)}
+        return list(positions.values()) if features is None else [positions[feature] for feature in features]
+
     def _feature_name(self) -> str:
         return f"{constant([term.feature for term in self.model.features], 'array<string>')}[position] AS feature"
 
     def _with_shap(self, rows: DataFrame) -> DataFrame:
         weights = constant([term.weight for term in self.model.features], "array<double>")
-        means = constant(self.means, "array<double>")
+        means = constant([term.mean for term in self.model.features], "array<double>")
         return with_columns(rows, shap_value=f"{weights}[position] * (feature_value - {means}[position])")
 
 
+def top_contributors(count: int = TOP_CONTRIBUTORS) -> str:
+    """SQL for the strongest contributors of a row from ``Explainer.with_ranked``."""
+    return f"""transform(slice(strongest_values, 1, {count}), (value, place) -> named_struct(
+        'feature', strongest_features[place], 'shap_value', value, 'abs_shap_value', abs(value)))"""
+
+
 def explanations(ranked: DataFrame, count: int = TOP_CONTRIBUTORS) -> DataFrame:
     """Rows from ``Explainer.with_ranked`` as one explanation per company, with its strongest contributors."""
     key = row_key(ranked)
     fallback = f"concat_ws('_', 'row', {', '.join(f'string({column})' for column in key)})"
-    contributors = f"""transform(slice(strongest_values, 1, {count}), (value, place) -> named_struct(
-        'feature', strongest_features[place], 'shap_value', value, 'abs_shap_value', abs(value)))"""
     return ranked.selectExpr(
         *key,
         f"coalesce({NAME if NAME in ranked.columns else 'NULL'}, {fallback}) AS {NAME}",
         "base_value",
         "log_odds AS approx_model_output",
-        f"{contributors} AS top_contributors",
+        f"{top_contributors(count)} AS top_contributors",
     )
 
 
-def leading_positions(importance: DataFrame, count: int = CHART_ENTRIES) -> list[int]:
-    """The positions of the most important features in ``Explainer.importance``, by rank."""
-    leading = importance.where(f"rank_no <= {count}").select("rank_no", "position")
-    return [row.position for row in sorted(leading.collect())]
+def leading_features(importance: DataFrame, count: int = CHART_ENTRIES) -> list[str]:
+    """The most important features in ``Explainer.importance``, by rank."""
+    leading = importance.where(f"rank_no <= {count}").select("rank_no", "feature")
+    return [row.feature for row in sorted(leading.collect())]
 
 
 def importance_chart(importance: DataFrame, model: LinearModel, entries: int = CHART_ENTRIES) -> DataFrame:
     """``Explainer.importance`` cut to a chart's entries; the last sums up the features that do not fit."""
-    is_rest = f"rank_no >= {entries}" if len(model.features) > entries else "false"
+    is_rest = f"rank_no >= {entries}" if model.feature_count > entries else "false"
     bars = with_columns(
         importance, rank_no=f"least(rank_no, {entries})", feature=f"IF({is_rest}, {string(OTHER_FEATURES)}, feature)"
     )
@@ -186,6 +209,7 @@ def source_importance(table: DataFrame, model: LinearModel, vectors: DataFrame |
     """The model's inputs ranked by mean absolute contribution, a category or the text vector taken as a whole."""
     scored, effects = with_source_effects(table, model, vectors)
     term_counts = Counter(TEXT_SOURCE if term.kind == "emb" else term.source_column for term in model.features)
+    term_counts.update({column: totals.count for column, totals in model.table_totals.items()})
     rows = scored.selectExpr(f"array({', '.join(effects.get(source, '0D') for source in term_counts)}) AS effects")
     if model.reads_vector:
         rows = materialize(rows)
@@ -202,6 +226,37 @@ def source_importance(table: DataFrame, model: LinearModel, vectors: DataFrame |
     return ranked.select(*sources.columns, "rank_no")
 
 
+def _with_leading(
+    table: DataFrame, model: LinearModel, base_value: float, count: int, rankings: Sequence[str], tie: str
+) -> DataFrame:
+    """``Explainer.with_ranked`` for the terms that the model holds in memory."""
+    model = LinearModel(model.mode, tuple(sorted(model.terms, key=attrgetter(tie))))
+    row_inputs, to_features = feature_matrix(table, model)
+    weights, means = np.array([(term.weight, term.mean) for term in model.features]).reshape(-1, 2).T
+    names = pa.array([term.feature for term in model.features], pa.string())
+    count = min(count, len(names))
+    strengths = {ranking: _RANKINGS[ranking][0] for ranking in rankings}
+
+    def rank(inputs: pa.StructArray) -> pa.StructArray:
+        shap = weights * (to_features(inputs) - means)
+        fields = {"log_odds": pa.array(base_value + shap.sum(axis=1))}
+        for ranking, strength in strengths.items():
+            leading = largest_columns(strength(shap), count)
+            values = to_lists(np.take_along_axis(shap, leading, axis=1))
+            fields[f"{ranking}_features"] = pa.ListArray.from_arrays(values.offsets, names.take(leading.ravel()))
+            fields[f"{ranking}_values"] = values
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    lists = "".join(f", {r}_features: array<string>, {r}_values: array<double>" for r in rankings)
+
+    @F.arrow_udf(f"struct<log_odds: double{lists}>")
+    def rank_contributions(inputs: pa.Array) -> pa.Array:
+        return in_slices(rank, inputs, len(names))
+
+    ranked = table.drop("log_odds").withColumn("_ranked", rank_contributions(F.expr(row_inputs)))
+    return ranked.selectExpr("* EXCEPT (_ranked)", f"{double(base_value)} AS base_value", "_ranked.*")
+
+
 def _mean(value: str) -> str:
     """SQL for the mean over all companies of a value in ``feature_tallies``."""
     return f"sum(companies * {value}) / sum(companies)"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import filled, in_slices, to_lists, to_matrix
 from outcomelens.functions.numbers import finite
-from outcomelens.functions.sql import aggregate, constant, identifier
+from outcomelens.functions.sql import aggregate, constant, identifier, strings, with_columns
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.schema import VECTOR, require_columns
 
@@ -29,6 +29,7 @@ _TERMS_TYPE = (
 
 def with_named_features(table: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``feature_values`` in term order, with their names as its metadata, and the ``active_categories``."""
+    model = model.holding()
     row_inputs, to_features = feature_matrix(table, model)
     names = [term.feature for term in model.features]
     when_active = np.array(
@@ -70,17 +71,28 @@ def feature_rows(
 def feature_tallies(table: DataFrame, model: LinearModel) -> DataFrame:
     """``feature_rows`` for statistics, where one row may stand for several ``companies``.
 
-    Indicators are most of a model's features, but depend on the categories alone. They are worked
-    out once per combination of categories, and not once per company.
+    Indicators are most of a model's features, but depend on one category each. They are worked out
+    once per value that the model knows, and not once per company.
     """
     _require_inputs(table, model)
-    indicators = {position for position, term in enumerate(model.features) if term.input_kind == "cat"}
+    indicators = {position: term for position, term in enumerate(model.features) if term.input_kind == "cat"}
     others = [position for position in range(len(model.features)) if position not in indicators]
     tallies = feature_rows(table, model, ["1L AS companies"], others)
     if not indicators:
         return tallies
-    combinations = aggregate(table, model.columns("cat"), companies="count(*)")
-    return tallies.union(feature_rows(combinations, model, ["companies"], sorted(indicators)))
+    sources = _sources(indicators.values())
+    cells = ", ".join(f"string({identifier(column)})" for _, column in sources)
+    values = table.selectExpr(f"posexplode(array({cells})) AS (reader, value)")
+    # Values that no term names behave alike, so they are counted as one.
+    known = f"value IN ({strings(term.category or '' for term in indicators.values())})"
+    counts = aggregate(
+        with_columns(values, is_gap="value IS NULL", value=f"IF({known}, value, NULL)"),
+        ["reader", "is_gap", "value"],
+        companies="count(*)",
+    )
+    pairs = with_columns(counts, term=f"explode({_terms_literal(indicators, sources)})").where("term.reader = reader")
+    value = "(IF(is_gap, term.fill, IF(value = term.category, 1D, 0D)) - term.center) / term.scale"
+    return tallies.union(pairs.selectExpr("companies", "term.position", value))
 
 
 def feature_matrix(table: DataFrame, model: LinearModel) -> tuple[str, Callable[[pa.StructArray], np.ndarray]]:

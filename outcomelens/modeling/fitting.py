@@ -1,21 +1,20 @@
 """Fitting the class-balanced logistic regression together with its preprocessing."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from statistics import fmean
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.sql import double, identifier, string, with_columns
+from outcomelens.functions.sql import double, with_columns
 from outcomelens.modeling import preprocessing
+from outcomelens.modeling.category_slots import CategorySlots
 from outcomelens.modeling.feature_sets import FeatureSet
-from outcomelens.modeling.linear_model import MAX_TERMS, LinearModel, Term
+from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.modeling.scoring import centered_number
 from outcomelens.modeling.solvers import Design, Solution, solve
-from outcomelens.operators.joins import with_lookup
 from outcomelens.operators.vectors import with_vectors
 from outcomelens.schema import VECTOR, VECTOR_PREFIX, require_columns
 from outcomelens.session import concurrently
@@ -24,6 +23,8 @@ from outcomelens.sources.scratch import cached
 _VALUES_PER_TASK = 250_000
 _MAX_MOVED_VALUES = 50_000_000
 
+_LOG = logging.getLogger("outcomelens")
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -32,6 +33,7 @@ class Fit:
     model: LinearModel
     train_count: int
     iterations: int
+    converged: bool
     dropped_numbers: list[str]
     dropped_categories: list[str]
 
@@ -40,38 +42,12 @@ class Fit:
         return {
             "train_count": self.train_count,
             "iterations": self.iterations,
+            "converged": self.converged,
             "dropped_all_null_numeric_columns": self.dropped_numbers,
             "dropped_all_null_categorical_columns": self.dropped_categories,
         }
 
 
-class _Vocabulary(NamedTuple):
-    """The values of a category column that get an indicator, in order; rarer ones may share one more slot."""
-
-    column: str
-    values: list[str]
-    usual: str
-    pools_rare_values: bool
-
-    @property
-    def slots(self) -> int:
-        return len(self.values) + self.pools_rare_values
-
-    def terms(self, weights: Sequence[float]) -> tuple[list[Term], float]:
-        """The indicators for the fitted weights of the slots, and the level that moves into the intercept.
-
-        Exactly one slot is 1 in every training row, so moving a common level changes no prediction.
-        It is the weight of the pooled slot, which then needs no term. Without one it is the mean,
-        which is 0 at the optimum and is where L-BFGS converges slowest.
-        """
-        level = weights[-1] if self.pools_rare_values else fmean(weights)
-        terms = [
-            Term(0, f"cat__{self.column}_{v}", "cat", self.column, v, float(v == self.usual), weight=weight - level)
-            for v, weight in zip(self.values, weights)
-        ]
-        return terms, level
-
-
 def fit_model(
     rows: DataFrame,
     features: FeatureSet,
@@ -81,38 +57,42 @@ def fit_model(
     """Learn preprocessing and weights from rows with a ``true_label``, and from nothing else.
 
     The weights minimise the summed class-balanced log loss plus half the sum of their squares;
-    the intercept is not penalised. Columns without any value are dropped. Text vectors come from
-    the rows themselves or from ``vectors``.
+    the intercept is not penalised. Columns without any value are dropped, and a category column
+    may have any number of values. Text vectors come from the rows themselves or from ``vectors``.
     """
     require_columns(rows, [*features.columns, "true_label"])
     full_rows = with_vectors(rows, vectors) if features.vector_dimensions else with_columns(rows, **{VECTOR: "array()"})
-    sizes, numbers, categories = concurrently(
+    sizes, numbers, slots = concurrently(
         rows.sparkSession,
         lambda: preprocessing.class_sizes(rows),
         lambda: _number_terms(rows, features.numbers),
-        lambda: _vocabularies(rows, features.categories, features.min_category_rows),
+        lambda: CategorySlots.learn(rows, features.categories, features.min_category_rows),
     )
     if not all(sizes):
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
 
-    compact = _compact_rows(full_rows, numbers, categories, sizes)
+    compact = _compact_rows(slots.with_slots(full_rows), numbers, sizes)
     with cached(_sized_for_passes(compact, sum(sizes) * (len(numbers) + features.vector_dimensions))) as compact:
         elements = _vector_terms(compact, features.vector_dimensions)
         design = Design(
             compact,
-            total_weight=sum(sizes),
             number_count=len(numbers),
-            category_sizes=[vocabulary.slots for vocabulary in categories],
+            category_count=len(slots.columns),
+            slot_count=slots.count,
+            frequent_slots=slots.most_frequent(),
             vector_centers=[term.center for term in elements],
             vector_scales=[term.scale for term in elements],
         )
         solution = solver(design, features.max_iterations)
-    model = LinearModel(features.mode, _weighted_terms(numbers, categories, elements, solution.weights))
+    if not solution.converged:
+        _LOG.warning("The %s model has not converged after %d iterations", features.mode, solution.iterations)
+    model = _weighted_model(features.mode, numbers, elements, slots, solution.weights, sum(sizes))
     used = set(model.columns())
     return Fit(
         model,
         train_count=sum(sizes),
         iterations=solution.iterations,
+        converged=solution.converged,
         dropped_numbers=[column for column in features.numbers if column not in used],
         dropped_categories=[column for column in features.categories if column not in used],
     )
@@ -120,50 +100,28 @@ def fit_model(
 
 def _number_terms(rows: DataFrame, columns: Sequence[str]) -> list[Term]:
     return [
-        Term(0, f"num__{s.column_name}", "num", s.column_name, None, s.fill_value, s.center, s.spread)
+        Term(0, f"num__{s.column_name}", "num", s.column_name, None, s.fill_value, s.center, s.spread, mean=0.0)
         for s in preprocessing.numeric_scalings(rows, columns)
         if s.observed_count
     ]
 
 
-def _vocabularies(rows: DataFrame, columns: Sequence[str], min_rows: int) -> list[_Vocabulary]:
-    if not columns:
-        return []
-    frequent = f"category_value IS NOT NULL AND observed_count >= {min_rows}"
-    counts = preprocessing.category_counts(rows, columns).where(frequent).take(MAX_TERMS + 1)
-    if len(counts) > MAX_TERMS:
-        raise UnusableDataError(f"{', '.join(columns)} have over {MAX_TERMS} values; raise min_category_rows")
-    vocabularies = []
-    for column in columns:
-        if seen := {value: count for name, value, count in counts if name == column}:
-            usual = min(seen, key=lambda value: (-seen[value], value))
-            vocabularies.append(_Vocabulary(column, sorted(seen), usual, pools_rare_values=min_rows > 1))
-    return vocabularies
-
-
 def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
     scalings = sorted(preprocessing.vector_scaling(rows, dimensions).collect()) if dimensions else []
     return [
-        Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread) for s in scalings
+        Term(0, s.feature, "emb", f"{VECTOR_PREFIX}{s.dimension_no}", None, 0.0, s.center, s.spread, mean=0.0)
+        for s in scalings
     ]
 
 
-def _compact_rows(
-    rows: DataFrame, numbers: Sequence[Term], categories: Sequence[_Vocabulary], class_sizes: Sequence[int]
-) -> DataFrame:
+def _compact_rows(rows: DataFrame, numbers: Sequence[Term], class_sizes: Sequence[int]) -> DataFrame:
     """The rows in the form that ``Design`` describes."""
-    slots = []
-    for number, vocabulary in enumerate(categories):
-        filled = f"coalesce(string({identifier(vocabulary.column)}), {string(vocabulary.usual)})"
-        own_slots = {value: slot for slot, value in enumerate(vocabulary.values)}
-        rows = with_lookup(rows, f"_slot_{number}", filled, own_slots, "int")
-        slots.append(f"coalesce(_slot_{number}, {len(own_slots)})")
     standardised = (f"{centered_number(term)} / {double(term.scale)}" for term in numbers)
     return rows.selectExpr(
         "true_label",
         f"{preprocessing.class_weight(class_sizes)} AS class_weight",
         f"CAST(array({', '.join(standardised)}) AS array<double>) AS numbers",
-        f"CAST(array({', '.join(slots)}) AS array<int>) AS slots",
+        "slots",
         f"CAST({VECTOR} AS array<float>) AS {VECTOR}",
     )
 
@@ -174,18 +132,17 @@ def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and values <= _MAX_MOVED_VALUES else rows
 
 
-def _weighted_terms(
-    numbers: Sequence[Term], categories: Sequence[_Vocabulary], elements: Sequence[Term], solved: Sequence[float]
-) -> tuple[Term, ...]:
-    """All terms, numbered and with their weights."""
-    weights = iter(solved)
-    intercept = next(weights)
-    numbers = [term._replace(weight=next(weights)) for term in numbers]
-    elements = [term._replace(weight=next(weights)) for term in elements]
-    indicators = []
-    for vocabulary in categories:
-        block, level = vocabulary.terms(list(islice(weights, vocabulary.slots)))
-        indicators += block
-        intercept += level
-    terms = [Term(0, "intercept", "intercept", fill_value=1.0, weight=intercept), *numbers, *indicators, *elements]
-    return tuple(term._replace(term_no=number) for number, term in enumerate(terms))
+def _weighted_model(
+    mode: str, numbers: list[Term], elements: list[Term], slots: CategorySlots, solved: np.ndarray, row_count: int
+) -> LinearModel:
+    """All terms with their weights, numbered in the order intercept, numbers, indicators, vector elements."""
+    first_indicator, dense_width = 1 + len(numbers), 1 + len(numbers) + len(elements)
+    indicators, level = slots.terms(solved[dense_width:], first_indicator, row_count)
+    weights = [solved[0] + level, *solved[1:dense_width]]
+    dense = [Term(0, "intercept", "intercept", fill_value=1.0, mean=1.0), *numbers, *elements]
+    terms = tuple(
+        term._replace(term_no=place + slots.value_count * (place >= first_indicator), weight=float(weight))
+        for place, (term, weight) in enumerate(zip(dense, weights, strict=True))
+    )
+    model = LinearModel(mode, terms, indicators)
+    return model.holding() if slots.are_few else model

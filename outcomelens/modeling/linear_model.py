@@ -1,23 +1,31 @@
 """A logistic model together with its preprocessing, stored as a table with one row per term."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.errors import MissingInputError, UnusableDataError
-from outcomelens.functions.sql import string
-from outcomelens.schema import EXTERNAL_CATEGORIES, EXTERNAL_NUMBERS, VECTOR_PREFIX
+from outcomelens.functions.sql import aggregate, string, strings, with_columns
+from outcomelens.operators.ordering import with_ranks
+from outcomelens.schema import EXTERNAL_CATEGORIES, EXTERNAL_FEATURES, EXTERNAL_NUMBERS, VECTOR_PREFIX
 from outcomelens.sources import files
+from outcomelens.sources.scratch import materialize
 from outcomelens.sources.tables import read_table, small_table, write_table
 
-# A model is held in memory and sent to every task, so larger ones are refused rather than cut.
-MAX_TERMS = 1_000_000
+# Up to this many indicators are held in memory and written into plans. More stay a table and are joined.
+MAX_HELD_INDICATORS = 512
 
-_TERMS_SCHEMA = (
-    "model_mode string, term_no int, feature string, kind string, source_column string, category string, "
-    "fill_value double, center double, spread double, weight double"
+# SQL over a table of terms for the divisor of the input; a spread of 0 counts as 1.
+SCALE = "IF(spread = 0, 1D, spread)"
+TERM_SCHEMA = (
+    "term_no int, feature string, kind string, source_column string, category string, "
+    "fill_value double, center double, spread double, weight double, mean double"
 )
+_ELEMENT = re.compile(f"(?:emb__)?{VECTOR_PREFIX}([0-9]+)")
 
 
 class Term(NamedTuple):
@@ -25,7 +33,8 @@ class Term(NamedTuple):
 
     By ``kind``, the input is 1 ('intercept'), the number in ``source_column`` ('num'), 1 or 0 for
     whether that column equals ``category`` ('cat'), or the vector element that it names ('emb').
-    A missing input is replaced by ``fill_value``.
+    A missing input is replaced by ``fill_value``. ``mean`` is the average of ``(input - center) / spread``
+    over the training rows, or over another background, if it is known.
     """
 
     term_no: int
@@ -37,6 +46,7 @@ class Term(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
     weight: float = 0.0
+    mean: float | None = None
 
     @property
     def scale(self) -> float:
@@ -44,14 +54,18 @@ class Term(NamedTuple):
         return self.spread or 1.0
 
     @property
-    def element(self) -> int:
-        """The vector position that an 'emb' term reads."""
-        return int(self.source_column.removeprefix(VECTOR_PREFIX))
+    def element(self) -> int | None:
+        """The vector position that an 'emb' term names in its ``source_column`` or, without one, in its ``feature``."""
+        named = _ELEMENT.fullmatch(self.feature if self.source_column is None else self.source_column)
+        if not named and self.source_column is not None:
+            raise UnusableDataError(f"Term {self.feature} reads {self.source_column!r}, which is no vector element")
+        return int(named[1]) if named else None
 
     @property
     def input_kind(self) -> str:
         """The ``kind``, or 'fixed' for a term that reads nothing and so has the same input in every row."""
-        return "fixed" if self.kind == "intercept" or self.source_column is None else self.kind
+        source = self.element if self.kind == "emb" else self.source_column
+        return "fixed" if self.kind == "intercept" or source is None else self.kind
 
     @property
     def default_input(self) -> float:
@@ -63,73 +77,145 @@ class Term(NamedTuple):
         return self.weight * (value - self.center) / self.scale
 
 
+class IndicatorTotals(NamedTuple):
+    """How many indicators a column has, and what they add to the log-odds for an unseen value and for null."""
+
+    count: int
+    unseen_effect: float
+    null_effect: float
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """The terms of one model in order. They say all that scoring and explaining need, the feature list included."""
+    """The terms of one model. They say all that scoring and explaining need, the feature list included.
+
+    Category values can grow with the data. A model with many keeps their terms in ``indicator_table``,
+    with the columns of ``Term``; ``terms`` has all others, in order.
+    """
 
     mode: str
     terms: tuple[Term, ...]
+    indicator_table: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, mode: str | None = None) -> "LinearModel":
         """Read a saved model; ``mode`` picks one from a table that holds several."""
         files.require(spark, location, "saved model")
-        table = read_table(spark, location, ("model_mode", *Term._fields)).selectExpr("model_mode", *Term._fields)
-        rows = (table.where(f"model_mode = {string(mode)}") if mode else table).take(MAX_TERMS + 1)
-        modes = sorted({row.model_mode for row in rows})
+        table = read_table(spark, location, ("model_mode", *Term._fields[:-1]))
+        table = table if "mean" in table.columns else with_columns(table, mean="double(NULL)")
+        table = table.where(f"model_mode = {string(mode)}") if mode else table
+        table = table.selectExpr("model_mode", *Term._fields)
+
+        rows, stored = table.take(MAX_HELD_INDICATORS + 1), None
+        if len(rows) > MAX_HELD_INDICATORS:
+            is_indicator = "kind = 'cat' AND source_column IS NOT NULL"
+            rows = table.where(is_indicator).take(MAX_HELD_INDICATORS + 1)
+            if len(rows) > MAX_HELD_INDICATORS:
+                # A copy, so that the model can be trained again while this one is in use.
+                rows, stored = [], materialize(table.where(is_indicator).distinct())
+            rows += table.where(f"NOT ({is_indicator})").collect()
+        modes = {row.model_mode for row in rows}
+        if stored is not None:
+            modes |= {row.model_mode for row in stored.select("model_mode").distinct().collect()}
         if not modes:
             raise MissingInputError(f"No {mode or 'saved'} model at {location}; train it first")
         if len(modes) > 1:
-            raise UnusableDataError(f"{location} holds several models; choose one of the modes {', '.join(modes)}")
-        if len(rows) > MAX_TERMS:
-            raise UnusableDataError(f"The model at {location} has more than {MAX_TERMS} terms")
-        return cls(modes[0], tuple(sorted({Term(*row[1:]) for row in rows}, key=lambda term: term[:2])))
+            choices = ", ".join(sorted(modes))
+            raise UnusableDataError(f"{location} holds several models; choose one of the modes {choices}")
+        terms = _in_order(Term(*row[1:]) for row in rows)
+        return cls(modes.pop(), terms, None if stored is None else stored.drop("model_mode"))
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the terms table, replacing an earlier model."""
-        terms = small_table(spark, ((self.mode, *term) for term in self.terms), _TERMS_SCHEMA)
-        write_table(terms.coalesce(1), location)
+        write_table(self.term_table(spark).selectExpr(f"{string(self.mode)} AS model_mode", "*"), location)
+
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """All terms, wherever they are kept."""
+        held = small_table(spark, self.terms, TERM_SCHEMA).coalesce(1)
+        return held if self.indicator_table is None else held.union(self.indicator_table)
+
+    def holding(self, features: Iterable[str] | None = None) -> "LinearModel":
+        """The same model with the named indicators among its ``terms``.
+
+        Without names it has all of them there, which is for results that list every feature in every row.
+        """
+        if self.indicator_table is None:
+            return self
+        chosen = "true" if features is None else f"(feature IN ({strings(features) or 'NULL'})) IS TRUE"
+        terms = _in_order([*self.terms, *map(Term._make, self.indicator_table.where(chosen).collect())])
+        rest = None if features is None else self.indicator_table.where(f"NOT ({chosen})")
+        return LinearModel(self.mode, terms, rest)
 
     @property
     def features(self) -> list[Term]:
-        """The terms other than the intercept."""
+        """The ``terms`` other than the intercept."""
         return [term for term in self.terms if term.kind != "intercept"]
 
+    @property
+    def feature_count(self) -> int:
+        """The number of features, those in the table included."""
+        return len(self.features) + sum(totals.count for totals in self.table_totals.values())
+
+    @cached_property
+    def table_totals(self) -> dict[str, IndicatorTotals]:
+        """The totals of ``indicator_table`` by column."""
+        if self.indicator_table is None:
+            return {}
+        totals = aggregate(
+            self.indicator_table,
+            ["source_column"],
+            count="count(*)",
+            unseen_effect=f"sum(weight * (0 - center) / {SCALE})",
+            null_effect=f"sum(weight * (fill_value - center) / {SCALE})",
+        )
+        return {column: IndicatorTotals(*values) for column, *values in sorted(totals.collect())}
+
     def terms_reading(self, input_kind: str) -> list[Term]:
-        """The terms with the given ``Term.input_kind``."""
+        """The ``terms`` with the given ``Term.input_kind``."""
         return [term for term in self.terms if term.input_kind == input_kind]
 
     def indicators(self, column: str) -> list[Term]:
-        """The 'cat' terms of one column."""
+        """The 'cat' terms of one column among the ``terms``."""
         return [term for term in self.terms if term.kind == "cat" and term.source_column == column]
 
     def columns(self, *kinds: str) -> list[str]:
         """The table columns that the model reads, optionally only its 'num' or its 'cat' columns."""
         wanted = kinds or ("num", "cat")
-        return list(dict.fromkeys(term.source_column for term in self.terms if term.input_kind in wanted))
+        held = [term.source_column for term in self.terms if term.kind in wanted and term.source_column is not None]
+        return list(dict.fromkeys([*held, *(self.table_totals if "cat" in wanted else ())]))
 
     @property
     def reads_vector(self) -> bool:
         """Whether the model needs a text vector."""
-        return bool(self.terms_reading("emb"))
+        return any(term.input_kind == "emb" for term in self.terms)
+
+    @property
+    def reads_external(self) -> bool:
+        """Whether the model needs the features of outside data sets."""
+        return not set(EXTERNAL_FEATURES).isdisjoint(self.columns())
 
     def for_serving(self) -> "LinearModel":
         """The model as requests are served: a missing number is 0, and a missing category matches nothing.
 
-        External features are no part of a request. They keep their fill values, as for any unmatched company.
+        External features are no part of a request, and their gaps are filled as in training.
         """
         external = (*EXTERNAL_NUMBERS, *EXTERNAL_CATEGORIES)
         terms = (
             t._replace(fill_value=0.0) if t.kind in ("num", "cat") and t.source_column not in external else t
             for t in self.terms
         )
-        return replace(self, terms=tuple(terms))
+        table = self.indicator_table
+        if table is not None:
+            table = with_columns(table, fill_value=f"IF(source_column IN ({strings(external)}), fill_value, 0D)")
+        return replace(self, terms=tuple(terms), indicator_table=table)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights, with the features ranked by magnitude; the intercept has no rank."""
-        ranked = sorted(self.features, key=lambda term: (-abs(term.weight), term.feature))
-        ranks = {term.feature: rank for rank, term in enumerate(ranked, 1)}
-        rows = (
-            (term.feature, term.kind, term.weight, abs(term.weight), ranks.get(term.feature)) for term in self.terms
-        )
-        return small_table(spark, rows, "feature string, kind string, weight double, abs_weight double, rank_no int")
+        weights = self.term_table(spark).selectExpr("feature", "kind", "weight", "abs(weight) AS abs_weight")
+        order = ["kind = 'intercept'", "0 - abs_weight", "feature"]
+        ranked = with_ranks(weights, "rank_no", order, rows=self.feature_count + 1)
+        return with_columns(ranked, rank_no="IF(kind = 'intercept', NULL, rank_no)")
+
+
+def _in_order(terms: Iterable[Term]) -> tuple[Term, ...]:
+    return tuple(sorted(set(terms), key=lambda term: term[:2]))

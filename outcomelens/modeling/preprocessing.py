@@ -1,12 +1,15 @@
 """Statistics that impute, standardise and encode features. All are exact, and none needs a column in one task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from outcomelens.functions.kernels import filled, to_matrix
 from outcomelens.functions.numbers import INFINITY, finite, finite_or, is_finite
 from outcomelens.functions.sql import aggregate, constant, double, identifier, string, strings, with_columns
 from outcomelens.operators.ordering import running_sum, with_running_totals
@@ -17,7 +20,10 @@ from outcomelens.sources.tables import small_table
 
 # Half the width of the quantile bracket that is sure to hold the median: three times the sketch's error.
 _BRACKET_MARGIN = 3 / QUANTILE_ACCURACY
-_MOST_FREQUENT = "min_by(category_value, IF(category_value IS NULL, NULL, struct(-observed_count, category_value)))"
+# Squares of values beyond the first number could overflow, so their moments are taken in units of the second.
+_HUGE_VALUE, _HUGE_UNIT = 1e140, 2.0**600
+
+MOST_FREQUENT = "min_by(category_value, IF(category_value IS NULL, NULL, struct(-observed_count, category_value)))"
 
 
 class NumericScaling(NamedTuple):
@@ -38,14 +44,19 @@ def numeric_scalings(rows: DataFrame, columns: Sequence[str]) -> list[NumericSca
     """
     if not columns:
         return []
+
+    def without_overflow(moment: str) -> str:
+        scaled = f"{moment}(value / {double(_HUGE_UNIT)}) * {double(_HUGE_UNIT)}"
+        return f"IF(max(abs(value)) < {double(_HUGE_VALUE)}, {moment}(value), {scaled})"
+
     levels = f"array({double(0.5 - _BRACKET_MARGIN)}, {double(0.5 + _BRACKET_MARGIN)})"
     moments = aggregate(
         with_columns(column_cells(rows, columns, "DOUBLE"), value=finite("value")),
         ["column_name"],
         total="count_if(is_cell)",
         observed="count(value)",
-        mean="avg(value)",
-        variance="var_pop(value)",
+        mean=without_overflow("avg"),
+        deviation=without_overflow("stddev_pop"),
         is_constant="min(value) = max(value)",
         bracket=f"approx_percentile(value, {levels}, {QUANTILE_ACCURACY})",
     )
@@ -74,7 +85,7 @@ def category_encoding(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_column = aggregate(
         ranked,
         ["column_name"],
-        usual=_MOST_FREQUENT,
+        usual=MOST_FREQUENT,
         null_count="sum(IF(category_value IS NULL, observed_count, 0))",
         width="sum(slots)",
     )
@@ -94,16 +105,27 @@ def category_encoding(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def vector_scaling(rows: DataFrame, dimensions: int = VECTOR_DIMENSIONS) -> DataFrame:
-    """Mean and population deviation of every vector dimension, with missing elements counting as 0."""
-    elements = rows.selectExpr(VECTOR, f"explode(sequence(0, {dimensions - 1})) AS dimension_no").selectExpr(
-        "dimension_no", f"{finite(f'get({VECTOR}, dimension_no)')} AS element"
-    )
+    """Mean and population deviation of every vector dimension, with missing elements counting as 0.
+
+    Each Arrow batch is reduced to its moments, which Spark then pools.
+    """
+
+    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            elements = to_matrix(batch[VECTOR], dimensions)
+            values = filled(elements, 0.0)
+            counts = {"n": np.full(dimensions, len(values)), "gaps": (~np.isfinite(elements)).sum(axis=0)}
+            spread = {"mean": values.mean(0), "variance": values.var(0), "low": values.min(0), "high": values.max(0)}
+            yield pa.record_batch({"dimension_no": np.arange(dimensions, dtype=np.int32), **counts, **spread})
+
+    schema = "dimension_no int, n long, gaps long, mean double, variance double, low double, high double"
+    overall = "sum(n * mean) OVER (PARTITION BY dimension_no) / sum(n) OVER (PARTITION BY dimension_no)"
     moments = aggregate(
-        with_columns(elements, value="coalesce(element, 0D)"),
+        with_columns(rows.select(VECTOR).mapInArrow(batch_moments, schema), overall=overall),
         ["dimension_no"],
-        filled_count="count(*) - count(element)",
-        center="IF(abs(avg(value)) < 1e-12D, 0D, avg(value))",
-        spread="IF(min(value) = max(value), 1D, stddev_pop(value))",
+        filled_count="sum(gaps)",
+        center="IF(abs(max(overall)) < 1e-12D, 0D, max(overall))",
+        spread="IF(min(low) = max(high), 1D, sqrt(sum(n * (variance + pow(mean - overall, 2))) / sum(n)))",
     )
     feature = f"concat('emb__{VECTOR_PREFIX}', string(dimension_no)) AS feature"
     return moments.selectExpr("dimension_no", feature, "filled_count", "center", "spread")
@@ -121,7 +143,7 @@ def class_weight(sizes: Sequence[int]) -> str:
 
 def training_matrix(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Add ``class_weight``, standardised ``numeric_features`` and ``active_categories``, learned from these rows."""
-    usual_values = aggregate(category_counts(rows, categories), ["column_name"], usual=_MOST_FREQUENT)
+    usual_values = aggregate(category_counts(rows, categories), ["column_name"], usual=MOST_FREQUENT)
     scalings, usual, sizes = concurrently(
         rows.sparkSession,
         lambda: numeric_scalings(rows, numbers),
@@ -175,6 +197,6 @@ def _scaling(summary: Row, median: float | None) -> NumericScaling:
     observed_share = summary.observed / summary.total
     imputed_share = 1 - observed_share
     center = observed_share * summary.mean + imputed_share * median
-    within = math.sqrt(observed_share * summary.variance)
+    within = math.sqrt(observed_share) * summary.deviation
     between = math.sqrt(observed_share * imputed_share) * (summary.mean - median)
     return NumericScaling(summary.column_name, summary.observed, median, center, math.hypot(within, between) or 1.0)

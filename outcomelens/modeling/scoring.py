@@ -1,6 +1,6 @@
 """Applying a model to a table or a stream. A row's score depends on no other row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from outcomelens.functions import risk
 from outcomelens.functions.kernels import filled, to_matrix
 from outcomelens.functions.numbers import finite_or
-from outcomelens.functions.sql import double, identifier, with_columns
-from outcomelens.modeling.linear_model import LinearModel, Term
-from outcomelens.operators.joins import with_lookup
+from outcomelens.functions.sql import aggregate, double, identifier, string, with_columns
+from outcomelens.modeling.linear_model import SCALE, IndicatorTotals, LinearModel, Term
+from outcomelens.operators.joins import Lookup, as_lookup, with_lookup
 from outcomelens.operators.vectors import with_vectors
 from outcomelens.schema import VECTOR, require_columns, row_key
 
@@ -38,17 +38,13 @@ def with_source_effects(
     for term in model.terms_reading("num"):
         slope = double(term.weight / term.scale)
         summands[term.source_column].append(f"{slope} * {centered_number(term)}")
-    for column in model.columns("cat"):
-        indicators = model.indicators(column)
-        steps: dict[str, float] = {}
-        for term in indicators:
-            if term.category is not None:
-                steps[term.category] = steps.get(term.category, 0.0) + term.weight / term.scale
-        table = with_lookup(table, names[column], f"string({identifier(column)})", steps, "double")
-        all_off = double(sum(term.effect(0.0) for term in indicators))
-        known = f"{all_off} + coalesce({names[column]}, 0D)"
-        summands[column].append(f"IF({identifier(column)} IS NULL, {_default_effect(indicators)}, {known})")
-    table = with_columns(table, **{names[column]: " + ".join(parts) for column, parts in summands.items()})
+    steps = []
+    for column, lookup, totals in _category_lookups(model):
+        steps.append(f"_step_{len(steps)}")
+        table = with_lookup(table, steps[-1], f"string({identifier(column)})", lookup, "double")
+        known = f"{double(totals.unseen_effect)} + coalesce({steps[-1]}, 0D)"
+        summands[column].append(f"IF({identifier(column)} IS NULL, {double(totals.null_effect)}, {known})")
+    table = with_columns(table, **{names[column]: " + ".join(parts) for column, parts in summands.items()}).drop(*steps)
     if model.reads_vector:
         return _with_text_effect(table, model, vectors), {**names, TEXT_SOURCE: "text_log_odds"}
     return table, names
@@ -72,6 +68,21 @@ def with_risk(table: DataFrame, model: LinearModel, vectors: DataFrame | None =
     )
 
 
+def _category_lookups(model: LinearModel) -> Iterator[tuple[str, Lookup, IndicatorTotals]]:
+    """Per column, for its indicators in memory and in the table: what each value adds to an unseen value's effect."""
+    for column in model.columns("cat"):
+        if indicators := model.indicators(column):
+            steps: dict[str, float] = {}
+            for term in indicators:
+                if term.category is not None:
+                    steps[term.category] = steps.get(term.category, 0.0) + term.weight / term.scale
+            unseen, null = sum(t.effect(0.0) for t in indicators), sum(t.effect(t.fill_value) for t in indicators)
+            yield column, steps, IndicatorTotals(len(indicators), unseen, null)
+    for column, totals in model.table_totals.items():
+        own = model.indicator_table.where(f"source_column = {string(column)} AND category IS NOT NULL")
+        yield column, as_lookup(aggregate(own, ["category"], step=f"sum(weight / {SCALE})")), totals
+
+
 def _default_effect(terms: Iterable[Term]) -> str:
     return double(sum(term.effect(term.default_input) for term in terms))
 

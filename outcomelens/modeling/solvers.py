@@ -1,157 +1,191 @@
-"""Two ways to minimise the weighted log loss plus half the sum of squared weights.
+"""Minimising the weighted log loss plus half the sum of squared weights by Newton's method.
 
-Passes over the data are what a fit costs. Newton's method needs about five where L-BFGS needs a
-hundred or more, but its sums grow with the square of the feature count. So it fits models of
-ordinary width, and Spark ML's L-BFGS those with thousands of category values.
+Passes over the data are what a fit costs, and Newton's method needs about five. Each pass sums the
+gradient and the *core* of the Hessian: its block for the dense features and the most frequent
+indicators. Conjugate gradients then find the step, with the core and the diagonal of the rest as
+their preconditioner. They need no further pass while the core is the whole Hessian, and some when
+it is not. The method and its tolerance are the same for a model of any width.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.kernels import add_logistic_sums, filled, to_matrix, to_sparse_vectors
+from outcomelens.functions.kernels import LogisticRows, filled, to_matrix
 from outcomelens.schema import VECTOR
 
-MAX_NEWTON_FEATURES = 2_000
+# A fit has converged once a step changes no weight by more. It takes that step, which leaves about its square.
+STEP_TOLERANCE = 2e-3
 
-# Newton's method stops once a step promises less than this share of the loss, and still takes that step.
-_NEWTON_TOLERANCE = 1e-6
+_RESIDUAL_TOLERANCE = 1e-2
+_MAX_CONJUGATE_STEPS = 200
 _SLICE_ROWS = 2_048
 _SUMS_PER_TASK = 16
 
-_Slice = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+_Operator = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Design:
     """Cached training rows in compact form.
 
-    ``rows`` has ``true_label``, ``class_weight``, the standardised ``numbers``, each category
-    column's value as its index in ``slots``, and the raw ``embedding``, which is standardised as it is
-    read. Weights are ordered: intercept, numbers, vector elements, indicators.
+    ``rows`` has ``true_label``, ``class_weight``, the standardised ``numbers``, the indicator of each
+    of the ``category_count`` columns in ``slots``, and the raw ``embedding``, which is standardised as
+    it is read. Weights are ordered: intercept, numbers, vector elements, indicators.
     """
 
     rows: DataFrame
-    total_weight: float
     number_count: int
-    category_sizes: Sequence[int]
+    category_count: int
+    slot_count: int
+    frequent_slots: Sequence[int]
     vector_centers: Sequence[float]
     vector_scales: Sequence[float]
 
+    @property
+    def dense_width(self) -> int:
+        """The number of weights before the indicators."""
+        return 1 + self.number_count + len(self.vector_scales)
+
     @property
     def width(self) -> int:
         """The number of weights."""
-        return 1 + self.number_count + len(self.vector_scales) + sum(self.category_sizes)
+        return self.dense_width + self.slot_count
+
+    @property
+    def core(self) -> np.ndarray:
+        """The ascending positions of the weights whose Hessian is summed in full."""
+        return np.array([*range(self.dense_width), *(self.dense_width + slot for slot in sorted(self.frequent_slots))])
+
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks make a pass."""
+        return self.rows.rdd.getNumPartitions()
 
 
 class Solution(NamedTuple):
-    """The weights in the order of the design, and how many iterations found them."""
+    """The weights in the order of the design, how many Newton steps found them, and whether they converged."""
 
-    weights: list[float]
+    weights: np.ndarray
     iterations: int
+    converged: bool
 
 
 def solve(design: Design, max_iterations: int) -> Solution:
-    """Fit with the method that suits the design's width."""
-    return (newton if design.width <= MAX_NEWTON_FEATURES else lbfgs)(design, max_iterations)
-
-
-def newton(design: Design, max_iterations: int) -> Solution:
-    """Each pass sums loss, gradient and Hessian over all rows; a step that raises the loss is halved."""
-    penalty = np.diag([0.0] + [1.0] * (design.width - 1))
+    """Take Newton steps from zero; a step that raises the loss is halved."""
+    penalty = np.array([0.0] + [1.0] * (design.width - 1))
     weights = step = np.zeros(design.width)
     best_loss = math.inf
-    tasks = design.rows.rdd.getNumPartitions()
     for iteration in range(1, max_iterations + 1):
         trial = weights + step
-        sums = _logistic_sums(design, trial, tasks)
-        loss = sums[-1, -1] + trial @ penalty @ trial / 2
-        if not np.isfinite(sums).all():
-            raise UnusableDataError("Some feature values are too large to be standardised")
-        if loss > best_loss:
+        loss, gradient, precondition = _derivatives(design, trial, penalty)
+        if loss > best_loss * (1 + 1e-12):
             step = step / 2
             continue
         weights, best_loss = trial, loss
-        gradient = sums[-1, :-1] + penalty @ weights
-        lower = sums[:-1, :-1]
-        step = -np.linalg.solve(lower + np.tril(lower, -1).T + penalty, gradient)
-        if -gradient @ step / 2 <= _NEWTON_TOLERANCE * loss:
-            return Solution((weights + step).tolist(), iteration)
-    return Solution(weights.tolist(), max_iterations)
-
-
-def lbfgs(design: Design, max_iterations: int) -> Solution:
-    """Spark ML's logistic regression on sparse vectors.
-
-    The vectors are built directly, because the assembling stages would attach a description of every
-    single feature to the plan, and so to each task of each pass.
-    """
-    unpack, size = _unpacker(design), design.width - 1
-    schema = design.rows.select("true_label", "class_weight").schema.add("features", VectorUDT())
-
-    def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, dense, indicators in unpack(batches):
-            features = to_sparse_vectors(dense[:, 1:], indicators - 1, size)
-            yield rows.select(["true_label", "class_weight"]).append_column("features", features)
-
-    # Spark ML minimises the weighted mean loss, so the penalty is divided by the total weight.
-    regression = LogisticRegression(
-        labelCol="true_label",
-        weightCol="class_weight",
-        regParam=1 / design.total_weight,
-        standardization=False,
-        maxIter=max_iterations,
-    )
-    fitted = regression.fit(design.rows.mapInArrow(to_vectors, schema))
-    return Solution([fitted.intercept, *fitted.coefficients.toArray().tolist()], fitted.summary.totalIterations)
-
-
-def _unpacker(design: Design) -> Callable[[Iterator[pa.RecordBatch]], Iterator[_Slice]]:
-    """A function that turns batches into slices of rows with their dense features and the positions of their 1s."""
-    number_count, centers, scales = design.number_count, np.array(design.vector_centers), np.array(design.vector_scales)
-    first_slots = np.cumsum([1 + number_count + len(scales), *design.category_sizes])[:-1]
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
+        if len(design.core) == design.width:
+            step = precondition(-gradient)
+        else:
+            step = _conjugate_gradients(_hessian(design, weights, penalty), precondition, -gradient)
+        if np.abs(step).max() <= STEP_TOLERANCE:
+            return Solution(weights + step, iteration, True)
+    return Solution(weights, max_iterations, False)
+
+
+def _derivatives(design: Design, weights: np.ndarray, penalty: np.ndarray) -> tuple[float, np.ndarray, _Operator]:
+    """From one pass: the penalised loss, its gradient, and the inverse of the Hessian's core and diagonal."""
+    width, core = design.width, design.core
+
+    def summands(slices: Iterable[LogisticRows]) -> np.ndarray:
+        loss, gradient, diagonal, block = 0.0, np.zeros(width), np.zeros(width), np.zeros((len(core) + 1,) * 2)
+        for rows in slices:
+            row_loss, residuals, curvatures = rows.derivatives(weights)
+            loss += row_loss
+            rows.add_weighted(gradient, residuals)
+            np.add.at(diagonal, rows.indicators, curvatures[:, None])
+            rows.add_outer_products(block, core, curvatures)
+        return np.concatenate([[loss], gradient, diagonal, block[np.tril_indices(len(core))]])
+
+    sums = _summed(design, summands)
+    if not np.isfinite(sums).all():
+        raise UnusableDataError("Some feature values are too large to be standardised")
+    (loss,), gradient, diagonal, triangle = np.split(sums, np.cumsum([1, width, width]))
+    block = np.diag(penalty[core])
+    block[np.tril_indices(len(core))] += triangle
+    block += np.tril(block, -1).T
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        result = vector / (diagonal + 1)
+        result[core] = np.linalg.solve(block, vector[core])
+        return result
+
+    return loss + penalty @ np.square(weights) / 2, gradient + penalty * weights, precondition
+
+
+def _hessian(design: Design, weights: np.ndarray, penalty: np.ndarray) -> _Operator:
+    """Multiplication by the Hessian, at one pass each."""
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        def summands(slices: Iterable[LogisticRows]) -> np.ndarray:
+            product = np.zeros(len(vector))
+            for rows in slices:
+                rows.add_weighted(product, rows.derivatives(weights)[2] * rows.times(vector))
+            return product
+
+        return _summed(design, summands) + penalty * vector
+
+    return times
+
+
+def _conjugate_gradients(times: _Operator, precondition: _Operator, target: np.ndarray) -> np.ndarray:
+    """The vector that ``times`` takes to ``target``, until the correction still due is a small share of it."""
+    solution, residual = np.zeros(len(target)), target
+    direction = correction = precondition(residual)
+    for _ in range(_MAX_CONJUGATE_STEPS):
+        if np.abs(correction).max() <= _RESIDUAL_TOLERANCE * np.abs(solution).max():
+            break
+        product, energy = times(direction), residual @ correction
+        length = energy / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        correction = precondition(residual)
+        direction = correction + residual @ correction / energy * direction
+    return solution
+
+
+def _summed(design: Design, summands: Callable[[Iterable[LogisticRows]], np.ndarray]) -> np.ndarray:
+    """The sum of one vector per task, added up in a tree."""
+    number_count, category_count, dense_width = design.number_count, design.category_count, design.dense_width
+    centers, scales = np.array(design.vector_centers), np.array(design.vector_scales)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[LogisticRows]:
         for batch in batches:
             for start in range(0, len(batch), _SLICE_ROWS):
                 rows = batch.slice(start, _SLICE_ROWS)
                 elements = (filled(to_matrix(rows[VECTOR], len(scales)), 0.0) - centers) / scales
                 dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
-                yield rows, dense, to_matrix(rows["slots"], len(first_slots)) + first_slots
-
-    return unpack
-
-
-def _logistic_sums(design: Design, weights: np.ndarray, tasks: int) -> np.ndarray:
-    """The sums of ``add_logistic_sums`` over all rows: one lower triangle per task, added up in a tree."""
-    unpack, size = _unpacker(design), design.width + 1
+                indicators = to_matrix(rows["slots"], category_count) + dense_width
+                yield LogisticRows(dense, indicators, rows["true_label"].to_numpy(), rows["class_weight"].to_numpy())
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size))
-        for rows, dense, indicators in unpack(batches):
-            labels, row_weights = rows["true_label"].to_numpy(), rows["class_weight"].to_numpy()
-            add_logistic_sums(sums, weights, dense, indicators, labels, row_weights)
-        yield pa.record_batch({"sums": [sums[np.tri(size, dtype=bool)].tobytes()]})
+        yield pa.record_batch({"sums": [summands(unpack(batches)).tobytes()]})
 
-    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        parts = (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
-        return sum(parts, np.zeros(size * (size + 1) // 2))
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [total(batches).tobytes()]})
+        total = sum(parts(batches))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"sums": [total.tobytes()]})
 
-    partial_sums = design.rows.mapInArrow(sum_rows, "sums binary")
+    partial_sums, tasks = design.rows.mapInArrow(sum_rows, "sums binary"), design.tasks
     while tasks > _SUMS_PER_TASK:
         tasks = math.ceil(tasks / _SUMS_PER_TASK)
         partial_sums = partial_sums.repartition(tasks).mapInArrow(add_up, "sums binary")
-    matrix = np.zeros((size, size))
-    matrix[np.tri(size, dtype=bool)] = total(partial_sums.toArrow().to_batches())
-    return matrix
+    return sum(parts(partial_sums.toArrow().to_batches()))

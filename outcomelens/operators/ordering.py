@@ -67,3 +67,10 @@ def with_running_totals(
 def numbered(bounded: DataFrame, name: str, order: str, first: int = 1) -> DataFrame:
     """Number the rows of a table of fixed size, such as a top-k list, by the SQL ``order`` clause."""
     return bounded.selectExpr(f"row_number() OVER (ORDER BY {order}) + {first - 1} AS {name}", "*")
+
+
+def with_ranks(table: DataFrame, name: str, order: Sequence[str], *, rows: int, first: int = 1) -> DataFrame:
+    """Number a table of ``rows`` rows, however many, by ascending ``order`` expressions that leave no ties."""
+    keyed = with_columns(table, _all="0", _order=f"struct({', '.join(order)})", _one="1")
+    counted = with_running_totals(keyed, ["_all"], "_order", ["_one"], max_group_rows=rows)
+    return counted.selectExpr(*map(identifier, table.columns), f"int(_one_so_far + {first - 1}) AS {name}")

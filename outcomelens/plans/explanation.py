@@ -66,7 +66,7 @@ def _explain_each(companies: DataFrame, identity: list[str], explainer: Explaine
 
 def _explain_overall(companies: DataFrame, explainer: Explainer, output: str) -> None:
     importance = write_table(explainer.importance(companies), files.join(output, "importance"))
-    distribution = explainer.distribution(companies, attribution.leading_positions(importance))
+    distribution = explainer.distribution(companies, attribution.leading_features(importance))
     bars = attribution.importance_chart(importance, explainer.model)
     concurrently(
         companies.sparkSession,

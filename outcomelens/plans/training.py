@@ -14,14 +14,15 @@ from outcomelens.operators.evaluation import METRICS, classification_metrics
 from outcomelens.operators.external import with_external_features
 from outcomelens.operators.labels import labelled
 from outcomelens.operators.splits import SEED, TEST_SHARE, with_folds, with_stratified_holdout
+from outcomelens.operators.vectors import with_vectors
 from outcomelens.plans.enrichment import read_external_companies
 from outcomelens.plans.evaluation import collect_documents, comparison
 from outcomelens.plans.result import JobResult, reported
-from outcomelens.schema import NAME, TARGET, row_key
+from outcomelens.schema import NAME, TARGET, VECTOR, row_key
 from outcomelens.session import concurrently
 from outcomelens.sources import files
 from outcomelens.sources.inputs import read_companies, read_vectors
-from outcomelens.sources.scratch import materialize
+from outcomelens.sources.scratch import cached, materialize
 from outcomelens.sources.tables import write_table
 
 
@@ -51,21 +52,23 @@ def train_model(
     ``comparison.json``, with deltas if the file ``baseline_metrics`` exists. Text vectors come from
     the table itself unless ``vectors`` names another.
     """
-    companies = read_companies(spark, table, [*features.columns, TARGET])
     vector_table = read_vectors(spark, vectors)
-    rows = with_stratified_holdout(labelled(companies), test_share, seed)
-    fit = fit_model(rows.where("NOT is_test"), features, vector_table)
 
-    def measure() -> tuple[DataFrame, dict]:
+    def measure(rows: DataFrame, model: LinearModel) -> tuple[DataFrame, dict]:
         shown = [column for column in ("has_external_match",) if column in features.columns]
-        scored = with_risk(rows, fit.model, vector_table).select(
+        scored = with_risk(rows, model, vector_table).select(
             *row_key(rows), "true_label", *shown, "is_test", "failure_probability", "predicted_label"
         )
         stored = _store_by_split(scored, files.join(output, "predictions"))
         holdout = with_columns(stored.where("split = 'test'"), model_mode=string(features.mode))
         return stored.drop("split"), collect_documents(classification_metrics(holdout, ["model_mode"]), "model_mode")
 
-    (predictions, documents), _ = concurrently(spark, measure, partial(_store_model, spark, fit.model, output))
+    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+        rows = with_stratified_holdout(companies, test_share, seed)
+        fit = fit_model(rows.where("NOT is_test"), features, vector_table)
+        (predictions, documents), _ = concurrently(
+            spark, partial(measure, rows, fit.model), partial(_store_model, spark, fit.model, output)
+        )
     if features.mode != BASELINE.mode:
         baseline = files.read_document(spark, baseline_metrics) if baseline_metrics else None
         compared = comparison({BASELINE.mode: baseline, **documents} if baseline else documents)
@@ -77,8 +80,9 @@ def fit_final_model(
     spark: SparkSession, table: str, output: str, features: FeatureSet = BASELINE, *, vectors: str | None = None
 ) -> JobResult:
     """Fit on all labelled companies, with no holdout; write ``model`` and its ``feature_importance``."""
-    companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
-    fit = fit_model(companies, features, read_vectors(spark, vectors))
+    vector_table = read_vectors(spark, vectors)
+    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+        fit = fit_model(companies, features, vector_table)
     return reported(_store_model(spark, fit.model, output), fit.summary(), output)
 
 
@@ -96,17 +100,17 @@ def cross_validate(
 
     Writes ``predictions`` and the metrics of every fold in ``metrics.json``.
     """
-    companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
     vector_table = read_vectors(spark, vectors)
-    rows = with_folds(companies, folds, seed)
 
-    def out_of_sample(fold: int) -> DataFrame:
+    def out_of_sample(rows: DataFrame, fold: int) -> DataFrame:
         model = fit_model(rows.where(f"fold_no != {fold}"), features, vector_table).model
         scored = with_risk(rows.where(f"fold_no = {fold}"), model, vector_table)
         return scored.select(*row_key(rows), "true_label", "fold_no", "failure_probability")
 
-    scores = concurrently(spark, *(partial(out_of_sample, fold) for fold in range(folds)))
-    predictions = write_table(reduce(DataFrame.union, scores), files.join(output, "predictions"))
+    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+        rows = with_folds(companies, folds, seed)
+        scores = concurrently(spark, *(partial(out_of_sample, rows, fold) for fold in range(folds)))
+        predictions = write_table(reduce(DataFrame.union, scores), files.join(output, "predictions"))
     documents = collect_documents(classification_metrics(predictions, ["fold_no"]), "fold_no")
     return reported(predictions, {"folds": list(documents.values())}, output, "metrics.json")
 
@@ -153,6 +157,14 @@ def compare_feature_sets(
     return reported(table_of_models, comparison(collect_documents(metrics, "model_mode")), output, "comparison.json")
 
 
+def _labelled_inputs(spark: SparkSession, table: str, features: FeatureSet, vectors: DataFrame | None) -> DataFrame:
+    """Just what training needs of the labelled companies. Cached, it spares every later pass the source table."""
+    companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
+    columns = [*row_key(companies), "true_label", *features.columns]
+    has_own_vectors = features.vector_dimensions and vectors is None
+    return with_vectors(companies).select(*columns, VECTOR) if has_own_vectors else companies.select(*columns)
+
+
 def _store_by_split(rows: DataFrame, location: str) -> DataFrame:
     return write_table(with_columns(rows, split="IF(is_test, 'test', 'train')"), location, partition_by="split")
 

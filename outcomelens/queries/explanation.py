@@ -45,7 +45,7 @@ def sample_contribution_points(
     model = data.model()
     sample = materialize(uniform_sample(data.profiles().select("profile_id", *model.columns()), size, seed))
     explainer = Explainer.against(sample, model)
-    return explainer.contributions(sample, attribution.leading_positions(explainer.importance(sample)))
+    return explainer.contributions(sample, attribution.leading_features(explainer.importance(sample)))
 
 
 def feature_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def global_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contribution_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the contributions of the 15 most important baseline features spread over the companies."""
     profiles, explainer = _baseline_explainer(spark, sf_dir)
-    return explainer.distribution(profiles, attribution.leading_positions(explainer.importance(profiles)))
+    return explainer.distribution(profiles, attribution.leading_features(explainer.importance(profiles)))
 
 
 def contribution_waterfall(spark: SparkSession, sf_dir: str) -> DataFrame:

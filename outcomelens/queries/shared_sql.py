@@ -96,7 +96,7 @@ def term_rows(
     def cell(columns: Iterable[str]) -> str:
         return f"CASE source_column {' '.join(f'WHEN {column!r} THEN s.{column}' for column in columns)} END"
 
-    element = f"({vector})[try_cast(source_column[5:] AS INT) + 1]::DOUBLE"
+    element = f"({vector})[try_cast(coalesce(source_column[5:], feature[10:]) AS INT) + 1]::DOUBLE"
     return f"""
         SELECT s.{key}, model_mode, term_no, feature, kind, source_column, weight,
             CASE kind

@@ -69,6 +69,7 @@ EXTERNAL_NUMBERS = (
     "external_startup_age_years",
 )
 EXTERNAL_CATEGORIES = ("external_sector", "external_region")
+EXTERNAL_FEATURES = (*EXTERNAL_NUMBERS, "has_external_match", *EXTERNAL_CATEGORIES)
 
 # Types of the columns of a model-ready table in formats that carry none. Other columns are text.
 DECLARED_TYPES = {

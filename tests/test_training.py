@@ -11,8 +11,8 @@ import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
 from outcomelens.functions.sql import with_columns
-from outcomelens.modeling import fitting, solvers
-from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, FeatureSet
+from outcomelens.modeling import fitting, linear_model
+from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, ENRICHED, FeatureSet
 from outcomelens.modeling.fitting import fit_model
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.preprocessing import numeric_scalings
@@ -22,7 +22,8 @@ from outcomelens.operators.labels import labelled
 from outcomelens.operators.vectors import widen_vectors, with_vectors
 from outcomelens.plans.training import fit_final_model, train_model
 from outcomelens.queries import training as queries
-from outcomelens.schema import TARGET
+from outcomelens.queries.enrichment import enrich_labeled_companies
+from outcomelens.schema import EXTERNAL_FEATURES, TARGET
 from outcomelens.sources.tables import small_table
 from tests.brute_force import feature_frame, optimal_probabilities, optimal_weights, pairwise_auc
 from tests.support import by_key
@@ -35,7 +36,7 @@ def odd_rows(spark, towns: int = 6):
     chance = np.random.default_rng(5)
     odd_vectors = [None, [0.5], [math.nan, 1.0, None, 9.0]]
     rows = []
-    for number in range(900):
+    for number in range(max(900, 2 * towns)):
         amount, vector = chance.lognormal(12, 1), (chance.normal(0.3, 1, 3)).tolist()
         label = int(chance.logistic() < vector[0] - amount / 3e5)
         amount = [None, math.inf, math.nan][number % 3] if number % 11 == 0 else amount
@@ -72,27 +73,42 @@ def test_medians_are_exact_where_the_sketch_is_not(spark, monkeypatch, one_task_
         assert scaling[3:] == pytest.approx((imputed.mean(), imputed.std(ddof=0)), rel=1e-9)
 
 
-@pytest.mark.parametrize(
-    ("solver", "towns", "tasks", "tolerance"),
-    [(solvers.newton, 6, 20, 1e-4), (solvers.newton, 300, 1, 1e-4), (solvers.lbfgs, 300, 1, 5e-3)],
-)
-def test_both_solvers_find_the_exact_optimum_on_odd_rows(spark, monkeypatch, solver, towns, tasks, tolerance):
+@pytest.mark.parametrize(("towns", "tasks"), [(6, 20), (300, 1), (1_900, 1), (2_300, 2)])
+def test_a_fit_of_any_width_finds_the_exact_optimum_on_odd_rows(spark, monkeypatch, towns, tasks):
     monkeypatch.setattr(fitting, "_MAX_MOVED_VALUES", 0)
     rows = odd_rows(spark, towns)
-    fit = fit_model(rows.repartition(tasks), ODD_FEATURES, solver=solver)
+    fit = fit_model(rows.repartition(tasks), ODD_FEATURES)
     frame = rows.toPandas()
-    expected = optimal_weights(feature_frame(frame, frame.profile_id >= 0, ODD_FEATURES), frame.true_label)
-    assert {term.feature: term.weight for term in fit.model.terms} == pytest.approx(expected.to_dict(), abs=tolerance)
-    assert (fit.dropped_numbers, fit.dropped_categories) == (["empty"], ["blank"])
+    inputs = feature_frame(frame, frame.profile_id >= 0, ODD_FEATURES)
+    terms = fit.model.holding().terms
+    assert [(term.term_no, term.feature) for term in terms] == list(enumerate(inputs.columns))
+    assert [term.weight for term in terms] == pytest.approx(list(optimal_weights(inputs, frame.true_label)), abs=1e-4)
+    assert [term.mean for term in terms] == pytest.approx(list(inputs.mean()), abs=1e-9)
+    assert (fit.converged, fit.dropped_numbers, fit.dropped_categories) == (True, ["empty"], ["blank"])
+    assert (len(fit.model.terms) < 10) == (towns > linear_model.MAX_HELD_INDICATORS)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, caplog):
+    fit = fit_model(odd_rows(spark), replace(ODD_FEATURES, max_iterations=2))
+    assert fit.summary()["converged"] is False and "has not converged" in caplog.text
+
+
+def test_one_huge_value_is_standardised_like_any_other(spark):
+    rows = spark.range(0, 4, 1, 2).selectExpr("int(id % 2) AS true_label", "1e200D * (id div 3) AS x")
+    (scaling,) = numeric_scalings(rows, ["x"])
+    assert scaling[2:] == pytest.approx((0, 1e200 / 4, 1e200 * math.sqrt(3) / 4))
+    assert fit_model(rows, FeatureSet("huge", ("x",), ())).converged
 
 
-def test_pooled_rare_values_score_like_one_shared_value(spark):
+@pytest.mark.parametrize("held_indicators", [3, linear_model.MAX_HELD_INDICATORS])
+def test_pooled_rare_values_score_like_one_shared_value(spark, monkeypatch, held_indicators):
+    monkeypatch.setattr(linear_model, "MAX_HELD_INDICATORS", held_indicators)
     town = "IF(profile_id % 4 = 0 OR town IS NULL AND profile_id % 2 = 0, {}, town)"
     rare = with_columns(odd_rows(spark), town=town.format("string(profile_id)")).where("town IS NOT NULL")
     shared = with_columns(odd_rows(spark), town=town.format("'rare'")).where("town IS NOT NULL").toPandas()
     model = fit_model(rare, replace(ODD_FEATURES, min_category_rows=2)).model
     expected = optimal_probabilities(shared, shared.profile_id >= 0, ODD_FEATURES)
-    assert len(model.indicators("town")) == 6
+    assert len(model.holding().indicators("town")) == 6
     found = by_key(with_risk(rare, model), "profile_id", "failure_probability")
     assert found == pytest.approx(dict(zip(shared.profile_id, expected)), abs=1e-4)
 
@@ -143,7 +159,9 @@ def test_feature_sets_are_compared_on_one_split(spark, rough):
         assert (row.train_count + row.test_count, row.test_count) == (total, math.ceil(total / 5))
         assert row.roc_auc_delta == pytest.approx(row.roc_auc - rows["baseline"].roc_auc)
     split = with_profiles(queries.stratified_holdout_split(spark, rough.location), rough)
-    for features in (BASELINE, EMBEDDING):
+    external = enrich_labeled_companies(spark, rough.location).select("profile_id", *EXTERNAL_FEATURES)
+    split = split.merge(external.toPandas())
+    for features in (BASELINE, ENRICHED, EMBEDDING):
         scores = optimal_probabilities(split, ~split.is_test, features)[split.is_test]
         assert rows[features.mode].roc_auc == pytest.approx(
             pairwise_auc(split.true_label[split.is_test], scores), abs=1e-3
