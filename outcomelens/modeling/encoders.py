@@ -12,7 +12,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outcomelens.errors import UnusableDataError
 from outcomelens.functions.kernels import pooled_rows, to_lists, to_matrix, unit_rows
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import tokens
@@ -24,7 +23,7 @@ from outcomelens.sources import files
 from outcomelens.sources.tables import read_table
 
 MAX_BROADCAST_VALUES = 40_000_000
-MAX_NETWORK_BYTES = 1024**3
+MAX_BROADCAST_FILE_BYTES = 256 * 1024**2
 
 
 class TextEncoder(Protocol):
@@ -140,7 +139,7 @@ def load_onnx_encoder(
     spark: SparkSession, folder: str, dimensions: int = VECTOR_DIMENSIONS, window_tokens: int = 256
 ) -> NeuralEncoder:
     """A pretrained sentence encoder exported as ``model.onnx`` and ``tokenizer.json``, with mean pooling."""
-    export = [_read_model_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json")]
+    export = [_model_file(spark, folder, name) for name in ("model.onnx", "tokenizer.json")]
     shared = spark.sparkContext.broadcast(export)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
     return NeuralEncoder(
@@ -155,11 +154,12 @@ def load_encoder(spark: SparkSession, location: str, dimensions: int = VECTOR_DI
     return TokenTableEncoder.load(spark, location, dimensions)
 
 
-def _read_model_file(spark: SparkSession, folder: str, name: str) -> bytes:
+def _model_file(spark: SparkSession, folder: str, name: str) -> bytes | str:
+    """The file's content if it is small enough to broadcast; otherwise its URI, for the executors to read."""
     location = files.join(folder, name)
     files.require(spark, location, "encoder file")
-    if files.file_size(spark, location) > MAX_NETWORK_BYTES:
-        raise UnusableDataError(f"{location} is too large to broadcast; load it on the executors with a NeuralEncoder")
+    if files.file_size(spark, location) > MAX_BROADCAST_FILE_BYTES:
+        return next(files.matching(spark, location))
     return bytes(spark.read.format("binaryFile").load(location).first().content)
 
 

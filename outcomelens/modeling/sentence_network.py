@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,15 +28,17 @@ class SentenceNetwork:
     window_tokens: int
 
     @classmethod
-    def from_onnx(cls, model: bytes, tokenizer_json: bytes, dimensions: int, window_tokens: int, threads: int):
-        """Load an ONNX export; the executors need ``onnxruntime`` and ``tokenizers`` only for this."""
+    def from_onnx(
+        cls, model: bytes | str, tokenizer_json: bytes | str, dimensions: int, window_tokens: int, threads: int
+    ) -> "SentenceNetwork":
+        """Load an ONNX export from its files' contents or URIs. Only this needs ``onnxruntime`` and ``tokenizers``."""
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
-        session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-        tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+        session = onnxruntime.InferenceSession(_content(model), options, providers=["CPUExecutionProvider"])
+        tokenizer = Tokenizer.from_str(_content(tokenizer_json).decode())
         tokenizer.no_padding()
         tokenizer.no_truncation()
 
@@ -63,3 +66,11 @@ class SentenceNetwork:
         whole.truncate(self.window_tokens - self.tokenizer.num_special_tokens_to_add(False))
         framed = self.tokenizer.post_process(whole)
         return [window.ids for window in (framed, *framed.overflowing) if window.ids]
+
+
+def _content(file: bytes | str) -> bytes:
+    if isinstance(file, bytes):
+        return file
+    system, path = FileSystem.from_uri(file)
+    with system.open_input_stream(path) as stream:
+        return stream.read()

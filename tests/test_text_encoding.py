@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,14 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from outcomelens.errors import MissingColumnsError, MissingInputError
+from outcomelens.modeling import encoders
 from outcomelens.modeling.encoders import NeuralEncoder, TokenTableEncoder, load_encoder
 from outcomelens.modeling.sentence_network import SentenceNetwork
 from outcomelens.modeling.stages import TextJoiner
 from outcomelens.operators.vectors import gather_columns
 from outcomelens.plans.encoding import attach_vectors, encode_companies
 from outcomelens.sources.tables import small_table
+from tests.stand_in_network import export_stand_in
 from tests.support import by_key, physical_plan
 
 VECTORS = "profile_id bigint, embedding array<float>"
@@ -120,3 +123,19 @@ def test_numbered_columns_are_gathered_in_numeric_order(spark):
     assert gather_columns(wide).first().asDict() == {"emb_note": "kept", "embedding": [0, 2, 10], "filled_count": 1}
     with pytest.raises(MissingColumnsError, match="vec_"):
         gather_columns(wide, "vec_")
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, encoders.MAX_BROADCAST_FILE_BYTES])
+def test_an_onnx_encoder_of_any_size_is_applied_to_whole_texts(
+    spark, rough, tmp_path, output, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(encoders, "MAX_BROADCAST_FILE_BYTES", max_broadcast_bytes)
+    table = rough.table("token_vectors").collect()
+    vectors = {token: np.nan_to_num(np.array(vector, float), posinf=0, neginf=0) for token, vector in table}
+    export_stand_in(vectors, tmp_path)
+    rows = encode_companies(spark, rough.path("startup_profiles"), output, load_encoder(spark, str(tmp_path))).table
+    assert rows.count() == rough.profiles().count()
+    states = {token: np.tanh(vector) for token, vector in vectors.items()}
+    for text, embedding in rows.select("combined_text", "embedding").collect():
+        total = sum((states.get(word, 0) for word in re.findall("[a-z0-9]+", text.lower())), np.zeros(384))
+        np.testing.assert_allclose(embedding, total / (np.linalg.norm(total) or 1), atol=1e-5)
