@@ -51,11 +51,13 @@ JOBS = {
     "compare-features": training.compare_feature_sets,
     "run-enriched": runs.run_enriched,
     "run-embedding": runs.run_embedding,
+    "run-prediction": runs.run_prediction,
     "evaluate": evaluation.evaluate_models,
     "measure-holdouts": evaluation.measure_holdouts,
     "compare-holdouts": evaluation.compare_holdouts,
     "score": scoring.score_companies,
     "score-requests": scoring.score_requests,
+    "predict-unlabelled": scoring.predict_unlabelled,
     "normalize-requests": scoring.normalize_requests,
     "explain": explanation.explain_companies,
     "stream-scores": requests.score_arrivals,

@@ -1,22 +1,23 @@
 """Scoring JSON requests, and watching how they differ from what a model was trained on."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import MissingInputError
 from outcomelens.functions import risk
+from outcomelens.functions.json_fields import as_json_value
 from outcomelens.functions.sql import aggregate, double, identifier, string, with_columns
-from outcomelens.functions.text import WHITE_SPACE, combined, folded
-from outcomelens.modeling.attribution import NEGLIGIBLE, Explainer
+from outcomelens.functions.text import combined, folded
+from outcomelens.modeling.attribution import NEGLIGIBLE, TOP_CONTRIBUTORS, Explainer, top_contributors
 from outcomelens.modeling.encoders import TextEncoder
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import with_log_odds, with_risk
-from outcomelens.operators.joins import with_lookup
-from outcomelens.operators.requests import request_fields, valid_requests
+from outcomelens.operators.external import with_external_features
+from outcomelens.operators.joins import as_lookup, with_lookup
+from outcomelens.operators.requests import request_fields
 from outcomelens.operators.rules import RULE_CATEGORIES, RULE_NUMBERS, in_words, with_reasons
-from outcomelens.schema import CATEGORIES, NAME, TEXTS
+from outcomelens.schema import CATEGORIES, EXTERNAL_FEATURES, NAME, TEXTS
 
 DISPLAY_NAME = f"coalesce({NAME}, 'Unknown Startup')"
 PROBABILITY_DECIMALS = 4
@@ -30,9 +31,11 @@ VERDICT_COLUMNS = (
 )
 REASON_LISTS = ("top_risk_factors", "positive_signals", "recommendations")
 
-# The fields that a prediction repeats from its request.
-SUMMARY_CATEGORIES = ("sector", "stage", "region")
-SUMMARY_NUMBERS = (
+# The fields that a prediction repeats from its request, exactly as they were sent.
+SUMMARY_FIELDS = (
+    "sector",
+    "stage",
+    "region",
     "funding_total_usd",
     "funding_rounds",
     "milestones",
@@ -51,11 +54,22 @@ def model_fields(
     numbers: Sequence[str] = (),
     texts: Sequence[str] = (),
     *,
+    echoed: Sequence[str] = (),
+    external: DataFrame | None = None,
     stored_names: bool = False,
 ) -> DataFrame:
-    """``request_fields`` with all that the model reads, and any further numbers and texts."""
-    all_texts = [*model.columns("cat"), *(TEXTS if model.reads_vector else ()), *texts]
-    return request_fields(requests, [*model.columns("num"), *numbers], all_texts, stored_names=stored_names)
+    """``request_fields`` with all that the model reads, and any further numbers and texts.
+
+    A model's external features come from ``external``, one row per ``name_key``, by the request's name.
+    """
+    if model.reads_external and external is None:
+        raise MissingInputError(f"The {model.mode} model reads external features, so it needs the external table")
+    own_numbers, own_texts = (_sent_columns(model, kind) for kind in ("num", "cat"))
+    own_texts += [*(TEXTS if model.reads_vector else ()), *([NAME] if model.reads_external else ())]
+    fields = request_fields(
+        requests, [*own_numbers, *numbers], [*own_texts, *texts], echoed=echoed, stored_names=stored_names
+    )
+    return with_external_features(fields, external) if model.reads_external else fields
 
 
 def with_request_risk(fields: DataFrame, model: LinearModel, encoder: TextEncoder | None = None) -> DataFrame:
@@ -68,14 +82,27 @@ def with_request_risk(fields: DataFrame, model: LinearModel, encoder: TextEncode
 
 
 def predictions(
-    requests: DataFrame, model: LinearModel, encoder: TextEncoder | None = None, *, stored_names: bool = False
+    requests: DataFrame,
+    model: LinearModel,
+    encoder: TextEncoder | None = None,
+    *,
+    external: DataFrame | None = None,
+    stored_names: bool = False,
+    explain: bool = False,
 ) -> DataFrame:
     """Each request once: its ``prediction`` with reasons and input summary, or else its ``rejected_payload``.
 
-    Gaps are filled as the given model says; pass ``model.for_serving()`` to treat them as zeros.
+    Gaps are filled as the given model says; pass ``model.for_serving()`` to treat them as zeros. The
+    summary has each field's JSON text. With ``explain`` a prediction also has its strongest
+    contributors, measured against the training rows. Repeats are dropped from the small results.
     """
-    numbers, texts = [*RULE_NUMBERS, *SUMMARY_NUMBERS], [NAME, *RULE_CATEGORIES, *SUMMARY_CATEGORIES]
-    fields = model_fields(requests, model, numbers, texts, stored_names=stored_names).distinct()
+    options = {"echoed": SUMMARY_FIELDS, "external": external, "stored_names": stored_names}
+    fields = model_fields(requests, model, RULE_NUMBERS, [NAME, *RULE_CATEGORIES], **options)
+    scored = with_reasons(with_request_risk(fields, model, encoder))
+    details = ["log_odds", *(("has_external_match", "record_id") if model.reads_external else ())]
+    if explain:
+        scored = Explainer.against_training(model).with_ranked(scored, TOP_CONTRIBUTORS, tie="feature")
+        details += ["base_value", f"{top_contributors()} AS top_contributors"]
     prediction = f"""struct(
         {DISPLAY_NAME} AS {NAME},
         {string(model.mode)} AS model_mode,
@@ -84,28 +111,41 @@ def predictions(
         round(failure_probability, {PROBABILITY_DECIMALS}) AS failure_probability,
         round(1 - failure_probability, {PROBABILITY_DECIMALS}) AS survival_probability,
         risk_band,
-        {", ".join(REASON_LISTS)},
-        struct({", ".join((*SUMMARY_CATEGORIES, *SUMMARY_NUMBERS))}) AS input_summary)"""
-    return with_reasons(with_request_risk(fields, model, encoder)).selectExpr(
+        {", ".join([*REASON_LISTS, *details])},
+        as_sent AS input_summary)"""
+    return scored.selectExpr(
         "request_id", "requested_at", "is_valid", f"IF(is_valid, {prediction}, NULL) AS prediction", "rejected_payload"
-    )
+    ).dropDuplicates(["request_id"])
 
 
 def prediction_documents(scored: DataFrame) -> DataFrame:
     """The valid rows of ``predictions`` as nested documents, with the reasons as sentences."""
     reasoning = ", ".join(f"{in_words(f'prediction.{reasons}')} AS {reasons}" for reasons in REASON_LISTS)
+    summary = ", ".join(f"{as_json_value(f'prediction.input_summary.{name}')} AS {name}" for name in SUMMARY_FIELDS)
     return scored.where("is_valid").selectExpr(
         "request_id",
         *(f"prediction.{column}" for column in VERDICT_COLUMNS),
         f"struct(prediction.risk_band, {reasoning}) AS reasoning",
-        "prediction.input_summary",
+        f"struct({summary}) AS input_summary",
+    )
+
+
+def explanation_documents(scored: DataFrame) -> DataFrame:
+    """The valid rows of explained ``predictions`` as documents of the same form as a company's explanation."""
+    return scored.where("is_valid").selectExpr(
+        "request_id",
+        *(f"prediction.{column}" for column in (NAME, "base_value")),
+        "prediction.log_odds AS approx_model_output",
+        "prediction.top_contributors",
     )
 
 
-def serving_skew(requests: DataFrame, model: LinearModel) -> DataFrame:
+def serving_skew(
+    requests: DataFrame, model: LinearModel, *, external: DataFrame | None = None, stored_names: bool = False
+) -> DataFrame:
     """The requests with gaps, scored both with zeros for them and with the fill values of training."""
-    fields = model_fields(requests, model).where("is_valid")
-    gaps = (f"IF({identifier(column)} IS NULL, {string(column)}, '')" for column in sorted(model.columns()))
+    fields = model_fields(requests, model, external=external, stored_names=stored_names).where("is_valid")
+    gaps = (f"IF({identifier(column)} IS NULL, {string(column)}, '')" for column in sorted(_sent_columns(model)))
     scored = with_columns(fields, missing_fields=f"array_remove(array({', '.join([string(''), *gaps])}), '')")
     for side, variant in (("serving", model.for_serving()), ("training", model)):
         scored = with_columns(with_log_odds(scored, variant), **{f"{side}_probability": risk.probability("log_odds")})
@@ -121,13 +161,15 @@ def serving_skew(requests: DataFrame, model: LinearModel) -> DataFrame:
 
 def unseen_categories(requests: DataFrame, model: LinearModel) -> DataFrame:
     """Category values in requests that match no term, with the model's spelling if only case or padding differs."""
-    known = [(term.source_column, term.category) for term in model.terms_reading("cat") if term.category is not None]
-    exact = {f"{column}={value}": True for column, value in known}
-    spellings = {f"{column}={value.strip(WHITE_SPACE).lower()}": value for column, value in sorted(known, reverse=True)}
+    strict, loose = (f"concat(column_name, '=', {value})" for value in ("category_value", folded("category_value")))
+    terms = model.term_table(requests.sparkSession).where("kind = 'cat'")
+    known = terms.selectExpr("source_column AS column_name", "category AS category_value").dropna()
+    exact = as_lookup(known.selectExpr(strict, "true").distinct())
+    spellings = as_lookup(aggregate(with_columns(known, key=loose), ["key"], spelling="min(category_value)"))
 
     fields = request_fields(requests, texts=CATEGORIES)
     values = fields.unpivot(["request_id", "requested_at"], list(CATEGORIES), "column_name", "category_value")
-    checked = with_lookup(values, "is_known", "concat(column_name, '=', category_value)", exact, "boolean")
+    checked = with_lookup(values, "is_known", strict, exact, "boolean")
     unseen = aggregate(
         checked.where("category_value IS NOT NULL AND is_known IS NULL").distinct(),
         ["column_name", "category_value"],
@@ -135,17 +177,29 @@ def unseen_categories(requests: DataFrame, model: LinearModel) -> DataFrame:
         first_requested_at="min(requested_at)",
         request_id="min(request_id)",
     )
-    loose = f"concat(column_name, '=', {folded('category_value')})"
     return with_lookup(unseen, "known_spelling", loose, spellings, "string").drop("request_id")
 
 
-def request_explanations(requests: DataFrame, explainer: Explainer, count: int = 5) -> DataFrame:
+def request_explanations(
+    requests: DataFrame,
+    explainer: Explainer,
+    count: int = 5,
+    *,
+    external: DataFrame | None = None,
+    stored_names: bool = False,
+) -> DataFrame:
     """Per valid request, the features that raise and those that lower its served score most."""
-    served = replace(explainer, model=explainer.model.for_serving())
-    fields = valid_requests(requests, served.model.columns("num"), served.model.columns("cat"))
+    served = Explainer(explainer.model.for_serving())
+    fields = model_fields(requests, served.model, external=external, stored_names=stored_names)
+    fields = fields.where("is_valid").drop("rejected_payload").distinct()
     limits = {"raising": f"> {double(NEGLIGIBLE)}", "lowering": f"< {double(-NEGLIGIBLE)}"}
     lists = (
         f"filter({way}_features, (name, place) -> {way}_values[place] {limit}) AS {way}_features"
         for way, limit in limits.items()
     )
     return served.with_ranked(fields, count, list(limits)).selectExpr("request_id", "base_value", "log_odds", *lists)
+
+
+def _sent_columns(model: LinearModel, *kinds: str) -> list[str]:
+    """The model's inputs that a request itself supplies."""
+    return [column for column in model.columns(*kinds) if column not in EXTERNAL_FEATURES]

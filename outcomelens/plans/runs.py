@@ -1,24 +1,37 @@
 """Whole runs from a raw company list to a trained model. Each step writes a table that the next one reads."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.errors import StepFailedError
 from outcomelens.modeling.encoders import TextEncoder
-from outcomelens.modeling.feature_sets import EMBEDDING, ENRICHED
+from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, ENRICHED
+from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.operators.joins import Lookup
 from outcomelens.plans.encoding import encode_companies
 from outcomelens.plans.enrichment import enrich_companies, merge_external_sources
 from outcomelens.plans.preparation import prepare_companies
-from outcomelens.plans.result import COMPANIES, JobResult
-from outcomelens.plans.training import train_model
+from outcomelens.plans.result import COMPANIES, COMPANIES_CSV, JobResult
+from outcomelens.plans.scoring import predict_unlabelled
+from outcomelens.plans.training import fit_final_model, train_model
 from outcomelens.schema import AS_OF_YEAR
 from outcomelens.sources import files
 from outcomelens.vocabulary import STATE_REGIONS, STATUS_LABELS
 
 
+class _Step(NamedTuple):
+    """A function of the step's output folder, with the ``inputs`` and ``settings`` that decide its result."""
+
+    run: Callable[[str], JobResult]
+    inputs: Sequence[str] = ()
+    settings: Sequence[object] = ()
+
+
 def run_enriched(
     spark: SparkSession,
     source: str,
@@ -28,16 +41,19 @@ def run_enriched(
     status_labels: Lookup = STATUS_LABELS,
     state_regions: Lookup = STATE_REGIONS,
     as_of_year: int = AS_OF_YEAR,
+    min_category_rows: int = 1,
     resume: bool = False,
 ) -> JobResult:
     """Run ``prepare``, ``merge``, ``enrich`` and ``train``, each into the subfolder of its name."""
-    lookups = {"status_labels": status_labels, "state_regions": state_regions}
+    options = {"status_labels": status_labels, "state_regions": state_regions, "as_of_year": as_of_year}
     prepared, merged, enriched = (files.join(output, step, COMPANIES) for step in ("prepare", "merge", "enrich"))
+    outside = [external_sources] if isinstance(external_sources, str) else external_sources
+    features = replace(ENRICHED, min_category_rows=min_category_rows)
     steps = {
-        "prepare": lambda folder: prepare_companies(spark, source, folder, as_of_year=as_of_year, **lookups),
-        "merge": lambda folder: merge_external_sources(spark, external_sources, folder, as_of_year=as_of_year),
-        "enrich": lambda folder: enrich_companies(spark, prepared, merged, folder),
-        "train": lambda folder: train_model(spark, enriched, folder, ENRICHED),
+        "prepare": _preparation(spark, source, **options),
+        "merge": _Step(lambda folder: merge_external_sources(spark, outside, folder, as_of_year=as_of_year), outside),
+        "enrich": _Step(lambda folder: enrich_companies(spark, prepared, merged, folder)),
+        "train": _Step(lambda folder: train_model(spark, enriched, folder, features)),
     }
     return _run_in_order(spark, steps, output, resume)
 
@@ -51,37 +67,78 @@ def run_embedding(
     status_labels: Lookup = STATUS_LABELS,
     state_regions: Lookup = STATE_REGIONS,
     as_of_year: int = AS_OF_YEAR,
+    min_category_rows: int = 1,
     baseline_metrics: str | None = None,
     resume: bool = False,
 ) -> JobResult:
     """Run ``prepare``, ``encode`` and ``train``, each into the subfolder of its name."""
-    lookups = {"status_labels": status_labels, "state_regions": state_regions}
+    options = {"status_labels": status_labels, "state_regions": state_regions, "as_of_year": as_of_year}
     prepared, encoded = (files.join(output, step, COMPANIES) for step in ("prepare", "encode"))
-    features = replace(EMBEDDING, vector_dimensions=encoder.dimensions)
+    features = replace(EMBEDDING, vector_dimensions=encoder.dimensions, min_category_rows=min_category_rows)
     steps = {
-        "prepare": lambda folder: prepare_companies(spark, source, folder, as_of_year=as_of_year, **lookups),
-        "encode": lambda folder: encode_companies(spark, prepared, folder, encoder),
-        "train": lambda folder: train_model(spark, encoded, folder, features, baseline_metrics=baseline_metrics),
+        "prepare": _preparation(spark, source, **options),
+        "encode": _Step(
+            lambda folder: encode_companies(spark, prepared, folder, encoder), [encoder.name], [encoder.dimensions]
+        ),
+        "train": _Step(lambda folder: train_model(spark, encoded, folder, features, baseline_metrics=baseline_metrics)),
     }
     return _run_in_order(spark, steps, output, resume)
 
 
-def _run_in_order(
-    spark: SparkSession, steps: Mapping[str, Callable[[str], JobResult]], output: str, resume: bool
+def run_prediction(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    status_labels: Lookup = STATUS_LABELS,
+    state_regions: Lookup = STATE_REGIONS,
+    as_of_year: int = AS_OF_YEAR,
+    min_category_rows: int = 1,
+    resume: bool = False,
 ) -> JobResult:
+    """Run ``prepare`` (to CSV), ``train`` and ``predict``: learn from a list's known outcomes and score the rest."""
+    options = {"status_labels": status_labels, "state_regions": state_regions, "as_of_year": as_of_year}
+    prepared, model = files.join(output, "prepare", COMPANIES_CSV), files.join(output, "train", "model")
+    features = replace(BASELINE, min_category_rows=min_category_rows)
+    steps = {
+        "prepare": _preparation(spark, source, to_csv=True, **options),
+        "train": _Step(lambda folder: fit_final_model(spark, prepared, folder, features), settings=[features]),
+        "predict": _Step(
+            lambda folder: predict_unlabelled(spark, source, LinearModel.load(spark, model), folder, **options)
+        ),
+    }
+    return _run_in_order(spark, steps, output, resume)
+
+
+def _preparation(spark: SparkSession, source: str, **options: object) -> _Step:
+    tables = [path for value in options.values() if isinstance(value, DataFrame) for path in sorted(value.inputFiles())]
+    settings = [sorted(value.items()) if isinstance(value, Mapping) else value for value in options.values()]
+    return _Step(lambda folder: prepare_companies(spark, source, folder, **options), [source, *tables], settings)
+
+
+def _run_in_order(spark: SparkSession, steps: Mapping[str, _Step], output: str, resume: bool) -> JobResult:
     """Stop at the first step that fails, and name it.
 
-    Steps are repeatable and replace their outputs, so a run can always be started again. With
-    ``resume``, the steps before the last that ``progress.json`` lists as done are not repeated.
+    Steps are repeatable and replace their outputs, so a run can always be started again.
+    ``progress.json`` notes a fingerprint of the inputs and settings of each finished step. With
+    ``resume``, the run starts at the first step whose fingerprint is absent or different, or else at the last.
     """
     progress = files.join(output, "progress.json")
-    done = (files.read_document(spark, progress) or [])[: len(steps) - 1] if resume else []
+    noted = files.read_document(spark, progress) if resume else None
+    noted = noted if isinstance(noted, dict) else {}
+    prints = {name: _fingerprint(spark, step) for name, step in steps.items()}
+    done = {name: prints[name] for name in takewhile(lambda name: noted.get(name) == prints[name], list(steps)[:-1])}
     files.write_document(spark, progress, done)
-    for name in [name for name in steps if name not in done]:
+    for name in list(steps)[len(done) :]:
         try:
-            result = steps[name](files.join(output, name))
+            result = steps[name].run(files.join(output, name))
         except Exception as error:
             raise StepFailedError(name, error) from error
-        done.append(name)
+        done[name] = prints[name]
         files.write_document(spark, progress, done)
     return result
+
+
+def _fingerprint(spark: SparkSession, step: _Step) -> str:
+    inputs = [(str(location), files.signature(spark, location)) for location in step.inputs]
+    return hashlib.sha256(repr((inputs, step.settings)).encode()).hexdigest()

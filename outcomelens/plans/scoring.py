@@ -7,12 +7,17 @@ from outcomelens.modeling import serving
 from outcomelens.modeling.encoders import TextEncoder
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import with_risk
+from outcomelens.operators.companies import first_per_name, model_ready
+from outcomelens.operators.joins import Lookup
+from outcomelens.operators.labels import IS_LABELLED, is_outcome_stage, label_source, with_label
 from outcomelens.operators.requests import serving_form
 from outcomelens.plans.result import JobResult
-from outcomelens.schema import row_key
+from outcomelens.schema import AS_OF_YEAR, RAW_FIELDS, STORED_NAMES, TARGET, row_key
 from outcomelens.sources import files
-from outcomelens.sources.inputs import read_companies, read_requests, read_vectors
-from outcomelens.sources.tables import write_table
+from outcomelens.sources.csv_files import CsvFiles
+from outcomelens.sources.inputs import raw_records, read_companies, read_raw_companies, read_requests, read_vectors
+from outcomelens.sources.tables import table_format, write_table
+from outcomelens.vocabulary import STATE_REGIONS, STATUS_LABELS
 
 
 def score_companies(
@@ -34,25 +39,58 @@ def score_requests(
     output: str,
     *,
     encoder: TextEncoder | None = None,
+    external: DataFrame | None = None,
+    explain: bool = False,
     impute_gaps: bool = False,
     stored_names: bool = False,
+    id_field: str | None = None,
 ) -> JobResult:
     """Score JSON records, with risk band and reasons; ``documents.json`` gets one nested document for each.
 
     The same content is the table ``requests/kind=accepted``, and payloads that are no JSON object
-    go to ``requests/kind=quarantine``. Gaps count as zeros, or with ``impute_gaps`` as in training.
-    ``stored_names`` is for records that spell their flags ``has_roundA`` to ``has_roundD``.
+    go to ``requests/kind=quarantine``. An enriched model needs the ``external`` companies. With ``explain``,
+    ``explanations.json`` gets each record's strongest contributors. Gaps count as zeros, or with
+    ``impute_gaps`` as in training. ``stored_names`` is for records that spell their flags ``has_roundA`` to
+    ``has_roundD``, and ``id_field`` for files whose records carry their own ids.
     """
     served = model if impute_gaps else model.for_serving()
-    predictions = serving.predictions(read_requests(spark, requests), served, encoder, stored_names=stored_names)
-    scored = _store_requests(predictions, output)
+    options = {"external": external, "stored_names": stored_names, "explain": explain}
+    records = read_requests(spark, requests, id_field=id_field)
+    scored = _store_requests(serving.predictions(records, served, encoder, **options), output)
     write_table(serving.prediction_documents(scored), files.join(output, "documents.json"))
+    if explain:
+        write_table(serving.explanation_documents(scored), files.join(output, "explanations.json"))
     return JobResult(scored.where("kind = 'accepted'").select("request_id", "prediction.*"))
 
 
-def normalize_requests(spark: SparkSession, requests: str, output: str) -> JobResult:
+def predict_unlabelled(
+    spark: SparkSession,
+    source: str,
+    model: LinearModel,
+    output: str,
+    *,
+    status_labels: Lookup = STATUS_LABELS,
+    state_regions: Lookup = STATE_REGIONS,
+    as_of_year: int = AS_OF_YEAR,
+) -> JobResult:
+    """Score the companies of a raw list that have no labelled row, each from its first row.
+
+    They are written as ``records.jsonl`` and scored from there like any requests, with their ``row_id``
+    as the request's id. A stage that tells an outcome is left out.
+    """
+    is_csv = table_format(source) == "csv"
+    raw = raw_records(CsvFiles.read(spark, source)) if is_csv else read_raw_companies(spark, source)
+    rows = with_label(raw, status_labels, label_source(raw)).selectExpr(*row_key(raw), *RAW_FIELDS, TARGET)
+    undecided = first_per_name(rows, labelled_rows=f"count_if({IS_LABELLED})").where("labelled_rows = 0")
+    companies = model_ready(undecided, state_regions, drop_stage=is_outcome_stage("stage"), as_of_year=as_of_year)
+    records = files.join(output, "records.jsonl")
+    write_table(companies.drop(TARGET).withColumnsRenamed(STORED_NAMES), records)
+    return score_requests(spark, records, model, output, stored_names=True, id_field=row_key(raw)[0])
+
+
+def normalize_requests(spark: SparkSession, requests: str, output: str, *, stored_names: bool = False) -> JobResult:
     """Write typed records to ``requests/kind=accepted`` and invalid payloads to ``requests/kind=quarantine``."""
-    stored = _store_requests(serving_form(read_requests(spark, requests)), output)
+    stored = _store_requests(serving_form(read_requests(spark, requests), stored_names=stored_names), output)
     return JobResult(stored.drop("rejected_payload", "kind"))
 
 

@@ -2,12 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outcomelens.functions.risk import probability
 from outcomelens.modeling import serving
+from outcomelens.modeling.drift import monthly_drift
+from outcomelens.modeling.feature_sets import BASELINE, ENRICHED
+from outcomelens.modeling.linear_model import LinearModel
+from outcomelens.operators.labels import labelled
 from outcomelens.operators.requests import field_quality, valid_requests
 from outcomelens.operators.rules import RULE_CATEGORIES, RULE_NUMBERS, with_reasons
+from outcomelens.plans.enrichment import enrich_companies, read_external_companies
+from outcomelens.plans.result import COMPANIES
+from outcomelens.plans.runs import run_prediction
 from outcomelens.plans.scoring import normalize_requests, score_requests
+from outcomelens.plans.training import fit_final_model
 from outcomelens.queries.folder import DataFolder
+from outcomelens.schema import NAME
+from outcomelens.sources import files
 from outcomelens.sources.scratch import new_folder
+from outcomelens.sources.tables import write_table
+
+_UNROUNDED = f"{probability('log_odds')} AS failure_probability"
+_EXPLANATION = ("base_value", "top_contributors")
 
 
 def normalize_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +41,7 @@ def score_requests_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid request's prediction under the saved baseline model, with risk band and reason codes."""
     data = DataFolder(spark, sf_dir)
     job = score_requests(spark, data.path("score_requests"), data.model(), new_folder(spark, "predictions"))
-    return job.table.drop("input_summary")
+    return job.table.drop("log_odds", "input_summary")
 
 
 def score_requests_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,6 +52,38 @@ def score_requests_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.table.select("request_id", *serving.VERDICT_COLUMNS, "risk_band")
 
 
+def serve_enriched_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train, save and reload the enriched model; then each valid request enriched, scored and explained by it."""
+    data, output = DataFolder(spark, sf_dir), new_folder(spark, "enriched-service")
+    merged, enriched, trained = (files.join(output, step) for step in ("external", "enrich", "train"))
+    external = write_table(read_external_companies(spark, data.path("external_companies")), merged)
+    enrich_companies(spark, data.path("startup_profiles"), merged, enriched)
+    fit_final_model(spark, files.join(enriched, COMPANIES), trained, ENRICHED)
+    model = LinearModel.load(spark, files.join(trained, "model"))
+    job = score_requests(
+        spark, data.path("score_requests"), model, files.join(output, "serve"), external=external, explain=True
+    )
+    return job.table.selectExpr(
+        "request_id", "has_external_match", "record_id", "log_odds", _UNROUNDED, "risk_band", *_EXPLANATION
+    )
+
+
+def predict_unlabelled_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prepare the raw list to CSV and train on it; then the prediction and reasons for each company without outcome."""
+    data = DataFolder(spark, sf_dir)
+    job = run_prediction(spark, data.path("raw_companies"), new_folder(spark, "prediction-run"), **data.lookups())
+    sent = (f"string(parse_json(input_summary.{name})) AS {name}" for name in ("sector", "stage", "region"))
+    return job.table.selectExpr(
+        "request_id AS row_id", NAME, *sent, _UNROUNDED, "predicted_label", "risk_band", *serving.REASON_LISTS
+    )
+
+
+def request_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month by month, how far each baseline input of the requests lies from the labelled companies."""
+    data = DataFolder(spark, sf_dir)
+    return monthly_drift(data.requests(), labelled(data.profiles()), BASELINE.numbers, BASELINE.categories)
+
+
 def request_risk_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid request's first four risk factors, and how many apply."""
     return _reasons(spark, sf_dir).select("request_id", "top_risk_factors", "risk_count")

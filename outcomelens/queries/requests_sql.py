@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from outcomelens.queries.shared_sql import REQUESTS, SERVED, band, each, scores, stacked, term_rows, trim
+from outcomelens.queries.shared_sql import REQUESTS, SERVED, band, each, finite, scores, stacked, term_rows, trim
 from outcomelens.queries.text_sql import with_token_vectors
 from outcomelens.schema import BASELINE_NUMBERS, CATEGORIES, COMPANY_FIELDS, NAME, NUMBERS
 
@@ -110,3 +110,35 @@ WITH {REQUESTS}, seen AS (FROM model_terms WHERE model_mode = 'baseline' AND kin
 SELECT unseen.*, min(category) AS known_spelling FROM unseen
 LEFT JOIN seen ON source_column = column_name AND lower({trim("category")}) = lower({trim("category_value")})
 GROUP BY ALL"""
+
+_DRIFT_CELLS = ", ".join(
+    [
+        *(f"('{column}', {finite(column)} + 0, NULL::VARCHAR)" for column in BASELINE_NUMBERS),
+        *(f"('{column}', NULL::DOUBLE, {column})" for column in CATEGORIES),
+    ]
+)
+
+MONTHLY_DRIFT = f"""
+WITH {REQUESTS},
+sent AS (
+    SELECT date_trunc('month', requested_at)::DATE AS request_month, cells.*, 1 AS is_request
+    FROM requests, (VALUES {_DRIFT_CELLS}) cells(column_name, number, label)),
+trained AS (
+    SELECT request_month, cells.*, 0 AS is_request
+    FROM (SELECT DISTINCT request_month FROM sent), startup_profiles,
+        (VALUES {_DRIFT_CELLS}) cells(column_name, number, label)
+    WHERE failed_within_24_months IN (0, 1)),
+counts AS (
+    SELECT request_month, column_name, number, label, coalesce(number::VARCHAR, label) IS NOT NULL AS is_present,
+        sum(is_request) AS r, sum(1 - is_request) AS t
+    FROM (FROM sent UNION ALL FROM trained) GROUP BY ALL),
+shares AS (
+    SELECT *, r / nullif(sum(r) OVER whole, 0) - t / nullif(sum(t) OVER whole, 0) AS excess,
+        sum(r) OVER so_far / nullif(sum(r) OVER whole, 0) - sum(t) OVER so_far / nullif(sum(t) OVER whole, 0) AS gap
+    FROM counts
+    WINDOW whole AS (PARTITION BY request_month, column_name, is_present), so_far AS (whole ORDER BY number))
+SELECT request_month, column_name,
+    sum(t * is_present::INT)::BIGINT AS training_count, sum(r * is_present::INT)::BIGINT AS request_count,
+    1 - request_count / sum(r) AS gap_rate,
+    coalesce(max(abs(gap)) FILTER (number IS NOT NULL), sum(abs(excess)) FILTER (label IS NOT NULL) / 2) AS distance
+FROM shares GROUP BY request_month, column_name"""

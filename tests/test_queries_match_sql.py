@@ -83,6 +83,7 @@ STATEMENTS = {
     requests.request_strengths_and_advice: requests_sql.STRENGTHS_AND_ADVICE,
     requests.train_serve_skew: requests_sql.SERVING_SKEW,
     requests.unseen_request_categories: requests_sql.UNSEEN_CATEGORIES,
+    requests.request_feature_drift: requests_sql.MONTHLY_DRIFT,
     explanation.explain_baseline_model: explanation_sql.BASELINE_EXPLANATIONS,
     explanation.explain_embedding_model: explanation_sql.EMBEDDING_EXPLANATIONS,
     explanation.feature_contributions: explanation_sql.CONTRIBUTIONS,

@@ -12,7 +12,7 @@ from outcomelens.errors import StepFailedError
 from outcomelens.operators.companies import with_numbers
 from outcomelens.plans.runs import run_embedding, run_enriched
 from outcomelens.queries.training import run_raw_to_embedding_model, run_raw_to_enriched_model
-from outcomelens.sources.tables import small_table
+from outcomelens.sources.tables import small_table, write_table
 from tests.brute_force import pairwise_auc
 from tests.support import assert_same_rows
 
@@ -63,6 +63,21 @@ def test_a_failed_run_names_its_step_and_a_restart_gives_the_same_outputs(spark,
     assert resumed.num_rows == spark.read.parquet(f"{output}/prepare/companies").count()
 
 
+def test_a_resumed_run_repeats_the_steps_whose_inputs_or_settings_changed(spark, tiny, output, tmp_path):
+    def prepared_after_resuming(**settings):
+        with pytest.raises(StepFailedError, match="merge"):
+            run_enriched(spark, source, f"{output}/absent", output, resume=True, **settings)
+        return tuple(spark.read.parquet(f"{output}/prepare/companies").selectExpr(*summary).first())
+
+    source, summary = str(tmp_path / "raw"), ("count(*)", "max(company_age_years + founded_year)")
+    write_table(tiny.table("raw_companies").limit(30), source)
+    few, _ = prepared_after_resuming()
+    write_table(tiny.table("raw_companies"), source)
+    many, _ = prepared_after_resuming()
+    assert few <= 30 < many
+    assert prepared_after_resuming(as_of_year=2030) == (many, 2030)
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_has_help(job, capsys):
     with pytest.raises(SystemExit) as exited:

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from outcomelens.errors import MissingColumnsError, MissingInputError
-from outcomelens.modeling import attribution
+from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
+from outcomelens.modeling import attribution, linear_model
 from outcomelens.modeling.attribution import Explainer
 from outcomelens.modeling.features import with_named_features
 from outcomelens.modeling.linear_model import LinearModel, Term
@@ -25,7 +25,7 @@ from outcomelens.queries.explanation import (
 )
 from outcomelens.sources.tables import small_table
 from tests.brute_force import rank_error
-from tests.support import by_key, physical_plan
+from tests.support import assert_same_rows, by_key, physical_plan
 
 # Terms of one column are not adjacent, one has a spread of 0, and some lack their column or category.
 MODEL = LinearModel(
@@ -54,15 +54,15 @@ CONTRIBUTIONS = WEIGHTS * (VALUES - VALUES.mean(axis=0))
 
 HEALTHY_RECORD = {
     "startup_name": "Kiln Works",
-    "sector": "software",
+    "sector": "mobile",
     "stage": "seed",
-    "funding_total_usd": 2_500_000,
+    "funding_total_usd": 3_200_000,
     "funding_rounds": 2,
     "milestones": 3,
-    "relationships": 12,
-    "avg_participants": 2.5,
-    "company_age_years": 5,
-    "milestones_per_year": 0.6,
+    "relationships": 14,
+    "avg_participants": 2.25,
+    "company_age_years": 4,
+    "milestones_per_year": 0.75,
     "years_to_first_funding": 1,
     "has_vc": 1,
     "has_angel": 1,
@@ -101,7 +101,7 @@ def test_a_saved_model_comes_back_unchanged(spark, output):
         LinearModel.load(spark, output, "baseline")
 
 
-def test_an_enriched_model_serves_a_request_as_an_unmatched_company():
+def test_serving_fills_only_external_gaps_as_in_training():
     columns = ("milestones", "has_external_match", "external_founded_year")
     model = LinearModel("enriched", tuple(Term(n, c, "num", c, fill_value=7.0) for n, c in enumerate(columns)))
     assert [term.fill_value for term in model.for_serving().terms] == [0, 0, 7]
@@ -141,7 +141,7 @@ def test_charts_sum_up_the_features_that_do_not_fit(companies, steps):
 
 
 def test_the_distribution_of_a_constant_feature_raises_and_lowers_nothing(companies):
-    rows = Explainer.against(companies, MODEL).distribution(companies, [1, 5]).collect()
+    rows = Explainer.against(companies, MODEL).distribution(companies, ["num__team_size", "emb__lost"]).collect()
     assert set(map(tuple, rows)) == {
         ("num__team_size", 1, -1.25, 1.75, 1, 3, -1.25, -1.25, -0.25, -0.25, 1.75),
         ("emb__lost", 2, 0, 0, 0, 0, 0, 0, 0, 0, 0),
@@ -184,8 +184,9 @@ def test_a_csv_table_without_ids_is_explained_with_all_chart_data(spark, tiny, s
 
 
 def test_json_files_become_nested_prediction_documents(spark, tiny, tmp_path, output):
+    sent = {"funding_total_usd": "2.5M", "sector": 7, "has_vc": False, "milestones": [1], "relationships": 2.5}
     (tmp_path / "a.json").write_text(json.dumps(HEALTHY_RECORD, indent=2))
-    (tmp_path / "b.json").write_text(json.dumps({"has_roundB": True}))
+    (tmp_path / "b.json").write_text(json.dumps({"has_roundB": True, **sent}))
     (tmp_path / "c.json").write_text('{"cut": "off')
     score_requests(spark, str(tmp_path / "*.json"), tiny.model(), output, stored_names=True)
 
@@ -202,6 +203,7 @@ def test_json_files_become_nested_prediction_documents(spark, tiny, tmp_path, ou
     assert (healthy["predicted_outcome"], len(healthy["input_summary"])) == ("survive_24_months", 12)
     assert healthy["failure_probability"] + healthy["survival_probability"] == pytest.approx(1)
     assert (bare["startup_name"], bare["reasoning"]["positive_signals"]) == ("Unknown Startup", [SENTENCES["round_b"]])
+    assert {name: value for name, value in bare["input_summary"].items() if value is not None} == sent
     quarantine = spark.read.parquet(f"{output}/requests/kind=quarantine")
     assert by_key(quarantine, "request_id", "rejected_payload") == {3: '{"cut": "off'}
 
@@ -220,8 +222,99 @@ def test_each_risk_rule_starts_exactly_at_its_limit(spark):
         ({"avg_participants": 1.4}, ["few_participants"]),
         (dict.fromkeys(RULE_NUMBERS), ["no_funding", "no_rounds", "no_milestones", "few_relationships"]),
     ]
+    assert_reasons(spark, HEALTHY_RECORD, cases, "top_risk_factors")
+
+
+def test_each_signal_starts_exactly_at_its_limit(spark):
+    limits = {
+        "large_funding": ("funding_total_usd", 10_000_000),
+        "many_rounds": ("funding_rounds", 3),
+        "many_milestones": ("milestones", 4),
+        "fast_milestones": ("milestones_per_year", 1),
+        "strong_network": ("relationships", 10),
+        "broad_participation": ("avg_participants", 3),
+        "vc_backed": ("has_vc", 1),
+        "angel_backed": ("has_angel", 1),
+        "round_a": ("has_rounda", 1),
+        "round_b": ("has_roundb", 1),
+        "late_rounds": ("has_roundc", 1),
+        "top500": ("is_top500", 1),
+    }
+    cases = [
+        *(({field: limit}, [code]) for code, (field, limit) in limits.items()),
+        *(({field: limit - 0.01}, []) for field, limit in limits.values()),
+        ({"funding_rounds": 0.1, "years_to_first_funding": 1}, ["quick_first_funding"]),
+        ({"funding_rounds": 1, "years_to_first_funding": None}, ["quick_first_funding"]),
+        ({"funding_rounds": 0, "years_to_first_funding": 1}, []),
+        ({"has_roundd": 1.99, "has_vc": 2}, ["late_rounds"]),
+        (dict(limits.values()), list(limits)[:4]),
+    ]
+    assert_reasons(spark, {"years_to_first_funding": 1.01}, cases, "positive_signals")
+
+
+def test_each_piece_of_advice_starts_exactly_at_its_limit(spark):
+    cases = [
+        ({"funding_total_usd": 0.01, "milestones": 0.01, "company_age_years": 7.99}, ["keep_improving"]),
+        ({"funding_total_usd": 0}, ["raise_funds"]),
+        ({"milestones": 0}, ["reach_milestones"]),
+        ({"milestones": 1, "company_age_years": 8}, ["rethink_strategy"]),
+        ({"milestones": 1.01, "company_age_years": 8}, ["keep_improving"]),
+        (
+            {"funding_total_usd": None, "milestones": -1, "company_age_years": 9},
+            ["raise_funds", "reach_milestones", "rethink_strategy"],
+        ),
+    ]
+    assert_reasons(spark, HEALTHY_RECORD, cases, "recommendations")
+
+
+def assert_reasons(spark, record: dict, cases: list[tuple[dict, list[str]]], column: str) -> None:
     fields = ("sector", "stage", *RULE_NUMBERS)
-    rows = [(number, *map((HEALTHY_RECORD | change).get, fields)) for number, (change, _) in enumerate(cases)]
+    rows = [(number, *map((record | change).get, fields)) for number, (change, _) in enumerate(cases)]
     schema = "n int, sector string, stage string, " + ", ".join(f"{name} double" for name in RULE_NUMBERS)
-    found = by_key(with_reasons(small_table(spark, rows, schema)), "n", "top_risk_factors")
+    found = by_key(with_reasons(small_table(spark, rows, schema)), "n", column)
     assert found == {number: codes for number, (_, codes) in enumerate(cases)}
+
+
+def test_a_vector_term_without_a_source_column_reads_the_element_in_its_name(companies):
+    model = LinearModel("named", (Term(0, "emb__emb_2", "emb", None, fill_value=7.0, weight=1.0),))
+    assert by_key(with_log_odds(companies, model), "profile_id", "log_odds") == {0: 1.5, 1: 7, 2: 7, 3: 7}
+    with pytest.raises(UnusableDataError, match="no vector element"):
+        with_log_odds(companies, LinearModel("odd", (Term(0, "emb__emb_2", "emb", "sector"),)))
+
+
+@pytest.mark.parametrize("tie", ["term_no", "feature"])
+def test_indicators_in_a_table_score_and_explain_like_those_in_memory(spark, output, monkeypatch, tie):
+    """Weights are quarters and rows a power of two, so that all sums are exact and ties are real."""
+    chance = np.random.default_rng(3)
+    values = [(column, f"v{number}") for number in chance.permutation(40) for column in ("sector", "region")]
+    terms = [Term(0, "intercept", "intercept", weight=0.5), Term(1, "num__team_size", "num", "team_size", weight=0.25)]
+    terms += [
+        Term(number, f"cat__{column}_{value}", "cat", column, value, float(value == "v1"), weight=quarters / 4)
+        for number, ((column, value), quarters) in enumerate(zip(values, chance.integers(-3, 4, 80).tolist()), 2)
+    ]
+    held = LinearModel("wide", tuple(terms))
+    held.save(spark, output)
+    monkeypatch.setattr(linear_model, "MAX_HELD_INDICATORS", 10)
+    stored = LinearModel.load(spark, output)
+    assert (len(stored.terms), stored.feature_count, stored.holding()) == (2, 81, held)
+
+    table = spark.range(0, 128, 1, 1).selectExpr(
+        "id AS profile_id",
+        "double(id % 3) AS team_size",
+        "IF(id % 11 = 0, NULL, concat('v', id % 45)) AS sector",
+        "IF(id % 13 = 0, NULL, concat('v', id * id % 7)) AS region",
+    )
+
+    def results(model: LinearModel) -> list:
+        explainer = Explainer(Explainer.against(table, model).model.for_serving())
+        importance = explainer.importance(table)
+        return [
+            with_log_odds(table, model),
+            explainer.with_ranked(table, 4, ["strongest", "raising", "lowering"], tie).drop("sector", "region"),
+            importance,
+            explainer.distribution(table, attribution.leading_features(importance, 5)),
+            model.coefficients(spark),
+        ]
+
+    for from_table, from_memory in zip(results(stored), results(held)):
+        assert_same_rows(from_table.toArrow(), from_memory.toArrow())
