@@ -1,7 +1,9 @@
 """Tables that change in numbered steps, for streams and incremental loads."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +12,17 @@ from outcomelens.functions.sql import aggregate, identifier
 from outcomelens.sources import files
 from outcomelens.sources.tables import write_table
 
+_POINTER = "_live.json"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A folder of Parquet tables named ``<version>-snapshot`` or ``<version>-changes``.
+    """A folder of Parquet tables named ``<version>-snapshot``, ``<version>-changes`` or ``<version>-since-<first>``.
 
-    A version counts once Spark has marked its folder with ``_SUCCESS``, so a stopped write leaves
-    the table as it was, and writing a version again gives the same table. Readers apply the
-    changes that follow the last snapshot. Once a version after a snapshot exists, the folders before
-    it are left to the storage's retention rules. There must be one writer at a time.
+    A small pointer names the folders that make up the table. It moves only after a folder is
+    complete, so a stopped write leaves the table as it was, and writing a version again gives the
+    same table. Folders that the pointer no longer names are left to the storage's retention rules.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -28,53 +32,99 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after the last complete version; 0 for a new table."""
-        folders = self._live_folders(None)
-        return _version_of(folders[-1]) + 1 if folders else 0
+        folders = self.live_folders()
+        return _last_version(folders[-1]) + 1 if folders else 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        folders = self._live_folders(before)
+        folders = self.live_folders(before)
         if not folders:
             raise MissingInputError(f"Nothing has been written to {self.location} yet")
         if not self.keys or len(folders) == 1:
-            return self.spark.read.parquet(*folders)
-        snapshot = self.spark.read.parquet(folders[0])
+            return self._read_folders(folders)
+        snapshot = self._read_folders(folders[:1])
         row = f"struct({', '.join(map(identifier, snapshot.columns))})"
-        changes = self.spark.read.schema(snapshot.schema).parquet(*folders[1:])
-        latest = aggregate(changes, self.keys, latest=f"max_by({row}, _metadata.file_path)").select("latest.*")
-        return self._overlay(snapshot, latest)
+        latest = aggregate(self._read_folders(folders[1:]), self.keys, latest=f"max_by({row}, _metadata.file_path)")
+        return self.overlay(snapshot, latest.select("latest.*"))
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
-        return write_table(rows, files.join(self.location, f"{version:012d}-changes"))
+        """Add rows to a table without keys, and return them as stored.
+
+        Whenever ``snapshot_interval`` folders of like span have gathered, they are merged into one. So both the
+        number of live folders and the times that a row is rewritten grow with the logarithm of the versions.
+        """
+        earlier, folder = self.live_folders(version), f"{version:012d}-changes"
+        stored = write_table(rows, files.join(self.location, folder))
+        kept, merged, gathered = list(earlier), [folder], max(self.snapshot_interval - 1, 1)
+        while len(kept) >= gathered and _span(kept[-gathered]) <= version - _first_version(merged[0]):
+            kept, merged = kept[:-gathered], kept[-gathered:] + merged
+        if len(merged) > 1:
+            folder = f"{version:012d}-since-{_first_version(merged[0])}"
+            write_table(self._read_folders(merged), files.join(self.location, folder))
+        self._point_to([*kept, folder], earlier)
+        return stored
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return write_table(rows, files.join(self.location, f"{version:012d}-snapshot"))
+        earlier, folder = self.live_folders(version), f"{version:012d}-snapshot"
+        stored = write_table(rows, files.join(self.location, folder))
+        self._point_to([folder], earlier)
+        return stored
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Insert or replace rows by key. Returns what was written: only them, unless a snapshot was due."""
-        earlier = self._live_folders(version)
+        earlier, folder = self.live_folders(version), f"{version:012d}-changes"
         if not earlier:
             return self.replace(version, rows)
-        if len(earlier) < self.snapshot_interval:
-            return self.append(version, rows)
-        return self.replace(version, self._overlay(self.read(version), rows))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        if len(earlier) >= self.snapshot_interval:
+            return self.replace(version, self.overlay(self.read(version), rows))
+        stored = write_table(rows, files.join(self.location, folder))
+        self._point_to([*earlier, folder], earlier)
+        return stored
+
+    def overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        """The newer rows, and those older ones whose key is not among them."""
         return newer.unionByName(older.join(newer.select(*self.keys), list(self.keys), "left_anti"))
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The last snapshot and the changes after it, oldest first."""
+    def live_folders(self, before: int | None = None) -> list[str]:
+        """The names of the folders that make up the table, oldest first.
+
+        The pointer knows the last two states. The history is listed only for an older one, or if
+        the pointer was cut off while it was written.
+        """
+        with suppress(JSONDecodeError):
+            for folders in files.read_document(self.spark, files.join(self.location, _POINTER)) or ():
+                if not folders or self._counts(folders[-1], before):
+                    return folders
         folders = []
-        for marker in files.matching(self.spark, files.join(self.location, "*-{snapshot,changes}", "_SUCCESS")):
-            folder = marker.removesuffix("/_SUCCESS")
-            if before is None or _version_of(folder) < before:
+        pattern = files.join(self.location, "*-{snapshot,changes,since-*}", "_SUCCESS")
+        for marker in files.matching(self.spark, pattern):
+            folder = marker.split("/")[-2]
+            if before is None or _last_version(folder) < before:
                 folders.append(folder)
-                if folder.endswith("-snapshot"):
-                    break
+                before = _first_version(folder)
         return folders[::-1]
 
+    def _counts(self, folder: str, before: int | None) -> bool:
+        is_early_enough = before is None or _last_version(folder) < before
+        return is_early_enough and files.exists(self.spark, files.join(self.location, folder, "_SUCCESS"))
+
+    def _point_to(self, folders: list[str], earlier: list[str]) -> None:
+        files.write_document(self.spark, files.join(self.location, _POINTER), [folders, earlier])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*(files.join(self.location, folder) for folder in folders))
+
+
+def _last_version(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _first_version(folder: str) -> int:
+    """The earliest version whose rows the folder covers."""
+    last, kind, *first = folder.split("-")
+    return 0 if kind == "snapshot" else int(first[0] if first else last)
+
 
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
+def _span(folder: str) -> int:
+    return _last_version(folder) - _first_version(folder)

@@ -8,9 +8,10 @@ from outcomelens.functions.text import is_blank, mentions
 from outcomelens.operators.columns import canonical_columns
 from outcomelens.operators.companies import first_per_name, model_ready
 from outcomelens.operators.joins import Lookup
-from outcomelens.operators.labels import IS_LABELLED, LABEL_COUNTS, with_label
+from outcomelens.operators.labels import IS_LABELLED, LABEL_COUNTS, is_outcome_stage, with_label
 from outcomelens.schema import AS_OF_YEAR, NAME, RAW_COMPANIES, RAW_FIELDS, TARGET
 from outcomelens.sources import files
+from outcomelens.sources.scratch import cached
 from outcomelens.sources.versioned import VersionedTable
 from outcomelens.streaming.runner import Arrivals, Sink
 from outcomelens.vocabulary import LEAK_WORDS, STATE_REGIONS, STATUS_LABELS
@@ -27,19 +28,32 @@ def prepare_arrivals(
 ) -> VersionedTable:
     """Keep ``companies`` model-ready, one row per name, and append the rows without a label to ``unlabelled``.
 
-    The labelled row that comes first in the source wins, even if it arrives last. The stage is
-    always null, because whether it leaks the outcome can only be told from a complete list.
+    The labelled row that comes first in the source wins, even if it arrives last. Stages are kept
+    until a labelled row has an outcome as its stage; from that batch on, every company's stage is null.
     """
     companies = VersionedTable(spark, files.join(output, "companies"), [NAME])
     unlabelled = VersionedTable(spark, files.join(output, "unlabelled"))
+    leak_note, counts = files.join(output, "stage_leak.json"), ["labelled_rows"]
     rows = _labelled_feed(spark, arrivals, status_labels)
     winners = first_per_name(
-        rows.where(IS_LABELLED).selectExpr("row_id", *RAW_FIELDS, TARGET), labelled_rows="count(*)"
+        rows.where(IS_LABELLED).selectExpr("row_id", *RAW_FIELDS, TARGET),
+        labelled_rows="count(*)",
+        stage_leaks=f"bool_or({is_outcome_stage('stage')})",
     )
 
     def upsert(batch_no: int, changed: DataFrame) -> None:
-        ready = model_ready(changed, state_regions, drop_stage="true", as_of_year=as_of_year, keep=["labelled_rows"])
-        companies.upsert(batch_no, ready)
+        known = companies.read(before=batch_no) if batch_no else None
+        first_leak = files.read_document(spark, leak_note)
+        with cached(changed):
+            if first_leak is None and not changed.where("stage_leaks").isEmpty():
+                first_leak = {"batch_no": batch_no}
+                files.write_document(spark, leak_note, first_leak)
+            drop_stage = str(first_leak is not None)
+            ready = model_ready(changed, state_regions, drop_stage=drop_stage, as_of_year=as_of_year, keep=counts)
+            if known is not None and first_leak == {"batch_no": batch_no}:
+                companies.replace(batch_no, companies.overlay(with_columns(known, stage="string(NULL)"), ready))
+            else:
+                companies.upsert(batch_no, ready)
 
     arrivals.run(
         output,

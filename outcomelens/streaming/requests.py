@@ -13,7 +13,8 @@ from outcomelens.operators.joins import rows_touched_by
 from outcomelens.operators.requests import request_fields
 from outcomelens.schema import NAME, SCORE_REQUESTS
 from outcomelens.sources import files
-from outcomelens.sources.scratch import cached, materialize
+from outcomelens.sources.bucketed import BucketedTable
+from outcomelens.sources.scratch import cached
 from outcomelens.sources.versioned import VersionedTable
 from outcomelens.streaming.runner import Arrivals, Sink, first_arrivals
 
@@ -22,12 +23,19 @@ _REQUEST = "struct(requested_at, request_id, failure_probability)"
 
 
 def score_arrivals(
-    spark: SparkSession, arrivals: Arrivals, model: LinearModel, output: str, *, encoder: TextEncoder | None = None
+    spark: SparkSession,
+    arrivals: Arrivals,
+    model: LinearModel,
+    output: str,
+    *,
+    encoder: TextEncoder | None = None,
+    external: DataFrame | None = None,
+    stored_names: bool = False,
 ) -> VersionedTable:
     """Append each request's score to ``predictions``, and payloads that are no JSON object to ``quarantine``."""
     predictions = VersionedTable(spark, files.join(output, "predictions"))
     quarantine = VersionedTable(spark, files.join(output, "quarantine"))
-    scores = _scored(spark, arrivals, model, encoder).selectExpr(
+    scores = _scored(spark, arrivals, model, encoder, external, stored_names).selectExpr(
         "request_id",
         "requested_at",
         f"{DISPLAY_NAME} AS {NAME}",
@@ -49,10 +57,19 @@ def score_arrivals(
     return predictions
 
 
-def count_daily_bands(spark: SparkSession, arrivals: Arrivals, model: LinearModel, output: str) -> VersionedTable:
+def count_daily_bands(
+    spark: SparkSession,
+    arrivals: Arrivals,
+    model: LinearModel,
+    output: str,
+    *,
+    encoder: TextEncoder | None = None,
+    external: DataFrame | None = None,
+    stored_names: bool = False,
+) -> VersionedTable:
     """Keep ``daily_bands``: requests per day and risk band, with the band 'invalid' for unusable payloads."""
     table = VersionedTable(spark, files.join(output, "daily_bands"))
-    requests = _scored(spark, arrivals, model).selectExpr(
+    requests = _scored(spark, arrivals, model, encoder, external, stored_names).selectExpr(
         "request_id",
         "date(requested_at) AS request_day",
         "IF(is_valid, risk_band, 'invalid') AS risk_band",
@@ -68,13 +85,22 @@ def count_daily_bands(spark: SparkSession, arrivals: Arrivals, model: LinearMode
     return table
 
 
-def watch_companies(spark: SparkSession, arrivals: Arrivals, model: LinearModel, output: str) -> VersionedTable:
+def watch_companies(
+    spark: SparkSession,
+    arrivals: Arrivals,
+    model: LinearModel,
+    output: str,
+    *,
+    encoder: TextEncoder | None = None,
+    external: DataFrame | None = None,
+    stored_names: bool = False,
+) -> VersionedTable:
     """Keep ``watch_list``: each company's latest score by request time, and whether its band has just risen.
 
     A row remembers the company's last two requests, which is all that a late one can displace.
     """
     table = VersionedTable(spark, files.join(output, "watch_list"), [NAME])
-    named = _scored(spark, arrivals, model).where(f"NOT {is_blank(NAME)}")
+    named = _scored(spark, arrivals, model, encoder, external, stored_names).where(f"NOT {is_blank(NAME)}")
     requests = named.selectExpr(f"{trimmed(NAME)} AS {NAME}", "request_id", "requested_at", "failure_probability")
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
@@ -91,16 +117,19 @@ def watch_companies(spark: SparkSession, arrivals: Arrivals, model: LinearModel,
 
 
 def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame, output: str) -> VersionedTable:
-    """Append each valid request to ``enriched`` with its features from the one-row-per-company table."""
+    """Append each valid request to ``enriched`` with its features from the one-row-per-company table.
+
+    The stream looks names up in a copy of that table under ``external``, stored by a hash of the name.
+    A batch reads only the buckets of its names, and a restart reuses the copy unless the table has changed.
+    """
     table = VersionedTable(spark, files.join(output, "enriched"))
-    # Every micro-batch reads this copy, so the source table can be rebuilt while the stream runs.
-    winners = materialize(external.select("name_key", *WINNER_COLUMNS))
+    winners = BucketedTable.of(external.select("name_key", *WINNER_COLUMNS), "name_key", files.join(output, "external"))
     fields = request_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), texts=[NAME])
     requests = fields.where("is_valid").select("request_id", "requested_at", NAME)
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
-            asked_for = rows_touched_by(winners, batch.selectExpr(f"{name_key(NAME)} AS name_key"), "name_key")
+            asked_for = winners.rows_for(batch.selectExpr(f"{name_key(NAME)} AS name_key"))
             table.append(batch_no, with_external_features(batch, asked_for))
 
     arrivals.run(output, enriched=Sink(first_arrivals(requests, ["request_id"]), write_batch))
@@ -108,9 +137,15 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
 
 
 def _scored(
-    spark: SparkSession, arrivals: Arrivals, model: LinearModel, encoder: TextEncoder | None = None
+    spark: SparkSession,
+    arrivals: Arrivals,
+    model: LinearModel,
+    encoder: TextEncoder | None,
+    external: DataFrame | None,
+    stored_names: bool,
 ) -> DataFrame:
-    fields = model_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), model, texts=[NAME])
+    requests = arrivals.read(spark, SCORE_REQUESTS, spread=True)
+    fields = model_fields(requests, model, texts=[NAME], external=external, stored_names=stored_names)
     return with_request_risk(fields, model.for_serving(), encoder)
 
 

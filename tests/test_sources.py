@@ -9,11 +9,13 @@ import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
 from outcomelens.plans.preparation import convert_table
-from outcomelens.sources import inputs, tables
+from outcomelens.sources import files, inputs
+from outcomelens.sources.bucketed import BucketedTable
+from outcomelens.sources.csv_files import CsvFiles
 from outcomelens.sources.scratch import materialize
 from outcomelens.sources.tables import read_table, small_table, write_table
 from outcomelens.sources.versioned import VersionedTable
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 
 def test_csv_keeps_any_text_and_any_double(spark, stored, tmp_path):
@@ -83,10 +85,7 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path, co
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("last_name", ['a "b", c', "line\nbreak"])
-def test_a_large_csv_file_is_split_only_if_no_value_spans_lines(
-    spark, tmp_path, configure, monkeypatch, last_name, line_end
-):
-    monkeypatch.setattr(tables, "_UNSPLIT_BYTES", 1_000)
+def test_a_csv_file_is_split_among_tasks_whatever_its_values(spark, tmp_path, configure, last_name, line_end):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     names = [*(f"company {number}" for number in range(300)), last_name]
     location = tmp_path / "companies.csv"
@@ -95,11 +94,57 @@ def test_a_large_csv_file_is_split_only_if_no_value_spans_lines(
 
     table = read_table(spark, str(location))
     assert by_key(table, "profile_id", "startup_name") == dict(enumerate(names))
-    assert (table.rdd.getNumPartitions() > 1) == ("\n" not in last_name)
+    assert table.rdd.getNumPartitions() > 1
     raw = by_key(inputs.read_raw_companies(spark, str(location)), "row_id", "startup_name")
     assert [raw[row_id] for row_id in sorted(raw)] == names
 
 
+# Each entry is some lines of a file, with the fields that they must give; None marks a broken record.
+UNTIDY_LINES = [
+    (b"1,crlf\r\n", ["1", "crlf"]),
+    (b"2,lf\n", ["2", "lf"]),
+    (b"   \r\n", []),
+    (b'3,5" disk\n', ["3", '5" disk']),
+    (b'4,"two\r\n\nbreaks"\r\n', ["4", "two\r\n\nbreaks"]),
+    (b'5,size 7"\n', ["5", 'size 7"']),
+    (b'6,"never closed\n', None),
+    (b"7\n", ["7"]),
+    (b'8,"a, b"\n', ["8", "a, b"]),
+    (b'9,size 9"\n', ["9", 'size 9"']),
+    (b"10,too,many\n", None),
+    (b'"1\n1","\n"\n', ["1\n1", "\n"]),
+    (b'12,"bad"quote\n', None),
+    (b'13,"open to the end\n', None),
+    (b"14,last\n", ["14", "last"]),
+]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "90"])
+def test_every_line_of_an_untidy_csv_file_is_accounted_for_in_any_number_of_splits(
+    spark, tmp_path, configure, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.maxPartitionNum", "8")
+    location = tmp_path / "untidy.csv"
+    location.write_bytes(b"\xef\xbb\xbfn,text\r\n" + b"".join(lines for lines, _ in UNTIDY_LINES * 3))
+    parsed = CsvFiles.read(spark, str(location))
+    assert parsed.header == ["n", "text"]
+    assert [row.fields for row in sorted(parsed.records().collect())] == [f for _, f in UNTIDY_LINES if f] * 3
+    broken = [lines.decode().rstrip() for lines, fields in UNTIDY_LINES if fields is None]
+    assert [row.text for row in sorted(parsed.quarantined().collect())] == broken * 3
+    assert parsed.line_counts() == {"header": 1, "record": 42, "blank": 3, "quarantined": 12}
+    assert location.read_bytes().count(b"\n") == 58
+
+
+def test_line_breaks_in_values_can_be_refused_and_a_typed_table_must_be_intact(spark, tmp_path):
+    location = tmp_path / "companies.csv"
+    location.write_text('n,text\n1,"a\nb"\n2,"c\n')
+    counts = CsvFiles.read(spark, str(location), multiline=False).line_counts()
+    assert counts == {"header": 1, "record": 1, "blank": 0, "quarantined": 2}
+    with pytest.raises(UnusableDataError, match="Line 4 of .*companies.csv"):
+        read_table(spark, str(location))
+
+
 def test_raw_csv_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,status\nAcme,closed\n")
     (tmp_path / "b.csv").write_text("status,name\nclosed,Bolt\n")
@@ -127,3 +172,34 @@ def test_a_version_counts_only_once_it_is_complete(spark, output):
     for _ in range(2):
         table.append(1, spark.range(4))
     assert table.read().count() == 7
+
+
+def test_appended_versions_are_merged_and_found_without_listing_the_history(spark, output, monkeypatch):
+    table, listings, matching = VersionedTable(spark, output, snapshot_interval=3), [], files.matching
+    table.append(0, spark.range(0, 1, 1, 1))
+    monkeypatch.setattr(files, "matching", lambda spark, pattern: listings.append(pattern) or matching(spark, pattern))
+    for version in range(1, 13):
+        table.append(version, spark.range(version, version + 1, 1, 1))
+    live = ["000000000008-since-0", "000000000011-since-9", "000000000012-changes"]
+    assert table.live_folders() == live
+    assert sorted(row.id for row in table.read().collect()) == list(range(13))
+    assert not [pattern for pattern in listings if pattern.startswith(f"{output}/*")]
+
+    assert sorted(row.id for row in table.read(before=8).collect()) == list(range(8))
+    files.write_bytes(spark, f"{output}/_live.json", b'[["cut off')
+    assert table.live_folders() == live
+
+
+def test_a_bucketed_copy_is_reused_until_its_source_changes_and_is_read_by_bucket(spark, output, tmp_path, capsys):
+    def copy_of_source():
+        return BucketedTable.of(read_table(spark, source), "key", output, bucket_rows=10)
+
+    source = str(tmp_path / "source")
+    write_table(spark.range(0, 50, 1, 1).selectExpr("string(id) AS key", "id AS value"), source)
+    first = copy_of_source()
+    found = first.rows_for(small_table(spark, [("7",), ("7",)], "key string"))
+    assert (first.buckets, by_key(found, "key", "value")) == (5, {"7": 7})
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(found, capsys)
+    assert sorted(copy_of_source().rows.inputFiles()) == sorted(first.rows.inputFiles())
+    write_table(spark.range(0).selectExpr("string(id) AS key", "id AS value"), source)
+    assert copy_of_source().rows.count() == 0

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from outcomelens import cli
 from outcomelens.plans.enrichment import read_external_companies
+from outcomelens.plans.preparation import prepare_companies
 from outcomelens.queries import streams_sql
 from outcomelens.queries.requests import score_requests_embedding
 from outcomelens.queries.shared_sql import RAW, REQUESTS
@@ -119,6 +120,20 @@ def test_an_earlier_raw_row_replaces_a_later_one_that_arrived_first(spark, outpu
     assert_same_rows(read_companies(spark, table.location, [TARGET]).toArrow(), table.read().toArrow())
 
 
+def test_the_streamed_table_equals_the_batch_table_before_and_after_a_stage_leaks(spark, tiny, output, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    rows = pq.read_table(tiny.path("raw_companies"))
+    # A made-up row whose stage tells its outcome; it loses to an earlier row of its name.
+    leak = rows.slice(0, 1).to_pylist()[0] | {"row_id": 10**9, "status": "closed", "funding_round_code": "IPO"}
+    for name, part in (("1", rows), ("2", pa.Table.from_pylist([leak], rows.schema))):
+        pq.write_table(part, inbox / f"{name}.parquet")
+        streamed = raw_feed.prepare_arrivals(spark, Arrivals(str(inbox)), output).read()
+        batch = prepare_companies(spark, str(inbox), str(tmp_path / f"batch-{name}")).table
+        assert_same_rows(streamed.select(*batch.columns).toArrow(), batch.toArrow())
+        assert streamed.where("stage IS NOT NULL").isEmpty() == (name == "2")
+
+
 def test_feed_health_counts_rows_on_their_own_day(spark, output, run_roughly, assert_holds):
     assert_holds(
         run_roughly("raw_companies", lambda arrivals: raw_feed.monitor_feed(spark, arrivals, output)),
