@@ -1,7 +1,8 @@
 """Quality of predictions that have a ``true_label`` of 0 or 1 and a score, for any grouping."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outcomelens.functions.numbers import ratio, ratio_or_zero
@@ -69,13 +70,13 @@ def classification_metrics(
     outranks the survivors below it in its own range plus all survivors of the lower ranges, so no
     task ever sorts a whole group.
     """
-    per_range = [*groups, RANGE]
-    ranged = in_ranges(_score_counts(predictions, groups, score), groups, "score")
+    ranged = _with_survivors_passed(in_ranges(_score_counts(predictions, groups, score), groups, "score"), groups)
     flagged = f"score > {double(cutoff)}"
     ranges = aggregate(
-        with_columns(ranged, wins=_wins(per_range)),
-        per_range,
-        wins="sum(wins)",
+        ranged,
+        [*groups, RANGE],
+        # The survivors that a task has passed before it reaches a group belong to other groups.
+        wins="sum(failed * (passed + survived / 2)) - double(sum(failed)) * min(passed)",
         failed="sum(failed)",
         survived="sum(survived)",
         caught=f"sum(IF({flagged}, failed, 0))",
@@ -256,6 +257,20 @@ def _score_counts(predictions: DataFrame, groups: Sequence[str], score: str, **a
     return aggregate(with_columns(predictions, score=score), [*groups, "score"], **counts, **aggregates)
 
 
+def _with_survivors_passed(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the survivors in the earlier rows of the same range. A window would shuffle the ranges once more."""
+
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            survived = batch["survived"].to_numpy()
+            yield batch.append_column("passed", pa.array(total + survived.cumsum() - survived))
+            total += survived.sum()
+
+    schema = with_columns(ranged, passed="0L").schema.toNullable()
+    return ranged.sortWithinPartitions(*groups, "score").mapInArrow(count_up, schema)
+
+
 def _wins(groups: Sequence[str]) -> str:
     """How many survivors of the group the failures at this score outrank, ties counting half."""
     return f"failed * ({running_sum('survived', groups, 'score')} - survived / 2)"

@@ -48,7 +48,9 @@ def best_records(keyed: DataFrame, as_of_year: int = AS_OF_YEAR, **company_aggre
 def merged_companies(records: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """One row per company: its best record, and how many distinct records and sources describe it."""
     distinct = keyed_records(records).distinct()
-    return best_records(distinct, as_of_year, record_count="count(*)", source_count="count(DISTINCT source_name)")
+    # Data sets are few, and a set of their names saves the shuffle of a distinct count.
+    source_count = "bigint(size(collect_set(source_name)))"
+    return best_records(distinct, as_of_year, record_count="count(*)", source_count=source_count)
 
 
 def changed_companies(stored: DataFrame | None, new_records: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.operators.external import duplicate_estimates
+from outcomelens.operators.external import duplicate_estimates, merged_companies
 from outcomelens.plans import enrichment
 from outcomelens.queries.enrichment import approx_external_duplicates
 from outcomelens.schema import NAME
 from outcomelens.sources.inputs import read_external_records
 from outcomelens.sources.tables import small_table
 from outcomelens.sources.versioned import VersionedTable
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 RECORDS = "record_id bigint, company_name string, funding_total_usd string"
 STATE = ("record_id", "record_count", "change_type")
@@ -107,3 +107,8 @@ def test_duplicate_estimates_are_close_to_exact_counts(spark, rough):
         assert rows == len(groups[source]) == companies + duplicates
         assert companies == pytest.approx(groups[source].key.nunique(), rel=0.03)
     assert [tuple(row) for row in duplicate_estimates(rough.external_records().limit(0)).collect()] == [(None, 0, 0, 0)]
+
+
+def test_merging_shuffles_once_for_repeated_records_and_once_for_companies(spark, tiny, capsys):
+    records = spark.read.parquet(tiny.path("external_companies"))
+    assert physical_plan(merged_companies(records), capsys).count("Exchange") == 2

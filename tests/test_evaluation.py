@@ -12,7 +12,7 @@ from outcomelens.plans.evaluation import compare_holdouts, measure_holdouts
 from outcomelens.queries.evaluation import approx_roc_auc
 from outcomelens.sources.tables import small_table
 from tests.brute_force import pairwise_auc
-from tests.support import by_key
+from tests.support import by_key, physical_plan
 
 LOGGED = "profile_id bigint, run_name string, model_mode string, true_label int, failure_probability double"
 
@@ -126,3 +126,10 @@ def test_recall_thresholds_over_several_ranges_equal_a_plain_sort(hard_scores):
         failures = np.sort(rows.failure_probability[rows.true_label == 1])[::-1]
         assert row.threshold == failures[math.ceil(len(failures) * row.target_recall_pct / 100) - 1]
         assert row.flagged_count == (rows.failure_probability >= row.threshold).sum()
+
+
+def test_exact_auc_shuffles_the_distinct_scores_only_into_ranges(spark, capsys):
+    plan = physical_plan(evaluation.classification_metrics(logged(spark, [("r", "m", 1, 0.5)])), capsys)
+    steps = [line for line in plan.splitlines() if "Exchange" in line or "partial_" in line][::-1]
+    after_ranges = steps[[("rangepartitioning" in step) for step in steps].index(True) + 1]
+    assert "partial_sum" in after_ranges and "Exchange" not in after_ranges
