@@ -7,6 +7,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.sources.tables import small_table
@@ -14,6 +15,8 @@ from outcomelens.sources.tables import small_table
 
 def data_folder(scale: str) -> str:
     """The folder with the test tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the test tables in {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
