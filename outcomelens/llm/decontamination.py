@@ -91,7 +91,9 @@ class _ItemIndex:
         n_hit = np.bincount(owners, newly_covered, len(texts)).astype(np.int64)
         return [words.counts, n_hit, lists_by_owner(found, owners, len(texts))]
 
-    def _extended(self, words: Words, hashes: np.ndarray, here: np.ndarray, there: np.ndarray, window: int) -> np.ndarray:
+    def _extended(
+        self, words: Words, hashes: np.ndarray, here: np.ndarray, there: np.ndarray, window: int
+    ) -> np.ndarray:
         """Rows of item, start and end for hits that grow to a whole window.
 
         A hit grows only as far as the windows that can have chosen it; later hits carry the span on.

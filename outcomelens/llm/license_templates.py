@@ -56,7 +56,7 @@ _GNU = (
     ("lgpl-3.0", "Lesser General", "(version 3 | v3) [0]"),
     ("agpl-3.0", "Affero General", "(version 3 | v3) [0]"),
 )
-_PUBLISHED = "[as published by the Free Software Foundation] [either]"
+_PUBLIC_LICENSE = f"Public {_LICENSE} [as published by the Free Software Foundation] [either]"
 
 MENTIONS = (
     LicenseTemplate("gpl", "mention", "GNU General Public License"),
@@ -71,7 +71,7 @@ NOTICES = (
         "mpl-2.0", "notice", f"({_UNDER} | subject to the terms of the) Mozilla Public {_LICENSE} [(v | version)] 2.0"
     ),
     *(
-        LicenseTemplate(label, "notice", f"under [the terms of] the GNU {name} Public {_LICENSE} {_PUBLISHED} {version}")
+        LicenseTemplate(label, "notice", f"under [the terms of] the GNU {name} {_PUBLIC_LICENSE} {version}")
         for label, name, version in _GNU
     ),
     *(

@@ -75,8 +75,10 @@ class Mixture:
         """
         rows = self._described(documents)
         counted = materialize(rows.drop("row"))
-        passes = self._leaf_budgets(counted).where("budget > 0")
-        passes = materialize(passes.selectExpr("path", "budget div leaf_tokens AS whole", "budget % leaf_tokens AS rest"))
+        funded = self._leaf_budgets(counted).where("budget > 0")
+        passes = materialize(
+            funded.selectExpr("path", "budget div leaf_tokens AS whole", "budget % leaf_tokens AS rest")
+        )
 
         draw = f"xxhash64({self.seed}L, whole, doc_id)"
         unfinished = join_small(counted, passes, "path", spread_by=["doc_id"]).where("rest > 0")

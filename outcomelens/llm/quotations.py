@@ -134,7 +134,8 @@ def _reply_order(tree: DataFrame) -> DataFrame:
     sizes = _summed_along(tree.selectExpr("node", "1L AS size"), jumps, "node", "ancestor").join(tree, "node")
     hash_range = f"shiftright(node.tie, {64 - piece_bits(tree.sparkSession)})"
     piece = f"array(int(node.unnumbered), coalesce(node.turn div {_TURNS_PER_PIECE}, {hash_range}))"
-    ranked = with_sum_before(sizes, "skipped", "size", group="struct(node.conv_id, parent)", piece=piece, order=["node"])
+    siblings = "struct(node.conv_id, parent)"
+    ranked = with_sum_before(sizes, "skipped", "size", group=siblings, piece=piece, order=["node"])
     is_reply = "bigint(parent IS NOT NULL)"
     steps = materialize(ranked.selectExpr("node", f"skipped + {is_reply} AS position", f"{is_reply} AS depth"))
     return _summed_along(steps, jumps, "ancestor", "node")

@@ -70,7 +70,8 @@ def with_secrets(
 
 def redacted(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace each stretch of ``text`` that the ``secrets`` cover by the mask."""
-    gap = f"IF(secret.start < done.place, '', substr(text, done.place + 1, secret.start - done.place) || {string(mask)})"
+    between = "substr(text, done.place + 1, secret.start - done.place)"
+    gap = f"IF(secret.start < done.place, '', {between} || {string(mask)})"
     step = f"struct(done.text || {gap} AS text, greatest(done.place, secret.end) AS place)"
     finish = "done -> done.text || substr(text, done.place + 1)"
     masked = f"aggregate(secrets, struct('' AS text, 0L AS place), (done, secret) -> {step}, {finish})"

@@ -29,7 +29,7 @@ _PROFILE_ARROW = pa.struct(
 )
 
 
-def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """One row per doc_id: n_rows, n_shingles, the ``digest`` of its set, and its ``profile``.
 
     The digest is null if so many shingles occur nowhere else that no other set can reach the
@@ -111,7 +111,8 @@ def _rank_bucket(requests: pa.Table) -> pa.Table:
     totals = np.bincount(places, _unpacked_rows(requests["counts"], np.uint32))
     ranks = np.rint(_RANKS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[places]
     lengths = np.array([len(keys) // 4 for keys in requests["keys"].to_pylist()])
-    return requests.select(["bucket", "block"]).append_column("ranks", _packed_rows(ranks, np.cumsum(lengths) - lengths))
+    answers = _packed_rows(ranks, np.cumsum(lengths) - lengths)
+    return requests.select(["bucket", "block"]).append_column("ranks", answers)
 
 
 def _profiles(hashes: np.ndarray, ranks: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> tuple[pa.Array, ...]:

@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that shares ten consecutive words with the folder's benchmark. Null and empty texts stay."""
-    found = with_benchmark_spans(packed(docs, doc_id="doc_id", text="text"), DataFolder(spark, sf_dir).table("benchmark"))
+    benchmark = DataFolder(spark, sf_dir).table("benchmark")
+    found = with_benchmark_spans(packed(docs, doc_id="doc_id", text="text"), benchmark)
     return unpacked(found.where("n_hit = 0"))
 
 

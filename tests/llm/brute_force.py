@@ -10,7 +10,7 @@ from itertools import combinations
 
 NON_SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LICENSE_NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+LICENSES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
 def lowered(text: str | None) -> str:
@@ -102,7 +102,7 @@ def license_mentions(text: str | None) -> tuple:
     words = ALPHANUMERIC.findall(lowered(text))
     found = [
         (start, label)
-        for name, label in LICENSE_NAMES.items()
+        for name, label in LICENSES.items()
         for start, passage in enumerate(windows(words, name.count(" ") + 1))
         if " ".join(passage) == name
     ]

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from outcomelens.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
-COMMON_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und den von zu das mit sich für".split()}
+COMMON_WORDS = {
+    "en": "the of and to a in is that it for".split(),
+    "de": "der die und den von zu das mit sich für".split(),
+}
 _RARE_WORDS = ["".join(syllables) for syllables in product("ba ke lo mi nu ra se tö vi wa".split(), repeat=4)]
 
 
@@ -39,7 +42,8 @@ def junk(seed: int) -> str:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], tasks: int = 2) -> DataFrame:
-    return small_table(spark, [(number, text, "en", "web") for number, text in enumerate(texts)], DOCUMENTS).coalesce(tasks)
+    rows = [(number, text, "en", "web") for number, text in enumerate(texts)]
+    return small_table(spark, rows, DOCUMENTS).coalesce(tasks)
 
 
 LONG_TEXT = prose(0, 60_000)

@@ -37,7 +37,8 @@ def test_quality_scores_are_the_shrunk_discriminant_and_sort_unseen_texts(spark)
     table = materialize(with_statistics(documents(spark, texts)))
     marks = [(n, int(n % 3 > 0)) for n in range(160)]
     model = fit_quality_model(table, small_table(spark, [*marks, marks[0], (None, 1), (200, None), (201, 7)], LABELS))
-    _, statistics, scores = map(np.array, zip(*sorted(with_quality_score(table, model).select("doc_id", "statistics", "score").collect())))
+    scored = with_quality_score(table, model).select("doc_id", "statistics", "score")
+    _, statistics, scores = map(np.array, zip(*sorted(scored.collect())))
 
     classes = [statistics[[n for n, mark in marks if mark == label]] for label in (0, 1)]
     pooled = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / 160

@@ -23,7 +23,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, winnowing, max_shi
         return " ".join(chance.choices(["a", "B", "a,", "b"], k=length))
 
     items = [(n, noise(length)) for n, length in enumerate([6, 8, 9, 10, 11, 25, 40])]
-    items += [(20, item), (20, item), (21, item), (None, prose(6, 12)), (22, None), (23, "?!"), (24, "x"), (25, "z " * 30)]
+    items += [(20, item), (20, item), (21, item), (None, prose(6, 12)), (22, None), (23, "?!")]
+    items += [(24, "x"), (25, "z " * 30)]
     texts = [noise(length) for length in range(80)] + ODD_TEXTS + [prose(6, 12), "z " * 20_000, f"{LONG_TEXT} {item}"]
     texts += [" ".join(item.split()[start : start + length]) for start in (0, 9, 30) for length in (9, 10)]
 

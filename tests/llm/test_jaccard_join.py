@@ -47,7 +47,7 @@ def test_no_link_is_lost_wherever_the_boundary_lies(spark, monkeypatch, size_bou
     links, members = JaccardJoin(3, 0.7, size_boundary, tile_rows=8).links(documents(spark, families()))
     expected = brute_force.similar_pairs({n: shingles for shingles, n in firsts.items()}, 0.7)
     assert sorted(map(tuple, links.collect())) == sorted((*pair, *sizes) for pair, sizes in expected.items())
-    assert by_key(members, "doc_id", "set_id") == {n: firsts[shingles] if shingles else n for n, shingles in sets.items()}
+    assert by_key(members, "doc_id", "set_id") == {n: firsts[sets[n]] if sets[n] else n for n in sets}
 
 
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):

@@ -11,7 +11,14 @@ from tests.support import physical_plan
 
 ROWS = "doc_id bigint, domain string, source string, length bigint"
 LEVELS = (Level("domain", {"a": 1, "b": 1, "banned": 0}, other_weight=2), Level("source", {"big": 3}))
-SUPPLY = {("a", "small"): 10, ("a", "big"): 900, ("b", "small"): 30, ("b", None): 40, (None, "x"): 900, ("banned", "x"): 50}
+SUPPLY = {
+    ("a", "small"): 10,
+    ("a", "big"): 900,
+    ("b", "small"): 30,
+    ("b", None): 40,
+    (None, "x"): 900,
+    ("banned", "x"): 50,
+}
 
 
 @pytest.mark.parametrize(
@@ -33,11 +40,12 @@ def test_shortages_go_to_siblings_before_they_go_to_ancestors(spark, total, budg
 
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_that_fills_its_budget(spark, capsys):
     leaves = [("a", "big")] * 12 + [("a", "small"), ("b", None), (None, "x"), ("banned", "x")]
-    rows = [(n, *leaves[n % 16], [None, -1, 3, 8, 20][n % 5]) for n in range(480)] + [(None, "b", None, 4), (999, "c", "x", 0)]
+    rows = [(n, *leaves[n % 16], [None, -1, 3, 8, 20][n % 5]) for n in range(480)]
+    rows += [(None, "b", None, 4), (999, "c", "x", 0)]
     table = small_table(spark, rows, ROWS).coalesce(3)
     mixture = Mixture(LEVELS, corpus_share=0.5, max_epochs=4, tokens="length", seed=7)
 
-    draws = table.selectExpr("*", "transform(sequence(0L, 3L), epoch -> xxhash64(7L, epoch, doc_id)) AS draws").collect()
+    draws = table.selectExpr("*", "transform(sequence(0L, 3L), n -> xxhash64(7L, n, doc_id)) AS draws").collect()
     expected = []
     for path, leaf_tokens, budget in mixture.budgets(table).where("budget > 0").collect():
         members = [row for row in draws if [row.domain, row.source] == path]

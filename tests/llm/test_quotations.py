@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from collections.abc import Iterator
 
 from outcomelens.llm.quotations import quote_blocks, thread_messages, transcripts
 from outcomelens.sources.scratch import materialize
@@ -22,26 +23,31 @@ def test_blocks_follow_the_quote_levels_and_leave_out_attributions(spark):
     assert blocks == [[(2, ["one", "two"]), (1, ["three"]), (0, ["", "a > b", "They wrote:"])], [(0, [""])]]
 
 
-def test_quoting_and_linking_is_a_round_trip(spark, capsys):
-    chance, rows, expected = random.Random(6), [], []
-    for conv_id, length in ((1, 60), (2, 25)):
-        # Both conversations have the same bodies, which must not link them.
-        bodies = [prose(turn, 30) for turn in range(length)]
-        parents = [chance.choice([None, *range(max(turn - 5, 0), turn)]) for turn in range(length)]
-        for turn, parent in enumerate(parents):
-            text = bodies[turn]
-            if parent is not None:
-                inner = [] if parents[parent] is None else [quoted(bodies[parents[parent]])]
-                text = "\n".join(["Kim wrote:", quoted("\n".join([*inner, textwrap.fill(bodies[parent].upper(), 40)])), text])
-            rows.append((conv_id, turn, "user", text))
-
-        def walk(parent: int | None, depth: int) -> list[tuple]:
-            chain = [] if parent is None else [(1, parent)] if parents[parent] is None else [(2, parents[parent]), (1, parent)]
-            answers = [turn for turn in range(length) if parents[turn] == parent]
-            return [row for turn in answers for row in [(turn, "user", bodies[turn], parent, depth, chain), *walk(turn, depth + 1)]]
-
-        expected += [(conv_id, position, *row) for position, row in enumerate(walk(None, 0))]
+def conversation(conv_id: int, length: int) -> tuple[list[tuple], list[tuple]]:
+    """Messages that quote their parents, re-wrapped and re-cased, and the rows that threading must give for them."""
+    chance, messages = random.Random(conv_id), []
+    bodies = [prose(turn, 30) for turn in range(length)]
+    parents = {turn: chance.choice([None, *range(max(turn - 5, 0), turn)]) for turn in range(length)}
+    for turn, parent in parents.items():
+        text = bodies[turn]
+        if parent is not None:
+            inner = "" if parents[parent] is None else quoted(bodies[parents[parent]]) + "\n"
+            text = f"Kim wrote:\n{quoted(inner + textwrap.fill(bodies[parent].upper(), 40))}\n{text}"
+        messages.append((conv_id, turn, "user", text))
+
+    def walk(parent: int | None, depth: int) -> Iterator[tuple]:
+        quotes = [(level, source) for level, source in ((2, parents.get(parent)), (1, parent)) if source is not None]
+        for turn in (turn for turn in parents if parents[turn] == parent):
+            yield turn, "user", bodies[turn], parent, depth, quotes
+            yield from walk(turn, depth + 1)
+
+    return messages, [(conv_id, position, *row) for position, row in enumerate(walk(None, 0))]
 
+
+def test_quoting_and_linking_is_a_round_trip(spark, capsys):
+    # Both conversations have the same bodies, which must not link them.
+    rows, expected = (first + second for first, second in zip(conversation(1, 60), conversation(2, 25)))
+    chance = random.Random(6)
     threaded = thread_messages(small_table(spark, chance.sample(rows, len(rows)), MESSAGES).coalesce(2))
     assert sorted(map(tuple, threaded.collect())) == expected
     assert "Python" not in physical_plan(threaded, capsys)

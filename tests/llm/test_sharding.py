@@ -31,7 +31,8 @@ def test_shards_are_contiguous_minimal_and_keep_equal_texts_together(spark, caps
     table = with_shards(documents(spark, texts), shards, outline_ranges=outline_ranges)
     rows = sorted(table.selectExpr("shard", "slot", "xxhash64(0L, text) AS key", "size", "doc_id").collect())
 
-    assert sorted((row.doc_id, row.size) for row in rows) == [(n, len((t or "").encode()) + 1) for n, t in enumerate(texts)]
+    lengths = [len((text or "").encode()) + 1 for text in texts]
+    assert sorted((row.doc_id, row.size) for row in rows) == list(enumerate(lengths))
     assert [row.key for row in rows] == sorted(row.key for row in rows)
     assert len({(row.key, row.shard) for row in rows}) == len(set(texts)) and rows[-1].shard < shards
     loads = Counter()
