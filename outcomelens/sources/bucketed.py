@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -53,7 +55,8 @@ def _bucket(key: str, buckets: int) -> str:
 
 def _edition(table: DataFrame) -> str:
     """A name that changes with the query or with the files that it reads."""
+    query = re.sub(r"#\d+", "", table._jdf.queryExecution().analyzed().toString())
     sources = sorted(table.inputFiles())
     # Spark gives the files of every write new names, so only a single file can change under its name.
-    signature = files.signature(table.sparkSession, sources[0]) if sources else None
-    return hashlib.sha256(repr((table.semanticHash(), sources, signature)).encode()).hexdigest()[:16]
+    content = files.signature(table.sparkSession, unquote(sources[0])) if sources else table.semanticHash()
+    return hashlib.sha256(repr((query, sources, content)).encode()).hexdigest()[:16]

@@ -39,7 +39,7 @@ class CsvFiles:
         lines = lines.selectExpr("row_id", "file_path", "line_no", "1L AS n_lines", "value")
         texts = with_columns(_with_joined_lines(lines) if multiline else lines, text=_TEXT).drop("value")
         fields = f"IF({is_blank('text')}, array(), {split_fields('text', strict=False)})"
-        parsed = materialize(with_columns(texts, fields=fields))
+        parsed = with_columns(texts, fields=fields)
 
         headers = parsed.where("line_no = 0").select("fields").distinct().take(2)
         if len(headers) != 1 or not headers[0].fields:
@@ -52,7 +52,7 @@ class CsvFiles:
             WHEN size(fields) = 0 THEN 'blank'
             ELSE 'record'
         END"""
-        return cls(header, with_columns(parsed, state=state, text=f"IF({is_broken}, text, NULL)"))
+        return cls(header, materialize(with_columns(parsed, state=state, text=f"IF({is_broken}, text, NULL)")))
 
     def records(self) -> DataFrame:
         """The row_id and fields of each record."""

@@ -7,18 +7,11 @@ from outcomelens.modeling.feature_sets import EMBEDDING
 from outcomelens.modeling.fitting import fit_model
 from outcomelens.operators import evaluation
 from outcomelens.operators.labels import labelled
+from tests.support import lose_executors
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-def lose_executors(spark) -> None:
-    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 def test_a_fit_recomputes_its_cached_rows(spark, tiny):
     solutions = []
 
