@@ -12,6 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from outcomelens.llm.words import NON_SPACE, gram_hashes, run_starts, split_words, text_slices
@@ -110,7 +111,7 @@ def _rank_bucket(requests: pa.Table) -> pa.Table:
     _, places = np.unique(_unpacked_rows(requests["keys"], np.uint32), return_inverse=True)
     totals = np.bincount(places, _unpacked_rows(requests["counts"], np.uint32))
     ranks = np.rint(_RANKS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[places]
-    lengths = np.array([len(keys) // 4 for keys in requests["keys"].to_pylist()])
+    lengths = pc.binary_length(requests["keys"]).to_numpy() // np.dtype(np.uint32).itemsize
     answers = _packed_rows(ranks, np.cumsum(lengths) - lengths)
     return requests.select(["bucket", "block"]).append_column("ranks", answers)
 
@@ -140,8 +141,10 @@ def _profiles(hashes: np.ndarray, ranks: np.ndarray, bounds: np.ndarray, thresho
 
 
 def _packed_rows(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    return pa.array([part.tobytes() for part in np.split(values, firsts)[1:]], pa.binary())
+    """The values' bytes as one binary row from each of the ``firsts`` to the next."""
+    offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _unpacked_rows(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_pylist()), kind)
+    return np.frombuffer(b"".join(rows.to_numpy()), kind)

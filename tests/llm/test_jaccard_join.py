@@ -10,8 +10,7 @@ from outcomelens.operators import joins
 from outcomelens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, documents, edited, prose
-from tests.support import by_key
-from tests.test_lost_executors import lose_executors
+from tests.support import by_key, lose_executors
 
 
 def families() -> list[str | None]:

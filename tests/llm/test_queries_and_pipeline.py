@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from outcomelens.llm import queries, recipe
+from outcomelens.llm import queries, queries_sql, recipe
 from outcomelens.llm.decontamination import with_benchmark_spans
 from outcomelens.llm.licenses import with_licenses
 from outcomelens.llm.quality_classifier import fit_quality_model, with_quality_score, with_statistics
@@ -21,7 +21,7 @@ from outcomelens.sources.tables import small_table
 from tests.brute_force import pairwise_auc
 from tests.llm import brute_force
 from tests.llm.made_up import DOCUMENTS, LONG_TEXT, ODD_TEXTS, edited, junk, prose
-from tests.support import data_folder
+from tests.support import assert_same_rows, data_folder, duckdb_over
 
 # Names that the operators use for their results or along the way.
 CLASHING = "row key path draw kept spans score stays epoch slot size n_words matches secrets _salt _piece a.b".split()
@@ -54,6 +54,19 @@ def empty_folder(tmp_path_factory) -> str:
     return str(location)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.similarity_components, queries_sql.SIMILARITY_COMPONENTS),
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+    ],
+    ids=["similarity_components", "benchmark_overlap"],
+)
+def test_a_query_matches_its_sql(spark, query, statement):
+    location = data_folder("sf0.01")
+    assert_same_rows(query(spark, location).toArrow(), duckdb_over(location).sql(statement).to_arrow_table())
+
+
 def test_digest_columns_equal_brute_force(spark, folder):
     def rows_of(query, width: int) -> dict:
         return {row[0]: row[1 : 1 + width] for row in query(spark, str(folder)).collect()}
