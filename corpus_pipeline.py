@@ -1,9 +1,16 @@
-"""From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard."""
+"""From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard.
+
+Run it as ``python corpus_pipeline.py <folder with documents and benchmark> <output>``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.llm import stages
+from outcomelens.llm.sharding import write_shards
 from outcomelens.queries.folder import DataFolder
+from outcomelens.session import build_session
 from outcomelens.sources.scratch import materialize
 
 STAGES = [
@@ -25,3 +32,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the shards of a data folder and print the size of each."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="gets one subfolder of Parquet files per shard")
+    arguments = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    for shard, n_rows, size in sorted(write_shards(run(spark, arguments.folder), arguments.output).collect()):
+        print(f"shard {shard}: {n_rows} documents, {size} bytes")
+
+
+if __name__ == "__main__":
+    main()
