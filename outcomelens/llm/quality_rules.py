@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from outcomelens.functions.sql import aggregate, constant, double, string, strings
-from outcomelens.llm.frames import WORD_PATTERN, let, packed, unpacked
+from outcomelens.llm.frames import WORD_PATTERN, WORDS, let, packed, unpacked
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -19,7 +19,7 @@ REPEAT_WINDOW = 8
 
 _TEXT = "coalesce(string(text), '')"
 _SYMBOLS = "#*$%&|<>"
-# Letters without upper case make up most of a text. They are counted by removing them, and the classes below in the rest.
+# Letters other than capitals make up most of a text. They are removed, and the rare classes counted in the rest.
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r""".,;:?'"()\-""", "!", _SYMBOLS)
 _REFERENCE_TYPE = "array<struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>>"
@@ -60,8 +60,7 @@ def learn_references(
     corpus size: 1,000 languages of 333 words by default. Rows without a language count as language ''.
     """
     texts = documents.selectExpr("coalesce(string(lang), '') AS lang", f"{_TEXT} AS text")
-    words = f"regexp_extract_all(text, {WORD_PATTERN}, 0)"
-    profile = let("struct(size(words) AS n_words, class_shares AS shares)", words=words, **_class_bindings())
+    profile = let("struct(size(words) AS n_words, class_shares AS shares)", words=WORDS, **_class_bindings())
     medians = (f"percentile(round(shares[{i}], 3), 0.5)" for i in range(len(_RARE_CLASSES) + 3))
     profiles = texts.selectExpr("lang", f"inline(array({profile}))").where("n_words > 0")
     # Every document also counts under a null language, which gives the grand total and sorts first.
@@ -78,8 +77,9 @@ def learn_references(
         return []
 
     needed = constant({row.lang: min_word_share * row.n_words for row in languages}, "map<string,double>")
-    short_words = texts.selectExpr("lang", f"explode({words}) AS word").where(f"length(word) <= {max_word_chars}")
-    counts = sorted(short_words.groupBy("lang", "word").count().where(f"count >= try_element_at({needed}, lang)").collect())
+    short_words = texts.selectExpr("lang", f"explode({WORDS}) AS word").where(f"length(word) <= {max_word_chars}")
+    common = short_words.groupBy("lang", "word").count().where(f"count >= try_element_at({needed}, lang)")
+    counts = sorted(common.collect())
     return [
         LanguageReference(
             row.lang,
@@ -117,7 +117,7 @@ def with_quality_verdict(
     }
     verdict = let(
         f"struct({', '.join(f'{sql} AS {name}' for name, sql in measures.items())})",
-        words=f"regexp_extract_all(text, {WORD_PATTERN}, 0)",
+        words=WORDS,
         lines=f"filter(split(text, '\\n'), line -> line RLIKE {WORD_PATTERN})",
         repeats=_repeated_words("words"),
         **_class_bindings(),
@@ -145,7 +145,7 @@ def _class_bindings() -> dict[str, str]:
     plain = string(rf"[a-z\x20\x09-\x0D{_PLAIN_LETTERS}]+")
     shares = let(f"transform(array({', '.join(counts)}), n -> n / n_chars)", n_chars="greatest(length(text), 1)")
     return {
-        "word_chars": "length(array_join(words, ''))",
+        "word_chars": "length(concat_ws('', words))",
         "rare_chars": f"regexp_replace(text, {plain}, '')",
         "class_shares": _with_remainder(shares),
     }
@@ -157,8 +157,14 @@ def _with_remainder(shares: str) -> str:
 
 
 def _repeated_words(words: str) -> str:
-    """SQL for the number of words inside windows that occur more than once. Only texts with such are sorted."""
-    starts = f"sequence(1, size({words}) - {REPEAT_WINDOW - 1})"
+    """SQL for the number of words inside windows that occur more than once. Only texts with such are sorted.
+
+    Windows are compared by 64-bit hashes, which are built by doubling. Slicing out each window
+    would take quadratic time, because Spark copies the whole array for every slice.
+    """
+    hashes = words
+    for step in (1 << power for power in range(REPEAT_WINDOW.bit_length() - 1)):
+        hashes = let(f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (a, b) -> xxhash64(a, b))", runs=hashes)
     is_repeated = "entry.phrase <=> get(ranked, i - 1).phrase OR entry.phrase <=> get(ranked, i + 1).phrase"
     new_words = f"least(place - get(places, i - 1), {REPEAT_WINDOW})"
     covered = let(
@@ -168,7 +174,7 @@ def _repeated_words(words: str) -> str:
     )
     counted = let(
         f"IF(size(array_distinct(phrases)) = size(phrases), 0L, {covered})",
-        phrases=f"transform({starts}, i -> concat_ws(' ', slice({words}, i, {REPEAT_WINDOW})))",
+        phrases=f"slice({hashes}, 1, size({words}) - {REPEAT_WINDOW - 1})",
     )
     return f"IF(size({words}) <= {REPEAT_WINDOW}, 0L, {counted})"
 
