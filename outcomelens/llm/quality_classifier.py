@@ -33,6 +33,8 @@ STATISTICS = (
     "repeated_trigram_share",
 )
 _SHORT_WORD_BYTES = 3
+# Shares are taken as if a text had this many more plain words, so that one sign in a tiny text weighs little.
+_PRIOR_WORDS = 5
 # Added to every variance, so that a statistic that is constant in training leaves the covariance invertible.
 _VARIANCE_FLOOR = 1e-4
 
@@ -85,7 +87,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, *, pooling: float = 0.2, shrinkage: float = 0.1
+    documents: DataFrame, labels: DataFrame, *, pooling: float = 0.8, shrinkage: float = 0.1
 ) -> QualityModel:
     """Fit on all ``documents`` (doc_id, statistics) that ``labels`` (doc_id, label) marks with 0 or 1.
 
@@ -136,7 +138,8 @@ def _statistics(words: Words) -> np.ndarray:
     for count in (short_words, top_word, repeated_words, repeated_trigrams):
         shares.append(count / np.maximum(word_counts, 1))
     mean_length = np.bincount(words.owners, lengths, texts) / np.maximum(word_counts, 1)
-    return np.column_stack([np.log1p(word_counts), np.log1p(mean_length), *np.arcsin(np.sqrt(shares))])
+    damped = np.array(shares) * word_counts / (word_counts + _PRIOR_WORDS)
+    return np.column_stack([np.log1p(word_counts), np.log1p(mean_length), *np.arcsin(np.sqrt(damped))])
 
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ def insulting(text: str, seed: int, insults=INSULTS) -> str:
 
 def test_statistics_are_the_transformed_counts_of_the_text(spark):
     found = by_key(with_statistics(documents(spark, ["Go go\ngo go! go#", None])), "doc_id", "statistics")
-    shares = [1 / 16, 0, 1 / 16, 1 / 16, 1 / 16, 1, 2 / 5, 2 / 5, 0]
+    shares = np.array([1 / 16, 0, 1 / 16, 1 / 16, 1 / 16, 1, 2 / 5, 2 / 5, 0]) * 5 / (5 + 5)
     assert found[0] == pytest.approx([np.log(6), np.log(1 + 12 / 5), *np.arcsin(np.sqrt(shares))])
     assert found[1] == [0] * len(STATISTICS)
 
@@ -44,7 +44,7 @@ def test_quality_scores_are_the_shrunk_discriminant_and_sort_unseen_texts(spark)
     pooled = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / 160
     densities = []
     for rows in classes:
-        blended = 0.8 * np.cov(rows.T, bias=True) + 0.2 * pooled
+        blended = 0.2 * np.cov(rows.T, bias=True) + 0.8 * pooled
         covariance = 0.9 * blended + np.diag(0.1 * np.diag(blended) + 1e-4)
         offsets = statistics - rows.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(covariance), offsets)
