@@ -55,21 +55,20 @@ def model_fields(
     texts: Sequence[str] = (),
     *,
     echoed: Sequence[str] = (),
-    external: DataFrame | None = None,
     stored_names: bool = False,
 ) -> DataFrame:
-    """``request_fields`` with all that the model reads, and any further numbers and texts.
-
-    A model's external features come from ``external``, one row per ``name_key``, by the request's name.
-    """
-    if model.reads_external and external is None:
-        raise MissingInputError(f"The {model.mode} model reads external features, so it needs the external table")
+    """``request_fields`` with all that the model needs of a request, and any further numbers and texts."""
     own_numbers, own_texts = (_sent_columns(model, kind) for kind in ("num", "cat"))
     own_texts += [*(TEXTS if model.reads_vector else ()), *([NAME] if model.reads_external else ())]
-    fields = request_fields(
+    return request_fields(
         requests, [*own_numbers, *numbers], [*own_texts, *texts], echoed=echoed, stored_names=stored_names
     )
-    return with_external_features(fields, external) if model.reads_external else fields
+
+
+def require_external(model: LinearModel, external: DataFrame | None) -> None:
+    """Refuse to score with an enriched model as if no company had a match."""
+    if model.reads_external and external is None:
+        raise MissingInputError(f"The {model.mode} model reads external features, so it needs the external table")
 
 
 def with_request_risk(fields: DataFrame, model: LinearModel, encoder: TextEncoder | None = None) -> DataFrame:
@@ -92,13 +91,14 @@ def predictions(
 ) -> DataFrame:
     """Each request once: its ``prediction`` with reasons and input summary, or else its ``rejected_payload``.
 
-    Gaps are filled as the given model says; pass ``model.for_serving()`` to treat them as zeros. The
-    summary has each field's JSON text. With ``explain`` a prediction also has its strongest
-    contributors, measured against the training rows. Repeats are dropped from the small results.
+    Gaps are filled as the given model says; pass ``model.for_serving()`` to treat them as zeros.
+    External features come from ``external``, one row per ``name_key``. The summary has each field's
+    JSON text. With ``explain`` a prediction also has its strongest contributors, measured against
+    the training rows. Repeats are dropped from the small results.
     """
-    options = {"echoed": SUMMARY_FIELDS, "external": external, "stored_names": stored_names}
-    fields = model_fields(requests, model, RULE_NUMBERS, [NAME, *RULE_CATEGORIES], **options)
-    scored = with_reasons(with_request_risk(fields, model, encoder))
+    texts = [NAME, *RULE_CATEGORIES]
+    fields = model_fields(requests, model, RULE_NUMBERS, texts, echoed=SUMMARY_FIELDS, stored_names=stored_names)
+    scored = with_reasons(with_request_risk(_enriched(fields, model, external), model, encoder))
     details = ["log_odds", *(("has_external_match", "record_id") if model.reads_external else ())]
     if explain:
         scored = Explainer.against_training(model).with_ranked(scored, TOP_CONTRIBUTORS, tie="feature")
@@ -144,7 +144,7 @@ def serving_skew(
     requests: DataFrame, model: LinearModel, *, external: DataFrame | None = None, stored_names: bool = False
 ) -> DataFrame:
     """The requests with gaps, scored both with zeros for them and with the fill values of training."""
-    fields = model_fields(requests, model, external=external, stored_names=stored_names).where("is_valid")
+    fields = _enriched(model_fields(requests, model, stored_names=stored_names).where("is_valid"), model, external)
     gaps = (f"IF({identifier(column)} IS NULL, {string(column)}, '')" for column in sorted(_sent_columns(model)))
     scored = with_columns(fields, missing_fields=f"array_remove(array({', '.join([string(''), *gaps])}), '')")
     for side, variant in (("serving", model.for_serving()), ("training", model)):
@@ -190,8 +190,8 @@ def request_explanations(
 ) -> DataFrame:
     """Per valid request, the features that raise and those that lower its served score most."""
     served = Explainer(explainer.model.for_serving())
-    fields = model_fields(requests, served.model, external=external, stored_names=stored_names)
-    fields = fields.where("is_valid").drop("rejected_payload").distinct()
+    fields = model_fields(requests, served.model, stored_names=stored_names).where("is_valid")
+    fields = _enriched(fields.distinct(), served.model, external)
     limits = {"raising": f"> {double(NEGLIGIBLE)}", "lowering": f"< {double(-NEGLIGIBLE)}"}
     lists = (
         f"filter({way}_features, (name, place) -> {way}_values[place] {limit}) AS {way}_features"
@@ -203,3 +203,8 @@ def request_explanations(
 def _sent_columns(model: LinearModel, *kinds: str) -> list[str]:
     """The model's inputs that a request itself supplies."""
     return [column for column in model.columns(*kinds) if column not in EXTERNAL_FEATURES]
+
+
+def _enriched(fields: DataFrame, model: LinearModel, external: DataFrame | None) -> DataFrame:
+    require_external(model, external)
+    return with_external_features(fields, external) if model.reads_external else fields

@@ -1,4 +1,6 @@
-"""Streaming jobs over scoring requests. Payloads are parsed and scored before any shuffle."""
+"""Streaming jobs over scoring requests. Payloads are parsed before any shuffle."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +9,13 @@ from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import is_blank, name_key, trimmed
 from outcomelens.modeling.encoders import TextEncoder
 from outcomelens.modeling.linear_model import LinearModel
-from outcomelens.modeling.serving import DISPLAY_NAME, PROBABILITY_DECIMALS, model_fields, with_request_risk
+from outcomelens.modeling.serving import (
+    DISPLAY_NAME,
+    PROBABILITY_DECIMALS,
+    model_fields,
+    require_external,
+    with_request_risk,
+)
 from outcomelens.operators.external import WINNER_COLUMNS, with_external_features
 from outcomelens.operators.joins import rows_touched_by
 from outcomelens.operators.requests import request_fields
@@ -20,6 +28,9 @@ from outcomelens.streaming.runner import Arrivals, Sink, first_arrivals
 
 # A scored request, as a value that sorts by time and then by id.
 _REQUEST = "struct(requested_at, request_id, failure_probability)"
+_SCORES = ("failure_probability", "predicted_label", "risk_band")
+
+_BatchStep = Callable[[DataFrame], DataFrame]
 
 
 def score_arrivals(
@@ -35,25 +46,24 @@ def score_arrivals(
     """Append each request's score to ``predictions``, and payloads that are no JSON object to ``quarantine``."""
     predictions = VersionedTable(spark, files.join(output, "predictions"))
     quarantine = VersionedTable(spark, files.join(output, "quarantine"))
-    scores = _scored(spark, arrivals, model, encoder, external, stored_names).selectExpr(
-        "request_id",
-        "requested_at",
-        f"{DISPLAY_NAME} AS {NAME}",
-        f"round(failure_probability, {PROBABILITY_DECIMALS}) AS failure_probability",
-        "predicted_label",
-        "risk_band",
-        "is_valid",
-        "rejected_payload",
-    )
+    requests, finish = _scoring(spark, arrivals, model, output, encoder, external, stored_names)
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
-            predictions.append(batch_no, batch.where("is_valid").drop("is_valid", "rejected_payload"))
+            scores = finish(batch.where("is_valid")).selectExpr(
+                "request_id",
+                "requested_at",
+                f"{DISPLAY_NAME} AS {NAME}",
+                f"round(failure_probability, {PROBABILITY_DECIMALS}) AS failure_probability",
+                "predicted_label",
+                "risk_band",
+            )
+            predictions.append(batch_no, scores)
             quarantine.append(
                 batch_no, batch.where("NOT is_valid").select("request_id", "requested_at", "rejected_payload")
             )
 
-    arrivals.run(output, predictions=Sink(first_arrivals(scores, ["request_id"]), write_batch))
+    arrivals.run(output, predictions=Sink(requests, write_batch))
     return predictions
 
 
@@ -64,12 +74,12 @@ def count_daily_bands(
     output: str,
     *,
     encoder: TextEncoder | None = None,
-    external: DataFrame | None = None,
     stored_names: bool = False,
 ) -> VersionedTable:
     """Keep ``daily_bands``: requests per day and risk band, with the band 'invalid' for unusable payloads."""
     table = VersionedTable(spark, files.join(output, "daily_bands"))
-    requests = _scored(spark, arrivals, model, encoder, external, stored_names).selectExpr(
+    fields = model_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), model, stored_names=stored_names)
+    requests = with_request_risk(fields, model.for_serving(), encoder).selectExpr(
         "request_id",
         "date(requested_at) AS request_day",
         "IF(is_valid, risk_band, 'invalid') AS risk_band",
@@ -100,19 +110,19 @@ def watch_companies(
     A row remembers the company's last two requests, which is all that a late one can displace.
     """
     table = VersionedTable(spark, files.join(output, "watch_list"), [NAME])
-    named = _scored(spark, arrivals, model, encoder, external, stored_names).where(f"NOT {is_blank(NAME)}")
-    requests = named.selectExpr(f"{trimmed(NAME)} AS {NAME}", "request_id", "requested_at", "failure_probability")
+    requests, finish = _scoring(spark, arrivals, model, output, encoder, external, stored_names)
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
-            candidates = batch.selectExpr(NAME, f"{_REQUEST} AS request", "1L AS request_count")
+            named = finish(batch.where(f"NOT {is_blank(NAME)}"))
+            candidates = named.selectExpr(f"{trimmed(NAME)} AS {NAME}", f"{_REQUEST} AS request", "1L AS request_count")
             if batch_no:
-                known = rows_touched_by(table.read(before=batch_no), batch, NAME)
+                known = rows_touched_by(table.read(before=batch_no), candidates, NAME)
                 remembered = known.selectExpr(NAME, f"stack(2, {_REQUEST}, request_count, previous_request, 0L)")
                 candidates = candidates.union(remembered).where("request IS NOT NULL")
             table.upsert(batch_no, _watch_rows(candidates))
 
-    arrivals.run(output, watch_list=Sink(first_arrivals(requests, ["request_id"]), write_batch))
+    arrivals.run(output, watch_list=Sink(requests, write_batch))
     return table
 
 
@@ -123,30 +133,47 @@ def enrich_arrivals(spark: SparkSession, arrivals: Arrivals, external: DataFrame
     A batch reads only the buckets of its names, and a restart reuses the copy unless the table has changed.
     """
     table = VersionedTable(spark, files.join(output, "enriched"))
-    winners = BucketedTable.of(external.select("name_key", *WINNER_COLUMNS), "name_key", files.join(output, "external"))
+    enrich = _enrichment(external, output)
     fields = request_fields(arrivals.read(spark, SCORE_REQUESTS, spread=True), texts=[NAME])
     requests = fields.where("is_valid").select("request_id", "requested_at", NAME)
 
     def write_batch(batch_no: int, batch: DataFrame) -> None:
         with cached(batch):
-            asked_for = winners.rows_for(batch.selectExpr(f"{name_key(NAME)} AS name_key"))
-            table.append(batch_no, with_external_features(batch, asked_for))
+            table.append(batch_no, enrich(batch))
 
     arrivals.run(output, enriched=Sink(first_arrivals(requests, ["request_id"]), write_batch))
     return table
 
 
-def _scored(
+def _scoring(
     spark: SparkSession,
     arrivals: Arrivals,
     model: LinearModel,
+    output: str,
     encoder: TextEncoder | None,
     external: DataFrame | None,
     stored_names: bool,
-) -> DataFrame:
-    requests = arrivals.read(spark, SCORE_REQUESTS, spread=True)
-    fields = model_fields(requests, model, texts=[NAME], external=external, stored_names=stored_names)
-    return with_request_risk(fields, model.for_serving(), encoder)
+) -> tuple[DataFrame, _BatchStep]:
+    """The stream of distinct requests, and what is left to do for a batch of them to have its scores.
+
+    Requests are scored at once, so that only scores are shuffled. For an enriched model that waits
+    for the batch, which can look up just its own names and spread a frequent one over all tasks.
+    """
+    require_external(model, external)
+    requests, served = arrivals.read(spark, SCORE_REQUESTS, spread=True), model.for_serving()
+    fields = model_fields(requests, model, texts=[NAME], stored_names=stored_names)
+    if model.reads_external:
+        enrich = _enrichment(external, output)
+        return first_arrivals(fields, ["request_id"]), lambda batch: with_request_risk(enrich(batch), served, encoder)
+    scored = with_request_risk(fields, served, encoder)
+    scores = scored.select("request_id", "requested_at", "is_valid", "rejected_payload", NAME, *_SCORES)
+    return first_arrivals(scores, ["request_id"]), lambda batch: batch
+
+
+def _enrichment(external: DataFrame, output: str) -> _BatchStep:
+    winners = BucketedTable.of(external.select("name_key", *WINNER_COLUMNS), "name_key", files.join(output, "external"))
+    names = f"{name_key(NAME)} AS name_key"
+    return lambda batch: with_external_features(batch, winners.rows_for(batch.selectExpr(names)))
 
 
 def _watch_rows(candidates: DataFrame) -> DataFrame:

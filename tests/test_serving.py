@@ -93,6 +93,8 @@ def test_a_company_without_gaps_scores_alike_as_a_request_and_as_a_table_row(spa
     expected = with_log_odds(complete, model)
     assert by_key(served, "request_id", "log_odds") == pytest.approx(by_key(expected, "profile_id", "log_odds"))
     assert {row.has_external_match for row in served.collect()} == {0, 1}
+    streamed = score_arrivals(spark, Arrivals(sent), model, f"{output}/stream", external=external).read()
+    assert by_key(streamed, "request_id", "failure_probability") == by_key(served, "request_id", "failure_probability")
     with pytest.raises(MissingInputError, match="needs the external table"):
         score_requests(spark, sent, model, output)
 
