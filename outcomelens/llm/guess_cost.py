@@ -28,6 +28,7 @@ _KEY_ROWS = ("`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./")
 _SHIFTED_KEY_ROWS = ("~!@#$%^&*()_+", " QWERTYUIOP{}|", ' ASDFGHJKL:"', " ZXCVBNM<>?")
 _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+_SEPARATORS = " -._"
 # Upper case, and signs that stand in for letters.
 _PLAIN = str.maketrans(_ALPHABET.upper() + "@4310$57!", _ALPHABET + "aaeiossti")
 
@@ -77,7 +78,7 @@ _LAYOUTS = (_layout(_KEY_ROWS, _SHIFTED_KEY_ROWS), _layout([_ALPHABET, "", "0123
 def character_bits(char: str) -> float:
     """The cost of guessing one character by brute force, among those of its kind."""
     if char.isascii():
-        return math.log2(10 if char.isdigit() else 26 if char.isalpha() else 4 if char in " -._" else 33)
+        return math.log2(10 if char.isdigit() else 26 if char.isalpha() else 4 if char in _SEPARATORS else 33)
     return math.log2(100)
 
 
@@ -132,7 +133,10 @@ class Guesser:
                     written = value[start:end]
                     capitals = 1 if written.isupper() else sum(map(str.isupper, written))
                     signs = len(written) - sum(map(str.isalpha, written))
-                    yield Segment(start, end, "word", math.log2(rank) + capitals + signs)
+                    bits = math.log2(rank) + capitals + signs
+                    yield Segment(start, end, "word", bits)
+                    if start and value[start - 1] in _SEPARATORS:
+                        yield Segment(start - 1, end, "word", bits + 1)
                 end += 1
 
     def _repeats(self, value: str) -> Iterator[Segment]:

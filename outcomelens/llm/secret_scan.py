@@ -27,10 +27,13 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 
 _CREDENTIAL = "(?:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credential|(?:api|access|private)[_-]?key)"
+# A plain word in the middle or at the end of a sentence.
+_PROSE = r"(?-i:[a-z]+)(?:[.,!?](?:\s|$)| [a-z]+[ .,])"
 # Where credentials stand: after an assignment, quoted or not; in a sentence; as an option; in a URL; in a header.
 _CONTEXTS = re.compile(
-    rf"""{_CREDENTIAL}(?:[_-]?key)?["']?[ \t]*(?:=>|[:=])[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""
-    r"""|pass(?:word|phrase|code) is:? ["']?(?![a-z]+[.!?]?(?:[\s"',;]|$))([^\s"',;]+)"""
+    rf"""{_CREDENTIAL}(?:[_-]?key)?["']?[ \t]*(?:=>|[:=])[ \t]*"""
+    rf"""(?:"([^"\n]+)"|'([^'\n]+)'|(?!{_PROSE})([^\s"',;]+))"""
+    rf"""|pass(?:word|phrase|code) is:? ["']?(?!{_PROSE})([^\s"',;]+)"""
     rf"""|--{_CREDENTIAL} +([^\s"'-][^\s"']*)"""
     r"""|://[^\s/:@]+:([^\s/@]+)@"""
     r"""|authorization: *(?:bearer|basic) +([^\s"',;]+)""",

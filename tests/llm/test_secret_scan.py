@@ -61,7 +61,7 @@ def test_fixed_patterns_equal_brute_force_in_code_points(spark):
 def test_hard_values_in_credential_places_are_redacted_and_placeholders_are_not(spark):
     leaks = ["é pwd: {}, ok", '"secret_key" => "{}"', "db://kim:{}@host", "My password is {} now", "run --token {} x"]
     harmless = ["password: changeme", "pwd=qwerty123", "token = ${MY_Q7_TOKEN}", "The password is complicated."]
-    harmless += [STRONG, None]
+    harmless += ["pwd=your_api_key_here", "Her secret: something nobody knew.", STRONG, None]
     texts = [leak.format(STRONG) for leak in leaks] + harmless + ["a token=8c1f09e7b2d45a63f0 b"]
     found = by_key(redacted(with_secrets(documents(spark, texts))), "doc_id", "text")
     assert found == dict(enumerate([leak.format("[SECRET]") for leak in leaks] + harmless + ["a [SECRET] b"]))
