@@ -143,10 +143,10 @@ def _train(sample: _Sample, used: np.ndarray) -> Dictionaries:
     """Train both dictionaries on the ``used`` texts of the sample."""
     ordinary, toxic = (_word_frequencies(sample, used & (sample.labels == label)) for label in (0, 1))
     stems = _toxic_stems(ordinary, toxic)
-    toxic_content = _content(word for word, _ in toxic.most_common() if (word + b" ").startswith(stems))
+    toxic_content = _content(word for word, _ in toxic.most_common() if _has_stem(word, stems))
 
     # The most frequent ordinary words that the toxic dictionary wins are added until it wins none.
-    lost = [word for word, _ in ordinary.most_common() if not (word + b" ").startswith(stems)]
+    lost = [word for word, _ in ordinary.most_common() if not _has_stem(word, stems)]
     targets, chosen = compressed_lengths(toxic_content, lost), []
     while lost and len(_content(chosen)) < _DICTIONARY_BYTES:
         still_lost = np.flatnonzero(compressed_lengths(_content(chosen), lost) > targets)
@@ -162,11 +162,11 @@ def _word_frequencies(sample: _Sample, texts: np.ndarray) -> Counter:
     return Counter({sample.vocabulary[word]: count for word, count in zip(words.tolist(), counts.tolist())})
 
 
-def _toxic_stems(ordinary: Counter, toxic: Counter) -> tuple[bytes, ...]:
+def _toxic_stems(ordinary: Counter, toxic: Counter) -> set[bytes]:
     """Word beginnings, or whole words with a closing space, that are far more frequent in toxic text."""
     if not ordinary or not toxic:
-        return ()
-    share, stems = toxic.total() / (toxic.total() + ordinary.total()), []
+        return set()
+    share, stems = toxic.total() / (toxic.total() + ordinary.total()), set()
     for length in _STEM_BYTES:
         in_ordinary, in_toxic = Counter(), Counter()
         for words, counts in ((ordinary, in_ordinary), (toxic, in_toxic)):
@@ -175,11 +175,16 @@ def _toxic_stems(ordinary: Counter, toxic: Counter) -> tuple[bytes, ...]:
                     counts[(word + b" ")[:length]] += count
         for stem, hits in in_toxic.items():
             misses = in_ordinary[stem]
-            if hits / share > _MIN_RATE_RATIO * (misses + 0.5) / (1 - share) and not stem.startswith(tuple(stems)):
+            if hits / share > _MIN_RATE_RATIO * (misses + 0.5) / (1 - share):
                 sides = ((hits, share), (misses, 1 - share))
                 if sum(n * math.log(n / (hits + misses) / expected) for n, expected in sides if n) > _MIN_EVIDENCE:
-                    stems.append(stem)
-    return tuple(stems)
+                    stems.add(stem)
+    return stems
+
+
+def _has_stem(word: bytes, stems: set[bytes]) -> bool:
+    closed = word + b" "
+    return not stems.isdisjoint([closed[:length] for length in _STEM_BYTES])
 
 
 def _evidence(savings: np.ndarray, owners: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
