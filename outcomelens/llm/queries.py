@@ -58,8 +58,8 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot, with equal texts together and the shards' bytes as even as that allows."""
-    measured = _documents(spark, sf_dir).selectExpr(
-        "doc_id", f"{TEXT_BYTES} AS size", "crc32(coalesce(text, '')) AS text_crc32", "xxhash64(text) AS text_hash"
+    measured = _documents(spark, sf_dir).fillna("", "text").selectExpr(
+        "doc_id", f"{TEXT_BYTES} AS size", "crc32(text) AS text_crc32", "xxhash64(text) AS text_hash"
     )
     return with_shards(materialize(measured), recipe.SHARDS, group="text_hash", size="size").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
