@@ -26,6 +26,12 @@ from outcomelens.sources.scratch import materialize
 
 # Shuffling one list entry costs about as much as this many comparisons of two entries.
 _ENTRY_COST = 20
+# The lengths of subset lists are estimated from one list in so many.
+_LISTS_PER_MEASURED = 16
+
+_SUBSET = "struct(xxhash64(first, second) AS list, size - unshared - j + 1 AS reach)"
+_SUBSETS = f"flatten(transform(prefix, (second, j) -> transform(slice(prefix, 1, j), first -> {_SUBSET})))"
+_SINGLES = "transform(prefix, (shingle, j) -> struct(shingle AS list, size - unshared - j AS reach))"
 
 
 @dataclass(frozen=True)
@@ -109,14 +115,11 @@ class JaccardJoin:
         shingles are those of this list. ``scans`` is false where a small set only waits to be found
         by a large one.
         """
-        boundary = cheapest_boundary(_costs_by_size(sets)) if self.size_boundary is None else self.size_boundary
-        subset = "struct(xxhash64(first, second) AS list, size - unshared - j + 1 AS reach)"
-        subsets = f"flatten(transform(prefix, (second, j) -> transform(slice(prefix, 1, j), first -> {subset})))"
-        singles = "transform(prefix, (shingle, j) -> struct(shingle AS list, size - unshared - j AS reach))"
+        boundary = _boundary_by_cost(sets) if self.size_boundary is None else self.size_boundary
         columns = ("id", "size", "unshared")
-        light = sets.where(f"size <= {boundary}").selectExpr(*columns, "true AS scans", f"inline({subsets})")
+        light = sets.where(f"size <= {boundary}").selectExpr(*columns, "true AS scans", f"inline({_SUBSETS})")
         heavy = sets.where(f"size >= {math.ceil(self._ratio * (boundary + 1))}").selectExpr(
-            *columns, f"size > {boundary} AS scans", f"inline({singles})"
+            *columns, f"size > {boundary} AS scans", f"inline({_SINGLES})"
         )
         entries = light.union(heavy).where(f"reach * {self._ratio.denominator} >= size * {self._ratio.numerator}")
         lists = aggregate(entries, ["list"], length="count(*)", centre="min(struct(unshared, id)).id")
@@ -183,8 +186,13 @@ def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
     return min([(0, 0), *zip(extra_costs, (size for size, _, _ in ordered))])[1]
 
 
-def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
-    """Eight classes for each doubling of the size, so a few hundred at most."""
+def _boundary_by_cost(sets: DataFrame) -> int:
+    """Price both ways for eight size classes per doubling, by their list entries and the comparisons in their lists.
+
+    Shingle frequencies tell how long inverted lists are, but not subset lists: shingles that occur
+    together, as in near copies, make a pair no rarer than either. So those lengths are measured, for
+    the sizes at which subsets could win at all.
+    """
     classes = with_columns(sets, size_class="floor(8 * log2(size))", n="double(size(prefix))")
     costs = aggregate(
         classes,
@@ -192,8 +200,15 @@ def _costs_by_size(sets: DataFrame) -> list[tuple[int, float, float]]:
         size="max(size)",
         light=f"sum({_ENTRY_COST} * n * (n - 1) / 2)",
         heavy=f"sum({_ENTRY_COST} * n + scan_cost)",
+    ).collect()
+    at_most = cheapest_boundary([row[1:] for row in costs])
+    measured = f"inline(filter({_SUBSETS}, entry -> entry.list % {_LISTS_PER_MEASURED} = 0))"
+    entries = classes.where(f"size <= {at_most}").selectExpr("size_class", measured)
+    lists = aggregate(entries, ["size_class", "list"], pairs=f"{_LISTS_PER_MEASURED}D * count(*) * (count(*) - 1)")
+    pairs = dict(lists.groupBy("size_class").sum("pairs").collect())
+    return cheapest_boundary(
+        [(size, light + pairs.get(size_class, 0), heavy) for size_class, size, light, heavy in costs if size <= at_most]
     )
-    return costs.drop("size_class").collect()
 
 
 def _labelled_members(members: DataFrame, by_digest: DataFrame, label: str) -> DataFrame:
