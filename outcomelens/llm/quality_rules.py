@@ -7,6 +7,7 @@ whatever their topic.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from unicodedata import category
 
 from pyspark.sql import DataFrame
 
@@ -55,9 +56,10 @@ def learn_references(
 ) -> list[LanguageReference]:
     """A reference for each value of ``lang`` with enough text, from counts over all documents.
 
-    Class shares are medians over documents, so that junk does not shape them. A common word is short
-    and makes up ``min_word_share`` of its language. The two minimum shares bound the result at any
-    corpus size: 1,000 languages of 333 words by default. Rows without a language count as language ''.
+    Class shares are medians over documents, so that junk does not shape them. A common word is short,
+    has only letters and makes up ``min_word_share`` of its language. The two minimum shares bound the result
+    at any corpus size: 1,000 languages of 333 words by default. Rows without a language may be a mixture,
+    so they get a reference, named '', only if no language has one.
     """
     texts = documents.selectExpr("coalesce(string(lang), '') AS lang", f"{_TEXT} AS text")
     profile = let("struct(size(words) AS n_words, class_shares AS shares)", words=WORDS, **_class_bindings())
@@ -73,13 +75,14 @@ def learn_references(
     largest = totals.orderBy(totals.n_words.desc(), "lang").take(int(1 / min_language_share) + 1)
     floor = max(min_language_words, min_language_share * largest[0].n_words) if largest else 0
     languages = [row for row in largest[1:] if row.n_words >= floor and sum(row.shares) > 0]
+    languages = [row for row in languages if row.lang] or languages
     if not languages:
         return []
 
     needed = constant({row.lang: min_word_share * row.n_words for row in languages}, "map<string,double>")
     short_words = texts.selectExpr("lang", f"explode({WORDS}) AS word").where(f"length(word) <= {max_word_chars}")
     common = short_words.groupBy("lang", "word").count().where(f"count >= try_element_at({needed}, lang)")
-    counts = sorted(common.collect())
+    counts = sorted(row for row in common.collect() if all(category(char)[0] in "LM" for char in row.word))
     return [
         LanguageReference(
             row.lang,

@@ -39,10 +39,11 @@ def test_the_distance_is_the_root_of_the_divergence_in_bits(spark):
 def test_junk_is_far_from_the_learned_references_and_prose_is_not(spark):
     corpus = [(n, prose(n, 150, lang), lang, None) for n, lang in enumerate(["en", "de"] * 40)]
     corpus += [(100 + n, junk(n), "en", None) for n in range(3)]
-    corpus += [(200, "zu wenig", "xx", None), (201, None, None, None)]
+    corpus += [(200, "zu wenig", "xx", None), (201, None, None, None), (202, prose(1, 3_000), None, None)]
     references = learn_references(small_table(spark, corpus, DOCUMENTS).coalesce(2))
     assert sorted(reference.lang for reference in references) == ["de", "en"]
     assert all(set(COMMON_WORDS[reference.lang]) <= set(reference.words) for reference in references)
+    assert all(word.isalpha() for reference in references for word in reference.words)
 
     cases = [
         (prose(900, 300), "en", True),
