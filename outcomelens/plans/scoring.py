@@ -85,7 +85,8 @@ def predict_unlabelled(
     companies = model_ready(undecided, state_regions, drop_stage=is_outcome_stage("stage"), as_of_year=as_of_year)
     records = files.join(output, "records.jsonl")
     write_table(companies.drop(TARGET).withColumnsRenamed(STORED_NAMES), records)
-    return score_requests(spark, records, model, output, stored_names=True, id_field=row_key(raw)[0])
+    id_field, *further_keys = row_key(raw)
+    return score_requests(spark, records, model, output, stored_names=True, id_field=None if further_keys else id_field)
 
 
 def normalize_requests(spark: SparkSession, requests: str, output: str, *, stored_names: bool = False) -> JobResult:

@@ -102,6 +102,7 @@ def read_requests(spark: SparkSession, location: str, *, id_field: str | None =
 
     The location is such a table, ``.jsonl`` files with a record per line, or ``.json`` files with one record each.
     Records in files are numbered in source order, unless they carry their ids in the key ``id_field``.
+    One that then lacks it gets a negative id from a hash of its text.
     """
     if table_format(location) != "json":
         return read_table(spark, location, ("request_id", "requested_at", "payload"), spread=True)
@@ -111,8 +112,9 @@ def read_requests(spark: SparkSession, location: str, *, id_field: str | None =
         "value AS payload", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS requested_at"
     )
     if id_field:
-        own_id = f"bigint(get_json_object(payload, {string(f'$.{id_field}')}))"
-        return dated.selectExpr(f"{own_id} AS request_id", "requested_at", "payload")
+        own_id = f"try_cast(get_json_object(payload, {string(f'$.{id_field}')}) AS bigint)"
+        fallback = "-1 - shiftrightunsigned(xxhash64(payload), 1)"
+        return dated.selectExpr(f"coalesce({own_id}, {fallback}) AS request_id", "requested_at", "payload")
     return in_source_order(dated).selectExpr("row_id AS request_id", "requested_at", "payload")
 
 

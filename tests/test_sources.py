@@ -152,6 +152,12 @@ def test_raw_csv_files_with_different_headers_are_refused(spark, tmp_path):
         inputs.read_raw_companies(spark, str(tmp_path / "*.csv"))
 
 
+def test_records_keep_their_own_ids_and_those_without_one_stay_apart(spark, tmp_path):
+    (tmp_path / "records.jsonl").write_text('{"id": 7}\n{"id": "x"}\n{"cut\n')
+    ids = by_key(inputs.read_requests(spark, str(tmp_path / "records.jsonl"), id_field="id"), "request_id", "payload")
+    assert ids.pop(7) == '{"id": 7}' and len(ids) == 2 and max(ids) < 0
+
+
 def test_upserts_keep_one_row_per_key_across_snapshots(spark, output):
     table = VersionedTable(spark, output, ["key"], snapshot_interval=3)
     expected = {}
