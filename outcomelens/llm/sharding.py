@@ -20,7 +20,7 @@ from outcomelens.sources.tables import write_table
 
 # The text's UTF-8 bytes and one separator.
 TEXT_BYTES = "coalesce(octet_length(text), 0) + 1L"
-_MIN_SPLIT_GROUP_ROWS = 100
+_MIN_PIECE_ROWS = 100
 
 
 class _Range(NamedTuple):
@@ -142,14 +142,13 @@ def _split(groups: DataFrame, ranges: Sequence[_Range], outline_ranges: int) ->
 def _piece(groups: DataFrame) -> str:
     """SQL for task-sized stretches of the slot order. A group that would overfill one is cut by its rows' hashes."""
     bits = piece_bits(groups.sparkSession)
-    rows_per_piece = (groups.selectExpr("sum(n_rows)").first()[0] or 0) >> bits
+    piece_rows = max((groups.selectExpr("sum(n_rows)").first()[0] or 0) >> bits, _MIN_PIECE_ROWS)
     # Fewer than 2 ** bits groups can be this large.
-    large = groups.where(f"n_rows > {max(rows_per_piece, _MIN_SPLIT_GROUP_ROWS)}")
-    keys = sorted(row.key for row in large.collect())
-    stretches = [
-        f"IF(key = {key}L, array({2 * n + 1}, shiftright(draw, {64 - bits})), array({2 * n + 2}, 0L))"
-        for n, key in enumerate(keys)
-    ]
+    large = dict(groups.where(f"n_rows > {piece_rows}").select("key", "n_rows").collect())
+    keys, stretches = sorted(large), []
+    for n, key in enumerate(keys):
+        part = f"shiftright(draw, {64 - (large[key] // piece_rows).bit_length()})"
+        stretches.append(f"IF(key = {key}L, array({2 * n + 1}, {part}), array({2 * n + 2}, 0L))")
     return f"concat(array(shiftright(key, {64 - bits})), {_by_key(keys, ['array(0, 0L)', *stretches])})"
 
 
