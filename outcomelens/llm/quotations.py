@@ -111,14 +111,12 @@ def _links(parsed: DataFrame) -> DataFrame:
         "block.level",
         f"transform(array_distinct(array_remove({normalised}, '')), words -> {hashed}) AS passages",
     )
-    passages = materialize(blocks).selectExpr("node", "block_no", "level", "inline(passages)")
+    blocks = materialize(blocks.distinct())
+    passages = blocks.selectExpr("node", "block_no", "level", "inline(passages)")
     originals = aggregate(passages.where("level = 0"), ["passage"], source="min(node)")
     quoted = join_salted(passages.where("level > 0"), originals, "passage", spread_by=["node"])
     found = quoted.where("source < node AND source.conv_id <=> node.conv_id")
-    # A passage counts once however often its message was delivered.
-    votes = aggregate(
-        found.distinct().repartition("node"), ["node", "block_no", "level", "source"], n_chars="sum(n_chars)"
-    )
+    votes = aggregate(found.repartition("node"), ["node", "block_no", "level", "source"], n_chars="sum(n_chars)")
     best = aggregate(votes, ["node", "block_no", "level"], best="max(struct(n_chars, source))")
     return aggregate(
         best,
