@@ -26,8 +26,6 @@ from outcomelens.sources.scratch import materialize
 
 # Shuffling one list entry costs about as much as this many comparisons of two entries.
 _ENTRY_COST = 20
-# The lengths of subset lists are estimated from one list in so many.
-_LISTS_PER_MEASURED = 16
 
 _SUBSET = "struct(xxhash64(first, second) AS list, size - unshared - j + 1 AS reach)"
 _SUBSETS = f"flatten(transform(prefix, (second, j) -> transform(slice(prefix, 1, j), first -> {_SUBSET})))"
@@ -121,7 +119,8 @@ class JaccardJoin:
         heavy = sets.where(f"size >= {math.ceil(self._ratio * (boundary + 1))}").selectExpr(
             *columns, f"size > {boundary} AS scans", f"inline({_SINGLES})"
         )
-        entries = light.union(heavy).where(f"reach * {self._ratio.denominator} >= size * {self._ratio.numerator}")
+        can_reach = f"reach * {self._ratio.denominator} >= size * {self._ratio.numerator}"
+        entries = materialize(light.union(heavy).where(can_reach))
         lists = aggregate(entries, ["list"], length="count(*)", centre="min(struct(unshared, id)).id")
         shared = join_salted(entries.drop("unshared"), materialize(lists.where("length > 1")), "list", spread_by=["id"])
         return materialize(shared.where("length IS NOT NULL"))
@@ -190,8 +189,8 @@ def _boundary_by_cost(sets: DataFrame) -> int:
     """Price both ways for eight size classes per doubling, by their list entries and the comparisons in their lists.
 
     Shingle frequencies tell how long inverted lists are, but not subset lists: shingles that occur
-    together, as in near copies, make a pair no rarer than either. So those lengths are measured, for
-    the sizes at which subsets could win at all.
+    together, as in near copies, make a pair no rarer than either. So for the sizes at which subsets
+    could win at all, the lists of neighbouring shingles are counted; each stands for half a prefix of subsets.
     """
     classes = with_columns(sets, size_class="floor(8 * log2(size))", n="double(size(prefix))")
     costs = aggregate(
@@ -202,9 +201,9 @@ def _boundary_by_cost(sets: DataFrame) -> int:
         heavy=f"sum({_ENTRY_COST} * n + scan_cost)",
     ).collect()
     at_most = cheapest_boundary([row[1:] for row in costs])
-    measured = f"inline(filter({_SUBSETS}, entry -> entry.list % {_LISTS_PER_MEASURED} = 0))"
-    entries = classes.where(f"size <= {at_most}").selectExpr("size_class", measured)
-    lists = aggregate(entries, ["size_class", "list"], pairs=f"{_LISTS_PER_MEASURED}D * count(*) * (count(*) - 1)")
+    neighbours = "explode(transform(slice(prefix, 2, size(prefix)), (second, j) -> xxhash64(prefix[j], second)))"
+    entries = classes.where(f"size <= {at_most}").selectExpr("size_class", "n", f"{neighbours} AS list")
+    lists = aggregate(entries, ["size_class", "list"], pairs="sum(n / 2) * (count(*) - 1)")
     pairs = dict(lists.groupBy("size_class").sum("pairs").collect())
     return cheapest_boundary(
         [(size, light + pairs.get(size_class, 0), heavy) for size_class, size, light, heavy in costs if size <= at_most]
