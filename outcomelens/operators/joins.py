@@ -39,10 +39,10 @@ def join_salted(
     """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = facts if like is None else like
-    hot_hashes = [] if sampled.isStreaming else _hot_key_hashes(sampled, key, hot_key_rows, tasks)
-    if not hot_hashes:
+    is_hot = None if sampled.isStreaming else hot_key_condition(sampled, key, tasks, hot_key_rows)
+    if is_hot is None:
         return facts.join(lookup, key, "left")
-    salts = f"IF(xxhash64({identifier(key)}) IN ({', '.join(map(str, hot_hashes))}), {4 * tasks}, 1)"
+    salts = f"IF({is_hot}, {4 * tasks}, 1)"
     salted = with_columns(facts, _salt=f"int(pmod(xxhash64({', '.join(spread_by or row_key(facts))}), {salts}))")
     replicated = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
     return salted.join(replicated, [key, "_salt"], "left").drop("_salt")
@@ -89,14 +89,15 @@ def with_lookup(table: DataFrame, name: str, key: str, lookup: Lookup, value_typ
     return with_columns(joined, **{name: f"CAST(_value AS {value_type})"}).drop("_key", "_value")
 
 
-def _hot_key_hashes(facts: DataFrame, key: str, hot_key_rows: int, tasks: int) -> list[int]:
-    """Hashes of the keys, null included, that have ``hot_key_rows`` and would fill half a task on their own.
+def hot_key_condition(facts: DataFrame, key: str, tasks: int, hot_key_rows: int = HOT_KEY_ROWS) -> str | None:
+    """SQL that marks the keys, null included, that have ``hot_key_rows`` and would fill half a task; None if none do.
 
-    A key beyond the ``MAX_HOT_KEYS`` most frequent holds too small a share to matter, and is joined unsalted.
+    A key beyond the ``MAX_HOT_KEYS`` most frequent holds too small a share to matter, and is not marked.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
     sampled = facts.sample(fraction, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
     frequent = sampled.rollup("key_hash").count().where(f"count >= {hot_key_rows * fraction}")
     counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     total = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if 2 * tasks * count >= total]
+    hashes = [str(key_hash) for key_hash, count in counts.items() if 2 * tasks * count >= total]
+    return f"xxhash64({identifier(key)}) IN ({', '.join(hashes)})" if hashes else None
