@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.llm.components import connected_components, with_component
 from outcomelens.llm.frames import packed, unpacked
-from outcomelens.llm.shingles import BITMAP_WORDS, BLOCK_BYTES, shingle_profiles
+from outcomelens.llm.shingles import BITMAP_WORDS, shingle_profiles
 from outcomelens.operators.joins import join_salted, join_small, rows_touched_by
 from outcomelens.operators.ordering import keep_first
 from outcomelens.sources.scratch import materialize
@@ -41,14 +41,15 @@ class JaccardJoin:
     are used whole. Rows with the same doc_id are one document, with the text that sorts first. Rows
     without a doc_id take no part, other columns are ignored, and an empty table gives empty results.
 
-    ``size_boundary`` (chosen by cost if None), ``tile_rows`` and ``block_bytes`` change only how the work is shared.
+    ``size_boundary`` (chosen by cost if None), ``tile_rows`` and ``block_bytes`` (chosen by the size of
+    the corpus if None) change only how the work is shared.
     """
 
     width: int = 5
     threshold: float = 0.8
     size_boundary: int | None = None
     tile_rows: int = 256
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
 
     def __post_init__(self) -> None:
         # Above one half, different sets that are similar have two shingles in common.

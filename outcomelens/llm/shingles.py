@@ -15,10 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.llm.words import NON_SPACE, gram_hashes, run_starts, split_words, text_slices
+from outcomelens.operators.joins import hot_key_condition
 
-BLOCK_BYTES = 4 << 20
 BITMAP_WORDS = 8
+_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+# A packed row should stand for this much text at least, or its overhead outweighs its counts.
+_PACKED_TEXT_BYTES = 100
+_HOT_ID_ROWS = 1_000
 _ROW_BYTES = 64
 # Corpus counts travel as one byte, on a logarithmic scale with this many steps per doubling.
 _RANKS_PER_DOUBLING = 4
@@ -30,7 +35,7 @@ _PROFILE_ARROW = pa.struct(
 )
 
 
-def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int | None) -> DataFrame:
     """One row per doc_id: n_rows, n_shingles, the ``digest`` of its set, and its ``profile``.
 
     The digest is null if so many shingles occur nowhere else that no other set can reach the
@@ -43,8 +48,9 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, bloc
     """
     texts = documents.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id)", "coalesce(string(text), '') AS text")
     total_bytes = texts.selectExpr(f"sum(octet_length(text) + {_ROW_BYTES})").first()[0] or 0
+    block_bytes = block_bytes or block_bytes_for(total_bytes)
     parts = max(math.ceil(total_bytes / block_bytes), 2 * documents.sparkSession.sparkContext.defaultParallelism)
-    blocks = texts.selectExpr("doc_id", "text", f"pmod(xxhash64(doc_id), {parts}) AS block").groupBy("block")
+    blocks = with_columns(_hot_ids_reduced(texts, parts), block=f"pmod(xxhash64(doc_id), {parts})").groupBy("block")
 
     def count_block(block: pa.Table) -> pa.Table:
         hashes, _ = _shingle_sets(_one_row_per_id(block)["text"], width)
@@ -75,10 +81,26 @@ def shingle_profiles(documents: DataFrame, width: int, threshold: Fraction, bloc
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(profile_block, schema)
 
 
+def block_bytes_for(total_bytes: int) -> int:
+    """The block size for a corpus. Every block writes to every bucket, so it grows with the root of the corpus."""
+    return min(max(math.isqrt(_PACKED_TEXT_BYTES * total_bytes), _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
+
+
+def _hot_ids_reduced(texts: DataFrame, parts: int) -> DataFrame:
+    """The rows with the ``n_rows`` that each stands for. An id that would overfill its block arrives as one row."""
+    single = with_columns(texts, n_rows="1L")
+    is_hot = hot_key_condition(texts, "doc_id", parts, _HOT_ID_ROWS)
+    if is_hot is None:
+        return single
+    reduced = aggregate(texts.where(is_hot), ["doc_id"], text="min(text)", n_rows="count(*)")
+    return single.where(f"NOT {is_hot}").unionByName(reduced)
+
+
 def _one_row_per_id(block: pa.Table) -> pa.Table:
     ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     firsts = np.flatnonzero(run_starts(ordered["doc_id"].to_numpy()))
-    return ordered.take(firsts).append_column("n_rows", pa.array(np.diff(firsts, append=len(ordered))))
+    n_rows = np.add.reduceat(ordered["n_rows"].to_numpy(), firsts)
+    return ordered.select(["doc_id", "text"]).take(firsts).append_column("n_rows", pa.array(n_rows))
 
 
 def _shingle_sets(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from outcomelens.llm import shingles
 from outcomelens.llm.components import connected_components
 from outcomelens.llm.jaccard_join import JaccardJoin, cheapest_boundary
 from outcomelens.operators import joins
@@ -42,9 +43,9 @@ def test_components_equal_those_of_all_pairs(spark, join):
 def test_no_link_is_lost_wherever_the_boundary_lies(spark, monkeypatch, size_boundary):
     monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
     sets = {n: brute_force.shingle_set(text, 3) for n, text in enumerate(families())}
-    firsts = {shingles: n for n, shingles in reversed(sets.items())}
+    firsts = {own: n for n, own in reversed(sets.items())}
     links, members = JaccardJoin(3, 0.7, size_boundary, tile_rows=8).links(documents(spark, families()))
-    expected = brute_force.similar_pairs({n: shingles for shingles, n in firsts.items()}, 0.7)
+    expected = brute_force.similar_pairs({n: own for own, n in firsts.items()}, 0.7)
     assert sorted(map(tuple, links.collect())) == sorted((*pair, *sizes) for pair, sizes in expected.items())
     assert by_key(members, "doc_id", "set_id") == {n: firsts[sets[n]] if sets[n] else n for n in sets}
 
@@ -65,6 +66,19 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((row[:2] for row in JaccardJoin().deduplicated(table).collect()), key=str) == sorted(kept, key=str)
 
 
+def test_an_id_that_holds_most_rows_reaches_its_block_as_one(spark):
+    rows = [(1, "a b c"), (2, "d e f"), (2, "x y z")] + [(7, "z z z"), (7, "a b c")] * 2_000
+    table = small_table(spark, rows, "doc_id bigint, text string").coalesce(3)
+    assert shingles._hot_ids_reduced(table, 8).count() == 4
+    found = by_key(JaccardJoin().components(table), "doc_id", "component_id", "n_rows")
+    assert found == {1: (1, 1), 2: (2, 2), 7: (1, 4_000)}
+
+
+def test_blocks_grow_with_the_root_of_the_corpus_between_fixed_bounds():
+    sizes = [shingles.block_bytes_for(total) for total in (0, 10**11, 10**12, 4 * 10**12, 10**15)]
+    assert sizes == [4 << 20, 4 << 20, 10**7, 2 * 10**7, 64 << 20]
+
+
 def test_long_paths_and_hubs_become_stars(spark):
     path = random.Random(3).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 200)), (5_000, 5_000)]
