@@ -71,10 +71,10 @@ class Mixture:
         hash of seed, epoch and ``doc_id`` and ends with the document that fills the budget; texts are
         never cut. Rows with the same doc_id, or without one, are taken or left together. Empty and
         null texts cost nothing, and a leaf without tokens gives no rows, like an empty table. The new
-        columns replace any of the same name. Only ids and counts are sorted, never texts.
+        columns replace any of the same name. Only one count per id and leaf is sorted, never texts.
         """
         rows = self._described(documents)
-        counted = materialize(rows.drop("row"))
+        counted = materialize(aggregate(rows, ["path", "doc_id"], n_tokens="sum(n_tokens)"))
         funded = self._leaf_budgets(counted).where("budget > 0")
         passes = materialize(
             funded.selectExpr("path", "budget div leaf_tokens AS whole", "budget % leaf_tokens AS rest")

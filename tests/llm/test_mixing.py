@@ -62,6 +62,12 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs_that_fills_its_budget(s
     assert "Python" not in physical_plan(mix, capsys)
 
 
+def test_rows_that_share_an_id_are_counted_and_taken_together(spark):
+    table = small_table(spark, [(doc_id, "a", "x", 1) for doc_id in (None, 1, 2, 3) for _ in range(50)], ROWS)
+    mix = Mixture(LEVELS, total_tokens=60, tokens="length").select(table.coalesce(2))
+    assert list(Counter(row.doc_id for row in mix.collect()).values()) == [50, 50]
+
+
 def test_a_recipe_that_cannot_work_is_refused():
     with pytest.raises(ValueError, match="not negative"):
         Level("source", {"a": -1})
