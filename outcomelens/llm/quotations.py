@@ -1,25 +1,27 @@
 """Rebuilding conversations from messages that quote each other, in Spark SQL alone.
 
 Mail and forum replies repeat what they answer behind ``>`` marks. The quotes are noise in training
-text, but they show who answers whom. Quoted lines and sentences are normalised, hashed and joined
-to the message that first wrote them; the replies then form a tree, which is read depth first.
+text, but they show who answers whom. Quoted blocks are normalised, hashed and joined to the message
+that first wrote them. Only those that match nothing as a whole are taken apart into lines and
+sentences, which are joined likewise. The replies then form a tree, which is read depth first.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outcomelens.functions.sql import aggregate, string, with_columns
 from outcomelens.llm.frames import let, piece_bits, with_sum_before
-from outcomelens.operators.joins import join_salted
+from outcomelens.operators.joins import fits_broadcast, join_salted, join_small
 from outcomelens.sources.scratch import materialize
 
-_QUOTE_MARKS = string(r"^[ \t]*>[ \t>]*")
+_MARGIN_CHARS = string(" \t>")
 _ATTRIBUTION = string(r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$")
 _SENTENCE_END = string(r"(?<=[.!?])\s+|(?<=[。！？])")
-_NOT_WORDS = string(r"[^\p{L}\p{N}]+")
-_LINE_END = string(r"\r?\n")
+_PUNCTUATION = string(r"[^a-z\p{L}\p{N}]+")
 _TURNS_PER_PIECE = 4096
+_STRIDES = 16
 # A message's identity, which sorts like the messages of a conversation.
 _NODE = "struct(conv_id, turn IS NULL AS unnumbered, turn, xxhash64(role, role IS NULL, text, text IS NULL) AS tie)"
 
@@ -31,14 +33,15 @@ def quote_blocks(text: str) -> str:
     """
     end = "coalesce(get(firsts, n + 1), size(kept))"
     block = f"struct(kept[first].level AS level, transform(sequence(first, {end} - 1), i -> kept[i].line) AS lines)"
-    marked = (
-        f"struct(regexp_count(regexp_extract(line, {_QUOTE_MARKS}, 0), '>') AS level,"
-        f" regexp_replace(line, {_QUOTE_MARKS}, '') AS line)"
+    marked = let(
+        "struct(length(margin) - length(replace(margin, '>')) AS level, IF(margin LIKE '%>%', rest, line) AS line)",
+        rest=f"trim(LEADING {_MARGIN_CHARS} FROM line)",
+        margin="left(line, octet_length(line) - octet_length(rest))",
     )
     introduces_quote = f"coalesce(get(marked, i + 1).level, 0) > this.level AND this.line RLIKE {_ATTRIBUTION}"
     return let(
         f"transform(firsts, (first, n) -> {block})",
-        marked=f"transform(split(coalesce({text}, ''), {_LINE_END}), line -> {marked})",
+        marked=f"transform(split(replace(coalesce({text}, ''), '\\r\\n', '\\n'), '\\n'), line -> {marked})",
         kept=f"filter(marked, (this, i) -> NOT ({introduces_quote}))",
         firsts="filter(sequence(0, size(kept) - 1), i -> NOT kept[i].level <=> get(kept, i - 1).level)",
     )
@@ -51,23 +54,29 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     role, ``text`` without quotes, ``reply_to`` (a turn), ``depth``, and ``quotes``, which gives the
     level and source_turn of each quoted block.
 
-    A block's source is the earlier message of the conversation that first wrote most of it, the
-    latest among equals, or null. A message answers the source of its shallowest linked block and
-    comes right after it and its earlier answers. Messages that answer nothing follow in turn
-    order. Equal turns are ordered by a hash and null turns come last. Null conv_ids form one
+    Passages are compared by their letters and digits in lower case. A block's source is the first
+    earlier message of the conversation that wrote just this block; failing that, the one that first
+    wrote most of it, the latest among equals; or null. A message answers the source of its shallowest
+    linked block, the longest among equals, and comes right after it and its earlier answers. Messages
+    that answer nothing follow in turn order.
+
+    Equal turns are ordered by a hash and null turns come last. Null conv_ids form one
     conversation, a null text is empty, other columns are ignored, and an empty table stays empty.
     No step holds a whole conversation, so one may be of any length.
     """
-    named = messages.selectExpr("conv_id", "bigint(turn)", "string(role)", "string(text)")
-    parsed = named.selectExpr(f"{_NODE} AS node", "role", f"explode(array({quote_blocks('text')})) AS blocks")
-    links = materialize(_links(parsed))
-    tree = materialize(named.selectExpr(f"{_NODE} AS node").distinct().join(links, "node", "left"))
+    typed = messages.selectExpr("conv_id", "bigint(turn)", "string(role)", "string(text)")
+    # Nodes get the type that they have once stored; joining two types would shuffle the texts once more.
+    stored_type = typed.selectExpr(_NODE).dtypes[0][1]
+    named = typed.selectExpr(f"CAST({_NODE} AS {stored_type}) AS node", "role", "text")
+    tree = materialize(named.select("node").distinct().join(_links(named), "node", "left"))
     placed = _reply_order(tree.select("node", "parent")).join(tree, "node")
 
+    parsed = named.selectExpr("node", "role", f"explode(array({quote_blocks('text')})) AS blocks")
     own_text = "btrim(array_join(flatten(filter(blocks, block -> block.level = 0).lines), '\\n'), '\\n')"
     bodies = parsed.selectExpr("node", "role", f"{own_text} AS text", "blocks.level AS levels").dropDuplicates(["node"])
     quotes = "transform(levels, (level, n) -> struct(level AS level, try_element_at(sources, n) AS source_turn))"
-    return bodies.join(placed, "node").selectExpr(
+    # Texts are far larger than Spark's estimate of a string, so they are never left to be broadcast.
+    return bodies.hint("merge").join(placed, "node").selectExpr(
         "node.conv_id",
         "position",
         "node.turn",
@@ -99,33 +108,58 @@ def transcripts(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
     )
 
 
-def _links(parsed: DataFrame) -> DataFrame:
+def _links(named: DataFrame) -> DataFrame:
     """Per message with a linked quote: its ``parent``, and the source turn by block number."""
-    # Sentences survive new line breaks, and lines survive being quoted without their neighbours.
-    pieces = f"concat(block.lines, split(array_join(block.lines, ' '), {_SENTENCE_END}))"
-    normalised = f"transform({pieces}, piece -> trim(lower(regexp_replace(piece, {_NOT_WORDS}, ' '))))"
-    hashed = "struct(xxhash64(node.conv_id, words) AS passage, length(words) AS n_chars)"
-    blocks = parsed.selectExpr("node", "posexplode(blocks) AS (block_no, block)").selectExpr(
-        "node",
-        "block_no",
-        "block.level",
-        f"transform(array_distinct(array_remove({normalised}, '')), words -> {hashed}) AS passages",
-    )
-    blocks = materialize(blocks.distinct())
-    passages = blocks.selectExpr("node", "block_no", "level", "inline(passages)")
-    originals = aggregate(passages.where("level = 0"), ["passage"], source="min(node)")
-    quoted = join_salted(passages.where("level > 0"), originals, "passage", spread_by=["node"])
-    found = quoted.where("source < node AND source.conv_id <=> node.conv_id")
-    votes = aggregate(found.repartition("node"), ["node", "block_no", "level", "source"], n_chars="sum(n_chars)")
-    best = aggregate(votes, ["node", "block_no", "level"], best="max(struct(n_chars, source))")
+    whole = _passages("array(array_join(block.lines, ''))")
+    blocks = materialize(_blocks(named).selectExpr("node", "block_no", "block.level", f"inline({whole})").distinct())
+    quotes = materialize(_with_source(blocks.where("level > 0"), blocks.where("level = 0")))
+    linked, excerpts = quotes.where("source IS NOT NULL"), quotes.where("source IS NULL").drop("source")
+    if not excerpts.isEmpty():
+        linked = linked.unionByName(excerpts.join(_excerpt_sources(named, excerpts), ["node", "block_no"]))
     return aggregate(
-        best,
+        linked,
         ["node"],
-        parent="max_by(best.source, struct(-level, best))",
-        sources="map_from_entries(collect_list(struct(block_no, best.source.turn)))",
+        parent="max_by(source, struct(-level, n_chars, source))",
+        sources="map_from_entries(collect_list(struct(block_no, source.turn)))",
     )
 
 
+def _excerpt_sources(named: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """For quoted blocks (node, block_no), the ``source`` that wrote the most of their lines and sentences, if any."""
+    # Sentences survive new line breaks, and lines survive being quoted without their neighbours.
+    pieces = _passages(f"concat(block.lines, split(array_join(block.lines, ' '), {_SENTENCE_END}))")
+    wanted = materialize(aggregate(excerpts, ["node"], wanted="collect_list(block_no)"))
+    quoting = join_small(named, wanted, "node", spread_by=["node"]).where("wanted IS NOT NULL")
+    hashed = _blocks(quoting).where("array_contains(wanted, block_no)").selectExpr("node", "block_no", f"{pieces} AS p")
+    quoted = materialize(hashed.distinct().selectExpr("node", "block_no", "inline(p)"))
+
+    conversations = wanted.selectExpr("node.conv_id").distinct()
+    if fits_broadcast(conversations):
+        named = named.join(F.broadcast(conversations), F.expr("node.conv_id <=> conv_id"), "left_semi")
+    written = _blocks(named).where("block.level = 0").selectExpr("node", f"inline({pieces})")
+    found = _with_source(quoted, written).where("source IS NOT NULL")
+    votes = aggregate(found, ["node", "block_no", "source"], n_chars="sum(n_chars)")
+    return aggregate(votes, ["node", "block_no"], source="max(struct(n_chars, source)).source")
+
+
+def _blocks(named: DataFrame) -> DataFrame:
+    return named.selectExpr("*", f"posexplode({quote_blocks('text')}) AS (block_no, block)")
+
+
+def _passages(pieces: str) -> str:
+    """SQL for the hash and length of each distinct piece of text. Only within a conversation are hashes equal."""
+    normalised = f"transform({pieces}, piece -> lower(regexp_replace(replace(piece, ' '), {_PUNCTUATION}, '')))"
+    hashed = "struct(xxhash64(node.conv_id, letters) AS passage, length(letters) AS n_chars)"
+    return f"transform(array_distinct(array_remove({normalised}, '')), letters -> {hashed})"
+
+
+def _with_source(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """In place of each quoted ``passage``, the message that first wrote it, if that came before the quote."""
+    originals = aggregate(written, ["passage"], source="min(node)")
+    joined = join_salted(quoted, originals, "passage", spread_by=["node"]).drop("passage")
+    return with_columns(joined, source="IF(source < node AND source.conv_id <=> node.conv_id, source, NULL)")
+
+
 def _reply_order(tree: DataFrame) -> DataFrame:
     """Each node's depth and depth-first position, from the sizes of the subtrees before it and its ancestors."""
     jumps = _jumps(tree)
@@ -140,17 +174,25 @@ def _reply_order(tree: DataFrame) -> DataFrame:
 
 
 def _jumps(tree: DataFrame) -> list[DataFrame]:
-    """Tables (node, ancestor) for the ancestors 1, 2, 4, ... levels up, as long as any node has one."""
-    jumps, jump = [], tree.where("parent IS NOT NULL").toDF("node", "ancestor")
-    while not jump.isEmpty():
-        jumps.append(jump)
-        doubled = join_salted(jump, jump.toDF("ancestor", "further"), "ancestor", spread_by=["node"])
-        jump = materialize(doubled.where("further IS NOT NULL").selectExpr("node", "further AS ancestor"))
-    return jumps
+    """Tables (node, ancestor) for the ancestors 1 to 15 strides up, with strides of 1, 16, 256, ... levels.
+
+    Every distance is the sum of at most one jump from each table. Each join doubles the distance that is covered.
+    """
+    jumps, reach = [], _STRIDES
+    furthest = tree.where("parent IS NOT NULL").toDF("node", "ancestor")
+    while not furthest.isEmpty():
+        if reach == _STRIDES:
+            jumps, reach = [*jumps, with_columns(furthest, strides="1")], 1
+        onward = join_salted(furthest, jumps[-1].toDF("ancestor", "further", "strides"), "ancestor", spread_by=["node"])
+        longer = onward.selectExpr("node", "further AS ancestor", f"strides + {reach} AS strides")
+        longer = materialize(longer.where("strides IS NOT NULL"))
+        jumps[-1], reach = jumps[-1].union(longer), 2 * reach
+        furthest = longer.where(f"strides = {reach}").drop("strides")
+    return [jump.where(f"strides < {_STRIDES}").drop("strides") for jump in jumps]
 
 
 def _summed_along(values: DataFrame, jumps: Sequence[DataFrame], giver: str, taker: str) -> DataFrame:
-    """Add to each node's values those of all its descendants or ancestors, twice as many with each jump."""
+    """Add to each node's values those of all its descendants or ancestors, in one pass for each table of jumps."""
     names = [name for name in values.columns if name != "node"]
     for jump in jumps:
         routes = jump.selectExpr(f"{giver} AS node", f"{taker} AS taker")

@@ -4,11 +4,15 @@ import random
 import textwrap
 from collections.abc import Iterator
 
+import pytest
+
+from outcomelens.llm import quotations
 from outcomelens.llm.quotations import quote_blocks, thread_messages, transcripts
+from outcomelens.operators import joins
 from outcomelens.sources.scratch import materialize
 from outcomelens.sources.tables import small_table
 from tests.llm.made_up import LONG_TEXT, prose
-from tests.support import evaluate, physical_plan
+from tests.support import by_key, evaluate, physical_plan
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 
@@ -50,7 +54,8 @@ def test_quoting_and_linking_is_a_round_trip(spark, capsys):
     chance = random.Random(6)
     threaded = thread_messages(small_table(spark, chance.sample(rows, len(rows)), MESSAGES).coalesce(2))
     assert sorted(map(tuple, threaded.collect())) == expected
-    assert "Python" not in physical_plan(threaded, capsys)
+    plan = physical_plan(threaded, capsys)
+    assert "Python" not in plan and "hashpartitioning(cast(node" not in plan
 
 
 def test_odd_messages_have_their_defined_places_and_long_conversations_go_on_in_parts(spark):
@@ -83,5 +88,32 @@ def test_odd_messages_have_their_defined_places_and_long_conversations_go_on_in_
     ]
 
 
+@pytest.mark.parametrize("few_excerpts", [True, False])
+def test_a_whole_match_wins_and_excerpts_go_to_who_wrote_most_of_them(spark, monkeypatch, few_excerpts):
+    for module in (joins, quotations):
+        monkeypatch.setattr(module, "fits_broadcast", lambda *_: few_excerpts)
+    texts = [
+        "Try a restart. It often helps.",
+        "Try a restart.",
+        "The cable is loose. The fan is very loud. The lamp is off.",
+        "> TRY a re-\n> start\nDone.",
+        "> It often helps. The cable is\n> loose. The fan is very loud.\nI see.",
+        "> It often helps.\nGood.\n> The fan is very loud.\nBad.",
+    ]
+    table = small_table(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES).coalesce(1)
+    found = {row.turn: (row.reply_to, row.quotes) for row in thread_messages(table).where("turn > 2").collect()}
+    assert found == {3: (1, [(1, 1)]), 4: (2, [(1, 2)]), 5: (2, [(1, 0), (1, 2)])}
+
+
+def test_a_thread_deeper_than_one_table_of_jumps_is_read_depth_first(spark):
+    # A chain of 34 replies, then an answer to its second message, which must follow the whole chain.
+    parents = [None, *range(34), 1, None]
+    quotes = ["" if parent is None else f"> note {parent}\n" for parent in parents]
+    rows = [(1, turn, "user", f"{quote}note {turn}") for turn, quote in enumerate(quotes)]
+    threaded = thread_messages(small_table(spark, rows, MESSAGES).coalesce(1))
+    depths = [*range(35), 2, 0]
+    assert by_key(threaded, "turn", "position", "depth") == {turn: (turn, depth) for turn, depth in enumerate(depths)}
+
+
 def test_no_messages_give_no_transcripts(spark):
     assert transcripts(thread_messages(small_table(spark, [], MESSAGES))).collect() == []
