@@ -22,7 +22,8 @@ _TEXT = "coalesce(string(text), '')"
 _SYMBOLS = "#*$%&|<>"
 # Letters other than capitals make up most of a text. They are removed, and the rare classes counted in the rest.
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
-_RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r""".,;:?'"()\-""", "!", _SYMBOLS)
+_DIGITS = r"\p{N}"
+_RARE_CLASSES = (r"\p{Lu}", _DIGITS, r""".,;:?'"()\-""", "!", _SYMBOLS)
 _REFERENCE_TYPE = "array<struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>>"
 
 
@@ -38,12 +39,18 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class DivergenceLimits:
-    """The largest accepted distances (0 to 1), and the lengths below which a histogram is too noisy to judge."""
+    """The largest accepted distances (0 to 1), and the lengths below which a histogram is too noisy to judge.
 
-    class_distance: float = 0.33
+    The distances hold for long texts. One address or phone number moves a short text far, so the class
+    limit also leaves room for ``stray_chars`` unusual characters of any kind and for ``stray_digits`` digits.
+    """
+
+    class_distance: float = 0.15
     word_distance: float = 0.27
     min_chars: int = 100
     min_words: int = 40
+    stray_chars: int = 10
+    stray_digits: int = 20
 
 
 def learn_references(
@@ -194,8 +201,11 @@ def _nearest_reference(references: Sequence[LanguageReference], limits: Divergen
     # By chance alone, n words drawn from the reference have a squared distance of about bins / (8 n ln 2).
     chance = "size(reference.words) / (8 * ln(2) * size(words))"
     word_excess = f"word_distance / sqrt({double(limits.word_distance**2)} + {chance})"
+    # Among n characters, each one of a class that the reference lacks adds about 1 / (2 n) to the squared distance.
+    strays = f"{limits.stray_chars} + least({_count_in('rare_chars', _DIGITS)}, {limits.stray_digits})"
+    class_limit = f"sqrt({double(limits.class_distance**2)} + ({strays}) / (2D * greatest(length(text), 1)))"
     excess = f"""greatest(
-        IF(length(text) < {limits.min_chars}, 0D, class_distance / {double(limits.class_distance)}),
+        IF(length(text) < {limits.min_chars}, 0D, class_distance / class_limit),
         IF(size(words) < {max(limits.min_words, 1)}, 0D, {word_excess}))"""
     compared = let(
         f"struct({excess} AS excess, class_distance AS class_distance, word_distance AS word_distance,"
@@ -207,6 +217,7 @@ def _nearest_reference(references: Sequence[LanguageReference], limits: Divergen
     share = "(size(common) - size(array_remove(common, word))) / size(words)"
     return let(
         f"array_min(transform({table}, reference -> {compared}))",
+        class_limit=class_limit,
         common=f"filter(words, word -> word IN ({strings(vocabulary or [''])}))",
         seen="array_distinct(common)",
         word_shares=f"map_from_arrays(seen, transform(seen, word -> {share}))",

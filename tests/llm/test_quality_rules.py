@@ -60,6 +60,25 @@ def test_junk_is_far_from_the_learned_references_and_prose_is_not(spark):
     assert [found[n][1] for n in (0, 2, 3)] == ["en", "de", "de"]
 
 
+def test_short_keyword_lists_go_and_short_prose_with_a_number_stays(spark):
+    references = learn_references(documents(spark, [prose(n, 150) for n in range(40)]))
+    keywords = junk(2).split()
+    # The phone and order numbers are made up for the test.
+    numbers = " +1 (000) 555-0100 1234567890"
+    cases = [
+        # These lists hold enough common words, so only their characters give them away.
+        *((" | ".join(prose(6, length).split()), False) for length in (30, 60, 200)),
+        (" ".join(keywords[:45]), False),
+        (f"{prose(1, 40)} {' '.join(keywords[:160])}", False),
+        (f"{prose(2, 100)} {junk(2)} | {junk(6)}", False),
+        (prose(3, 22) + numbers, True),
+        (prose(4, 600) + numbers, True),
+        (f"{prose(5, 30)} {' '.join(str(7**n) for n in range(9, 17))}", False),
+    ]
+    judged = with_quality_verdict(documents(spark, [text for text, _ in cases]), references)
+    assert by_key(judged, "doc_id", "base_failed", "kept") == {n: (False, kept) for n, (_, kept) in enumerate(cases)}
+
+
 def test_filtering_splits_each_text_once_without_shuffle_or_python(tiny, capsys):
     references = [LanguageReference("en", [0.2, 0.8, 0, 0, 0, 0, 0, 0], ["the"], [0.1])]
     plan = physical_plan(with_quality_verdict(tiny.table("documents"), references).where("kept"), capsys)
