@@ -5,14 +5,15 @@ Keyword lists, shouting and symbol noise lie far from every reference by Jensen-
 whatever their topic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from unicodedata import category
 
 from pyspark.sql import DataFrame
 
 from outcomelens.functions.sql import aggregate, constant, double, string, strings
 from outcomelens.llm.frames import WORD_PATTERN, WORDS, let, packed, unpacked
+from outcomelens.operators.joins import join_small
+from outcomelens.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -24,6 +25,7 @@ _SYMBOLS = "#*$%&|<>"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 _DIGITS = r"\p{N}"
 _RARE_CLASSES = (r"\p{Lu}", _DIGITS, r""".,;:?'"()\-""", "!", _SYMBOLS)
+_ONLY_LETTERS = string(r"\A[\p{L}\p{M}]+\z")
 _REFERENCE_TYPE = "array<struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>>"
 
 
@@ -37,6 +39,19 @@ class LanguageReference:
     word_shares: Sequence[float]
 
 
+@dataclass(frozen=True)
+class References:
+    """The ``widespread`` languages, which every text is compared with, and a table of any number of ``others``."""
+
+    widespread: Sequence[LanguageReference]
+    others: DataFrame | None = None
+
+    def __iter__(self) -> Iterator[LanguageReference]:
+        yield from self.widespread
+        if self.others is not None:
+            yield from (LanguageReference(**row.asDict()) for row in self.others.toLocalIterator())
+
+
 @dataclass(frozen=True)
 class DivergenceLimits:
     """The largest accepted distances (0 to 1), and the lengths below which a histogram is too noisy to judge.
@@ -60,58 +75,68 @@ def learn_references(
     min_language_words: int = 2_000,
     min_word_share: float = 0.003,
     max_word_chars: int = 6,
-) -> list[LanguageReference]:
-    """A reference for each value of ``lang`` with enough text, from counts over all documents.
+) -> References:
+    """A reference for each value of ``lang`` with ``min_language_words``, from counts over all documents.
 
     Class shares are medians over documents, so that junk does not shape them. A common word is short,
-    has only letters and makes up ``min_word_share`` of its language. The two minimum shares bound the result
-    at any corpus size: 1,000 languages of 333 words by default. Rows without a language may be a mixture,
-    so they get a reference, named '', only if no language has one.
+    has only letters and makes up ``min_word_share`` of its language. Languages with ``min_language_share``
+    of all words are widespread, or else the largest are. Only those are collected, at most 1,000 of 333 words
+    by default, and all others stay a table. Rows without a language may be a mixture, so they get a
+    reference, named '', only if no language has that share.
     """
     texts = documents.selectExpr("coalesce(string(lang), '') AS lang", f"{_TEXT} AS text")
     profile = let("struct(size(words) AS n_words, class_shares AS shares)", words=WORDS, **_class_bindings())
     medians = (f"percentile(round(shares[{i}], 3), 0.5)" for i in range(len(_RARE_CLASSES) + 3))
     profiles = texts.selectExpr("lang", f"inline(array({profile}))").where("n_words > 0")
-    # Every document also counts under a null language, which gives the grand total and sorts first.
-    totals = aggregate(
-        profiles.selectExpr("explode(array(lang, NULL)) AS lang", "n_words", "shares"),
-        ["lang"],
-        n_words="sum(n_words)",
-        shares=f"array({', '.join(medians)})",
-    )
-    largest = totals.orderBy(totals.n_words.desc(), "lang").take(int(1 / min_language_share) + 1)
-    floor = max(min_language_words, min_language_share * largest[0].n_words) if largest else 0
-    languages = [row for row in largest[1:] if row.n_words >= floor and sum(row.shares) > 0]
-    languages = [row for row in languages if row.lang] or languages
-    if not languages:
-        return []
-
-    needed = constant({row.lang: min_word_share * row.n_words for row in languages}, "map<string,double>")
+    totals = materialize(aggregate(profiles, ["lang"], n_words="sum(n_words)", shares=f"array({', '.join(medians)})"))
+    languages = totals.where(f"n_words >= {min_language_words} AND array_max(shares) > 0")
+    if languages.isEmpty():
+        return References([])
+
     short_words = texts.selectExpr("lang", f"explode({WORDS}) AS word").where(f"length(word) <= {max_word_chars}")
-    common = short_words.groupBy("lang", "word").count().where(f"count >= try_element_at({needed}, lang)")
-    counts = sorted(row for row in common.collect() if all(category(char)[0] in "LM" for char in row.word))
-    return [
-        LanguageReference(
-            row.lang,
-            [share / sum(row.shares) for share in row.shares],
-            [word for lang, word, _ in counts if lang == row.lang],
-            [count / row.n_words for lang, _, count in counts if lang == row.lang],
+    counts = aggregate(short_words, ["lang", "word"], uses="count(*)")
+    sized = join_small(counts, languages.select("lang", "n_words"), "lang", spread_by=["word"])
+    # As a filter, the pattern would be pushed below the count and tried on every use of a word.
+    entry = f"IF(word RLIKE {_ONLY_LETTERS}, struct(word, uses / n_words AS share), NULL)"
+    frequent = sized.where(f"uses >= {double(min_word_share)} * n_words")
+    common = aggregate(frequent, ["lang"], common=f"sort_array(collect_list({entry}))")
+    table = materialize(
+        languages.join(common, "lang", "left").selectExpr(
+            "lang",
+            "n_words",
+            "transform(shares, share -> share / aggregate(shares, 0D, (total, part) -> total + part)) AS class_shares",
+            "coalesce(common.word, array()) AS words",
+            "coalesce(common.share, array()) AS word_shares",
         )
-        for row in languages
-    ]
+    )
+
+    floor = min_language_share * totals.selectExpr("sum(n_words)").first()[0]
+    largest = languages.orderBy(languages.n_words.desc(), "lang").take(int(1 / min_language_share))
+    names = [row.lang for row in largest if row.n_words >= floor] or [row.lang for row in largest]
+    is_widespread = f"lang IN ({strings([name for name in names if name] or names)})"
+    rows = table.where(is_widespread).drop("n_words").collect()
+    others = table.where(f"NOT {is_widespread} AND lang != ''").drop("n_words")
+    widespread = [LanguageReference(**row.asDict()) for row in sorted(rows)]
+    return References(widespread, None if others.isEmpty() else others)
 
 
 def with_quality_verdict(
-    documents: DataFrame, references: Sequence[LanguageReference], limits: DivergenceLimits = DivergenceLimits()
+    documents: DataFrame,
+    references: References | Sequence[LanguageReference],
+    limits: DivergenceLimits = DivergenceLimits(),
 ) -> DataFrame:
-    """Add the measures of each whole ``text`` and the verdict ``kept``, without a shuffle.
+    """Add the measures of each whole ``text`` and the verdict ``kept``.
 
     ``base_failed`` marks texts of under 20 words, null and empty ones included, and texts with over
     30% of their words in repeated windows of eight. Any other text is kept if both its distances to
-    some reference are within the limits; ``nearest_lang`` names the best one, so a wrong or null
-    ``lang`` costs no document. A text whose ``lang`` has no reference cannot be judged and is kept.
-    Repeated rows get equal results, and the new columns replace any of the same name.
+    its own or to some widespread language are within the limits; ``nearest_lang`` names the best one,
+    so a wrong or null ``lang`` costs no document in a widespread language. A text whose ``lang`` has no
+    reference is judged by its class distance alone, and without any references the base rules decide.
+    Repeated rows get equal results, and the new columns replace any of the same name. Texts are
+    shuffled only if the table of other languages is too large to broadcast.
     """
+    if not isinstance(references, References):
+        references = References(references)
     failed = f"size(words) < {MIN_WORDS} OR 100 * repeats > {MAX_REPEAT_PERCENT}L * size(words)"
     measures = {
         "n_words": "bigint(size(words))",
@@ -120,7 +145,7 @@ def with_quality_verdict(
         "n_dup_lines": "bigint(size(lines) - size(array_distinct(lines)))",
         "n_repeat_words": "repeats",
         "base_failed": failed,
-        "kept": f"NOT ({failed}) AND (nearest.excess <= 1 OR {_has_no_reference(references)})",
+        "kept": f"NOT ({failed}) AND coalesce(nearest.excess <= 1, true)",
         "nearest_lang": "nearest.lang",
         "class_distance": "nearest.class_distance",
         "word_distance": "nearest.word_distance",
@@ -134,6 +159,9 @@ def with_quality_verdict(
         nearest=_nearest_reference(references, limits),
     )
     table = packed(documents, text=_TEXT, lang="string(lang)")
+    if references.others is not None:
+        own = references.others.selectExpr("lang", "struct(lang, class_shares, words, word_shares) AS own")
+        table = join_small(table, own, "lang", spread_by=["string(row)"])
     return unpacked(table.selectExpr("row", f"inline(array({verdict}))"), *measures)
 
 
@@ -189,14 +217,21 @@ def _repeated_words(words: str) -> str:
     return f"IF(size({words}) <= {REPEAT_WINDOW}, 0L, {counted})"
 
 
-def _has_no_reference(references: Sequence[LanguageReference]) -> str:
-    known = strings(reference.lang for reference in references)
-    return f"coalesce(lang NOT IN ({known}), false)" if references else "true"
+def _nearest_reference(references: References, limits: DivergenceLimits) -> str:
+    """SQL for the reference with the least ``excess``: the larger of the two distances, each over its limit.
 
+    If there are other languages than the widespread ones, a text in one of them has its reference in ``own``.
+    """
+    vocabulary = sorted({word for reference in references.widespread for word in reference.words})
+    table = constant([asdict(reference) for reference in references.widespread], _REFERENCE_TYPE)
+    is_common = f"word IN ({strings(vocabulary or [''])})"
+    known = [reference.lang for reference in references.widespread]
+    has_no_reference = f"coalesce(lang NOT IN ({strings(known or [''])}), false)"
+    if references.others is not None:
+        table = f"IF(own IS NULL, {table}, concat({table}, array(own)))"
+        is_common += " OR array_contains(own.words, word)"
+        has_no_reference += " AND own IS NULL"
 
-def _nearest_reference(references: Sequence[LanguageReference], limits: DivergenceLimits) -> str:
-    """SQL for the reference with the least ``excess``: the larger of the two distances, each over its limit."""
-    vocabulary = sorted({word for reference in references for word in reference.words})
     own_shares = "transform(reference.words, word -> coalesce(try_element_at(word_shares, word), 0D))"
     # By chance alone, n words drawn from the reference have a squared distance of about bins / (8 n ln 2).
     chance = "size(reference.words) / (8 * ln(2) * size(words))"
@@ -206,19 +241,18 @@ def _nearest_reference(references: Sequence[LanguageReference], limits: Divergen
     class_limit = f"sqrt({double(limits.class_distance**2)} + ({strays}) / (2D * greatest(length(text), 1)))"
     excess = f"""greatest(
         IF(length(text) < {limits.min_chars}, 0D, class_distance / class_limit),
-        IF(size(words) < {max(limits.min_words, 1)}, 0D, {word_excess}))"""
+        IF(size(words) < {max(limits.min_words, 1)} OR ({has_no_reference}), 0D, {word_excess}))"""
     compared = let(
         f"struct({excess} AS excess, class_distance AS class_distance, word_distance AS word_distance,"
         " reference.lang AS lang)",
         class_distance=jensen_shannon_distance("class_shares", "reference.class_shares"),
         word_distance=jensen_shannon_distance(_with_remainder(own_shares), _with_remainder("reference.word_shares")),
     )
-    table = constant([asdict(reference) for reference in references], _REFERENCE_TYPE)
     share = "(size(common) - size(array_remove(common, word))) / size(words)"
     return let(
         f"array_min(transform({table}, reference -> {compared}))",
         class_limit=class_limit,
-        common=f"filter(words, word -> word IN ({strings(vocabulary or [''])}))",
+        common=f"filter(words, word -> {is_common})",
         seen="array_distinct(common)",
         word_shares=f"map_from_arrays(seen, transform(seen, word -> {share}))",
     )

@@ -11,6 +11,7 @@ from outcomelens.llm.quality_rules import (
     learn_references,
     with_quality_verdict,
 )
+from outcomelens.operators import joins
 from outcomelens.sources.tables import small_table
 from tests.llm.brute_force import text_measures
 from tests.llm.made_up import COMMON_WORDS, DOCUMENTS, ODD_TEXTS, documents, junk, prose
@@ -51,7 +52,7 @@ def test_junk_is_far_from_the_learned_references_and_prose_is_not(spark):
         (prose(902, 300, "de"), "en", True),
         (prose(903, 300, "de"), None, True),
         (" ".join(junk(2).split()[:30]), "en", True),
-        (junk(2), "xx", True),
+        (junk(2), "xx", False),
         *((junk(n), "en", False) for n in range(4, 8)),
     ]
     table = small_table(spark, [(n, text, lang, None) for n, (text, lang, _) in enumerate(cases)], DOCUMENTS)
@@ -79,6 +80,42 @@ def test_short_keyword_lists_go_and_short_prose_with_a_number_stays(spark):
     assert by_key(judged, "doc_id", "base_failed", "kept") == {n: (False, kept) for n, (_, kept) in enumerate(cases)}
 
 
+def foreign(text: str) -> str:
+    """The text in a made-up language that has no common word of the others."""
+    return text.translate(str.maketrans("aeiou", "áéíóú"))
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_a_language_is_judged_alike_however_much_unrelated_text_there_is(spark, monkeypatch, can_broadcast):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: can_broadcast)
+    # The last text has ordinary characters but no common word, so only its own language's words reject it.
+    poor = [junk(1), junk(2), " ".join(word for word in prose(50, 600).split() if len(word) > 6)]
+    texts = [prose(n, 150) for n in range(20)] + poor
+    rare = [(n, foreign(text), "xx", None) for n, text in enumerate(texts)]
+    verdicts = []
+    for unrelated in (0, 100):
+        rows = rare + [(100 + n, prose(n, 500), "en", None) for n in range(unrelated)]
+        table = small_table(spark, rows, DOCUMENTS).coalesce(2)
+        references = learn_references(table, min_language_share=0.2)
+        judged = with_quality_verdict(table, references).where("lang = 'xx'")
+        found = by_key(judged, "doc_id", "kept", "nearest_lang", "class_distance", "word_distance")
+        assert [found[n][0] for n in range(len(texts))] == [text not in poor for text in texts]
+        assert "xx" in {reference.lang for reference in references}
+        verdicts.append([found[n] for n in range(20)])
+    assert verdicts[0] == verdicts[1]
+    assert [reference.lang for reference in references.widespread] == ["en"]
+
+
+def test_a_language_with_too_little_text_is_judged_by_its_character_classes(spark):
+    rows = [(n, prose(n, 150), "en", None) for n in range(20)]
+    rows += [(100 + n, foreign(text), "xx", None) for n, text in enumerate([prose(1, 400), junk(1), junk(2)])]
+    table = small_table(spark, rows, DOCUMENTS).coalesce(2)
+    references = learn_references(table)
+    assert [reference.lang for reference in references] == ["en"]
+    judged = with_quality_verdict(table, references).where("lang = 'xx'")
+    assert by_key(judged, "doc_id", "kept") == {100: True, 101: False, 102: False}
+
+
 def test_filtering_splits_each_text_once_without_shuffle_or_python(tiny, capsys):
     references = [LanguageReference("en", [0.2, 0.8, 0, 0, 0, 0, 0, 0], ["the"], [0.1])]
     plan = physical_plan(with_quality_verdict(tiny.table("documents"), references).where("kept"), capsys)
