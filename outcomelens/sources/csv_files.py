@@ -19,6 +19,9 @@ from outcomelens.sources.source_order import in_source_order
 
 _STATES = ("header", "record", "blank", "quarantined")
 _TEXT = "IF(endswith(value, '\\r'), left(value, length(value) - 1), value)"
+_PIECE_LINES = 16_384
+_IN_PIECE = "PARTITION BY file_path, piece ORDER BY row_id"
+_OPENING_ID = "IF(is_open AND NOT (was_open AND reopens), row_id, NULL)"
 
 
 @dataclass(frozen=True)
@@ -94,15 +97,45 @@ def _with_joined_lines(lines: DataFrame) -> DataFrame:
 def _quoted_spans(lines: DataFrame) -> DataFrame:
     """The first_id and last_id of each run of lines from an open quote to its close.
 
-    Only three flags of the lines that open or close are put in order. Most such lines leave no
-    doubt whether a quote is open after them; one that could do either reverses the state before it.
+    Only three flags of the lines that open or close are put in order, and only within pieces of a
+    file. What a piece needs from the lines before it comes from one summary row per earlier piece.
     """
-    marks = with_columns(lines.where("""contains(value, '"')"""), **quote_roles("value")).drop("value")
-    in_order = "OVER (PARTITION BY file_path ORDER BY row_id)"
-    counted = with_columns(marks.where("opens OR closes"), n=f"row_number() {in_order}")
-    last_certain = f"coalesce(max(IF(opens = closes, NULL, 2L * n + int(opens))) {in_order}, 0)"
-    states = with_columns(counted, is_open=f"({last_certain} + n - {last_certain} div 2) % 2 = 1")
-    states = with_columns(states, was_open=f"lag(is_open, 1, false) {in_order}")
-    first_id = f"max(IF(is_open AND NOT (was_open AND reopens), row_id, NULL)) {in_order}"
+    roles = with_columns(lines.where("""contains(value, '"')"""), **quote_roles("value")).where("opens OR closes")
+    piece = f"row_id div {_PIECE_LINES} AS piece"
+    marks = materialize(roles.selectExpr("file_path", piece, "row_id", "opens", "closes", "reopens"))
+    states = _with_quote_state(marks.join(_piece_starts(marks), ["file_path", "piece"]), _IN_PIECE, "starts_open")
+    first_id = f"coalesce(max({_OPENING_ID}) OVER ({_IN_PIECE}), open_id)"
     ends = with_columns(states, first_id=first_id).where("was_open AND closes")
     return ends.selectExpr("first_id", "row_id AS last_id")
+
+
+def _piece_starts(marks: DataFrame) -> DataFrame:
+    """Whether each piece ``starts_open``, and if so the line ``open_id`` on which that record began.
+
+    A piece is read both from outside and from inside quotes. As a whole it then opens or closes like one line.
+    """
+    outside = with_columns(_with_quote_state(marks, _IN_PIECE, "false"), left_open="is_open", outside_id=_OPENING_ID)
+    pieces = aggregate(
+        _with_quote_state(outside, _IN_PIECE, "true"),
+        ["file_path", "piece"],
+        opens="max_by(left_open, row_id)",
+        closes="NOT max_by(is_open, row_id)",
+        outside_id="max(outside_id)",
+        inside_id=f"max({_OPENING_ID})",
+    )
+    in_file = "PARTITION BY file_path ORDER BY piece"
+    earlier = f"{in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    open_id = f"max(IF(was_open, inside_id, outside_id)) OVER ({earlier})"
+    states = _with_quote_state(pieces, in_file, "false")
+    return states.selectExpr("file_path", "piece", "was_open AS starts_open", f"{open_id} AS open_id")
+
+
+def _with_quote_state(marks: DataFrame, window: str, starts_open: str) -> DataFrame:
+    """Add whether a quote ``was_open`` before each row of the window and ``is_open`` after it.
+
+    Most rows leave no doubt about that; one that could both open and close reverses the state before it.
+    """
+    counted = with_columns(marks, n=f"count_if(opens OR closes) OVER ({window})")
+    last_certain = f"coalesce(max(IF(opens = closes, NULL, 2L * n + int(opens))) OVER ({window}), int({starts_open}))"
+    states = with_columns(counted, is_open=f"({last_certain} + n - {last_certain} div 2) % 2 = 1")
+    return with_columns(states, was_open=f"coalesce(lag(is_open) OVER ({window}), {starts_open})")

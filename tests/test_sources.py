@@ -3,13 +3,16 @@
 import csv
 import itertools
 import math
+import random
+import re
 from pathlib import Path
 
 import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
+from outcomelens.functions.csv_fields import quote_roles
 from outcomelens.plans.preparation import convert_table
-from outcomelens.sources import files, inputs
+from outcomelens.sources import csv_files, files, inputs
 from outcomelens.sources.bucketed import BucketedTable
 from outcomelens.sources.csv_files import CsvFiles
 from outcomelens.sources.scratch import materialize
@@ -99,6 +102,28 @@ def test_a_csv_file_is_split_among_tasks_whatever_its_values(spark, tmp_path, co
     assert [raw[row_id] for row_id in sorted(raw)] == names
 
 
+@pytest.mark.parametrize("piece_lines", [1, 3, 50])
+def test_quotes_are_followed_across_pieces_and_no_task_orders_a_whole_file(spark, monkeypatch, capsys, piece_lines):
+    monkeypatch.setattr(csv_files, "_PIECE_LINES", piece_lines, raising=False)
+    # These lines with broken and ambiguous quoting are made up for the test.
+    values = random.Random(1).choices(['1,"a', 'b",2', '"', '","', 'c","d', 'e,",",",f', "plain", '"g",3'], k=1500)
+    rows = [(n, f"file {n // 400}", value) for n, value in enumerate(values)]
+    lines = small_table(spark, rows, "row_id bigint, file_path string, value string").coalesce(2)
+
+    expected, open_ids = [], {}
+    roles = lines.selectExpr("row_id", "file_path", *quote_roles("value").values())
+    for row_id, path, opens, closes, reopens in sorted(roles.collect()):
+        if path in open_ids and closes:
+            expected.append((open_ids.pop(path), row_id))
+        elif opens and not (path in open_ids and reopens):
+            open_ids[path] = row_id
+
+    spans = csv_files._quoted_spans(lines)
+    plan = physical_plan(spans, capsys)
+    assert sorted(map(tuple, spans.collect())) == expected
+    assert not re.search(r"windowspecdefinition\(file_path#\d+, row_id", plan)
+
+
 # Each entry is some lines of a file, with the fields that they must give; None marks a broken record.
 UNTIDY_LINES = [
     (b"1,crlf\r\n", ["1", "crlf"]),
