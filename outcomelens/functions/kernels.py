@@ -25,8 +25,12 @@ def in_slices(function: Callable[[pa.Array], pa.Array], rows: pa.Array, width: i
     return pa.concat_arrays([function(rows.slice(start, step)) for start in range(0, len(rows) or 1, step)])
 
 
-def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """A list column as a ``rows x width`` matrix, with NaN for null and absent elements."""
+def to_matrix(lists: pa.ListArray | pa.BinaryArray, width: int) -> np.ndarray:
+    """A list column, or one from ``to_packed``, as a ``rows x width`` matrix, with NaN for null and absent elements."""
+    if lists.type in (pa.binary(), pa.large_binary()):
+        packed = lists.cast(pa.binary())
+        start = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset]
+        return np.frombuffer(packed.buffers()[2], "<f4", len(packed) * width, start).reshape(len(packed), width)
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     values = lists.flatten().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
@@ -45,6 +49,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """A matrix as a binary column with the single-precision elements of one row per value."""
+    values = np.ascontiguousarray(matrix, "<f4")
+    offsets = pa.array(np.arange(len(values) + 1) * values.shape[1] * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
 def filled(matrix: np.ndarray, fill: np.ndarray | float) -> np.ndarray:
     """The matrix in double precision, with ``fill`` in place of NaN and infinities."""
     return np.where(np.isfinite(matrix), matrix, np.asarray(fill, np.float64))
@@ -118,8 +129,8 @@ class LogisticRows(NamedTuple):
         rooted = self.dense * np.sqrt(factors)[:, None]
         block[:width, :width] += rooted.T @ rooted
         for column in places.T:
-            positions, groups = np.unique(column, return_inverse=True)
-            members = np.zeros((len(positions), len(column)))
-            members[groups, np.arange(len(column))] = factors
-            block[positions, :width] += members @ self.dense
+            order = np.argsort(column, kind="stable")
+            positions, starts = np.unique(column[order], return_index=True)
+            for position, members in zip(positions, np.split(order, starts[1:])):
+                block[position, :width] += factors[members] @ self.dense[members]
             np.add.at(block, (column[:, None], places), factors[:, None])

@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outcomelens.errors import UnusableDataError
+from outcomelens.functions.kernels import filled, in_slices, to_matrix, to_packed
 from outcomelens.functions.sql import double, with_columns
 from outcomelens.modeling import preprocessing
 from outcomelens.modeling.category_slots import CategorySlots
@@ -72,6 +75,8 @@ def fit_model(
         raise UnusableDataError(f"Training needs both classes, but has {sizes[0]} survivors and {sizes[1]} failures")
 
     compact = _compact_rows(slots.with_slots(full_rows), numbers, sizes)
+    if features.vector_dimensions:
+        compact = _with_packed_vectors(compact, features.vector_dimensions)
     with cached(_sized_for_passes(compact, sum(sizes) * (len(numbers) + features.vector_dimensions))) as compact:
         elements = _vector_terms(compact, features.vector_dimensions)
         design = Design(
@@ -115,7 +120,7 @@ def _vector_terms(rows: DataFrame, dimensions: int) -> list[Term]:
 
 
 def _compact_rows(rows: DataFrame, numbers: Sequence[Term], class_sizes: Sequence[int]) -> DataFrame:
-    """The rows in the form that ``Design`` describes."""
+    """The columns that ``Design`` describes, with the vector still an array."""
     standardised = (f"{centered_number(term)} / {double(term.scale)}" for term in numbers)
     return rows.selectExpr(
         "true_label",
@@ -126,6 +131,20 @@ def _compact_rows(rows: DataFrame, numbers: Sequence[Term], class_sizes: Sequenc
     )
 
 
+def _with_packed_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Turn each vector into one binary value, with 0 for missing elements.
+
+    Spark hands an array to Python element by element, which would be most of the cost of every
+    pass. A binary value is copied as a whole.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        return in_slices(lambda part: to_packed(filled(to_matrix(part, dimensions), 0.0)), vectors, dimensions)
+
+    return rows.withColumn(VECTOR, pack(VECTOR))
+
+
 def _sized_for_passes(rows: DataFrame, values: int) -> DataFrame:
     """Share a small training set among the cores if its work is worth it; a large one stays where it is."""
     tasks = min(values // _VALUES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outcomelens.errors import UnusableDataError
-from outcomelens.functions.kernels import LogisticRows, filled, to_matrix
+from outcomelens.functions.kernels import LogisticRows, to_matrix
 from outcomelens.schema import VECTOR
 
 # A fit has converged once a step changes no weight by more. It takes that step, which leaves about its square.
@@ -37,8 +37,8 @@ class Design:
     """Cached training rows in compact form.
 
     ``rows`` has ``true_label``, ``class_weight``, the standardised ``numbers``, the indicator of each
-    of the ``category_count`` columns in ``slots``, and the raw ``embedding``, which is standardised as
-    it is read. Weights are ordered: intercept, numbers, vector elements, indicators.
+    of the ``category_count`` columns in ``slots``, and the ``embedding``, packed and without gaps, which
+    is standardised as it is read. Weights are ordered: intercept, numbers, vector elements, indicators.
     """
 
     rows: DataFrame
@@ -162,14 +162,18 @@ def _conjugate_gradients(times: _Operator, precondition: _Operator, target: np.n
 def _summed(design: Design, summands: Callable[[Iterable[LogisticRows]], np.ndarray]) -> np.ndarray:
     """The sum of one vector per task, added up in a tree."""
     number_count, category_count, dense_width = design.number_count, design.category_count, design.dense_width
-    centers, scales = np.array(design.vector_centers), np.array(design.vector_scales)
+    dimensions = len(design.vector_scales)
+    centers = np.concatenate([np.zeros(1 + number_count), design.vector_centers])
+    scales = np.concatenate([np.ones(1 + number_count), design.vector_scales])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[LogisticRows]:
         for batch in batches:
             for start in range(0, len(batch), _SLICE_ROWS):
                 rows = batch.slice(start, _SLICE_ROWS)
-                elements = (filled(to_matrix(rows[VECTOR], len(scales)), 0.0) - centers) / scales
-                dense = np.hstack([np.ones((len(rows), 1)), to_matrix(rows["numbers"], number_count), elements])
+                numbers, elements = to_matrix(rows["numbers"], number_count), to_matrix(rows[VECTOR], dimensions)
+                dense = np.hstack([np.ones((len(rows), 1)), numbers, elements])
+                dense -= centers
+                dense /= scales
                 indicators = to_matrix(rows["slots"], category_count) + dense_width
                 yield LogisticRows(dense, indicators, rows["true_label"].to_numpy(), rows["class_weight"].to_numpy())
 

@@ -1,6 +1,7 @@
 """Jobs that split a model-ready table, fit failure models on it and measure them."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from outcomelens.session import concurrently
 from outcomelens.sources import files
 from outcomelens.sources.inputs import read_companies, read_vectors
 from outcomelens.sources.scratch import cached, materialize
-from outcomelens.sources.tables import write_table
+from outcomelens.sources.tables import table_format, write_table
 
 
 def split_companies(
@@ -63,7 +64,7 @@ def train_model(
         holdout = with_columns(stored.where("split = 'test'"), model_mode=string(features.mode))
         return stored.drop("split"), collect_documents(classification_metrics(holdout, ["model_mode"]), "model_mode")
 
-    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+    with _labelled_inputs(spark, table, features, vector_table) as companies:
         rows = with_stratified_holdout(companies, test_share, seed)
         fit = fit_model(rows.where("NOT is_test"), features, vector_table)
         (predictions, documents), _ = concurrently(
@@ -81,7 +82,7 @@ def fit_final_model(
 ) -> JobResult:
     """Fit on all labelled companies, with no holdout; write ``model`` and its ``feature_importance``."""
     vector_table = read_vectors(spark, vectors)
-    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+    with _labelled_inputs(spark, table, features, vector_table) as companies:
         fit = fit_model(companies, features, vector_table)
     return reported(_store_model(spark, fit.model, output), fit.summary(), output)
 
@@ -107,7 +108,7 @@ def cross_validate(
         scored = with_risk(rows.where(f"fold_no = {fold}"), model, vector_table)
         return scored.select(*row_key(rows), "true_label", "fold_no", "failure_probability")
 
-    with cached(_labelled_inputs(spark, table, features, vector_table)) as companies:
+    with _labelled_inputs(spark, table, features, vector_table) as companies:
         rows = with_folds(companies, folds, seed)
         scores = concurrently(spark, *(partial(out_of_sample, rows, fold) for fold in range(folds)))
         predictions = write_table(reduce(DataFrame.union, scores), files.join(output, "predictions"))
@@ -157,12 +158,20 @@ def compare_feature_sets(
     return reported(table_of_models, comparison(collect_documents(metrics, "model_mode")), output, "comparison.json")
 
 
-def _labelled_inputs(spark: SparkSession, table: str, features: FeatureSet, vectors: DataFrame | None) -> DataFrame:
-    """Just what training needs of the labelled companies. Cached, it spares every later pass the source table."""
+def _labelled_inputs(
+    spark: SparkSession, table: str, features: FeatureSet, vectors: DataFrame | None
+) -> AbstractContextManager[DataFrame]:
+    """Just what training needs of the labelled companies, cached to spare every later pass the source table.
+
+    Parquet with its own vectors is read in place: passes that need no vectors skip their column,
+    and the fit caches those that it uses, so a cache here would hold them all a second time.
+    """
     companies = labelled(read_companies(spark, table, [*features.columns, TARGET]))
     columns = [*row_key(companies), "true_label", *features.columns]
-    has_own_vectors = features.vector_dimensions and vectors is None
-    return with_vectors(companies).select(*columns, VECTOR) if has_own_vectors else companies.select(*columns)
+    if not features.vector_dimensions or vectors is not None:
+        return cached(companies.select(*columns))
+    rows = with_vectors(companies).select(*columns, VECTOR)
+    return nullcontext(rows) if table_format(table) == "parquet" else cached(rows)
 
 
 def _store_by_split(rows: DataFrame, location: str) -> DataFrame:

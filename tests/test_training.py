@@ -3,15 +3,18 @@
 import json
 import math
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
+from outcomelens.functions.kernels import to_matrix, to_packed
 from outcomelens.functions.sql import with_columns
-from outcomelens.modeling import fitting, linear_model
+from outcomelens.modeling import fitting, linear_model, solvers
 from outcomelens.modeling.feature_sets import BASELINE, EMBEDDING, ENRICHED, FeatureSet
 from outcomelens.modeling.fitting import fit_model
 from outcomelens.modeling.linear_model import LinearModel
@@ -88,6 +91,31 @@ def test_a_fit_of_any_width_finds_the_exact_optimum_on_odd_rows(spark, monkeypat
     assert (len(fit.model.terms) < 10) == (towns > linear_model.MAX_HELD_INDICATORS)
 
 
+def test_training_caches_its_vectors_once_and_packed(spark, monkeypatch, stored, output):
+    def caches() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    earlier, seen = caches(), []
+
+    def solve_and_look(design, max_iterations):
+        seen.append((len(caches() - earlier), dict(design.rows.dtypes)["embedding"]))
+        return solvers.solve(design, max_iterations)
+
+    monkeypatch.setattr("outcomelens.plans.training.fit_model", partial(fit_model, solver=solve_and_look))
+    companies = odd_rows(spark).drop("true_label")
+    rows = train_model(spark, stored(companies), output, ODD_FEATURES).table.join(companies, "profile_id").toPandas()
+    assert seen == [(1, "binary")]
+    assert (rows.failure_probability - optimal_probabilities(rows, ~rows.is_test, ODD_FEATURES)).abs().max() < 1e-4
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_any_slice_of_packed_vectors_comes_back_unchanged(kind):
+    matrix = np.random.default_rng(5).normal(size=(9, 3)).astype(np.float32)
+    packed = to_packed(matrix).cast(kind)
+    for part in (slice(0, 9), slice(4, 7), slice(9, 9)):
+        assert np.array_equal(to_matrix(packed[part], 3), matrix[part])
+
+
 def test_a_fit_that_has_not_converged_says_so(spark, caplog):
     fit = fit_model(odd_rows(spark), replace(ODD_FEATURES, max_iterations=2))
     assert fit.summary()["converged"] is False and "has not converged" in caplog.text
