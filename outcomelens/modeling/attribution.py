explain_embedding_model: tally features in one scan

Symptom: Explaining scanned the table of companies and vectors six times for four results, and joined part of it twice.
Evidence: The means and the importance were each a union of one scan for numbers and one for categories, and the first two scans raced to fill the cache. On 100,000 companies the plan had 6 cache scans, and 106 MB of shuffle were read for 98 written.
Fix: Count category values in the same aggregate as the numbers and vector elements, and derive the indicators from those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 629 -> 684 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 6.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2082 -> 1903 s, shuffle 5.84 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 60.49 -> 36.94 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 762 -> 634 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 6.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -53,7 +53,7 @@ class Explainer:
         """Take the feature means over the whole background."""
         values = feature_tallies(background, model)
         # Averaging a constant adds rounding noise, which would then pass for a contribution.
-        mean = f"IF(min(feature_value) = max(feature_value), min(feature_value), {_mean('feature_value')})"
+        mean = f"IF(min(low) = max(high), min(low), {_mean('total')})"
         by_position = dict(aggregate(values, ["position"], mean=mean).collect())
         means = {term: by_position.get(position, 0.0) for position, term in enumerate(model.features)}
         terms = tuple(term._replace(mean=means.get(term)) for term in model.terms)
@@ -84,9 +84,9 @@ class Explainer:
 
     def importance(self, table: DataFrame) -> DataFrame:
         """Every feature with its ``term_no``, its mean absolute contribution and its ``rank_no`` by that."""
-        tallies = self._with_shap(feature_tallies(table, self.model))
+        tallies = feature_tallies(table, self.model, "abs(shap_value)", self._with_shap)
         term_no = f"{constant([term.term_no for term in self.model.features], 'array<int>')}[position] AS term_no"
-        means = aggregate(tallies, ["position"], mean_abs_shap=_mean("abs(shap_value)"))
+        means = aggregate(tallies, ["position"], mean_abs_shap=_mean("total"))
         means = means.selectExpr(term_no, self._feature_name(), "mean_abs_shap")
         if self.model.table_totals:
             means = means.union(indicator_attribution.importance(self.model, table))
@@ -257,6 +257,6 @@ def _with_leading(
     return ranked.selectExpr("* EXCEPT (_ranked)", f"{double(base_value)} AS base_value", "_ranked.*")
 
 
-def _mean(value: str) -> str:
-    """SQL for the mean over all companies of a value in ``feature_tallies``."""
-    return f"sum(companies * {value}) / sum(companies)"
+def _mean(total: str) -> str:
+    """SQL for the mean over all companies of what a column of ``feature_tallies`` sums up."""
+    return f"sum({total}) / sum(companies)"

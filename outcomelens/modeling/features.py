@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from outcomelens.functions.kernels import filled, in_slices, to_lists, to_matrix
 from outcomelens.functions.numbers import finite
-from outcomelens.functions.sql import aggregate, constant, identifier, strings, with_columns
+from outcomelens.functions.sql import aggregate, constant, identifier, with_columns
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.schema import VECTOR, require_columns
 
@@ -68,31 +68,43 @@ def feature_rows(
     return cells.selectExpr(*keep, "term.position", f"{value} AS feature_value")
 
 
-def feature_tallies(table: DataFrame, model: LinearModel) -> DataFrame:
-    """``feature_rows`` for statistics, where one row may stand for several ``companies``.
+def feature_tallies(
+    table: DataFrame,
+    model: LinearModel,
+    measure: str = "feature_value",
+    extend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Per ``position``, groups of ``companies`` with the ``low``, ``high`` and ``total`` of a measure, in one pass.
 
+    ``measure`` is SQL over the columns of ``feature_rows`` and those that ``extend`` adds to them.
     Indicators are most of a model's features, but depend on one category each. They are worked out
     once per value that the model knows, and not once per company.
     """
     _require_inputs(table, model)
     indicators = {position: term for position, term in enumerate(model.features) if term.input_kind == "cat"}
     others = [position for position in range(len(model.features)) if position not in indicators]
-    tallies = feature_rows(table, model, ["1L AS companies"], others)
+    tally = {"companies": "count(*)", "low": f"min({measure})", "high": f"max({measure})", "total": f"sum({measure})"}
     if not indicators:
-        return tallies
-    sources = _sources(indicators.values())
-    cells = ", ".join(f"string({identifier(column)})" for _, column in sources)
-    values = table.selectExpr(f"posexplode(array({cells})) AS (reader, value)")
-    # Values that no term names behave alike, so they are counted as one.
-    known = f"value IN ({strings(term.category or '' for term in indicators.values())})"
-    counts = aggregate(
-        with_columns(values, is_gap="value IS NULL", value=f"IF({known}, value, NULL)"),
-        ["reader", "is_gap", "value"],
-        companies="count(*)",
+        return aggregate(extend(feature_rows(table, model)), ["position"], **tally)
+
+    # During the pass, one indicator stands in for all those of its column and is tallied by the column's value.
+    stand_ins = {_source_of(term): position for position, term in indicators.items()}
+    known = [[term.category for term in model.indicators(column)] for _, column in stand_ins]
+    rows = feature_rows(table, model, [f"{_value_no(stand_ins, known)} AS value_no"], [*others, *stand_ins.values()])
+    groups = aggregate(extend(rows), ["position", "value_no"], **tally)
+
+    # A stand-in's group then becomes one per indicator of its column. Other groups get no term and stay as they are.
+    reader = f"array_position({constant(list(stand_ins.values()), 'array<int>')}, position) - 1"
+    own_terms = f"filter({_terms_literal(indicators, list(stand_ins))}, term -> term.reader = {reader})"
+    value = f"get({constant(known, 'array<array<string>>')}[term.reader], int(value_no) - 1)"
+    pairs = with_columns(
+        with_columns(groups, term=f"explode_outer({own_terms})"),
+        position="coalesce(term.position, position)",
+        feature_value=f"(IF(value_no < 0, term.fill, IF({value} = term.category, 1D, 0D)) - term.center) / term.scale",
     )
-    pairs = with_columns(counts, term=f"explode({_terms_literal(indicators, sources)})").where("term.reader = reader")
-    value = "(IF(is_gap, term.fill, IF(value = term.category, 1D, 0D)) - term.center) / term.scale"
-    return tallies.union(pairs.selectExpr("companies", "term.position", value))
+    of_indicator = {"low": measure, "high": measure, "total": f"companies * ({measure})"}
+    columns = (f"IF(term IS NULL, {name}, {text}) AS {name}" for name, text in of_indicator.items())
+    return extend(pairs).selectExpr("position", "companies", *columns)
 
 
 def feature_matrix(table: DataFrame, model: LinearModel) -> tuple[str, Callable[[pa.StructArray], np.ndarray]]:
@@ -142,6 +154,18 @@ def _sources(terms: Iterable[Term]) -> list[_Source]:
     return [source for source, _ in uses.most_common()]
 
 
+def _value_no(stand_ins: Mapping[_Source, int], known: Sequence[list[str | None]]) -> str:
+    """SQL for the place, from 1, of the value that a stand-in ``term`` reads among the ``known`` ones of its column.
+
+    Values that no term names behave alike, so they all get 0. Null gets -1, as does any other term.
+    """
+    branches = (
+        f"WHEN {position} THEN array_position({constant(values, 'array<string>')}, string({identifier(column)}))"
+        for ((_, column), position), values in zip(stand_ins.items(), known)
+    )
+    return f"coalesce(CASE term.position {' '.join(branches)} END, -1)"
+
+
 def _terms_literal(terms: Mapping[int, Term], sources: Sequence[_Source]) -> str:
     """Terms by position as an array literal; ``reader`` is the index of a term's source."""
     entries = [

@@ -10,7 +10,7 @@ import pytest
 from outcomelens.errors import MissingColumnsError, MissingInputError, UnusableDataError
 from outcomelens.modeling import attribution, linear_model
 from outcomelens.modeling.attribution import Explainer
-from outcomelens.modeling.features import with_named_features
+from outcomelens.modeling.features import feature_tallies, with_named_features
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.modeling.scoring import with_log_odds, with_risk
 from outcomelens.operators.rules import RULE_NUMBERS, SENTENCES, with_reasons
@@ -140,6 +140,34 @@ def test_charts_sum_up_the_features_that_do_not_fit(companies, steps):
     assert [chart[-1].feature == "other_features" for chart in (walk, bars)] == [steps < 6] * 2
 
 
+def test_feature_statistics_scan_their_table_once(spark, companies, stored, capsys):
+    table = spark.read.parquet(stored(companies))
+    for statistics in (feature_tallies(table, MODEL), Explainer.against(table, MODEL).importance(table)):
+        assert physical_plan(statistics, capsys).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("kinds", [("cat", "num", "emb"), ("cat",), ("num", "emb")])
+def test_feature_statistics_count_every_row_whatever_its_id(companies, kinds):
+    model = LinearModel("odd", tuple(term for term in MODEL.terms if term.kind in kinds))
+    without_id = companies.where("profile_id > 1").selectExpr("bigint(NULL)", "* EXCEPT (profile_id)")
+    table = companies.union(companies.where("profile_id IN (1, 3)")).union(without_id)
+    places = [NAMES.index(term.feature) for term in model.features]
+    values = VALUES[[0, 1, 2, 3, 1, 3, 2, 3]][:, places]
+    importance = np.abs(WEIGHTS[places] * (values - values.mean(axis=0))).mean(axis=0)
+
+    explainer = Explainer.against(table, model)
+    assert [term.mean for term in explainer.model.features] == values.mean(axis=0).tolist()
+    assert by_key(explainer.importance(table), "feature", "mean_abs_shap") == {
+        term.feature: mean for term, mean in zip(model.features, importance)
+    }
+
+
+def test_an_empty_table_has_means_of_zero_and_no_importance(companies):
+    explainer = Explainer.against(companies.limit(0), MODEL)
+    assert {term.mean for term in explainer.model.features} == {0}
+    assert explainer.importance(companies.limit(0)).collect() == []
+
+
 def test_the_distribution_of_a_constant_feature_raises_and_lowers_nothing(companies):
     rows = Explainer.against(companies, MODEL).distribution(companies, ["num__team_size", "emb__lost"]).collect()
     assert set(map(tuple, rows)) == {
