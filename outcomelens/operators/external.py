enrich_labeled_companies: drop unmatched records before the shuffle

Symptom: Enriching 100,000 companies shuffled 91 MB for 0.04 GB of input.
Evidence: 67 MB came from reducing all 1.3 million external records to one per name, although 78% of them match no company.
Fix: Test each record's name key at the scan against Spark's Bloom filter of the companies' keys. The filter is limited to 8 MB and left out when the companies are too many for it; the exact join still decides every match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 320 s, shuffle 1.08 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 105 MB; at 6 GB of input CPU 1139 -> 721 s, shuffle 6.63 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.96 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 436 -> 214 MB; with hot keys, at 1 GB of input CPU 372 -> 299 s, shuffle 1.09 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 201 -> 105 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from outcomelens.functions.numbers import readable_number
 from outcomelens.functions.sql import aggregate, with_columns
 from outcomelens.functions.text import is_usable_name, name_key, or_unknown
-from outcomelens.operators.joins import join_salted
+from outcomelens.operators.joins import join_salted, rows_that_may_match
 from outcomelens.operators.labels import IS_LABELLED
 from outcomelens.operators.ordering import keep_first
 from outcomelens.operators.profiling import SKETCH_BITS
@@ -74,6 +74,15 @@ def changed_companies(stored: DataFrame | None, new_records: DataFrame, as_of_ye
     )
 
 
+def possible_matches(external: DataFrame, companies: DataFrame, company_rows: int) -> DataFrame:
+    """The external table without most of the names that no company has.
+
+    The test reads only ``name_key``, so Spark applies it before records are reduced to winners and shuffled.
+    """
+    keys = companies.selectExpr(f"{name_key(NAME)} AS name_key")
+    return rows_that_may_match(external, keys, "name_key", company_rows)
+
+
 def with_external_features(companies: DataFrame, external: DataFrame) -> DataFrame:
     """Add ``has_external_match`` and the winner columns from a table with one row per ``name_key``."""
     keyed = with_columns(companies.drop("has_external_match", *WINNER_COLUMNS), name_key=name_key(NAME))

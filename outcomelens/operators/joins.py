@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outcomelens.functions.sql import constant, identifier, with_columns
@@ -19,6 +19,9 @@ MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# With 8 bits per key, Spark's Bloom filter lets about 2% of other keys pass. Crowded to under 4, it lets most pass.
+_BLOOM_BITS_PER_KEY = 8
+_MIN_BLOOM_BITS_PER_KEY = 4
 
 
 def join_salted(
@@ -66,6 +69,22 @@ def rows_touched_by(stored: DataFrame, increment: DataFrame, key: str) -> DataFr
     return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
 
 
+def rows_that_may_match(table: DataFrame, keys: DataFrame, key: str, key_rows: int) -> DataFrame:
+    """All rows whose key occurs among the ``key_rows`` rows of ``keys``, and a few others; the table is not shuffled.
+
+    This thins a table out before an exact join. Tasks get only a Bloom filter of the keys, whose size
+    the session limits, by default to 8 MB. If the keys are too many for that, all rows are returned.
+    """
+    spark = table.sparkSession
+    max_bits = int(spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.maxNumBits"))
+    hash_alike = table.schema[key].dataType == keys.schema[key].dataType
+    if not hash_alike or key_rows * _MIN_BLOOM_BITS_PER_KEY > max_bits:
+        return table
+    key_hash, items = F.xxhash64(key), F.lit(max(key_rows, 1)).cast("bigint")
+    bloom = _built_in(spark, "aggregate.BloomFilterAggregate", key_hash, items, items * _BLOOM_BITS_PER_KEY)
+    return table.where(_built_in(spark, "BloomFilterMightContain", keys.select(bloom).scalar(), key_hash))
+
+
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Measure a table's rows and uncompressed bytes; file sizes can understate these many times over."""
     rows, text_bytes = table.selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)").first()
@@ -101,3 +120,10 @@ def hot_key_condition(facts: DataFrame, key: str, tasks: int, hot_key_rows: int
     total = counts.pop(None, 0)
     hashes = [str(key_hash) for key_hash, count in counts.items() if 2 * tasks * count >= total]
     return f"xxhash64({identifier(key)}) IN ({', '.join(hashes)})" if hashes else None
+
+
+def _built_in(spark: SparkSession, name: str, *arguments: Column) -> Column:
+    """One of Spark's own expressions for which neither SQL nor PySpark has a function."""
+    sql = spark._jvm.org.apache.spark.sql
+    expression = getattr(sql.catalyst.expressions, name)(*(spark._jsparkSession.expression(a._jc) for a in arguments))
+    return Column(sql.classic.ExpressionUtils.column(expression))

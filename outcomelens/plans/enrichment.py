@@ -46,10 +46,9 @@ def read_external_companies(spark: SparkSession, location: str, as_of_year: int
 def enrich_companies(spark: SparkSession, table: str, external_companies: str, output: str) -> JobResult:
     """Write the table with its external features as ``companies``, and report the match rate."""
     companies = read_companies(spark, table, [NAME])
-    enriched = external.with_external_features(companies, read_external_companies(spark, external_companies))
-    written, expected = concurrently(
-        spark, lambda: write_table(enriched, files.join(output, COMPANIES)), companies.count
-    )
+    winners, expected = concurrently(spark, lambda: read_external_companies(spark, external_companies), companies.count)
+    enriched = external.with_external_features(companies, external.possible_matches(winners, companies, expected))
+    written = write_table(enriched, files.join(output, COMPANIES))
     totals = aggregate(
         written, [], rows="count(*)", matched="count_if(has_external_match = 1)", match_rate="avg(has_external_match)"
     ).first()

@@ -1,6 +1,7 @@
 """Merging, refreshing and matching external records. The companies are made up for the tests."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from outcomelens.plans import enrichment
 from outcomelens.queries.enrichment import approx_external_duplicates
 from outcomelens.schema import NAME
 from outcomelens.sources.inputs import read_external_records
-from outcomelens.sources.tables import small_table
+from outcomelens.sources.tables import small_table, write_table
 from outcomelens.sources.versioned import VersionedTable
 from tests.support import by_key, physical_plan
 
@@ -55,6 +56,34 @@ def test_sources_of_different_shape_are_merged_and_matched(spark, stored, output
         enrichment.enrich_companies(spark, table, stored(merged.table.union(merged.table)), f"{output}/doubled")
 
 
+def test_records_of_other_companies_are_dropped_before_they_are_shuffled(spark, tiny, output, monkeypatch, capsys):
+    plans = []
+
+    def write(table, location):
+        plans.append(physical_plan(table, capsys))
+        return write_table(table, location)
+
+    monkeypatch.setattr(enrichment, "write_table", write)
+    enrichment.enrich_companies(spark, tiny.path("startup_profiles"), tiny.path("external_companies"), output)
+    assert "might_contain" in plans[0].partition("partial_min_by")[2]
+
+
+@pytest.mark.parametrize(
+    "matches",
+    [
+        [(1, "ÉCOLE ж", 2), (1, "ÉCOLE ж", 2), (1, "Bolt", None), (None, "école-Ж!", 2), (2, None, None)],
+        [(1, None, None), (2, "", None), (3, "Unknown", None)],
+        [],
+    ],
+    ids=["repeated and null ids", "no usable name", "no company"],
+)
+def test_enrichment_keeps_every_row_however_odd(spark, stored, output, matches):
+    records = [(1, "école ж", None), *[(2, "École  Ж", "3")] * 2, (3, None, "9"), (4, "unknown", "9"), (5, "Cog", "1")]
+    table = stored(small_table(spark, [row[:2] for row in matches], f"profile_id bigint, {NAME} string"))
+    job = enrichment.enrich_companies(spark, table, stored(small_table(spark, records, RECORDS)), output)
+    assert Counter(map(tuple, job.table.select("profile_id", NAME, "record_id").collect())) == Counter(matches)
+
+
 def test_deliveries_may_repeat_and_overlap(spark, deliver, output):
     deliver((1, "Acme", "5"), (2, "Bolt", "5"), (3, "Cog", None))
     second = [(2, "Bolt", "5"), (4, "acme", "6"), (5, "bolt", "5"), (6, "Dyn", None)]

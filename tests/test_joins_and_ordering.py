@@ -11,6 +11,7 @@ from outcomelens.operators.joins import (
     as_lookup,
     join_salted,
     join_small,
+    rows_that_may_match,
     rows_touched_by,
     with_lookup,
 )
@@ -55,6 +56,19 @@ def test_an_increment_selects_its_rows_without_shuffling_the_stored_table(facts,
     assert by_key(touched, "key", "value") == {"key 0": 0, "key 4": 4, "key 10": 10}
 
 
+def test_thinning_keeps_every_match_and_few_other_rows(facts, lookup, capsys):
+    thinned = rows_that_may_match(lookup, facts, "key", 6_000)
+    assert not any(word in physical_plan(thinned, capsys) for word in ("hashpartitioning", "Broadcast"))
+    kept, matching = set(thinned.collect()), set(lookup.join(facts, "key", "left_semi").collect())
+    assert matching <= kept
+    assert len(kept - matching) < 0.05 * (lookup.count() - len(matching))
+
+
+def test_keys_that_are_too_many_or_of_another_type_thin_nothing_out(facts, lookup):
+    assert rows_that_may_match(lookup, facts, "key", 10**9) is lookup
+    assert rows_that_may_match(lookup, facts.selectExpr("int(row_id) AS value"), "value", 6_000) is lookup
+
+
 @pytest.mark.parametrize("entries", [0, 3, MAX_INLINE_ENTRIES + 1])
 def test_lookups_of_any_length_give_their_values(spark, facts, entries):
     mapping = {f"key {number}": number for number in range(entries)}
