global_feature_importance: join the text vectors once

Symptom: Ranking the features over 100,000 companies shuffled 190 MB for 0.03 GB of input.
Evidence: The pass for the means and the pass for the contributions each ran the join to the vectors, and each shuffled 88 MB of them.
Fix: Keep the model's inputs on the executors' disks between the two passes and release them afterwards. Nothing is cached in memory or broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 312 -> 332 s, shuffle 1.92 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 2.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 139 -> 68 MB; at 6 GB of input CPU 981 -> 892 s, shuffle 11.53 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 13.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 103 MB; with hot keys, at 1 GB of input CPU 335 -> 382 s, shuffle 1.92 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 2.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 139 -> 68 MB.

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from outcomelens.errors import UnusableDataError
 from outcomelens.functions.kernels import in_slices, largest_columns, to_lists
-from outcomelens.functions.sql import aggregate, constant, double, string, with_columns
+from outcomelens.functions.sql import aggregate, constant, double, identifier, string, with_columns
 from outcomelens.modeling import indicator_attribution
 from outcomelens.modeling.features import feature_matrix, feature_rows, feature_tallies
 from outcomelens.modeling.linear_model import LinearModel
 from outcomelens.modeling.scoring import TEXT_SOURCE, with_source_effects
 from outcomelens.operators.ordering import numbered, with_ranks
 from outcomelens.operators.profiling import QUANTILE_ACCURACY
-from outcomelens.schema import NAME, row_key
-from outcomelens.sources.scratch import materialize
+from outcomelens.schema import NAME, VECTOR, require_columns, row_key
+from outcomelens.sources.scratch import kept_on_disk, materialize
 
 CHART_ENTRIES = 15
 TOP_CONTRIBUTORS = 10
@@ -189,6 +189,20 @@ def explanations(ranked: DataFrame, count: int = TOP_CONTRIBUTORS) -> DataFrame:
     )
 
 
+def own_importance(table: DataFrame, model: LinearModel) -> DataFrame:
+    """``Explainer.importance`` of a table that is its own background.
+
+    That takes two passes, one for the means and one for the contributions. Text vectors are costly
+    to read and to join, so for a model that reads them both passes share one copy of its inputs.
+    """
+    if not model.reads_vector:
+        return Explainer.against(table, model).importance(table)
+    inputs = [*model.columns(), VECTOR]
+    require_columns(table, inputs)
+    with kept_on_disk(table.selectExpr(*map(identifier, inputs))) as rows:
+        return materialize(Explainer.against(rows, model).importance(rows))
+
+
 def leading_features(importance: DataFrame, count: int = CHART_ENTRIES) -> list[str]:
     """The most important features in ``Explainer.importance``, by rank."""
     leading = importance.where(f"rank_no <= {count}").select("rank_no", "feature")

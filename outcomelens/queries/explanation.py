@@ -60,7 +60,7 @@ def global_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def chart(mode: str, companies: DataFrame) -> DataFrame:
         model = data.model(mode)
-        return attribution.importance_chart(Explainer.against(companies, model).importance(companies), model)
+        return attribution.importance_chart(attribution.own_importance(companies, model), model)
 
     baseline, embedding = concurrently(
         spark,

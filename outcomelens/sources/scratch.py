@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from outcomelens.session import is_local
@@ -34,6 +35,15 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def kept_on_disk(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but on the executors' disks alone, so that a table of any size leaves their memory free."""
+    try:
+        yield table.persist(StorageLevel.DISK_ONLY)
+    finally:
+        table.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -14,6 +14,7 @@ from outcomelens.modeling.features import feature_tallies, with_named_features
 from outcomelens.modeling.linear_model import LinearModel, Term
 from outcomelens.modeling.scoring import with_log_odds, with_risk
 from outcomelens.operators.rules import RULE_NUMBERS, SENTENCES, with_reasons
+from outcomelens.operators.vectors import with_vectors
 from outcomelens.plans.explanation import explain_companies
 from outcomelens.plans.preparation import convert_table
 from outcomelens.plans.scoring import score_companies, score_requests
@@ -21,6 +22,7 @@ from outcomelens.queries.explanation import (
     contribution_distribution,
     explanation_sample,
     feature_contributions,
+    global_feature_importance,
     sample_contribution_points,
 )
 from outcomelens.sources.tables import small_table
@@ -168,6 +170,42 @@ def test_an_empty_table_has_means_of_zero_and_no_importance(companies):
     assert explainer.importance(companies.limit(0)).collect() == []
 
 
+def test_global_importance_joins_each_company_to_its_vector_once(spark, tiny, monkeypatch):
+    joined_rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            joined_rows.add(len(batch))
+            yield batch
+
+    def counted_join(table, vectors):
+        joined = with_vectors(table, vectors)
+        return joined.mapInArrow(counted, joined.schema)
+
+    monkeypatch.setattr("outcomelens.queries.explanation.with_vectors", counted_join)
+    assert len(global_feature_importance(spark, tiny.location).collect()) == 30
+    assert joined_rows.value == tiny.profiles().count()
+
+
+@pytest.mark.parametrize(
+    "profile_ids, expected", [([1, 1, 2, 3, None], {**dict.fromkeys(NAMES, 0), "emb__emb_2": 5 / 3}), ([], {})]
+)
+def test_global_importance_follows_the_join_on_repeated_null_and_unmatched_ids(spark, output, profile_ids, expected):
+    """The joined elements 1.5, 1.5, 2.5, -0.5 and twice the fill of 0.5 lie 5/6 from their mean on average."""
+    profiles = [(number, None, None) for number in profile_ids]
+    vectors = [(1, [0, 0, 1.5]), (2, [0, 0, 2.5]), (2, [0, 0, -0.5]), (9, [0, 0, 64.0]), (None, [0, 0, 64.0])]
+    terms = MODEL.term_table(spark).selectExpr("explode(array('baseline', 'embedding')) AS model_mode", "*")
+    tables = {
+        "startup_profiles": small_table(spark, profiles, "profile_id bigint, sector string, team_size double"),
+        "profile_vectors": small_table(spark, vectors, "profile_id bigint, embedding array<float>"),
+        "model_terms": terms.where("model_mode = 'embedding' OR kind != 'emb'"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{output}/{name}.parquet")
+    chart = global_feature_importance(spark, output).where("model_mode = 'embedding'")
+    assert by_key(chart, "feature", "mean_abs_shap") == pytest.approx(expected)
+
+
 def test_the_distribution_of_a_constant_feature_raises_and_lowers_nothing(companies):
     rows = Explainer.against(companies, MODEL).distribution(companies, ["num__team_size", "emb__lost"]).collect()
     assert set(map(tuple, rows)) == {
